@@ -3,15 +3,15 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import total
+from millwright.functions.columns import named
 from millwright.functions.kpis import oee_calculated
 from millwright.functions.rules import is_high_performance
 from millwright.functions.times import date_of
 from millwright.operators.staging import observed
-from millwright.operators.versions import keep_latest, require_keys
+from millwright.operators.versions import RECEIPT, current_readings, require_keys
 from millwright.schemas import READING_KEY, TELEMETRY
 from millwright.sources.folders import scratch_path
 from millwright.sources.tables import read_feed
@@ -25,33 +25,25 @@ def with_oee(readings: DataFrame) -> DataFrame:
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:
-    """Add the date, the hour and the day of the week (1 is Sunday) of each reading."""
-    day = date_of("timestamp")
-    return readings.withColumns({"date": day, "hour": F.hour("timestamp"), "day_of_week": F.dayofweek(day)})
+    """End each reading with its date, its hour and its day of the week (1 is Sunday)."""
+    # A date that is already there is kept, since the readings may be partitioned by it.
+    day = F.col("date") if "date" in readings.columns else date_of("timestamp")
+    calendar = {"date": day, "hour": F.hour("timestamp"), "day_of_week": F.dayofweek(day)}
+    return readings.select(*readings.drop(*calendar).columns, *named(**calendar))
 
 
-def clean(telemetry: DataFrame, order_by: Sequence[str] = ("received_at",)) -> DataFrame:
-    """The latest version of each reading with OEE and calendar columns, and its number of ``copies``."""
-    keyed = require_keys(telemetry.drop("copies"), READING_KEY)
-    return with_calendar(with_oee(keep_latest(keyed, READING_KEY, order_by, copies=F.count("*"))))
-
-
-def cleaning_counts() -> dict[str, Column]:
-    """Aggregates over ``clean`` rows that account for the cleaning."""
-    return {"keyed": total("copies"), "readings": F.count("*"), "high_performance": F.count_if("is_high_performance")}
+def clean(telemetry: DataFrame, order_by: Sequence[str] = RECEIPT) -> DataFrame:
+    """The latest version of each reading with a full key, with the OEE and calendar columns added."""
+    return with_calendar(with_oee(current_readings(telemetry, order_by=order_by)))
 
 
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned telemetry table, and log how many duplicates went and how many readings are flagged."""
     path = f"{output_dir or scratch_path(spark, 'clean')}/clean_readings"
-    watched, results = observed(clean(read_feed(spark, data_dir, TELEMETRY)), **cleaning_counts())
-    cleaned = watched.drop("copies")
+    telemetry = require_keys(read_feed(spark, data_dir, TELEMETRY), READING_KEY)
+    cleaned, results = observed(clean(telemetry), readings=F.count("*"), flagged=F.count_if("is_high_performance"))
     cleaned.write.parquet(path, mode="overwrite")
     counts = results()
-    log.info(
-        "%d duplicate readings removed; %d of %d readings show high performance",
-        counts["keyed"] - counts["readings"],
-        counts["high_performance"],
-        counts["readings"],
-    )
+    log.info("%d duplicate readings removed", telemetry.count() - counts["readings"])
+    log.info("%d of %d readings show high performance", counts["flagged"], counts["readings"])
     return spark.read.schema(cleaned.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import any_of, flag, named, or_zero, ratio, total
 from millwright.functions.kpis import efficiency_score, factor_product, scrap_rate
 from millwright.functions.times import DAY, date_of, midnight
-from millwright.operators.versions import current_versions, require_keys, version_rank
+from millwright.operators.versions import RECEIPT, current_readings, require_keys, version_order
 from millwright.schemas import (
     LINE,
     LINE_DAY,
@@ -58,7 +58,7 @@ def build_shift_facts(
     def mean(value: Column | str) -> Column:
         return F.avg(or_zero(value) if null_as_zero else value)
 
-    shifts = readings.groupBy(date_of("timestamp").alias("date"), *LINE, "shift").agg(
+    shifts = readings.groupBy(*SHIFT_GRAIN).agg(
         *named(
             total_produced=F.sum("produced_qty"),
             total_scrap=F.sum("scrap_qty"),
@@ -81,7 +81,7 @@ def build_shift_facts(
 
 def facts_from_feeds(telemetry: DataFrame, maintenance: DataFrame) -> DataFrame:
     """``build_shift_facts`` from the feeds as they were delivered."""
-    return build_shift_facts(current_versions(telemetry, TELEMETRY, *READING_INPUTS), maintenance)
+    return build_shift_facts(current_readings(telemetry, *READING_INPUTS), maintenance)
 
 
 def check_maintenance_days(maintenance: DataFrame, telemetry: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def find_restatements(telemetry: DataFrame, report_time: timedelta = DAY_START)
 
     One pass over the telemetry picks both versions of every reading.
     """
-    version = version_rank(telemetry, READING_KEY, ["received_at"], ["shift", "produced_qty", "scrap_qty"])
+    version = F.struct(*version_order(telemetry, READING_KEY, RECEIPT, ["shift", "produced_qty", "scrap_qty"]))
     in_time = F.col("received_at") < midnight(date_of("timestamp")) + (DAY + report_time)
     versions = (
         require_keys(telemetry, READING_KEY)

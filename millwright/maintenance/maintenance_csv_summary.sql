@@ -5,7 +5,7 @@ WITH bookings AS MATERIALIZED (
     WHERE feed = 'maintenance' AND is_data
 )
 SELECT
-    round(sum(cost_eur), 2) AS total_maintenance_cost_eur,
+    round(sum(cost_eur::DECIMAL(30, 8)), 2)::DOUBLE AS total_maintenance_cost_eur,
     sum(downtime_min)::BIGINT AS total_downtime_minutes,
     count(event_id) AS total_maintenance_events,
     count(*) FILTER (upper(reason) LIKE '%UNPLANNED%') AS unplanned_breakdowns,

@@ -1,4 +1,4 @@
-SELECT round(sum(cost_eur) FILTER (cost_eur >= 0), 2) AS total_maintenance_cost_eur,
+SELECT round(sum(cost_eur::DECIMAL(30, 8)) FILTER (cost_eur >= 0), 2)::DOUBLE AS total_maintenance_cost_eur,
     (sum(downtime_min) FILTER (downtime_min >= 0))::BIGINT AS total_downtime_minutes,
     count(*) AS total_maintenance_events,
     count(*) FILTER (reason = 'Unplanned Breakdown') AS unplanned_breakdowns,

@@ -1,6 +1,6 @@
 SELECT ['factory_type', 'factory', 'type', 'all'][grouping(factory_id, maintenance_type) + 1] AS level,
     factory_id, maintenance_type,
-    round(sum(cost_eur), 2) AS total_maintenance_cost_eur,
+    round(sum(cost_eur::DECIMAL(30, 8)), 2)::DOUBLE AS total_maintenance_cost_eur,
     sum(downtime_min)::BIGINT AS total_downtime_minutes,
     count(event_id) AS total_maintenance_events,
     count(*) FILTER (upper(reason) LIKE '%UNPLANNED%') AS unplanned_breakdowns,

@@ -21,7 +21,8 @@ REPAIR_MUST_HOLD = timedelta(hours=24)
 def with_gap_hours(starts: DataFrame) -> DataFrame:
     """Add to each of a line's distinct start times the ``gap_hours`` since the one before, null for its first."""
     gap = hours_between("previous.start_time", "start_time")
-    return with_previous(starts, LINE, "start_time").withColumn("gap_hours", gap).drop("previous")
+    linked = with_previous(starts.withColumn("date", date_of("start_time")), LINE, "start_time")
+    return linked.select(*starts.columns, gap.alias("gap_hours"))
 
 
 def measure_reliability(events: DataFrame) -> DataFrame:

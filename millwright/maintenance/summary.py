@@ -19,6 +19,8 @@ from millwright.sources.tables import read_feed
 log = logging.getLogger(__name__)
 
 VIEW_NAME = "maintenance_events"
+MONEY = "decimal(30,10)"
+LARGEST_MONEY = 1e20
 CUBE_LEVELS = {
     "factory_type": ("factory_id", "maintenance_type"),
     "factory": ("factory_id",),
@@ -29,9 +31,9 @@ CUBE_LEVELS = {
 
 def answer_questions(maintenance: DataFrame) -> DataFrame:
     """Cost, downtime, events, breakdowns and mean downtime in one scan; a bad amount spoils only its own figure."""
-    downtime = unless_negative("downtime_min")
+    cost, downtime = unless_negative("cost_eur"), unless_negative("downtime_min")
     return maintenance.agg(
-        F.round(F.sum(unless_negative("cost_eur")), 2).alias("total_maintenance_cost_eur"),
+        _rounded_total(cost.try_cast(MONEY), cost).alias("total_maintenance_cost_eur"),
         F.sum(downtime).alias("total_downtime_minutes"),
         F.count("*").alias("total_maintenance_events"),
         F.count_if(F.col("reason") == BREAKDOWN_LABEL).alias("unplanned_breakdowns"),
@@ -80,9 +82,19 @@ def maintenance_csv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_files(spark, restored_feed(spark, data_dir, MAINTENANCE))
 
 
+def _rounded_total(exact: Column, approximate: Column) -> Column:
+    """A sum of costs rounded to the cent. It is taken in decimals, unless an absurd amount outgrows them."""
+    rounded = F.round(F.try_sum(exact), 2).cast("double")
+    return F.when(F.sum(approximate) < LARGEST_MONEY, rounded).otherwise(F.sum(approximate))
+
+
 def _per_downtime() -> list[Column]:
     return named(
-        bookings=F.count("*"), cost=F.sum("cost_eur"), events=F.count("event_id"), unplanned=F.count_if(is_unplanned())
+        bookings=F.count("*"),
+        cost=F.sum("cost_eur"),
+        exact_cost=F.try_sum(F.col("cost_eur").try_cast(MONEY)),
+        events=F.count("event_id"),
+        unplanned=F.count_if(is_unplanned()),
     )
 
 
@@ -98,7 +110,7 @@ def _from_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
         with_positions(stage(histogram), keys, "downtime_min", "bookings")
         .groupBy(*keys)
         .agg(
-            F.round(F.sum("cost"), 2).alias("total_maintenance_cost_eur"),
+            _rounded_total(F.col("exact_cost"), F.col("cost")).alias("total_maintenance_cost_eur"),
             F.sum(minutes).alias("total_downtime_minutes"),
             total("events").alias("total_maintenance_events"),
             total("unplanned").alias("unplanned_breakdowns"),

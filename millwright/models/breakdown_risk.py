@@ -1,6 +1,5 @@
 """The chance that a line breaks down within the next hours, learnt from how its sensors behaved before."""
 
-import math
 from datetime import date, timedelta
 from itertools import pairwise
 
@@ -16,74 +15,86 @@ from millwright.models.forecasts import TRAINING_CUTOFF
 from millwright.operators.lookups import with_group_values
 from millwright.operators.sequences import greatest_before, least_after, with_running
 from millwright.operators.staging import stage
-from millwright.operators.temporal import join_as_of
-from millwright.schemas import LINE, OEE_FACTORS, READING_KEY
+from millwright.schemas import BOOLEAN, LINE, READING_KEY, schema
 from millwright.sources.folders import scratch_path
-from millwright.sources.tables import read_events, read_readings
+from millwright.sources.tables import literal_rows, read_events, read_readings
 
+MODEL_NAME = "breakdown_risk"
 HORIZON = timedelta(hours=4)
-SIGNALS = ("vibration_mm_s", "temperature_c", "performance", "quality")
-READING_INPUTS = ("produced_qty", *OEE_FACTORS, "maintenance_type", "vibration_mm_s", "temperature_c")
-# A half hour at this availability shows the machine's true vibration, which stays telling for this long.
+MEASURED = ("vibration_mm_s", "temperature_c", "performance", "quality")
+READING_INPUTS = (*MEASURED, "produced_qty", "availability", "maintenance_type")
+# A half hour at this availability shows the machine's true state, which stays telling for this long.
 STEADY_AVAILABILITY = 0.8
 MEMORY = timedelta(hours=8)
-# Vibration as a multiple of the line's usual: risk may bend at these points, and falls again for spikes.
+# Each signal is a multiple of the line's usual level, and the risk may bend at these values of it.
 VIBRATION_KNOTS = (1.0, 1.15, 1.3, 1.5, 1.8, 2.2, 3.0, 4.0)
+KNOTS = {
+    "vibration_mm_s": VIBRATION_KNOTS,
+    "remembered_vibration": VIBRATION_KNOTS,
+    "temperature_c": (1.0, 1.05, 1.1, 1.2),
+    "quality": (0.92, 0.96, 1.0),
+    "performance": (0.85, 1.0),
+}
+STATES = ("producing", "in_repair")
+TRAINING_DECIMALS = 2
 
 
 def build_examples(readings: DataFrame, events: DataFrame, cutoff: date) -> DataFrame:
-    """Each reading's ``features`` and whether its line ``broke_down`` within the horizon.
+    """Each reading's signals and states, and whether its line ``broke_down`` within the horizon.
 
-    Signals are taken relative to the line's usual level before ``cutoff``. A standing line shows nothing,
-    so it keeps the vibration of its last steady half hour, unless it has been under repair since.
+    Signals are relative to the line's usual level before ``cutoff``. A standing line shows nothing, so it
+    remembers the vibration of its last steady half hour, unless it has been under repair since.
     """
-    trains = is_producing() & during("timestamp", None, cutoff)
-    usual = {f"usual_{name}": F.percentile_approx(F.when(trains, F.col(name)), 0.5, 200) for name in SIGNALS}
-
-    def relative(name: str) -> Column:
-        return F.when(is_producing(), ratio(name, f"usual_{name}")).alias(name)
-
+    time, in_repair = F.col("timestamp"), F.col("in_repair")
+    steady = is_producing() & flag(F.col("availability") > STEADY_AVAILABILITY)
+    trains = steady & during(time, None, cutoff)
+    # The geometric mean is little moved by spikes and, unlike a median, needs only a sum.
+    usual = {f"usual_{name}": F.exp(F.avg(F.when(trains, F.log(name)))) for name in MEASURED}
     signals = with_group_values(readings, LINE, **usual).select(
         *READING_KEY,
-        *map(relative, SIGNALS),
-        flag(F.col("availability") > STEADY_AVAILABILITY).alias("steady"),
+        *(F.when(is_producing(), ratio(name, f"usual_{name}")).alias(name) for name in MEASURED),
+        is_producing().alias("producing"),
         flag(F.col("maintenance_type") == "Repair").alias("in_repair"),
+        (steady & present("vibration_mm_s")).alias("telling"),
     )
-    time, vibration, in_repair = F.col("timestamp"), F.col("vibration_mm_s"), F.col("in_repair")
-    telling = F.col("steady") & present(vibration)
-    evidence = F.when(telling | in_repair, F.struct(time, F.when(~in_repair, vibration).alias("vibration")))
-    remembered = F.when(~telling & ~in_repair & (F.col("last.timestamp") >= time - MEMORY), F.col("last.vibration"))
-    features = F.array(
-        *_ramps(vibration, VIBRATION_KNOTS),
-        *_ramps(remembered, VIBRATION_KNOTS),
-        *_ramps(F.col("temperature_c"), (1.0, 1.05, 1.1, 1.2)),
-        *_ramps(F.col("quality"), (0.92, 0.96, 1.0)),
-        *_ramps(F.col("performance"), (0.85, 1.0)),
-        present(vibration).cast("float"),
-        in_repair.cast("float"),
+    starts = events.where(is_breakdown()).select(*LINE, "start_time", F.col("start_time").alias("timestamp"))
+    evidence = F.struct(time, F.when(~in_repair, F.col("vibration_mm_s")).alias("vibration"))
+    timeline = with_running(
+        signals.unionByName(starts, allowMissingColumns=True).withColumn("is_reading", ~present("start_time")),
+        LINE,
+        ["timestamp", "is_reading"],
+        last=greatest_before(F.when(F.col("telling") | in_repair, evidence)),
+        next_breakdown=least_after("start_time"),
     )
-    described = with_running(signals, LINE, ["timestamp"], last=greatest_before(evidence))
-    labelled = join_as_of(
-        described, events.where(is_breakdown()), LINE, "timestamp", "start_time", least_after("start_time"), inclusive=False
+    remembers = ~F.col("telling") & ~in_repair & (F.col("last.timestamp") >= time - MEMORY)
+    return timeline.where("is_reading").select(
+        *READING_KEY,
+        *MEASURED,
+        *STATES,
+        F.when(remembers, F.col("last.vibration")).alias("remembered_vibration"),
+        flag(F.col("next_breakdown") <= time + HORIZON).alias("broke_down"),
     )
-    broke_down = flag(F.col("match") <= time + HORIZON)
-    return labelled.select(*READING_KEY, broke_down.alias("broke_down"), features.alias("features"))
 
 
-def train_risk_model(examples: DataFrame, cutoff: date, model_path: str) -> None:
-    """Fit and save a logistic regression on the examples whose whole horizon lies before ``cutoff``."""
-    known = examples.where(F.col("timestamp") < moment(cutoff) - HORIZON).select("features", "broke_down")
+def train_risk_model(examples: DataFrame, cutoff: date, output_dir: str) -> None:
+    """Fit and save a logistic regression on the examples whose whole horizon lies before ``cutoff``.
+
+    Examples are counted by their rounded signals first. The solver's many passes then go over a grid of
+    weighted rows that stops growing with the data.
+    """
+    grid = (F.round(_bounded(name), TRAINING_DECIMALS).alias(name) for name in KNOTS)
+    known = examples.where(F.col("timestamp") < moment(cutoff) - HORIZON)
     # One blank example of each outcome, as in Laplace smoothing, gives a model even without history.
-    blank = examples.limit(1).select(
-        F.transform("features", lambda value: value * 0), F.explode(F.array(F.lit(True), F.lit(False)))
-    )
-    training = _with_vector(known.union(blank)).withColumn("label", F.col("broke_down").cast("double"))
-    LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training).write().overwrite().save(model_path)
+    blanks = literal_rows(examples.sparkSession, [(False,), (True,)], schema(broke_down=BOOLEAN))
+    counted = known.unionByName(blanks, allowMissingColumns=True).groupBy(*grid, *STATES, "broke_down").count()
+    training = _with_features(counted).withColumn("label", F.col("broke_down").cast("double"))
+    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4).fit(training)
+    model.write().overwrite().save(f"{output_dir}/{MODEL_NAME}")
 
 
-def score_risk(examples: DataFrame, model_path: str) -> DataFrame:
+def score_risk(examples: DataFrame, output_dir: str) -> DataFrame:
     """Each example's ``risk`` according to a saved model."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_vector(examples))
+    scored = LogisticRegressionModel.load(f"{output_dir}/{MODEL_NAME}").transform(_with_features(examples))
     return scored.select(*READING_KEY, "broke_down", vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
@@ -91,19 +102,29 @@ def breakdown_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn the chance of a breakdown within four hours, save the model, and score the later readings with it."""
-    model_path = f"{output_dir or scratch_path(spark, 'models')}/breakdown_risk"
+    output_dir = output_dir or scratch_path(spark, "models")
     events = read_events(spark, data_dir, *LINE, "reason", "start_time")
     examples = stage(build_examples(read_readings(spark, data_dir, *READING_INPUTS), events, cutoff))
-    train_risk_model(examples, cutoff, model_path)
-    return score_risk(examples.where(during("timestamp", cutoff, None)), model_path)
+    train_risk_model(examples, cutoff, output_dir)
+    return score_risk(examples.where(during("timestamp", cutoff, None)), output_dir)
+
 
+def _bounded(signal: str) -> Column:
+    """The signal within its outer knots, beyond which the risk is flat. Unknown counts as usual."""
+    return _clamp(F.coalesce(signal, F.lit(1.0)), KNOTS[signal][0], KNOTS[signal][-1])
 
-def _ramps(signal: Column, knots: tuple[float, ...]) -> list[Column]:
-    """A piecewise-linear basis: one feature per interval, from 0 below it to 1 above. Unknown counts as usual."""
-    known = F.coalesce(signal, F.lit(1.0))
-    ramps = ((known - low) / (high - low) for low, high in pairwise(knots))
-    return [F.least(F.greatest(ramp, F.lit(0.0)), F.lit(1.0)).cast("float") for ramp in ramps]
 
+def _clamp(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
-def _with_vector(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("features")))
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    """A piecewise-linear basis, with one feature that rises from 0 to 1 between each pair of knots."""
+    ramps = (
+        _clamp((F.col(name) - low) / (high - low), 0.0, 1.0)
+        for name, knots in KNOTS.items()
+        for low, high in pairwise(knots)
+    )
+    features = F.array(*ramps, *(flag(F.col(name)).cast("double") for name in STATES))
+    bounded = examples.withColumns({name: _bounded(name) for name in KNOTS})
+    return bounded.withColumn("features", array_to_vector(features))

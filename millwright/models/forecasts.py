@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import or_zero, present, ratio, total, varies
-from millwright.functions.times import DAY, date_of, during
+from millwright.functions.times import DAY, during
 from millwright.schemas import LINE, LINE_DAY
 from millwright.sources.tables import read_readings
 
@@ -74,7 +74,7 @@ def forecast_week(readings: DataFrame, cutoff: date, history_weeks: int = 8) ->
     day, produced = F.col("date"), F.col("produced")
     horizon, last = cutoff - 7 * history_weeks * DAY, cutoff + 6 * DAY
     calendar = (
-        readings.groupBy(date_of("timestamp").alias("date"), *LINE)
+        readings.groupBy(*LINE_DAY)
         .agg(total("produced_qty").alias("produced"))
         .groupBy(*LINE)
         .agg(

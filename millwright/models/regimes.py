@@ -33,7 +33,9 @@ def cluster_regimes(readings: DataFrame, regimes: int = 4) -> DataFrame:
         return points.select(*READING_KEY, F.lit(0).alias("regime"), F.lit(0.0).alias("distance"))
 
     vectors = points.select(array_to_vector(F.array(*DIMENSIONS)).alias("features"))
-    centres = [centre.tolist() for centre in KMeans(k=regimes, seed=SEED, tol=0.005).fit(vectors).clusterCenters()]
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=regimes, seed=SEED, tol=0.01, solver="row").fit(vectors)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         assigned = points.withColumn("regime", _nearest(centres))
         groups = assigned.groupBy("regime").agg(F.array(*map(F.avg, DIMENSIONS))).collect()

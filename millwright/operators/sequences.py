@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import ColumnOrName, column, named, or_zero
+from millwright.functions.columns import ColumnOrName, column, named, or_zero, present
 from millwright.functions.times import time_slice
 
 
@@ -70,13 +70,10 @@ def with_running(
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:
     """Add ``previous``: a struct of the time and ``columns`` of the key's preceding row, null for its first.
 
-    Times must be distinct within a key.
+    Times must be distinct within a key, and the rows must have their ``date``.
     """
-    row = F.struct(time, *columns)
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    marked = rows.withColumn("_day", time_slice(time)).withColumns(
-        {"previous": F.lag(row).over(in_day), "_ends_day": F.lead(time).over(in_day).isNull()}
-    )
+    row, in_day = F.struct(time, *columns), day_window(keys, time)
+    marked = rows.withColumns({"previous": F.lag(row).over(in_day), "_ends_day": F.lead(time).over(in_day).isNull()})
     at_edge = F.col("previous").isNull() | F.col("_ends_day")
     across_days = Window.partitionBy(*keys, _inner_day(at_edge)).orderBy(time)
     return marked.select(*rows.columns, F.coalesce("previous", F.lag(row).over(across_days)).alias("previous"))
@@ -95,64 +92,63 @@ def run_pieces(
     """Find runs of consecutive rows and aggregate them in pieces, one for each day that a run touches.
 
     A run goes on while the ``same`` columns keep their values (nulls equal each other) and rows follow
-    within ``longest_step``. Times must be distinct within a key. Each piece has the keys, ``same``,
-    ``run_start``, ``piece_end``, ``length``, the ``measures`` and, on the first piece of a run,
-    ``before_run``: the time and ``same`` columns of the row ahead of it. Group by the keys and
-    ``run_start`` for whole runs. ``split_by`` columns divide the pieces further. Runs known to have
-    fewer than ``shortest`` rows are left out early; runs that reach a day's edge are all kept.
+    within ``longest_step``. Times must be distinct within a key, and the rows must have their ``date``.
+
+    Each piece has the keys, ``same``, ``run_start``, ``piece_end``, ``length``, the ``measures`` and, on
+    the first piece of a run, ``before_run``: the time and ``same`` columns of the row ahead of it. Group
+    by the keys and ``run_start`` for whole runs. ``split_by`` columns divide the pieces further. Runs of
+    fewer than ``shortest`` rows are left out early, except those that reach the edge of a day.
     """
 
-    def breaks(before: Column, start: str) -> Column:
-        broken = F.lit(False) if longest_step is None else F.col(start) > before[time] + longest_step
+    def breaks(earlier: Column, later: Column) -> Column:
+        broken = F.lit(False) if longest_step is None else later[time] > earlier[time] + longest_step
         for name in same:
-            broken |= ~before[name].eqNullSafe(F.col(name))
-        return before.isNotNull() & broken
-
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    marked = (
-        rows.withColumn("_day", time_slice(time))
-        .withColumns(
-            {"_before": F.lag(F.struct(time, *same)).over(in_day), "_ends_day": F.lead(time).over(in_day).isNull()}
+            broken |= ~earlier[name].eqNullSafe(later[name])
+        return present(earlier, later) & broken
+
+    def state_at(moment: str) -> Column:
+        return F.struct(F.col(moment).alias(time), *same)
+
+    in_day = day_window(keys, time)
+    row, before, after = state_at(time), F.col("_before"), F.col("_after")
+    marked = rows.withColumns({"_before": F.lag(row).over(in_day), "_after": F.lead(row).over(in_day)})
+    if shortest > 1:
+        marked = marked.where(~(breaks(before, row) & breaks(row, after)))
+    piece = ["date", *keys, "_piece"]
+    pieces = (
+        marked.withColumn("_piece", F.count_if(breaks(before, row)).over(_up_to_here(in_day)))
+        .groupBy(*piece, *same, *split_by)
+        .agg(
+            F.min(time).alias("_start"),
+            F.max(time).alias("piece_end"),
+            F.max(after.isNull()).alias("_ends_day"),
+            F.max(F.when(breaks(before, row), before)).alias("_before"),
+            *named(length=F.count("*"), _length=F.count("*"), **measures),
         )
-        .withColumn("_breaks", breaks(F.col("_before"), time))
-        .withColumn("_piece", F.count_if("_breaks").over(_up_to_here(in_day)))
-    )
-    piece = [*keys, "_day", "_piece"]
-    pieces = marked.groupBy(*piece, *same, *split_by).agg(
-        F.min(time).alias("_start"),
-        F.max(time).alias("piece_end"),
-        F.max("_ends_day").alias("_ends_day"),
-        F.count("*").alias("length"),
-        F.max(F.when(F.col("_breaks"), F.col("_before"))).alias("_before"),
-        *named(**measures),
     )
-    pieces = pieces.withColumn("_length", F.col("length"))
     if split_by:
         whole = {"_start": F.min, "piece_end": F.max, "_ends_day": F.max, "_length": F.sum}
-        pieces = pieces.withColumns({name: merge(name).over(Window.partitionBy(piece)) for name, merge in whole.items()})
+        pieces = pieces.withColumns({name: how(name).over(Window.partitionBy(piece)) for name, how in whole.items()})
 
-    begins_day = F.col("_piece") == 0
+    begins_day, day_before = F.col("_piece") == 0, F.col("_day_before")
     at_edge = begins_day | F.col("_ends_day")
     across_days = Window.partitionBy(*keys, "_inner_day").orderBy("_start")
-    day_before = F.lag(F.struct(F.col("piece_end").alias(time), *same)).over(across_days)
-    opens = ~begins_day | F.col("_before").isNull() | breaks(F.col("_before"), "_start")
+    opens = ~begins_day | day_before.isNull() | breaks(day_before, state_at("_start"))
     return (
         pieces.where(at_edge | (F.col("_length") >= shortest))
         .withColumn("_inner_day", _inner_day(at_edge))
-        .withColumn("_before", F.when(begins_day, day_before).otherwise(F.col("_before")))
-        .select(
-            *keys,
-            *same,
-            *split_by,
-            F.max(F.when(opens, F.col("_start"))).over(_up_to_here(across_days)).alias("run_start"),
-            "piece_end",
-            "length",
-            F.when(opens, F.col("_before")).alias("before_run"),
-            *measures,
-        )
+        .withColumn("_day_before", F.lag(state_at("piece_end")).over(across_days))
+        .withColumn("run_start", F.max(F.when(opens, F.col("_start"))).over(_up_to_here(across_days)))
+        .withColumn("before_run", F.when(~begins_day, before).when(opens, day_before))
+        .select(*keys, *same, *split_by, "run_start", "piece_end", "length", "before_run", *measures)
     )
 
 
+def day_window(keys: Sequence[str], time: str) -> WindowSpec:
+    """A key's rows of one ``date`` in time order, which is how current readings already lie."""
+    return Window.partitionBy("date", *keys).orderBy(time)
+
+
 def _add(left: Column, right: Column) -> Column:
     return or_zero(left) + or_zero(right)
 
@@ -169,4 +165,4 @@ def _up_to_here(window: WindowSpec) -> WindowSpec:
 
 def _inner_day(at_edge: Column) -> Column:
     """Null for the first and last row of a day, which thereby meet; the rows between stay with their day."""
-    return F.when(~at_edge, F.col("_day"))
+    return F.when(~at_edge, F.col("date"))

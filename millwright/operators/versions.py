@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import named, present
-from millwright.schemas import Feed
+from millwright.functions.columns import named, present, total
+from millwright.functions.times import date_of
+from millwright.operators.lookups import fair_share
+from millwright.schemas import LINE_DAY, READING_KEY, Feed
+
+RECEIPT = ("received_at",)
 
 
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -14,8 +18,8 @@ def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(present(*keys))
 
 
-def version_rank(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> Column:
-    """A struct that holds ``columns`` and is greatest for the latest version of a record.
+def version_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """The columns by which the latest version of a record is the greatest, as far as ``columns`` need them.
 
     Versions compare by ``order_by`` and then by the other columns in table order, nulls least, so the
     winner never depends on row order. Columns after the last one asked for cannot change the values
@@ -23,8 +27,8 @@ def version_rank(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     """
     if set(order_by) & set(keys):
         raise ValueError("versions of a record share its key, so a key column cannot order them")
-    ranking = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
-    return F.struct(*ranking[: max(map(ranking.index, columns), default=-1) + 1])
+    order = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
+    return order[: max((order.index(name) + 1 for name in columns if name not in keys), default=0)]
 
 
 def keep_latest(
@@ -34,17 +38,40 @@ def keep_latest(
     columns: Sequence[str] = (),
     **over_versions: Column,
 ) -> DataFrame:
-    """One row per key: the ``columns`` (default all) of its latest version, see ``version_rank``.
+    """One row per key: the ``columns`` (default all) of its latest version, see ``version_order``.
 
     This is an aggregate, so copies collapse before the shuffle however often a key repeats.
     ``over_versions`` adds further aggregates over all versions of the record.
     """
     output = [*keys, *columns] if columns else rows.columns
-    rank = version_rank(rows, keys, order_by, [name for name in output if name not in keys])
-    latest = rows.groupBy(*keys).agg(F.max(rank).alias("_latest"), *named(**over_versions))
+    version = F.struct(*version_order(rows, keys, order_by, output))
+    latest = rows.groupBy(*keys).agg(F.max(version).alias("_latest"), *named(**over_versions))
     return latest.select(*(name if name in keys else f"_latest.{name}" for name in output), *over_versions)
 
 
 def current_versions(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     """The last received version of each record of a feed; rows with an incomplete key are no record."""
-    return keep_latest(require_keys(rows, feed.key), feed.key, ["received_at"], columns)
+    return keep_latest(require_keys(rows, feed.key), feed.key, RECEIPT, columns)
+
+
+def current_readings(telemetry: DataFrame, *columns: str, order_by: Sequence[str] = RECEIPT) -> DataFrame:
+    """The key, ``columns`` (default all) and ``date`` of the latest version of each reading.
+
+    The telemetry is shuffled by line and date, so that the aggregates and windows per line and day which
+    nearly always follow need no shuffle of their own. A count on the key columns first makes sure that
+    no line's day would overfill a task. If one would, ``keep_latest`` spreads and collapses it instead.
+    """
+    output = [*READING_KEY, *(name for name in columns or telemetry.columns if name not in (*READING_KEY, "date"))]
+    order = version_order(telemetry, READING_KEY, order_by, output)
+    dated = require_keys(telemetry.withColumn("date", date_of("timestamp")), [*LINE_DAY, "timestamp"])
+    if _has_hot_key(dated, LINE_DAY):
+        return keep_latest(dated.select(*LINE_DAY, "timestamp", *order), [*LINE_DAY, "timestamp"]).select(*output, "date")
+
+    latest_first = Window.partitionBy(*LINE_DAY).orderBy("timestamp", *map(F.desc_nulls_last, order))
+    is_superseded = F.lag("timestamp").over(latest_first).eqNullSafe(F.col("timestamp"))
+    return dated.withColumn("_superseded", is_superseded).where(~F.col("_superseded")).select(*output, "date")
+
+
+def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    largest, overall = rows.groupBy(*keys).count().agg(F.max("count"), total("count")).first()
+    return overall > 0 and largest > fair_share(rows, overall)

@@ -33,7 +33,7 @@ class IncrementalFacts:
             columns = extend(feed.table_schema, date=DATE, batch=LONG)
             return PartitionedTable(spark, f"{output_dir}/landed_{feed.name}", columns)
 
-        self.facts = PartitionedTable(spark, f"{output_dir}/shift_facts", extend(SHIFT_FACTS, last_run=INT))
+        self.facts = PartitionedTable(spark, f"{output_dir}/incremental_shift_facts", extend(SHIFT_FACTS, last_run=INT))
         self._telemetry = landed(TELEMETRY)
         self._maintenance = landed(MAINTENANCE)
         self._ledger = Folder(spark, f"{output_dir}/finished_runs")

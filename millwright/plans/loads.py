@@ -54,12 +54,14 @@ def judged_schema(feed: Feed) -> StructType:
     )
 
 
-def load_lines(lines: DataFrame, feed: Feed, lines_path: str, quarantine_path: str) -> Load:
-    """Parse each line once, and replace the table of judged lines and the quarantine table.
+def load_lines(lines: DataFrame, feed: Feed, output_dir: str, batch: int | None = None) -> Load:
+    """Parse each line once, and replace the tables ``<feed>_lines`` and ``<feed>_quarantine`` or one batch of them.
 
     The typed rows, with their source file and load time, are the partition ``verdict=loaded`` of the first.
     """
     spark = lines.sparkSession
+    part = "" if batch is None else f"/batch={batch}"
+    lines_path, quarantine_path = (f"{output_dir}/{feed.name}_{name}{part}" for name in ("lines", "quarantine"))
     table = PartitionedTable(spark, lines_path, judged_schema(feed), "verdict")
     rejected = F.col("defect").isNotNull()
     judged = judge_lines(lines, feed).withColumns(
@@ -106,11 +108,7 @@ def load_feeds(spark: SparkSession, paths: Mapping[Feed, str], output_dir: str,
         if names := [file.source_file for file in rejected.take(FILES_NAMED_IN_ERROR)]:
             raise RejectedDelivery(f"wrong header or malformed lines, first in: {', '.join(names)}")
 
-    def load(feed: Feed) -> Load:
-        prefix = f"{output_dir}/{feed.name}"
-        return load_lines(read_lines(spark, paths[feed]), feed, f"{prefix}_lines", f"{prefix}_quarantine")
-
-    return _for_each_feed(spark, paths, load)
+    return _for_each_feed(spark, paths, lambda feed: load_lines(read_lines(spark, paths[feed]), feed, output_dir))
 
 
 def restored_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, str]:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.facts.readings import clean, cleaning_counts
+from millwright.facts.readings import clean
 from millwright.facts.rollups import summarize_lines
 from millwright.facts.shifts import build_shift_facts, facts_from_feeds
 from millwright.functions.columns import present, total
@@ -122,17 +122,17 @@ def _publish(readings: DataFrame, maintenance: DataFrame, earlier: list[StageCou
     """
     spark = readings.sparkSession
     table = fact_table(spark, output_dir)
-    per_shift = cleaning_counts()
-    counts = table.replace_all(
-        build_shift_facts(readings, maintenance, **per_shift), facts=F.count("*"), **{name: total(name) for name in per_shift}
-    )
+    per_shift = {"readings": F.count("*"), "flagged": F.count_if("is_high_performance")}
+    built = build_shift_facts(readings, maintenance, **per_shift)
+    counts = table.replace_all(built, facts=F.count("*"), **{name: total(name) for name in per_shift})
     facts = table.read()
-    export_csv(facts, f"{output_dir}/shift_facts_csv", counts["facts"])
+    export_csv(facts, output_dir, "shift_facts", counts["facts"])
 
+    keyed = next(stage.rows_out for stage in earlier if stage.stage == "telemetry_keys")
     stages = [
         *earlier,
-        StageCount("dedup", counts["keyed"], counts["readings"]),
-        StageCount("oee", counts["readings"], counts["readings"], counts["high_performance"]),
+        StageCount("dedup", keyed, counts["readings"]),
+        StageCount("oee", counts["readings"], counts["readings"], counts["flagged"]),
         StageCount("facts", counts["readings"], counts["facts"]),
     ]
     run_log = literal_rows(spark, stages, STAGE_COUNTS).withColumn("finished_at", utc_now())

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.times import during
+from millwright.functions.times import date_of, during
 from millwright.operators.lookups import join_lookup
 from millwright.operators.sequences import least_after, run_pieces, total_before, with_running
 from millwright.operators.versions import keep_latest, require_keys
@@ -28,7 +28,7 @@ VERSIONS = schema(
 def build_versions(exports: DataFrame) -> DataFrame:
     """One row per period in which an operator's ``TRACKED`` columns stayed the same."""
     sightings = keep_latest(require_keys(exports, ROSTER.key), [*ROSTER.key, "received_at"], columns=TRACKED)
-    pieces = run_pieces(sightings, ROSTER.key, "received_at", same=TRACKED)
+    pieces = run_pieces(sightings.withColumn("date", date_of("received_at")), ROSTER.key, "received_at", same=TRACKED)
     periods = pieces.select(*ROSTER.key, *TRACKED, F.col("run_start").alias("valid_from")).distinct()
     return (
         with_running(periods, ROSTER.key, ["valid_from"], earlier=total_before(F.lit(1)), valid_to=least_after("valid_from"))

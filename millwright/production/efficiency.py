@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import or_zero, present, total
 from millwright.functions.kpis import efficiency_score, factor_product, scrap_rate
-from millwright.functions.times import date_of, week_start
+from millwright.functions.times import week_start
 from millwright.operators.ranking import SCORE_DECIMALS, top_per_group, with_rank
-from millwright.schemas import LINE, OEE_FACTORS
+from millwright.schemas import LINE, LINE_DAY, OEE_FACTORS, SHIFT_GRAIN
 from millwright.sources.tables import read_readings
 
 OUTPUT_AND_OEE = ("produced_qty", "scrap_qty", "oee")
@@ -16,7 +16,7 @@ OUTPUT_AND_OEE = ("produced_qty", "scrap_qty", "oee")
 def find_weakest_shifts(readings: DataFrame, count: int = 5) -> DataFrame:
     """Per factory and week, the ``count`` least efficient of the shifts with output and known scrap."""
     shifts = (
-        readings.groupBy(date_of("timestamp").alias("date"), *LINE, "shift")
+        readings.groupBy(*SHIFT_GRAIN)
         .agg(
             F.sum("produced_qty").alias("total_produced"),
             F.sum("scrap_qty").alias("total_scrap"),
@@ -39,7 +39,7 @@ def weakest_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_factories(readings: DataFrame) -> DataFrame:
     """Each factory's weekly efficiency, its rank that week, and its rank exactly one week earlier."""
     weekly = (
-        readings.groupBy(week_start("timestamp").alias("week_start"), "factory_id")
+        readings.groupBy(week_start("date").alias("week_start"), "factory_id")
         .agg(
             F.count_distinct("line_id").alias("lines"),
             total("produced_qty").alias("total_produced"),
@@ -60,9 +60,7 @@ def weekly_factory_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trail_oee(readings: DataFrame) -> DataFrame:
     """Each line's mean OEE for a day, the seven calendar days up to it, and the seven before those."""
-    days = readings.groupBy(date_of("timestamp").alias("date"), *LINE).agg(
-        total("oee").alias("oee_sum"), F.count("*").alias("readings")
-    )
+    days = readings.groupBy(*LINE_DAY).agg(total("oee").alias("oee_sum"), F.count("*").alias("readings"))
     # One row per day: the window holds a line's calendar, not its readings.
     calendar = Window.partitionBy(*LINE).orderBy("day_number")
     week, prior_week = calendar.rangeBetween(-6, 0), calendar.rangeBetween(-13, -7)
@@ -86,7 +84,7 @@ def split_oee_losses(readings: DataFrame) -> DataFrame:
     availability, performance, quality = map(F.col, OEE_FACTORS)
     return (
         readings.where(present(*OEE_FACTORS))
-        .groupBy(week_start("timestamp").alias("week_start"), *LINE)
+        .groupBy(week_start("date").alias("week_start"), *LINE)
         .agg(
             F.count("*").alias("readings"),
             F.avg(1 - availability).alias("availability_loss"),

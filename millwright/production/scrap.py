@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import present, ratio, varies
 from millwright.functions.rules import is_producing
-from millwright.functions.times import date_of
 from millwright.operators.lookups import with_group_values
 from millwright.quality.sensors import sensor_values
-from millwright.schemas import LINE, SENSORS
+from millwright.schemas import LINE, LINE_DAY, SENSORS
 from millwright.sources.tables import read_readings
 
 CONTROL_DEVIATIONS = 3
@@ -46,7 +45,7 @@ def chart_scrap(readings: DataFrame) -> DataFrame:
     """A p-chart: each line's daily scrap rate for a product against the limit for that much output."""
     days = (
         readings.where(present("product_id") & is_producing() & F.col("scrap_qty").between(0, F.col("produced_qty")))
-        .groupBy(date_of("timestamp").alias("date"), *LINE, "product_id")
+        .groupBy(*LINE_DAY, "product_id")
         .agg(F.sum("produced_qty").alias("produced"), F.sum("scrap_qty").alias("scrap"))
         .withColumn("scrap_rate", F.col("scrap") / F.col("produced"))
     )

@@ -13,7 +13,7 @@ from millwright.operators.quantiles import percentile, with_positions
 from millwright.operators.sequences import greatest_before, least_after, run_pieces, with_running
 from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of
-from millwright.operators.versions import current_versions, require_keys
+from millwright.operators.versions import current_readings, require_keys
 from millwright.quality.flags import RULE_INPUTS
 from millwright.schemas import LINE, LONGEST_READING_STEP, MAINTENANCE, READING_KEY, TELEMETRY
 from millwright.sources.tables import read_feed
@@ -60,7 +60,7 @@ def score_deliveries(telemetry: DataFrame) -> DataFrame:
         F.count("*").alias("delivered"), F.count_if(~present(*READING_KEY)).alias("null_key")
     )
     surviving = (
-        current_versions(telemetry, TELEMETRY, "received_at", *RULE_INPUTS)
+        current_readings(telemetry, "received_at", *RULE_INPUTS)
         .groupBy(*delivery)
         .agg(
             F.count("*").alias("survivors"),
@@ -123,7 +123,7 @@ def find_gaps(telemetry: DataFrame, maintenance: DataFrame, longest_step: timede
     Maintenance overlaps a gap if, of all work begun before the gap ends, the last to finish does so after
     the gap begins. That is one running maximum, so gaps and bookings are never paired.
     """
-    heard = require_keys(telemetry, READING_KEY).select(*READING_KEY).distinct()
+    heard = current_readings(telemetry, *READING_KEY)
     gaps = (
         run_pieces(heard, LINE, "timestamp", longest_step=longest_step)
         .where(present("before_run"))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import flag, present, total
 from millwright.functions.kpis import factor_product
 from millwright.functions.rules import OEE_TOLERANCE, is_high_performance
-from millwright.functions.times import date_of
 from millwright.operators.sequences import run_pieces, with_previous
-from millwright.schemas import LINE, OEE_FACTORS, READING_KEY
+from millwright.schemas import LINE, LINE_DAY, OEE_FACTORS, READING_KEY
 from millwright.sources.tables import read_readings
 
 
@@ -18,11 +17,11 @@ def explain_mismatches(readings: DataFrame, tolerance: float = OEE_TOLERANCE) ->
     mismatch = F.abs(oee - product) > tolerance
     capped = (oee == 1) & (product > 1)
     lagged = flag(F.abs(oee - F.col("previous.product")) <= tolerance)
-    products = readings.select(*READING_KEY, oee, factor_product().alias("product"))
+    products = readings.select(*READING_KEY, "date", oee, factor_product().alias("product"))
     return (
         with_previous(products, LINE, "timestamp", "product")
         .where(present(oee, product))
-        .groupBy(date_of("timestamp").alias("date"), *LINE)
+        .groupBy(*LINE_DAY)
         .agg(
             F.count("*").alias("compared"),
             F.count_if(mismatch).alias("mismatches"),

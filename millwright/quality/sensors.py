@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import or_zero, present
-from millwright.functions.times import date_of, seconds_between
-from millwright.operators.sequences import greatest_before, least_after, run_pieces, with_running
+from millwright.functions.columns import or_zero, present, total
+from millwright.functions.times import seconds_between
+from millwright.operators.sequences import day_window, greatest_before, least_after, run_pieces, with_running
+from millwright.operators.staging import stage
 from millwright.schemas import LINE, READING_KEY, SENSORS, SHIFT_GRAIN
 from millwright.sources.tables import read_readings
 
@@ -17,14 +18,17 @@ FILL_REACH = timedelta(hours=3)
 
 def sensor_values(readings: DataFrame, *columns: str) -> DataFrame:
     """The readings in long form: the given columns, ``sensor`` and its non-null ``value``."""
-    return readings.unpivot(list(columns), list(SENSORS), "sensor", "value").where(present("value"))
+    # Unlike unpivot, a generator leaves the partitioning of the rows known to Spark.
+    cells = (F.struct(F.lit(sensor).alias("sensor"), F.col(sensor).alias("value")) for sensor in SENSORS)
+    return readings.select(*columns, F.inline(F.array(*cells))).where(present("value"))
 
 
 def find_stuck_sensors(readings: DataFrame, shortest: int = 6) -> DataFrame:
     """Runs of at least ``shortest`` equal values of one sensor; nulls and gaps in time do not end one."""
     keys = [*LINE, "sensor"]
+    values = sensor_values(readings, *READING_KEY, "date")
     return (
-        run_pieces(sensor_values(readings, *READING_KEY), keys, "timestamp", same=["value"], shortest=shortest)
+        run_pieces(values, keys, "timestamp", same=["value"], shortest=shortest)
         .groupBy(*keys, "run_start")
         .agg(F.max("piece_end").alias("run_end"), F.sum("length").alias("readings"), F.max("value").alias("stuck_value"))
         .where(F.col("readings") >= shortest)
@@ -38,19 +42,19 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_null_bias(readings: DataFrame) -> DataFrame:
     """For each shift and averaged metric with a null, the mean as published beside that of the values present."""
-    dated = readings.withColumn("date", date_of("timestamp"))
-    return (
-        dated.unpivot(list(SHIFT_GRAIN), list(AVERAGED_METRICS), "metric", "value")
-        .groupBy(*SHIFT_GRAIN, "metric")
-        .agg(
+
+    def describe(metric: str) -> Column:
+        return F.struct(
+            F.lit(metric).alias("metric"),
             F.count("*").alias("readings"),
-            F.count_if(F.col("value").isNull()).alias("missing"),
-            F.avg(or_zero("value")).alias("avg_null_as_zero"),
-            F.avg("value").alias("avg_present"),
-            F.min("value").alias("min_present"),
+            (F.count("*") - F.count(metric)).alias("missing"),
+            (total(metric) / F.count("*")).alias("avg_null_as_zero"),
+            F.avg(metric).alias("avg_present"),
+            F.min(metric).alias("min_present"),
         )
-        .where(F.col("missing") > 0)
-    )
+
+    shifts = readings.groupBy(*SHIFT_GRAIN).agg(F.array(*map(describe, AVERAGED_METRICS)).alias("metrics"))
+    return shifts.select(*SHIFT_GRAIN, F.inline("metrics")).where(F.col("missing") > 0)
 
 
 def missing_value_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,7 @@ def fill_missing_values(readings: DataFrame, reach: timedelta = FILL_REACH) -> D
         )
 
     missing = (
-        with_running(readings.select(*READING_KEY, *SENSORS), LINE, ["timestamp"], **neighbours)
+        with_running(stage(_around_missing_values(readings)), LINE, ["timestamp"], **neighbours)
         .where(~present(*SENSORS))
         .select(*READING_KEY, F.inline(F.array(*map(candidates, SENSORS))))
         .where("is_missing")
@@ -94,3 +98,10 @@ def fill_missing_values(readings: DataFrame, reach: timedelta = FILL_REACH) -> D
 def sensor_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed values for missing sensor readings, from the same line's neighbouring readings."""
     return fill_missing_values(read_readings(spark, data_dir, *SENSORS))
+
+
+def _around_missing_values(readings: DataFrame) -> DataFrame:
+    """Leave out the bulk of the readings: one that is complete, between two such, is nobody's nearest value."""
+    complete, in_day = present(*SENSORS), day_window(LINE, "timestamp")
+    shielded = complete & F.lag(complete, default=False).over(in_day) & F.lead(complete, default=False).over(in_day)
+    return readings.withColumn("shielded", shielded).where(~F.col("shielded")).select(*READING_KEY, *SENSORS)

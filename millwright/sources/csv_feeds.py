@@ -11,6 +11,7 @@ from millwright.functions.columns import any_of, flag, present
 from millwright.operators.lookups import join_lookup
 from millwright.schemas import TEXT, Feed
 from millwright.sources.archives import delivered_name
+from millwright.sources.tables import BATCH_BYTES, file_stream
 
 # Why a line is rejected, in order of precedence.
 BAD_HEADER = "bad_header"
@@ -24,10 +25,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(spark.read.text(path, recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``read_lines`` for a folder in which whole files keep landing."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder, recursiveFileLookup=True))
+    return _with_origin(file_stream(spark, batch_bytes).text(folder, recursiveFileLookup=True))
 
 
 def read_lenient(spark: SparkSession, path: str, feed: Feed) -> DataFrame:

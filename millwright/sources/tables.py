@@ -4,27 +4,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
-from millwright.operators.versions import current_versions
+from millwright.operators.versions import current_readings, current_versions
 from millwright.schemas import MAINTENANCE, ROSTER, TELEMETRY, Feed
 
+BATCH_BYTES = 256 * 1024**3
+
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Every stored row of a feed, as it was delivered."""
     return spark.read.schema(feed.table_schema).parquet(f"{data_dir}/{feed.table}.parquet")
 
 
-def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches of bounded size, and passes over none of them.
+
+    By default Spark ignores a file dated a week before the newest, as a late upload may well be.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stored feed as a stream that picks up files as they are added to the table."""
-    reader = spark.readStream.schema(feed.table_schema).option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may name a folder or a single file; a plain path must be a folder.
-    return reader.parquet(f"{data_dir}/{{{feed.table}.parquet}}")
+    return file_stream(spark, batch_bytes).schema(feed.table_schema).parquet(f"{data_dir}/{{{feed.table}.parquet}}")
 
 
 def read_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The current version of each reading: its key and the named columns, or all of them."""
-    return current_versions(read_feed(spark, data_dir, TELEMETRY), TELEMETRY, *columns)
+    """The current version of each reading: its key, its date and the named columns, or all of them."""
+    return current_readings(read_feed(spark, data_dir, TELEMETRY), *columns)
 
 
 def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

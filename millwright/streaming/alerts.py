@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 from millwright.functions.times import DAY, date_of
 from millwright.operators.sequences import run_pieces
 from millwright.operators.versions import require_keys
-from millwright.schemas import DATE, DOUBLE, LINE, LONG, LONGEST_READING_STEP, READING_KEY, TELEMETRY, TEXT, TIME, schema
+from millwright.schemas import (
+    DATE,
+    DOUBLE,
+    LINE,
+    LONG,
+    LONGEST_READING_STEP,
+    READING_KEY,
+    TELEMETRY,
+    TEXT,
+    TIME,
+    schema,
+)
 from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable

@@ -10,7 +10,19 @@ from millwright.functions.rules import is_breakdown
 from millwright.functions.times import DAY, date_of
 from millwright.operators.temporal import join_within
 from millwright.operators.versions import require_keys
-from millwright.schemas import DATE, DOUBLE, LINE, LONG, MAINTENANCE, READING_KEY, SENSORS, TELEMETRY, TEXT, TIME, schema
+from millwright.schemas import (
+    DATE,
+    DOUBLE,
+    LINE,
+    LONG,
+    MAINTENANCE,
+    READING_KEY,
+    SENSORS,
+    TELEMETRY,
+    TEXT,
+    TIME,
+    schema,
+)
 from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable

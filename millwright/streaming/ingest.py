@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millwright.plans.loads import QUARANTINE, judged_schema, load_lines
 from millwright.schemas import TELEMETRY
 from millwright.sources.archives import restored_feed
 from millwright.sources.csv_feeds import NULL_KEY, stream_lines
-from millwright.sources.store import PartitionedTable
 from millwright.streaming.live import LiveTable
 
 
@@ -21,16 +19,16 @@ class TelemetryIngest(LiveTable):
         return lines
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        load_lines(batch, TELEMETRY, f"{self.folder}/lines/batch={batch_id}", f"{self.folder}/quarantine/batch={batch_id}")
+        load_lines(batch, TELEMETRY, self.folder, batch_id)
 
     def loaded(self) -> DataFrame:
         """The valid rows of all files so far, with their source file and load time."""
-        lines = self._all_batches("lines", judged_schema(TELEMETRY))
+        lines = self.table("telemetry_lines", judged_schema(TELEMETRY), "batch").read()
         return lines.where(F.col("verdict") == "loaded").select(*TELEMETRY.columns, "source_file", "loaded_at")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines of all files so far."""
-        return self._all_batches("quarantine", QUARANTINE)
+        return self.table("telemetry_quarantine", QUARANTINE, "batch").read()
 
     def read(self) -> DataFrame:
         """The ledger: what became of each file's data lines."""
@@ -45,9 +43,6 @@ class TelemetryIngest(LiveTable):
             F.max("timestamp").alias("last_reading"),
         )
 
-    def _all_batches(self, table: str, columns: StructType) -> DataFrame:
-        return PartitionedTable(self.spark, f"{self.folder}/{table}", columns, "batch").read()
-
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived telemetry files into the loaded table and the quarantine; returns the ledger per file."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import flag
-from millwright.functions.times import HOUR, date_of
+from millwright.functions.times import HOUR
 from millwright.operators.components import connected_components
 from millwright.operators.lookups import join_lookup, with_group_values
 from millwright.operators.sequences import greatest_before
@@ -28,7 +28,7 @@ def with_operator(readings: DataFrame, roster: DataFrame) -> DataFrame:
 def readings_with_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its operator's current roster details; no reading is lost or multiplied."""
     readings = read_readings(spark, data_dir, "shift", "operator_id", "produced_qty")
-    return with_operator(readings, read_roster(spark, data_dir))
+    return with_operator(readings.drop("date"), read_roster(spark, data_dir))
 
 
 def audit_assignments(readings: DataFrame, exports: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def audit_assignments(readings: DataFrame, exports: DataFrame) -> DataFrame:
         .when(home.primary_shift != F.col("shift"), "other_shift")
         .otherwise("home")
     )
-    return placed.groupBy(date_of("timestamp").alias("date"), "factory_id", status.alias("status")).agg(
+    return placed.groupBy("date", "factory_id", status.alias("status")).agg(
         F.count("*").alias("readings"), F.count_distinct("operator_id").alias("operators")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import any_of, flag, list_entries, or_zero, present, ratio, varies
 from millwright.functions.rules import is_producing
-from millwright.functions.times import HOUR, date_of, time_slice
+from millwright.functions.times import HOUR, time_slice
 from millwright.operators.lookups import join_lookup, with_group_values
 from millwright.operators.staging import stage
 from millwright.schemas import LINE, READING_PERIOD
@@ -49,7 +49,7 @@ def derive_labour(readings: DataFrame, roster: DataFrame, regular_hours: float =
     slot_hours = READING_PERIOD / HOUR
     slots = (
         readings.where(present("operator_id"))
-        .groupBy("operator_id", date_of("timestamp").alias("date"), time_slice("timestamp", READING_PERIOD))
+        .groupBy("operator_id", "date", time_slice("timestamp", READING_PERIOD))
         .agg(any_of(map(varies, LINE)).alias("double_booked"))
     )
     days = slots.groupBy("operator_id", "date").agg(

@@ -146,7 +146,7 @@ def _archive(chance: random.Random, feed: Feed, rows: list[dict]) -> list[dict]:
         "B 100%+ü.csv": feed.header,
         "_hidden/007": feed.header,
         "swapped.csv": ",".join(reversed(feed.columns)),
-        "marked.csv": "﻿" + feed.header,
+        "marked.csv": "\ufeff" + feed.header,
         "blank.csv": "",
         "headless.csv": None,
         "data_first.csv": _line(chance, feed, rows[0]),

@@ -1,22 +1,64 @@
 """Building small inputs, and comparing results regardless of row order."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millwright.operators.lookups import BROADCAST_SETTING
 from millwright.schemas import FEEDS, MAINTENANCE, ROSTER, TELEMETRY, Feed
 from millwright.sources.archives import ARCHIVE
 from millwright.sql_specs import sql_for
 
 MONDAY = datetime(2026, 3, 2)
+NO_BROADCAST = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+@contextmanager
+def stopped_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the code within to be stopped just as it makes the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **keywords):
+        if next(calls) == call:
+            raise Stop
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, method, interrupted), pytest.raises((Stop, StreamingQueryException)) as stop:
+        yield
+    assert isinstance(stop.value, Stop) or "tests.support.Stop" in str(stop.value)
+
+
+def files_by_partition(table: Path) -> dict[str, set[str]]:
+    """The data files of each partition; every write gives its files new names."""
+    return {part.name.split("=")[1]: {file.name for file in part.glob("*.parquet")} for part in table.glob("*=*")}
+
+
+def rewritten(before: Mapping[str, set[str]], table: Path) -> set[str]:
+    return {partition for partition, files in files_by_partition(table).items() if files != before.get(partition)}
 
 
 def at(hours: float = 0, days: int = 0, **more: float) -> datetime:
@@ -75,6 +117,12 @@ def write_data(
     return str(folder)
 
 
+def split_rows(data_dir: str, feed: Feed, parts: int) -> list[list[dict]]:
+    """A stored feed dealt out into deliveries, with no regard to when its rows were received."""
+    rows = pq.read_table(f"{data_dir}/{feed.table}.parquet").to_pylist()
+    return [rows[part::parts] for part in range(parts)]
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB on the tables of a data folder."""
     with duckdb.connect() as connection:
