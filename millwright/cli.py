@@ -53,8 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def refresh(arguments: argparse.Namespace) -> None:
     """Load the three CSV feeds and publish the fact table and its CSV export."""
-    paths = {feed: f"{arguments.input}/{getattr(arguments, feed.name)}" for feed in FEEDS}
-    refresh_from_files(build_session(), paths, arguments.output, arguments.strict)
+    names = {feed.name: getattr(arguments, feed.name) for feed in FEEDS}
+    refresh_from_files(build_session(), arguments.input, arguments.output, arguments.strict, **names)
 
 
 def maintenance_summary(arguments: argparse.Namespace) -> None:

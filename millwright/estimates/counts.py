@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import present
+from millwright.functions.columns import named, present
 from millwright.functions.times import date_of, week_start
 from millwright.operators.levels import aggregate_levels
 from millwright.operators.versions import require_keys
@@ -49,7 +49,7 @@ def estimate_activity(days: DataFrame, levels: Mapping[str, Sequence[str]] = ACT
 def approx_distinct_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct orders, products and operators per factory, week and company, from stored daily sketches."""
     days = sketch_days(read_feed(spark, data_dir, TELEMETRY))
-    table = PartitionedTable(spark, f"{output_dir or scratch_path(spark, 'sketches')}/daily_activity", days.schema)
+    table = PartitionedTable(spark, output_dir or scratch_path(spark, "sketches"), "daily_activity", days.schema)
     table.replace_all(days)
     return estimate_activity(table.read())
 
@@ -60,9 +60,8 @@ def find_frequent_defects(telemetry: DataFrame, one_in: int = 500) -> DataFrame:
     Each task hands on one count per pair, which is no more than a sketch would hold, so the counts are exact.
     """
     pairs = require_keys(telemetry, ["product_id", "defect_type"]).groupBy("product_id", "defect_type").count()
-    return pairs.select(
-        "product_id", "defect_type", pairs.agg(F.sum("count")).scalar().alias("total_reports"), F.col("count").alias("reports")
-    ).where(F.col("reports") * one_in >= F.col("total_reports"))
+    counts = named(total_reports=pairs.agg(F.sum("count")).scalar(), reports=F.col("count"))
+    return pairs.select("product_id", "defect_type", *counts).where(F.col("reports") * one_in >= F.col("total_reports"))
 
 
 def approx_frequent_defects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.facts.shifts import MAINTENANCE_MEASURES, facts_from_feeds
-from millwright.functions.columns import ratio, total
+from millwright.functions.columns import ratio, sums, total
 from millwright.functions.kpis import scrap_rate
 from millwright.functions.times import week_start
 from millwright.operators.levels import aggregate_levels
@@ -40,10 +40,10 @@ def roll_up(facts: DataFrame, levels: Mapping[str, Sequence[str]] = WEEKLY_LEVEL
     return aggregate_levels(
         line_days(facts).withColumn("week_start", week_start("date")),
         levels,
-        *_sums("total_produced", "total_scrap", "total_defects"),
+        *sums("total_produced", "total_scrap", "total_defects"),
         scrap_rate(F.sum("total_scrap"), F.sum("total_produced")).alias("scrap_rate"),
         ratio(F.sum("weighted_oee_sum"), F.sum("oee_weight")).alias("weighted_oee"),
-        *_sums(*MAINTENANCE_MEASURES),
+        *sums(*MAINTENANCE_MEASURES),
     )
 
 
@@ -57,12 +57,8 @@ def summarize_lines(facts: DataFrame) -> DataFrame:
     by_line = line_days(facts).groupBy(*LINE)
     return by_line.agg(
         F.count("*").alias("days"),
-        *_sums("shifts", "total_produced", "total_scrap"),
+        *sums("shifts", "total_produced", "total_scrap"),
         scrap_rate(F.sum("total_scrap"), F.sum("total_produced")).alias("scrap_rate"),
         ratio(F.sum("efficiency_sum"), F.sum("scored_shifts")).alias("mean_efficiency"),
-        *_sums(*MAINTENANCE_MEASURES),
+        *sums(*MAINTENANCE_MEASURES),
     )
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]

@@ -42,6 +42,11 @@ def total(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def unless_negative(value: ColumnOrName) -> Column:
     """The value, or null where it is below 0, so that aggregates pass over invalid amounts."""
     return F.when(column(value) >= 0, column(value))
@@ -57,6 +62,11 @@ def varies(value: ColumnOrName) -> Column:
     return flag(F.min(value) < F.max(value))
 
 
+def deviation(value: ColumnOrName) -> Column:
+    """Aggregate: the sample standard deviation, or null unless the group ``varies``."""
+    return F.when(varies(value), F.stddev_samp(value))
+
+
 def list_entries(text: ColumnOrName) -> Column:
     """The entries of a hand-typed comma list: trimmed, upper-cased, without the empty ones."""
     return F.array_remove(F.transform(F.split(F.upper(text), ","), lambda entry: F.trim(entry)), "")

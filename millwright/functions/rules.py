@@ -12,7 +12,7 @@ HIGH_PERFORMANCE = 1.2
 OEE_TOLERANCE = 0.01
 OUTLIER_DEVIATIONS = 3
 
-# How the maintenance log words a breakdown: the standard label, and the word all variants share.
+# How the maintenance log words a breakdown: the standard label, and the word all variants share in some case.
 BREAKDOWN_LABEL = "Unplanned Breakdown"
 BREAKDOWN_WORD = "UNPLANNED"
 
@@ -37,7 +37,7 @@ def is_producing() -> Column:
 
 
 def is_unplanned() -> Column:
-    return flag(F.upper("reason").contains(BREAKDOWN_WORD))
+    return flag(F.col("reason").rlike(f"(?i){BREAKDOWN_WORD}"))
 
 
 def is_breakdown() -> Column:

@@ -38,7 +38,8 @@ def sweep_days(events: DataFrame, keys: Sequence[str], **kinds: Column) -> DataF
     )
     in_day = Window.partitionBy("date", *keys).orderBy("instant")
     running = {kind: F.sum(kind).over(in_day) for kind in kinds}
-    return instants.withColumns({"seconds": exact_seconds_between("instant", F.lead("instant").over(in_day)), **running})
+    seconds = exact_seconds_between("instant", F.lead("instant").over(in_day))
+    return instants.withColumns({"seconds": seconds, **running})
 
 
 def measure_downtime(events: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def find_peaks(events: DataFrame) -> DataFrame:
     return (
         sweep_days(events, ["factory_id"], running=F.lit(True))
         .groupBy("date", "factory_id")
-        .agg(F.sum("started").alias("active_events"), F.max("running").alias("peak_events"), busiest.instant.alias("peak_at"))
+        .agg(*named(active_events=F.sum("started"), peak_events=F.max("running"), peak_at=busiest.instant))
     )
 
 

@@ -20,6 +20,9 @@ SELECT event_id, factory_id, line_id, maintenance_type, next_due_date, followed_
         WHEN next_due_date < report_date THEN 'overdue'
         ELSE 'pending'
     END AS status,
-    (CASE status WHEN 'late' THEN followed_on - next_due_date WHEN 'overdue' THEN report_date - next_due_date ELSE 0 END)
-        ::INTEGER AS days_late
+    CASE status
+        WHEN 'late' THEN followed_on - next_due_date
+        WHEN 'overdue' THEN report_date - next_due_date
+        ELSE 0
+    END::INTEGER AS days_late
 FROM followed

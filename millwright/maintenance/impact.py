@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.facts.shifts import maintenance_totals
-from millwright.functions.columns import flag, or_zero, present, ratio, total
+from millwright.functions.columns import flag, named, present, ratio, total
 from millwright.functions.times import TICK, date_of, hours_between
 from millwright.operators.sequences import greatest_before
-from millwright.operators.temporal import join_as_of, join_within, window_totals
+from millwright.operators.spans import summarize_spans
+from millwright.operators.temporal import join_as_of, window_totals
 from millwright.operators.versions import require_keys
 from millwright.schemas import LINE, READING_KEY, READING_PERIOD, TELEMETRY
 from millwright.sources.tables import read_events, read_feed, read_readings
@@ -21,7 +22,8 @@ COMPARISON_PERIOD = timedelta(hours=4)
 def charge_to_shifts(events: DataFrame, readings: DataFrame) -> DataFrame:
     """Maintenance totals under the shift that the line last reported before each event began, if it still ran."""
     shift_seen = greatest_before(F.struct("timestamp", "shift"))
-    placed = join_as_of(events, readings.where(present("shift")), LINE, "start_time", "timestamp", shift_seen, inclusive=True)
+    on_shift = readings.where(present("shift"))
+    placed = join_as_of(events, on_shift, LINE, "start_time", "timestamp", shift_seen, inclusive=True)
     shift = F.when(F.col("match.timestamp") >= F.col("start_time") - SHIFT_LENGTH, F.col("match.shift"))
     return placed.groupBy(date_of("start_time").alias("date"), *LINE, shift.alias("shift")).agg(*maintenance_totals())
 
@@ -35,22 +37,15 @@ def shift_maintenance_attribution(spark: SparkSession, data_dir: str) -> DataFra
 def measure_lost_output(events: DataFrame, readings: DataFrame) -> DataFrame:
     """Per event, the readings whose half hour it overlaps, their work orders and their shortfall against plan."""
     jobs = events.where(present(*LINE) & (F.col("start_time") < F.col("end_time")))
-    # Kept within the span of the telemetry, an event with a mistyped year costs no more than any other.
-    start = F.greatest(F.col("start_time") - (READING_PERIOD - TICK), readings.agg(F.min("timestamp")).scalar())
-    end = F.least(F.col("end_time"), readings.agg(F.max("timestamp")).scalar() + TICK)
-    overlaps = (
-        join_within(jobs, readings, LINE, start, end, "timestamp")
-        .groupBy("event_id")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("order_id").alias("orders"),
-            F.sum("planned_qty").alias("planned"),
-            F.sum("produced_qty").alias("produced"),
-        )
-    )
+    first_overlapping = F.col("start_time") - (READING_PERIOD - TICK)
+    spans = jobs.select(*LINE, *named(span=F.col("event_id"), start=first_overlapping, end=F.col("end_time")))
+    amounts = {"readings": F.lit(1), "planned": F.col("planned_qty"), "produced": F.col("produced_qty")}
+    points = readings.select(*LINE, *named(time=F.col("timestamp"), label=F.col("order_id"), **amounts))
+    overlaps = summarize_spans(spans, points, LINE, list(amounts))
     return (
-        jobs.join(overlaps, "event_id", "left")
-        .select("event_id", *LINE, *(or_zero(name).alias(name) for name in overlaps.columns[1:]))
+        jobs.join(overlaps.withColumnsRenamed({"span": "event_id", "distinct": "orders"}), "event_id", "left")
+        .select("event_id", *LINE, "readings", "orders", "planned", "produced")
+        .fillna(0)
         .withColumn("lost_units", F.greatest(F.col("planned") - F.col("produced"), F.lit(0)))
     )
 
@@ -70,15 +65,20 @@ def compare_before_after(events: DataFrame, readings: DataFrame, period: timedel
     )
     metrics = {"vibration": F.col("vibration_mm_s"), "oee": F.col("oee")}
     counts = {f"{name}_count": present(value).cast("int") for name, value in metrics.items()}
-    totals = window_totals(windows, readings, LINE, "window_start", period, "timestamp", readings=F.lit(1), **metrics, **counts)
+    totals = window_totals(
+        windows, readings, LINE, "window_start", period, "timestamp", readings=F.lit(1), **metrics, **counts
+    )
 
     def on(side: str, name: str) -> Column:
         return total(F.when(F.col("side") == side, F.col(name)))
 
+    def mean_on(side: str, name: str) -> Column:
+        return ratio(on(side, name), on(side, f"{name}_count"))
+
     sides = ("before", "after")
     return totals.groupBy("event_id", "maintenance_type").agg(
         *(on(side, "readings").alias(f"readings_{side}") for side in sides),
-        *(ratio(on(side, name), on(side, f"{name}_count")).alias(f"{name}_{side}") for name in metrics for side in sides),
+        *(mean_on(side, name).alias(f"{name}_{side}") for name in metrics for side in sides),
     )
 
 

@@ -1,8 +1,7 @@
 WITH gaps AS (
-    SELECT *,
-        nullif(epoch(start_time - lag(start_time) OVER (PARTITION BY factory_id, line_id ORDER BY start_time)), 0) / 3600
-            AS gap_hours
+    SELECT *, nullif(epoch(start_time - lag(start_time) OVER line), 0) / 3600 AS gap_hours
     FROM current_breakdowns
+    WINDOW line AS (PARTITION BY factory_id, line_id ORDER BY start_time)
 )
 SELECT factory_id, line_id,
     count(*) AS breakdowns,

@@ -60,12 +60,18 @@ def check_follow_ups(events: DataFrame) -> DataFrame:
     """For each event with a due date, when work of its type next began on its line, as of the newest event."""
     series = [*LINE, "maintenance_type"]
     placed = events.where(present(*series, "start_time"))
-    followed = join_as_of(placed, placed, series, "start_time", "start_time", least_after("start_time"), inclusive=False)
+    next_start = least_after("start_time")
+    followed = join_as_of(placed, placed, series, "start_time", "start_time", next_start, inclusive=False)
 
     report_date = placed.agg(date_of(F.max("start_time"))).scalar()
     days_over = F.datediff(F.coalesce("followed_on", report_date), "next_due_date")
     is_late, has_follower = F.col("days_late") > 0, present("followed_on")
-    status = F.when(has_follower & is_late, "late").when(has_follower, "on_time").when(is_late, "overdue").otherwise("pending")
+    status = (
+        F.when(has_follower & is_late, "late")
+        .when(has_follower, "on_time")
+        .when(is_late, "overdue")
+        .otherwise("pending")
+    )
     return (
         followed.where(present("next_due_date"))
         .withColumn("followed_on", date_of("match"))

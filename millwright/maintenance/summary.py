@@ -12,8 +12,8 @@ from millwright.operators.levels import aggregate_levels
 from millwright.operators.quantiles import median, with_positions
 from millwright.operators.staging import stage
 from millwright.schemas import MAINTENANCE
-from millwright.sources.archives import restored_feed
-from millwright.sources.csv_feeds import read_lenient
+from millwright.sources.archives import restore_deliveries
+from millwright.sources.csv_feeds import feed_paths, read_lenient
 from millwright.sources.tables import read_feed
 
 log = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ def summarize_files(spark: SparkSession, path: str, view: str = VIEW_NAME) -> Da
 
 def maintenance_csv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance summary straight from the archived CSV files."""
-    return summarize_files(spark, restored_feed(spark, data_dir, MAINTENANCE))
+    return summarize_files(spark, feed_paths(restore_deliveries(spark, data_dir, [MAINTENANCE]))[MAINTENANCE])
 
 
 def _rounded_total(exact: Column, approximate: Column) -> Column:

@@ -40,11 +40,12 @@ def train_cost_model(jobs: DataFrame) -> PipelineModel:
     count, spread = jobs.agg(F.count("*"), F.stddev_pop("cost_eur")).first()
     # Spark's penalty is per row and in units of the label's spread.
     regression = LinearRegression(labelCol="cost_eur", regParam=SHRINKAGE * spread / count, standardization=False)
+    features = ["types", "hours", "hours_by_type", "part_count", "part_units"]
     stages = [
         CountVectorizer(inputCol="type", outputCol="types", vocabSize=PRICED_TYPES),
         CountVectorizer(inputCol="parts", outputCol="part_units", vocabSize=PRICED_PARTS),
         Interaction(inputCols=["types", "hours"], outputCol="hours_by_type"),
-        VectorAssembler(inputCols=["types", "hours", "hours_by_type", "part_count", "part_units"], outputCol="features"),
+        VectorAssembler(inputCols=features, outputCol="features"),
         regression,
     ]
     return Pipeline(stages=stages).fit(jobs)

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import present, varies
+from millwright.functions.columns import deviation, present
 from millwright.functions.rules import is_producing
 from millwright.functions.times import date_of
 from millwright.models.kernels import cusum
@@ -35,7 +35,7 @@ def detect_drift(readings: DataFrame, readings_per_chunk: int = READINGS_PER_CHU
     baselines = (
         measured.where(in_baseline)
         .groupBy(*LINE)
-        .agg(F.avg(vibration).alias("mean"), F.when(varies(vibration), F.stddev_samp(vibration)).alias("spread"))
+        .agg(F.avg(vibration).alias("mean"), deviation(vibration).alias("spread"))
         .where(F.col("spread") > 0)
     )
     scores = join_lookup(measured.where(~in_baseline), baselines, LINE).select(

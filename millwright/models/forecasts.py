@@ -45,7 +45,8 @@ def fit_energy_baselines(readings: DataFrame, cutoff: date) -> DataFrame:
     determinant = xx * zz - xz * xz
     per_unit, per_degree = (xy * zz - zy * xz) / determinant, (zy * xx - xy * xz) / determinant
     intercept = F.col("mean.y") - per_unit * F.col("mean.x") - per_degree * F.col("mean.z")
-    expected = intercept * F.col("later_readings") + per_unit * F.col("later_units") + per_degree * F.col("later_degrees")
+    later_readings, later_units, later_degrees = map(F.col, ("later_readings", "later_units", "later_degrees"))
+    expected = intercept * later_readings + per_unit * later_units + per_degree * later_degrees
     is_unique = F.col("both_vary") & (determinant > COLLINEARITY * xx * zz)
     return moments.where((F.col("training_readings") >= FEWEST_TRAINING_READINGS) & is_unique).select(
         *LINE,
@@ -73,14 +74,12 @@ def forecast_week(readings: DataFrame, cutoff: date, history_weeks: int = 8) ->
     """
     day, produced = F.col("date"), F.col("produced")
     horizon, last = cutoff - 7 * history_weeks * DAY, cutoff + 6 * DAY
+    recent_day = F.when(day.between(horizon, last), F.struct(day, produced))
     calendar = (
         readings.groupBy(*LINE_DAY)
         .agg(total("produced_qty").alias("produced"))
         .groupBy(*LINE)
-        .agg(
-            F.min(day).alias("first_date"),
-            F.map_from_entries(F.collect_list(F.when(day.between(horizon, last), F.struct(day, produced)))).alias("days"),
-        )
+        .agg(F.min(day).alias("first_date"), F.map_from_entries(F.collect_list(recent_day)).alias("days"))
         .where(F.col("first_date") < cutoff)
         .withColumn("date", F.explode(F.sequence(F.greatest("first_date", F.lit(horizon)), F.lit(last))))
         .select(*LINE_DAY, or_zero(F.try_element_at("days", day)).alias("produced"))

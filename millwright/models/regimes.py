@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import present, varies
+from millwright.functions.columns import deviation, present
 from millwright.operators.staging import stage
 from millwright.schemas import READING_KEY, SENSORS
 from millwright.sources.tables import read_readings
@@ -44,7 +44,7 @@ def cluster_regimes(readings: DataFrame, regimes: int = 4) -> DataFrame:
             centres = means
             continue
 
-        own = F.coalesce(*(F.when(F.col("regime") == index, _squared_distance(mean)) for index, mean in enumerate(means)))
+        own = F.array(*map(_squared_distance, means))[F.col("regime")]
         if len(means) < regimes:
             gap, farthest = assigned.agg(F.max(F.struct(own, F.array(*DIMENSIONS)))).first()[0]
             if gap > ROUNDING_NOISE:
@@ -64,7 +64,7 @@ def operating_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standardized(points: DataFrame) -> DataFrame:
     """Scale each dimension to mean 0 and deviation 1; a constant one becomes 0."""
-    moments = points.agg(*(F.struct(F.avg(name), F.when(varies(name), F.stddev_samp(name))) for name in DIMENSIONS)).first()
+    moments = points.agg(*(F.struct(F.avg(name), deviation(name)) for name in DIMENSIONS)).first()
     return points.withColumns(
         {
             name: (F.col(name) - mean) / spread if spread else F.lit(0.0)

@@ -5,11 +5,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import named, present, ratio, varies
+from millwright.functions.columns import named, present, ratio, sums
 from millwright.functions.rules import is_producing
 from millwright.maintenance.impact import with_last_maintenance
-from millwright.operators.lookups import join_lookup, with_group_values
+from millwright.operators.lookups import join_lookup
 from millwright.operators.staging import stage
+from millwright.quality.flags import with_sensor_scores
 from millwright.schemas import LINE, ROSTER, SENSORS
 from millwright.sources.tables import read_events, read_readings, read_roster
 
@@ -23,22 +24,16 @@ LEAST_EVIDENCE = 12.0
 def tally_circumstances(readings: DataFrame, events: DataFrame, roster: DataFrame) -> DataFrame:
     """``MEASURES`` of the plausible producing readings, per combination of the factors that may drive scrap."""
     kept = readings.where(is_producing() & F.col("scrap_qty").between(0, F.col("produced_qty")))
-    compared = with_group_values(
-        kept,
-        LINE,
-        **{f"mean_{sensor}": F.avg(sensor) for sensor in SENSORS},
-        **{f"spread_{sensor}": F.when(varies(sensor), F.stddev_samp(sensor)) for sensor in SENSORS},
-    )
+    staffed = join_lookup(with_sensor_scores(kept), roster.select("operator_id", "skill_level"), ROSTER.key, "left")
 
-    def state(sensor: str) -> Column:
-        score = ratio(F.col(sensor) - F.col(f"mean_{sensor}"), f"spread_{sensor}")
+    def state(score: Column) -> Column:
         return F.when(score > UNUSUAL_DEVIATIONS, "high").when(score < -UNUSUAL_DEVIATIONS, "low")
 
-    staffed = join_lookup(compared, roster.select("operator_id", "skill_level"), ROSTER.key, "left")
-    described = with_last_maintenance(staffed.withColumns({sensor: state(sensor) for sensor in SENSORS}), events)
+    described = with_last_maintenance(staffed.withColumns({sensor: state(F.col(sensor)) for sensor in SENSORS}), events)
     hours = F.col("hours_since")
-    maintenance = F.when(hours < 4, "last 4 hours").when(hours < 24, "last day").when(present(hours), "over a day ago")
-    factors = ["product_id", "shift", "skill_level", *SENSORS, *named(line=F.concat_ws("/", *LINE), maintenance=maintenance)]
+    recency = F.when(hours < 4, "last 4 hours").when(hours < 24, "last day").when(present(hours), "over a day ago")
+    derived = named(line=F.concat_ws("/", *LINE), maintenance=recency)
+    factors = ["product_id", "shift", "skill_level", *SENSORS, *derived]
     return described.groupBy(factors).agg(
         F.count("*").alias("readings"), F.sum("produced_qty").alias("produced"), F.sum("scrap_qty").alias("scrap")
     )
@@ -57,7 +52,7 @@ def rank_patterns(tally: DataFrame, most_factors: int = 2, fewest_readings: int
     conditions = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in factors)))
     patterns = stage(
         tally.groupingSets(subsets, *factors)
-        .agg(F.bit_count(F.grouping_id()).alias("left_open"), *(F.sum(name).alias(name) for name in MEASURES))
+        .agg(F.bit_count(F.grouping_id()).alias("left_open"), *sums(*MEASURES))
         .withColumn("conditions", conditions)
         .where((F.size("conditions") + F.col("left_open") == len(factors)) & (F.col("readings") >= fewest_readings))
         .select("conditions", *MEASURES, (F.col("scrap") / F.col("produced")).alias("scrap_rate"))
@@ -69,7 +64,7 @@ def rank_patterns(tally: DataFrame, most_factors: int = 2, fewest_readings: int
         "parent", F.array_remove("conditions", F.col("dropped"))
     )
     produced, scrap, rate, expected = map(F.col, ("produced", "scrap", "scrap_rate", "expected_rate"))
-    evidence = _log_likelihood(scrap, produced * expected) + _log_likelihood(produced - scrap, produced * (1 - expected))
+    evidence = produced * (_log_likelihood(rate, expected) + _log_likelihood(1 - rate, 1 - expected))
     order = [F.round("evidence", 6).desc(), F.col("pattern")]
     best = (
         join_lookup(children, parents, ["parent"])
@@ -94,7 +89,8 @@ def rank_patterns(tally: DataFrame, most_factors: int = 2, fewest_readings: int
 
 def scrap_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred patterns of product, line, shift, skill, sensor state and maintenance most tied to scrap."""
-    readings = read_readings(spark, data_dir, "shift", "product_id", "produced_qty", "scrap_qty", *SENSORS, "operator_id")
+    columns = ("shift", "product_id", "produced_qty", "scrap_qty", *SENSORS, "operator_id")
+    readings = read_readings(spark, data_dir, *columns)
     roster = read_roster(spark, data_dir, "skill_level")
     return rank_patterns(tally_circumstances(readings, read_events(spark, data_dir), roster))
 

@@ -37,18 +37,18 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return join_lookup(stored, stored.groupBy(*keys).agg(*named(**aggregates)), keys)
 
 
-def fair_share(rows: DataFrame, count: int) -> float:
-    """The rows that fall to one shuffle partition out of ``count``; a key with more than that is hot."""
-    return count / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _join_with_hot_keys_apart(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Shuffle only the rows of ordinary keys; those of hot keys and null keys stay where they are.
 
-    There are fewer hot keys than shuffle partitions, by ``fair_share``, which bounds both broadcasts.
+    A key is hot if it alone has more rows than an average shuffle partition. There are therefore fewer
+    hot keys than partitions, which bounds both broadcasts.
     """
     keyed = rows.where(present(*keys))
-    is_hot = F.col("count") > fair_share(rows, keyed.count())
+    is_hot = F.col("count") > keyed.count() / shuffle_partitions(rows)
     hot = F.broadcast(stage(keyed.groupBy(*keys).count().where(is_hot).select(keys)))
 
     joined = keyed.join(hot, keys, "anti").join(lookup.hint("merge"), keys, how)

@@ -54,17 +54,15 @@ def with_running(
     sliced = rows.withColumn("_slice", or_zero(slice_number))
     parts = [*keys, "_slice"]
 
-    summaries = sliced.groupBy(parts).agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
-    carries = summaries.select(
-        *parts,
-        *(
-            spec.aggregate(name).over(_others(keys, ["_slice"], spec.ahead)).alias(f"_carry_{name}")
-            for name, spec in columns.items()
-        ),
-    )
-    within = {name: spec.aggregate(spec.value).over(_others(parts, order, spec.ahead)) for name, spec in columns.items()}
+    summaries, carries, within = {}, {}, {}
+    for name, spec in columns.items():
+        summaries[name] = spec.aggregate(spec.value)
+        carries[f"_carry_{name}"] = spec.aggregate(name).over(_others(keys, ["_slice"], spec.ahead))
+        within[name] = summaries[name].over(_others(parts, order, spec.ahead))
+
+    carried = sliced.groupBy(parts).agg(*named(**summaries)).select(*parts, *named(**carries))
     merged = (spec.merge(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, spec in columns.items())
-    return sliced.withColumns(within).join(carries, parts, "left").select(*rows.columns, *merged)
+    return sliced.withColumns(within).join(carried, parts, "left").select(*rows.columns, *merged)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:

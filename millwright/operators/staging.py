@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from millwright.functions.columns import named, or_zero, total
 from millwright.sources.folders import scratch_path
@@ -13,6 +13,7 @@ from millwright.sources.folders import scratch_path
 # Allowances for a row in a hash table and for each fixed-width slot in it.
 ROW_BYTES = 48
 SLOT_BYTES = 8
+VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,6 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[]
 
 
 def _row_size(schema: StructType) -> Column:
-    variable = (field.name for field in schema if isinstance(field.dataType, StringType | ArrayType | MapType | StructType))
+    variable = (field.name for field in schema if isinstance(field.dataType, VARIABLE_WIDTH))
     lengths = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in variable)
     return sum(lengths, F.lit(ROW_BYTES + SLOT_BYTES * len(schema)).cast("long"))

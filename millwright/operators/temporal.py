@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import named, present
+from millwright.functions.columns import named, present, sums
 from millwright.functions.times import DAY, HOUR, time_slice
 from millwright.operators.sequences import Running, with_running
 
@@ -28,9 +28,10 @@ def join_as_of(
     join. ``inclusive`` counts marks at the probe's own time. The frames are merged into one sequence
     rather than paired, so the work is linear however many rows a key has on either side.
     """
-    marks_first = inclusive != pick.ahead
+    # At equal times, marks sort on the side of the probe from which they count, or on the other.
+    side = F.lit(-1 if inclusive != pick.ahead else 1)
     mark_rows = marks.where(present(*keys, mark_time)).select(
-        *keys, F.col(mark_time).alias("_time"), F.lit(-1 if marks_first else 1).alias("_side"), pick.value.alias("_mark")
+        *keys, *named(_time=F.col(mark_time), _side=side, _mark=pick.value)
     )
     probe_rows = probes.withColumns({"_time": F.col(probe_time), "_side": F.lit(0)})
     merged = with_running(
@@ -45,7 +46,13 @@ def join_as_of(
 
 
 def window_totals(
-    windows: DataFrame, points: DataFrame, keys: Sequence[str], start: str, width: timedelta, time: str, **values: Column
+    windows: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    width: timedelta,
+    time: str,
+    **values: Column,
 ) -> DataFrame:
     """Add to each distinct window row the sums of ``values`` over its key's points in [start, start + width).
 
@@ -63,12 +70,15 @@ def window_totals(
     in_slice = Window.partitionBy(*keys, "_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     head = in_slice.orderBy("_time", "_is_point")
     tail = in_slice.orderBy(F.desc("_time"), F.desc("_is_point"))
-    sums = {name: F.when(F.col("_is_tail"), F.sum(name).over(tail)).otherwise(F.sum(name).over(head)) for name in values}
+
+    def half_sum(name: str) -> Column:
+        return F.when(F.col("_is_tail"), F.sum(name).over(tail)).otherwise(F.sum(name).over(head))
+
     return (
-        merged.withColumns(sums)
+        merged.withColumns({name: half_sum(name) for name in values})
         .where(~F.col("_is_point"))
         .groupBy(windows.columns)
-        .agg(*(F.sum(name).alias(name) for name in values))
+        .agg(*sums(*values))
     )
 
 

@@ -31,29 +31,28 @@ class IncrementalFacts:
     def __init__(self, spark: SparkSession, output_dir: str):
         def landed(feed: Feed) -> PartitionedTable:
             columns = extend(feed.table_schema, date=DATE, batch=LONG)
-            return PartitionedTable(spark, f"{output_dir}/landed_{feed.name}", columns)
+            return PartitionedTable(spark, output_dir, f"landed_{feed.name}", columns)
 
-        self.facts = PartitionedTable(spark, f"{output_dir}/incremental_shift_facts", extend(SHIFT_FACTS, last_run=INT))
+        self.facts = PartitionedTable(spark, output_dir, "incremental_shift_facts", extend(SHIFT_FACTS, last_run=INT))
         self._telemetry = landed(TELEMETRY)
         self._maintenance = landed(MAINTENANCE)
         self._ledger = Folder(spark, f"{output_dir}/finished_runs")
 
-    def finished_runs(self) -> set[int]:
-        return {int(name) for name in self._ledger.names() if name.isdigit()}
+    def is_finished(self, run: int) -> bool:
+        return self._ledger.has(str(run))
 
     def apply(self, run: int, telemetry: DataFrame, maintenance: DataFrame) -> set[str]:
-        """Take in a delivery unless its run is finished; returns the dates rebuilt. Run numbers must rise."""
-        finished = self.finished_runs()
-        if run in finished:
+        """Take in a delivery unless its run is finished already; returns the dates rebuilt."""
+        if self.is_finished(run):
             return set()
-        if run < max(finished, default=0):
-            raise ValueError(f"run {run} is out of order; finished runs are {sorted(finished)}")
-
-        readings = require_keys(telemetry, TELEMETRY.key).withColumn("date", date_of("timestamp"))
-        bookings = require_keys(maintenance, [*MAINTENANCE.key, "start_time"]).withColumn("date", date_of("start_time"))
-        dates = self._telemetry.land(readings, run) | self._maintenance.land(bookings, run)
-        rebuilt = facts_from_feeds(self._telemetry.read(dates), self._maintenance.read(dates))
-        self.facts.replace(dates, rebuilt.withColumn("last_run", F.lit(run)))
+        dates = self._telemetry.land(_dated(telemetry, TELEMETRY, "timestamp"), run)
+        dates |= self._maintenance.land(_dated(maintenance, MAINTENANCE, "start_time"), run)
+
+        readings, bookings = self._telemetry.read(dates), self._maintenance.read(dates)
+        deliveries = readings.select("date", "batch").union(bookings.select("date", "batch"))
+        # One row per touched date, so the calendar bounds the broadcast.
+        last_runs = F.broadcast(deliveries.groupBy("date").agg(F.max("batch").cast("int").alias("last_run")))
+        self.facts.replace(dates, facts_from_feeds(readings, bookings).join(last_runs, "date"))
         self._ledger.write_note(str(run))
         log.info("run %d rebuilt %d dates", run, len(dates))
         return dates
@@ -69,3 +68,7 @@ def incremental_shift_facts(
         delivered = during("received_at", start, end)
         table.apply(run, telemetry.where(delivered), maintenance.where(delivered))
     return table.facts.read()
+
+
+def _dated(rows: DataFrame, feed: Feed, time: str) -> DataFrame:
+    return require_keys(rows, [*feed.key, time]).withColumn("date", date_of(time))

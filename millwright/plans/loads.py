@@ -1,12 +1,10 @@
 """Loading delivered CSV files into typed tables, with a quarantine and an audit trail."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,8 +12,9 @@ from pyspark.sql.types import StructType
 from millwright.functions.times import utc_now
 from millwright.operators.staging import observed
 from millwright.schemas import BOOLEAN, FEEDS, MAINTENANCE, ROSTER, TELEMETRY, TEXT, TIME, Feed, extend, schema
-from millwright.sources.archives import restored_feed
-from millwright.sources.csv_feeds import NULL_KEY, judge_lines, read_lines, validate_files, without_headers
+from millwright.session import run_together
+from millwright.sources.archives import restore_deliveries
+from millwright.sources.csv_feeds import NULL_KEY, feed_paths, judge_lines, read_lines, validate_files, without_headers
 from millwright.sources.folders import scratch_path
 from millwright.sources.store import PartitionedTable
 
@@ -61,35 +60,11 @@ def load_lines(lines: DataFrame, feed: Feed, output_dir: str, batch: int | None
     """
     spark = lines.sparkSession
     part = "" if batch is None else f"/batch={batch}"
-    lines_path, quarantine_path = (f"{output_dir}/{feed.name}_{name}{part}" for name in ("lines", "quarantine"))
-    table = PartitionedTable(spark, lines_path, judged_schema(feed), "verdict")
-    rejected = F.col("defect").isNotNull()
-    judged = judge_lines(lines, feed).withColumns(
-        {
-            "loaded_at": utc_now(),
-            "verdict": F.when(rejected, "rejected").otherwise("loaded"),
-            "path": F.when(rejected, F.col("path")),
-            "raw_line": F.when(rejected, F.col("raw_line")),
-        }
-    )
-    judged, line_counts = observed(judged, loaded=F.count_if(~rejected))
-    judged.write.option("partitionOverwriteMode", "static").parquet(table.path, "overwrite", partitionBy="verdict")
-
-    quarantine, quarantine_counts = observed(
-        without_headers(table.read(["rejected"]).select("source_file", "path", "raw_line", "defect", "like_first_line")),
-        null_key=F.count_if(F.col("defect") == NULL_KEY),
-        malformed=F.count_if(F.col("defect") != NULL_KEY),
-    )
-    quarantine = quarantine.withColumns({"feed": F.lit(feed.name), "reason": F.col("defect")})
-    quarantine.select(QUARANTINE.fieldNames()).write.parquet(quarantine_path, "overwrite")
-
-    load = Load(
-        rows=table.read(["loaded"]).select(*feed.columns, "source_file"),
-        quarantine=spark.read.schema(QUARANTINE).parquet(quarantine_path),
-        **line_counts(),
-        **quarantine_counts(),
-    )
-    log.info("%s: %d rows loaded, %d malformed, %d without key", feed.name, load.loaded, load.malformed, load.null_key)
+    table = PartitionedTable(spark, output_dir, f"{feed.name}_lines{part}", judged_schema(feed), "verdict")
+    loaded = _write_judged(judge_lines(lines, feed), table)
+    quarantine, counts = _write_quarantine(table.read(["rejected"]), feed, f"{output_dir}/{feed.name}_quarantine{part}")
+    load = Load(table.read(["loaded"]).select(*feed.columns, "source_file"), quarantine, loaded, **counts)
+    log.info("%s: %d rows loaded, %d malformed, %d without key", feed.name, loaded, load.malformed, load.null_key)
     return load
 
 
@@ -98,7 +73,9 @@ def validate_feeds(spark: SparkSession, paths: Mapping[Feed, str]) -> DataFrame:
     return reduce(DataFrame.union, (validate_files(read_lines(spark, path), feed) for feed, path in paths.items()))
 
 
-def load_feeds(spark: SparkSession, paths: Mapping[Feed, str], output_dir: str, strict: bool = False) -> dict[Feed, Load]:
+def load_feeds(
+    spark: SparkSession, paths: Mapping[Feed, str], output_dir: str, strict: bool = False
+) -> dict[Feed, Load]:
     """Load the files of some feeds into ``output_dir``, setting bad lines and files aside.
 
     In ``strict`` mode a single bad line raises ``RejectedDelivery`` before anything is written.
@@ -108,12 +85,7 @@ def load_feeds(spark: SparkSession, paths: Mapping[Feed, str], output_dir: str,
         if names := [file.source_file for file in rejected.take(FILES_NAMED_IN_ERROR)]:
             raise RejectedDelivery(f"wrong header or malformed lines, first in: {', '.join(names)}")
 
-    return _for_each_feed(spark, paths, lambda feed: load_lines(read_lines(spark, paths[feed]), feed, output_dir))
-
-
-def restored_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, str]:
-    """Restore the archived files of some feeds to scratch space."""
-    return _for_each_feed(spark, feeds, lambda feed: restored_feed(spark, data_dir, feed))
+    return run_together(spark, lambda feed: load_lines(read_lines(spark, paths[feed]), feed, output_dir), paths)
 
 
 def load_telemetry_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,15 +111,33 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def strict_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archived file, whether a strict load would accept it: a right header and no malformed line."""
-    return validate_feeds(spark, restored_feeds(spark, data_dir))
+    return validate_feeds(spark, feed_paths(restore_deliveries(spark, data_dir)))
 
 
-def _load_archives(spark: SparkSession, data_dir: str, feeds: Iterable[Feed], output_dir: str | None) -> dict[Feed, Load]:
-    return load_feeds(spark, restored_feeds(spark, data_dir, feeds), output_dir or scratch_path(spark, "loads"))
+def _load_archives(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], output_dir: str | None
+) -> dict[Feed, Load]:
+    paths = feed_paths(restore_deliveries(spark, data_dir, feeds), feeds)
+    return load_feeds(spark, paths, output_dir or scratch_path(spark, "loads"))
 
 
-def _for_each_feed(spark: SparkSession, feeds: Iterable[Feed], job: Callable) -> dict:
-    """Submit the feeds' jobs together, so that the small feeds fill the slots that telemetry leaves idle."""
-    with ThreadPoolExecutor() as pool:
-        started = {feed: pool.submit(inheritable_thread_target(spark)(job), feed) for feed in feeds}
-    return {feed: future.result() for feed, future in started.items()}
+def _write_judged(judged: DataFrame, table: PartitionedTable) -> int:
+    """Each task writes its own lines, without a shuffle. Returns how many are loaded."""
+    rejected = F.col("defect").isNotNull()
+    audit = {"loaded_at": utc_now(), "verdict": F.when(rejected, "rejected").otherwise("loaded")}
+    evidence = {name: F.when(rejected, F.col(name)) for name in ("path", "raw_line", "like_first_line")}
+    rows, counts = observed(judged.withColumns(audit | evidence), loaded=F.count_if(~rejected))
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(table.partition_column)
+    writer.parquet(table.path, mode="overwrite")
+    return counts()["loaded"]
+
+
+def _write_quarantine(rejected: DataFrame, feed: Feed, path: str) -> tuple[DataFrame, dict[str, int]]:
+    lines = without_headers(rejected.select("source_file", "path", "raw_line", "defect", "like_first_line"))
+    rows, counts = observed(
+        lines.select(F.lit(feed.name).alias("feed"), "source_file", "raw_line", F.col("defect").alias("reason")),
+        null_key=F.count_if(F.col("reason") == NULL_KEY),
+        malformed=F.count_if(F.col("reason") != NULL_KEY),
+    )
+    rows.write.parquet(path, mode="overwrite")
+    return rejected.sparkSession.read.schema(QUARANTINE).parquet(path), counts()

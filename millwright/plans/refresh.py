@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,11 +15,13 @@ from millwright.facts.shifts import build_shift_facts, facts_from_feeds
 from millwright.functions.columns import present, total
 from millwright.functions.times import utc_now
 from millwright.operators.versions import keep_latest
-from millwright.plans.loads import load_feeds, restored_feeds
+from millwright.plans.loads import load_feeds
 from millwright.schemas import FEEDS, LONG, MAINTENANCE, ROSTER, SHIFT_FACTS, SHIFT_GRAIN, TELEMETRY, TEXT, Feed, schema
+from millwright.sources.archives import restore_deliveries
+from millwright.sources.csv_feeds import feed_paths
 from millwright.sources.exports import export_csv
 from millwright.sources.folders import scratch_path
-from millwright.sources.store import PartitionedTable
+from millwright.sources.store import PartitionedTable, date_partition
 from millwright.sources.tables import literal_rows, read_feed
 from millwright.workforce.assignments import OPERATOR_DETAILS
 
@@ -47,16 +48,18 @@ class Refresh:
 
 def fact_table(spark: SparkSession, output_dir: str) -> PartitionedTable:
     """The published fact table of an output folder, partitioned by date."""
-    return PartitionedTable(spark, f"{output_dir}/shift_facts", SHIFT_FACTS)
+    return PartitionedTable(spark, output_dir, "shift_facts", SHIFT_FACTS)
 
 
-def refresh_from_files(spark: SparkSession, paths: Mapping[Feed, str], output_dir: str, strict: bool = False) -> Refresh:
-    """Load the three CSV feeds and publish their facts, replacing all earlier output.
+def refresh_from_files(
+    spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False, **names: str
+) -> Refresh:
+    """Load the three CSV feeds of a folder, see ``feed_paths``, and publish their facts over all earlier output.
 
     Of the versions of a reading, the one from the file with the greatest name wins. Bad lines and files
     go to the quarantine or, in ``strict`` mode, stop the run before it has published anything.
     """
-    loads = load_feeds(spark, paths, output_dir, strict)
+    loads = load_feeds(spark, feed_paths(input_dir, **names), output_dir, strict)
     stages = []
     for feed, load in loads.items():
         well_formed = load.loaded + load.null_key
@@ -82,14 +85,15 @@ def refresh_from_tables(feeds: Mapping[Feed, DataFrame], output_dir: str) -> Ref
 
 def report_recent_days(table: PartitionedTable, days: int = 7) -> DataFrame:
     """How each line did in the last calendar days of a fact table; older partitions are not opened."""
-    dates = [date.fromisoformat(name) for name in table.partitions()]
-    last = next((day for day in sorted(dates, reverse=True) if not table.read([str(day)]).isEmpty()), date.max)
-    return summarize_lines(table.read(str(last - timedelta(days=back)) for back in range(days)))
+    newest_first = sorted(table.partitions(), reverse=True)
+    last = next((day for day in newest_first if not table.read([day]).isEmpty()), None)
+    return summarize_lines(table.read([date_partition(last, -back) for back in range(days)] if last else []))
 
 
 def csv_to_shift_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole refresh on the archived CSV files and return the published fact table."""
-    return refresh_from_files(spark, restored_feeds(spark, data_dir), output_dir or scratch_path(spark, "refresh")).facts
+    input_dir = restore_deliveries(spark, data_dir)
+    return refresh_from_files(spark, input_dir, output_dir or scratch_path(spark, "refresh")).facts
 
 
 def shift_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,5 +144,7 @@ def _publish(readings: DataFrame, maintenance: DataFrame, earlier: list[StageCou
     for stage in stages:
         log.info("%s: %d rows in, %d out, %d flagged", *stage)
     first_rows = table.read(sorted(table.partitions())[:ROWS_SHOWN]).orderBy(*SHIFT_GRAIN).take(ROWS_SHOWN)
-    log.info("published %d fact rows to %s, beginning:\n%s", counts["facts"], table.path, "\n".join(map(str, first_rows)))
+    log.info("published %d fact rows to %s", counts["facts"], table.path)
+    for row in first_rows:
+        log.info("%s", row.asDict())
     return Refresh(facts, stages)

@@ -30,11 +30,11 @@ def build_versions(exports: DataFrame) -> DataFrame:
     sightings = keep_latest(require_keys(exports, ROSTER.key), [*ROSTER.key, "received_at"], columns=TRACKED)
     pieces = run_pieces(sightings.withColumn("date", date_of("received_at")), ROSTER.key, "received_at", same=TRACKED)
     periods = pieces.select(*ROSTER.key, *TRACKED, F.col("run_start").alias("valid_from")).distinct()
-    return (
-        with_running(periods, ROSTER.key, ["valid_from"], earlier=total_before(F.lit(1)), valid_to=least_after("valid_from"))
-        .withColumns({"version": (F.col("earlier") + 1).cast("int"), "is_current": F.col("valid_to").isNull()})
-        .select(VERSIONS.fieldNames())
+    linked = with_running(
+        periods, ROSTER.key, ["valid_from"], earlier=total_before(F.lit(1)), valid_to=least_after("valid_from")
     )
+    numbering = {"version": (F.col("earlier") + 1).cast("int"), "is_current": F.col("valid_to").isNull()}
+    return linked.withColumns(numbering).select(VERSIONS.fieldNames())
 
 
 class RosterHistory:
@@ -47,9 +47,9 @@ class RosterHistory:
     def __init__(self, spark: SparkSession, output_dir: str, buckets: int = 8):
         self._bucket = F.pmod(F.hash("operator_id"), F.lit(buckets))
         self._exports = PartitionedTable(
-            spark, f"{output_dir}/roster_exports", extend(ROSTER.table_schema, bucket=INT), "bucket"
+            spark, output_dir, "roster_exports", extend(ROSTER.table_schema, bucket=INT), "bucket"
         )
-        self._versions = PartitionedTable(spark, f"{output_dir}/roster_history", extend(VERSIONS, bucket=INT), "bucket")
+        self._versions = PartitionedTable(spark, output_dir, "roster_history", extend(VERSIONS, bucket=INT), "bucket")
 
     def read(self) -> DataFrame:
         return self._versions.read().drop("bucket")

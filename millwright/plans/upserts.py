@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.times import date_of, during
 from millwright.operators.staging import stage
-from millwright.operators.versions import keep_latest, require_keys
+from millwright.operators.versions import RECEIPT, keep_latest, require_keys
 from millwright.plans.loads import load_telemetry_csv
 from millwright.schemas import DATE, MAINTENANCE, READING_KEY, TELEMETRY, TIME, extend
 from millwright.sources.folders import scratch_path
@@ -20,7 +20,7 @@ class ReadingStore:
     """One row of telemetry fields per reading, partitioned by date."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = PartitionedTable(spark, f"{output_dir}/readings", extend(TELEMETRY.fields, date=DATE))
+        self.table = PartitionedTable(spark, output_dir, "readings", extend(TELEMETRY.fields, date=DATE))
 
     def replace_all(self, readings: DataFrame) -> None:
         self.table.replace_all(_dated_fields(readings))
@@ -39,7 +39,10 @@ class ReadingStore:
         incoming = keep_latest(loaded, READING_KEY, ["source_file"]).select(*READING_KEY, payload.alias("new"))
         old, new = F.col("old"), F.col("new")
         action = (
-            F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
+            F.when(old.isNull(), "inserted")
+            .when(new.isNull(), "kept")
+            .when(old == new, "unchanged")
+            .otherwise("updated")
         )
         merged = (
             stored.join(incoming, list(READING_KEY), "full")
@@ -62,7 +65,7 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         columns = extend(MAINTENANCE.table_schema, first_received_at=TIME, date=DATE)
-        self.table = PartitionedTable(spark, f"{output_dir}/current_events", columns)
+        self.table = PartitionedTable(spark, output_dir, "current_events", columns)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -107,5 +110,5 @@ def _dated_fields(readings: DataFrame) -> DataFrame:
 
 def _latest_events(versions: DataFrame) -> DataFrame:
     columns = [name for name in MAINTENANCE.table_schema.fieldNames() if name not in MAINTENANCE.key]
-    latest = keep_latest(versions, MAINTENANCE.key, ["received_at"], columns, first_received_at=F.min("first_received_at"))
+    latest = keep_latest(versions, MAINTENANCE.key, RECEIPT, columns, first_received_at=F.min("first_received_at"))
     return latest.withColumn("date", date_of("start_time"))

@@ -4,7 +4,8 @@ WITH steps AS (
     WHERE product_id IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count_if(product_id <> previous) OVER (PARTITION BY factory_id, line_id ORDER BY timestamp) AS run FROM steps
+    SELECT *, count_if(product_id <> previous) OVER (PARTITION BY factory_id, line_id ORDER BY timestamp) AS run
+    FROM steps
 )
 SELECT factory_id, line_id,
     min(timestamp) AS changed_at,

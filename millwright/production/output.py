@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.facts.readings import with_calendar
-from millwright.functions.columns import or_zero, present, ratio, total
+from millwright.functions.columns import or_zero, present, ratio, sums, total
 from millwright.functions.kpis import scrap_rate
 from millwright.operators.lookups import with_group_values
 from millwright.schemas import LINE, LINE_DAY, READING_KEY
@@ -24,7 +24,8 @@ def build_hourly_board(readings: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "figures"))).alias("by_hour"))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("figures", F.try_element_at("by_hour", "hour"))
-        .select(*LINE_DAY, "hour", *(or_zero(f"figures.{name}").alias(name) for name in ("readings", "planned", "produced")))
+        .select(*LINE_DAY, "hour", "figures.*")
+        .fillna(0)
     )
     so_far = Window.partitionBy(*LINE_DAY).orderBy("hour")
     return hours.withColumns(
@@ -84,7 +85,7 @@ def summarize_orders(readings: DataFrame) -> DataFrame:
         F.max("last_reading").alias("last_reading"),
         F.count_distinct(*LINE).alias("lines"),
         F.count_distinct("operator_id").alias("operators"),
-        *(F.sum(name).alias(name) for name in ("planned", "produced", "scrap")),
+        *sums("planned", "produced", "scrap"),
         ratio(F.sum("produced") - F.sum("scrap"), F.sum("planned")).alias("attainment"),
         F.max("workorder_status").value.alias("workorder_status"),
     )

@@ -63,7 +63,8 @@ def scrap_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlate_with_scrap(readings: DataFrame) -> DataFrame:
     """Per line and sensor, the Pearson correlation and least-squares slope of the readings' scrap rate."""
-    rates = readings.where(is_producing() & (F.col("scrap_qty") >= 0)).withColumn("rate", ratio("scrap_qty", "produced_qty"))
+    plausible = readings.where(is_producing() & (F.col("scrap_qty") >= 0))
+    rates = plausible.withColumn("rate", ratio("scrap_qty", "produced_qty"))
     defined = varies("value") & varies("rate")
     covariance = F.covar_pop("value", "rate")
     return (

@@ -55,7 +55,11 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_deliveries(telemetry: DataFrame) -> DataFrame:
     """Per day of receipt and factory, what became of the rows: unkeyed, superseded, flagged or passed."""
     delivery = [date_of("received_at").alias("received_date"), "factory_id"]
-    rules = {"high_performance": is_high_performance(), "oee_mismatch": oee_mismatch(), "negative_quantity": negative_quantity()}
+    rules = {
+        "high_performance": is_high_performance(),
+        "oee_mismatch": oee_mismatch(),
+        "negative_quantity": negative_quantity(),
+    }
     delivered = telemetry.groupBy(*delivery).agg(
         F.count("*").alias("delivered"), F.count_if(~present(*READING_KEY)).alias("null_key")
     )
@@ -117,7 +121,9 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_lateness(read_feed(spark, data_dir, TELEMETRY))
 
 
-def find_gaps(telemetry: DataFrame, maintenance: DataFrame, longest_step: timedelta = LONGEST_READING_STEP) -> DataFrame:
+def find_gaps(
+    telemetry: DataFrame, maintenance: DataFrame, longest_step: timedelta = LONGEST_READING_STEP
+) -> DataFrame:
     """The silences between a line's readings.
 
     Maintenance overlaps a gap if, of all work begun before the gap ends, the last to finish does so after
@@ -131,7 +137,8 @@ def find_gaps(telemetry: DataFrame, maintenance: DataFrame, longest_step: timede
     )
     work = require_keys(maintenance, MAINTENANCE.key).where(F.col("start_time") < F.col("end_time"))
     starts = work.groupBy(*LINE, "start_time").agg(F.max("end_time").alias("end_time"))
-    checked = join_as_of(stage(gaps), starts, LINE, "gap_end", "start_time", greatest_before("end_time"), inclusive=False)
+    last_end = greatest_before("end_time")
+    checked = join_as_of(stage(gaps), starts, LINE, "gap_end", "start_time", last_end, inclusive=False)
     return checked.select(
         *gaps.columns,
         minutes_between("gap_start", "gap_end").alias("gap_minutes"),

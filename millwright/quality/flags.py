@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import any_of, flag, named, varies
+from millwright.functions.columns import any_of, deviation, flag, named, ratio
 from millwright.functions.kpis import oee_calculated
 from millwright.functions.rules import OUTLIER_DEVIATIONS, is_high_performance, negative_quantity, oee_mismatch
 from millwright.functions.times import whole_seconds_between
@@ -59,19 +59,21 @@ def maintenance_interval_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_bookings(read_feed(spark, data_dir, MAINTENANCE))
 
 
-def flag_outliers(readings: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
-    """Mark the sensor values that lie more than so many sample standard deviations from their line's mean."""
+def with_sensor_scores(readings: DataFrame, **more_moments: Column) -> DataFrame:
+    """Replace each sensor value by its z-score on its line; null where the line's values are all alike.
 
-    def is_far_out(sensor: str) -> Column:
-        return flag(F.abs(F.col(sensor) - F.col(f"mean_{sensor}")) > deviations * F.col(f"spread_{sensor}"))
+    ``more_moments`` are further aggregates per line, which are found in the same pass and added.
+    """
+    moments = {f"mean_{sensor}": F.avg(sensor) for sensor in SENSORS}
+    moments |= {f"spread_{sensor}": deviation(sensor) for sensor in SENSORS}
+    scores = {sensor: ratio(F.col(sensor) - F.col(f"mean_{sensor}"), f"spread_{sensor}") for sensor in SENSORS}
+    return with_group_values(readings, LINE, **moments, **more_moments).withColumns(scores).drop(*moments)
 
-    compared = with_group_values(
-        readings.select(*READING_KEY, *SENSORS),
-        LINE,
-        **{f"mean_{sensor}": F.avg(sensor) for sensor in SENSORS},
-        **{f"spread_{sensor}": F.when(varies(sensor), F.stddev_samp(sensor)) for sensor in SENSORS},
-    )
-    flags = {name: is_far_out(sensor) for sensor, name in OUTLIER_FLAGS.items()}
+
+def flag_outliers(readings: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
+    """Mark the sensor values that lie more than so many sample standard deviations from their line's mean."""
+    flags = {name: flag(F.abs(sensor) > deviations) for sensor, name in OUTLIER_FLAGS.items()}
+    compared = with_sensor_scores(readings.select(*READING_KEY, *SENSORS))
     return compared.select(*READING_KEY, *named(**flags, is_outlier=any_of(flags.values())))
 
 

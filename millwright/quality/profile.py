@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from millwright.functions.columns import any_of, present, ratio, total
-from millwright.schemas import BOOLEAN, DATE, DOUBLE, INT, TELEMETRY, TEXT, TIME, schema
-from millwright.sources.tables import literal_rows, read_feed
+from millwright.schemas import BOOLEAN, DATE, DOUBLE, INT, TELEMETRY, TEXT, TIME
+from millwright.sources.tables import read_feed
 
 # Cells of all columns are stacked in one frame. Each goes, without loss, into the slot for its type.
 SLOTS = {"text": (TEXT,), "number": (DOUBLE, INT), "time": (TIME, DATE), "truth": (BOOLEAN,)}
@@ -16,7 +16,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column of a feed: rows, nulls, distinct values, numeric range and mean, longest text."""
     cells = table.select(F.inline(F.array(*(_cell(index, field) for index, field in enumerate(table.schema)))))
     values = cells.groupBy("index", *SLOTS).agg(F.count("*").alias("rows"))
-    every_column = literal_rows(table.sparkSession, [(index,) for index in range(len(table.columns))], schema(index=INT))
+    every_column = table.sparkSession.range(len(table.columns), numPartitions=1).toDF("index")
 
     rows, number = F.col("rows"), F.col("number")
     has_value = any_of(map(present, SLOTS))

@@ -30,7 +30,11 @@ def find_stuck_sensors(readings: DataFrame, shortest: int = 6) -> DataFrame:
     return (
         run_pieces(values, keys, "timestamp", same=["value"], shortest=shortest)
         .groupBy(*keys, "run_start")
-        .agg(F.max("piece_end").alias("run_end"), F.sum("length").alias("readings"), F.max("value").alias("stuck_value"))
+        .agg(
+            F.max("piece_end").alias("run_end"),
+            F.sum("length").alias("readings"),
+            F.max("value").alias("stuck_value"),
+        )
         .where(F.col("readings") >= shortest)
     )
 

@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY factory_id, line_id, sensor ORDER BY timestamp) AS moved
+    SELECT *,
+        value IS DISTINCT FROM lag(value) OVER (PARTITION BY factory_id, line_id, sensor ORDER BY timestamp) AS moved
     FROM sensor_readings
     WHERE value IS NOT NULL
 ),

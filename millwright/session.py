@@ -1,9 +1,19 @@
-"""The session for the command line. The library itself works in any session and changes no setting."""
+"""Working with the Spark session. The library runs in any session and changes none of its settings."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "millwright", **settings: str) -> SparkSession:
+def build_session(app_name: str = "millwright") -> SparkSession:
     """A session in UTC. Master, memory and shuffle partitions are left to ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.sql.session.timeZone": "UTC", **settings})
-    return builder.getOrCreate()
+    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+
+
+def run_together(spark: SparkSession, job: Callable, items: Iterable) -> dict:
+    """Submit a job for each of a few items at once, so that small ones fill the slots a large one leaves idle."""
+    with ThreadPoolExecutor() as pool:
+        started = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return {item: future.result() for item, future in started.items()}

@@ -1,9 +1,12 @@
 """Restoring delivered CSV files from their archive table, which holds one row per line of text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.schemas import LONG, TEXT, Feed, schema
+from millwright.schemas import FEEDS, LONG, TEXT, Feed, schema
+from millwright.session import run_together
 from millwright.sources.folders import scratch_path
 
 ARCHIVE = schema(source_file=TEXT, line_no=LONG, raw_line=TEXT)
@@ -42,10 +45,15 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
     )
 
 
-def restored_feed(spark: SparkSession, data_dir: str, feed: Feed, folder: str | None = None) -> str:
-    """Restore the archived files of a feed, by default to scratch space; returns their folder."""
-    folder = folder or scratch_path(spark, f"{feed.name}-files")
-    restore_files(spark.read.schema(ARCHIVE).parquet(f"{data_dir}/{feed.name}_csv.parquet"), folder)
+def restore_deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> str:
+    """Restore the archived files of some feeds to scratch space; returns a folder with a subfolder per feed."""
+    folder = scratch_path(spark, "deliveries")
+
+    def restore(feed: Feed) -> None:
+        archive = spark.read.schema(ARCHIVE).parquet(f"{data_dir}/{feed.name}_csv.parquet")
+        restore_files(archive, f"{folder}/{feed.name}")
+
+    run_together(spark, restore, feeds)
     return folder
 
 

@@ -3,13 +3,15 @@
 Files are read as splittable text, so one huge file is shared among many tasks like any other input.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.cells import CSV_DIALECT, MISCOUNTED, split_cells, text_schema, typed_cell
 from millwright.functions.columns import any_of, flag, present
 from millwright.operators.lookups import join_lookup
-from millwright.schemas import TEXT, Feed
+from millwright.schemas import FEEDS, TEXT, Feed
 from millwright.sources.archives import delivered_name
 from millwright.sources.tables import BATCH_BYTES, file_stream
 
@@ -20,6 +22,11 @@ BAD_CELL = "bad_cell"
 NULL_KEY = "null_key"
 
 
+def feed_paths(input_dir: str, feeds: Sequence[Feed] = FEEDS, **names: str) -> dict[Feed, str]:
+    """Where each feed's files are: in the subfolder of its name, or at the file, folder or pattern given for it."""
+    return {feed: f"{input_dir}/{names.get(feed.name, feed.name)}" for feed in feeds}
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, a folder or a pattern of files, with the file each came from."""
     return _with_origin(spark.read.text(path, recursiveFileLookup=True))
@@ -79,8 +86,9 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def without_headers(rejected: DataFrame) -> DataFrame:
     """Rejected lines of ``judge_lines`` less each file's first line; headers repeated mid-file stay."""
-    copies = rejected.where("like_first_line")
-    return rejected.where(~F.col("like_first_line")).unionByName(copies.exceptAll(copies.distinct()))
+    copies = rejected.where("like_first_line").groupBy(rejected.columns).count().where(F.col("count") > 1)
+    repeats = copies.withColumn("copy", F.explode(F.sequence(F.lit(2), "count"))).select(rejected.columns)
+    return rejected.where(~F.col("like_first_line")).union(repeats)
 
 
 def validate_files(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,16 @@ class PartitionedTable:
     """
 
     spark: SparkSession
-    path: str
+    output_dir: str
+    name: str
     schema: StructType
     partition_column: str = "date"
 
+    @property
+    def path(self) -> str:
+        """The table's own folder; nothing else in the output folder is ever replaced."""
+        return f"{self.output_dir}/{self.name}"
+
     def partitions(self) -> set[str]:
         """The partitions stored so far, from the folder names alone."""
         prefix = f"{self.partition_column}="
@@ -126,3 +133,9 @@ class PartitionedTable:
         writer = balanced.select(self.schema.fieldNames()).write.partitionBy(self.partition_column, *nested)
         writer.save(self.path, format="parquet", **options)
         return results()
+
+
+def date_partition(day: str, offset: int) -> str:
+    """The partition so many days from a date partition; it stops at the ends of the calendar, where bad clocks land."""
+    ordinal = date.fromisoformat(day).toordinal() + offset
+    return date.fromordinal(min(max(ordinal, 1), date.max.toordinal())).isoformat()

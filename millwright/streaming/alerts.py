@@ -1,11 +1,9 @@
 """One alert per sustained spell of high vibration."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.times import DAY, date_of
+from millwright.functions.times import date_of
 from millwright.operators.sequences import run_pieces
 from millwright.operators.versions import require_keys
 from millwright.schemas import (
@@ -20,7 +18,7 @@ from millwright.schemas import (
     TIME,
     schema,
 )
-from millwright.sources.store import PartitionedTable
+from millwright.sources.store import PartitionedTable, date_partition
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable
 
@@ -61,10 +59,10 @@ class LiveVibrationAlerts(LiveTable):
 
         # A new hit reaches spells that ended as early as the day before. To rebuild those whole, go back
         # to the start of the stored alerts among them, and one more day for spells still too short.
-        first_end = date.fromisoformat(min(touched)) - DAY
+        first_end = date_partition(min(touched), -1)
         (first_start,) = alerts.read(_since(alerts, first_end)).agg(date_of(F.min("alert_start"))).first()
-        history = hits.read(_since(hits, min(first_end - DAY, first_start or first_end)))
-        renewed = find_alerts(history).where(F.col("end_date") >= first_end)
+        history = hits.read(_since(hits, min(date_partition(first_end, -1), str(first_start or first_end))))
+        renewed = find_alerts(history).where(F.col("end_date") >= date_of(F.lit(first_end)))
         alerts.rewrite(_since(hits, first_end), renewed)
 
     def read(self) -> DataFrame:
@@ -80,5 +78,5 @@ def _strongest_per_reading(hits: DataFrame) -> DataFrame:
     return hits.groupBy(*READING_KEY, "date").agg(F.max("vibration_mm_s").alias("vibration_mm_s"))
 
 
-def _since(table: PartitionedTable, first: date) -> set[str]:
-    return {day for day in table.partitions() if day >= first.isoformat()}
+def _since(table: PartitionedTable, first: str) -> set[str]:
+    return {day for day in table.partitions() if day >= first}

@@ -1,13 +1,13 @@
 """Pairing breakdowns with the readings that led up to them, whichever feed reports first."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import present
 from millwright.functions.rules import is_breakdown
-from millwright.functions.times import DAY, date_of
+from millwright.functions.times import date_of
 from millwright.operators.temporal import join_within
 from millwright.operators.versions import require_keys
 from millwright.schemas import (
@@ -23,7 +23,7 @@ from millwright.schemas import (
     TIME,
     schema,
 )
-from millwright.sources.store import PartitionedTable
+from millwright.sources.store import PartitionedTable, date_partition
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable
 
@@ -52,12 +52,12 @@ class LiveBreakdownContext(LiveTable):
         readings = self.table("readings", schema(**READING, date=DATE, batch=LONG))
         breakdowns = self.table("breakdowns", schema(**BREAKDOWN, date=DATE, batch=LONG))
         reading_dates = readings.land(batch.where(present("timestamp")), batch_id)
-        dates = breakdowns.land(batch.where(present("event_id")), batch_id) | _widened(reading_dates, DAY)
+        dates = breakdowns.land(batch.where(present("event_id")), batch_id) | _widened(reading_dates, 1)
 
         start = F.col("start_time")
         pairs = join_within(
             _first_seen(breakdowns, dates, "breakdown_batch"),
-            _first_seen(readings, _widened(dates, -DAY), "reading_batch"),
+            _first_seen(readings, _widened(dates, -1), "reading_batch"),
             LINE,
             start - LEAD_UP,
             start,
@@ -76,9 +76,9 @@ def stream_breakdown_context(spark: SparkSession, data_dir: str, output_dir: str
     return LiveBreakdownContext(spark, output_dir).catch_up(*streams)
 
 
-def _widened(dates: set[str], step: timedelta) -> set[str]:
+def _widened(dates: set[str], offset: int) -> set[str]:
     """The dates and their neighbours on one side, since a lead-up can cross midnight."""
-    return dates | {str(date.fromisoformat(day) + step) for day in dates}
+    return dates | {date_partition(day, offset) for day in dates}
 
 
 def _first_seen(table: PartitionedTable, dates: set[str], name: str) -> DataFrame:

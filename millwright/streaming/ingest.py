@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import sums
 from millwright.plans.loads import QUARANTINE, judged_schema, load_lines
-from millwright.schemas import TELEMETRY
-from millwright.sources.archives import restored_feed
-from millwright.sources.csv_feeds import NULL_KEY, stream_lines
+from millwright.schemas import LONG, TELEMETRY, TEXT, TIME, schema
+from millwright.sources.archives import restore_deliveries
+from millwright.sources.csv_feeds import NULL_KEY, feed_paths, stream_lines
 from millwright.streaming.live import LiveTable
 
+LINE_COUNTS = ("data_lines", "quarantined", "null_key", "loaded")
+LEDGER = schema(source_file=TEXT, **dict.fromkeys(LINE_COUNTS, LONG), first_reading=TIME, last_reading=TIME, batch=LONG)
+
 
 class TelemetryIngest(LiveTable):
-    """Loads each file of ``stream_lines`` once. A batch has its own partition of both tables to overwrite."""
+    """Loads each file of ``stream_lines`` once. A batch has its own partition of each table to overwrite."""
 
     name = "telemetry_ingest"
 
@@ -19,7 +23,18 @@ class TelemetryIngest(LiveTable):
         return lines
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        load_lines(batch, TELEMETRY, self.folder, batch_id)
+        load = load_lines(batch, TELEMETRY, self.folder, batch_id)
+        lines, reason = load.rows.unionByName(load.quarantine, allowMissingColumns=True), F.col("reason")
+        entries = lines.groupBy("source_file").agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(reason != NULL_KEY).alias("quarantined"),
+            F.count_if(reason == NULL_KEY).alias("null_key"),
+            F.count_if(reason.isNull()).alias("loaded"),
+            F.min("timestamp").alias("first_reading"),
+            F.max("timestamp").alias("last_reading"),
+            F.lit(batch_id).alias("batch"),
+        )
+        self.table("ledger", LEDGER, "batch").replace([str(batch_id)], entries)
 
     def loaded(self) -> DataFrame:
         """The valid rows of all files so far, with their source file and load time."""
@@ -31,19 +46,16 @@ class TelemetryIngest(LiveTable):
         return self.table("telemetry_quarantine", QUARANTINE, "batch").read()
 
     def read(self) -> DataFrame:
-        """The ledger: what became of each file's data lines."""
-        reason = F.col("reason")
-        lines = self.loaded().unionByName(self.quarantine(), allowMissingColumns=True)
-        return lines.groupBy("source_file").agg(
-            F.count("*").alias("data_lines"),
-            F.count_if(reason != NULL_KEY).alias("quarantined"),
-            F.count_if(reason == NULL_KEY).alias("null_key"),
-            F.count_if(reason.isNull()).alias("loaded"),
-            F.min("timestamp").alias("first_reading"),
-            F.max("timestamp").alias("last_reading"),
+        """The ledger: what became of each file's data lines. Pieces of one file may span batches."""
+        entries = self.table("ledger", LEDGER, "batch").read()
+        return entries.groupBy("source_file").agg(
+            *sums(*LINE_COUNTS),
+            F.min("first_reading").alias("first_reading"),
+            F.max("last_reading").alias("last_reading"),
         )
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived telemetry files into the loaded table and the quarantine; returns the ledger per file."""
-    return TelemetryIngest(spark).catch_up(stream_lines(spark, restored_feed(spark, data_dir, TELEMETRY)))
+    folder = feed_paths(restore_deliveries(spark, data_dir, [TELEMETRY]))[TELEMETRY]
+    return TelemetryIngest(spark).catch_up(stream_lines(spark, folder))

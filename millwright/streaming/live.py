@@ -39,7 +39,7 @@ class LiveTable(ABC):
 
     def table(self, name: str, columns: StructType, partition_column: str = "date") -> PartitionedTable:
         """One of the stored tables in this job's folder."""
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", columns, partition_column)
+        return PartitionedTable(self.spark, self.folder, name, columns, partition_column)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as "5 minutes", or else only until the streams are caught up."""

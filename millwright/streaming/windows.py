@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import ratio
+from millwright.functions.columns import ratio, sums
 from millwright.functions.times import date_of
 from millwright.operators.versions import require_keys
 from millwright.schemas import DATE, DOUBLE, LINE, LONG, READING_KEY, SENSORS, TELEMETRY, TEXT, TIME, schema
@@ -62,7 +62,7 @@ class LiveSensorWindows(LiveTable):
             stored.unionByName(not_yet_added)
             .groupBy(WINDOW_KEY)
             .agg(
-                *(F.sum(name).alias(name) for name in SUMMED),
+                *sums(*SUMMED),
                 *(F.max(name).alias(name) for name in ("max_vibration_mm_s", "max_temperature_c", "last_batch")),
                 F.min("min_pressure_bar").alias("min_pressure_bar"),
             )

@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT operator_id, time_bucket(INTERVAL 30 MINUTE, timestamp) AS slot, count(DISTINCT (factory_id, line_id)) AS lines
+    SELECT operator_id, time_bucket(INTERVAL 30 MINUTE, timestamp) AS slot,
+        count(DISTINCT (factory_id, line_id)) AS lines
     FROM current_readings
     WHERE operator_id IS NOT NULL
     GROUP BY ALL

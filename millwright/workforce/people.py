@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import any_of, flag, list_entries, or_zero, present, ratio, varies
+from millwright.functions.columns import any_of, flag, list_entries, or_zero, present, ratio, sums, varies
 from millwright.functions.rules import is_producing
 from millwright.functions.times import HOUR, time_slice
 from millwright.operators.lookups import join_lookup, with_group_values
@@ -30,12 +30,12 @@ def score_operators(readings: DataFrame, roster: DataFrame) -> DataFrame:
         .where(present("operator_id"))
         .groupBy("operator_id")
         .agg(
-            *(F.sum(name).alias(name) for name in ("readings", "produced", "scrap")),
+            *sums("readings", "produced", "scrap"),
             F.sum(F.col("produced") * F.col("product_rate")).alias("expected_scrap"),
         )
         .withColumn("scrap_index", ratio("scrap", "expected_scrap"))
     )
-    return operators.join(roster, "operator_id", "left").select("operator_id", "skill_level", "team", *operators.columns[1:])
+    return roster.select("operator_id", "skill_level", "team").join(operators, "operator_id", "right")
 
 
 def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def derive_labour(readings: DataFrame, roster: DataFrame, regular_hours: float =
         .agg(any_of(map(varies, LINE)).alias("double_booked"))
     )
     days = slots.groupBy("operator_id", "date").agg(
-        (F.count("*") * slot_hours).alias("hours"), (F.count_if("double_booked") * slot_hours).alias("double_booked_hours")
+        (F.count("*") * slot_hours).alias("hours"),
+        (F.count_if("double_booked") * slot_hours).alias("double_booked_hours"),
     )
     hours = F.col("hours")
     return days.join(roster, "operator_id", "left").select(

@@ -94,7 +94,8 @@ def _with_versions(chance: random.Random, feed: Feed, rows: list[dict]) -> list[
     resent = chance.choices(rows, k=len(rows) // 3) + [rows[len(rows) // 2]] * (len(rows) // 4)
     for row in resent:
         delay = chance.choice([0, 0, 1, 30, 200]) * timedelta(hours=1)
-        version = _changed(chance, feed, row, chance.choice([0, 0.1, 0.5])) | {"received_at": row["received_at"] + delay}
+        version = _changed(chance, feed, row, chance.choice([0, 0.1, 0.5]))
+        version["received_at"] += delay
         if feed == MAINTENANCE and chance.random() < 0.3:
             version["start_time"] -= timedelta(days=chance.choice([1, 3, 40]))
         rows.append(version)
@@ -125,7 +126,8 @@ def _maintenance(chance: random.Random) -> list[dict]:
         start = _time(chance)
         end = _jitter(chance, start + chance.choice([-2, 0, 1, 2, 2, 3, 4, 4, 16, 96, 250]) * QUARTER)
         placed = {"factory_id": factory, "line_id": line, "start_time": start, "end_time": end}
-        rows.append(_changed(chance, MAINTENANCE, {"event_id": f"E{number}", **placed, "received_at": _time(chance)}, 1))
+        booked = {"event_id": f"E{number}", **placed, "received_at": _time(chance)}
+        rows.append(_changed(chance, MAINTENANCE, booked, 1))
     return _with_versions(chance, MAINTENANCE, rows)
 
 

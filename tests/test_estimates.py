@@ -9,7 +9,7 @@ from millwright.estimates.counts import COUNTED_IDS, approx_distinct_activity
 from millwright.estimates.quantiles import RANK_ERROR, approx_maintenance_quantiles, approx_sensor_bands
 from millwright.functions.times import DAY
 from millwright.schemas import READING_KEY, SENSORS
-from tests.support import run_sql
+from tests.support import reading, rows_of, run_sql, write_data
 
 
 def assert_percentiles(result, groups, keys):
@@ -53,8 +53,9 @@ def test_distinct_activity(spark, any_data):
     for row in keyed_rows(any_data):
         factory, day = row["factory_id"], row["timestamp"].date()
         week = day - day.weekday() * DAY
-        for key in [("factory_week", factory, week), ("factory", factory, None), ("week", None, week), ("all", None, None)]:
-            groups[key].append(row)
+        levels = {"factory_week": (factory, week), "factory": (factory, None), "week": (None, week)}
+        for level, group in (levels | {"all": (None, None)}).items():
+            groups[level, *group].append(row)
 
     estimates = {tuple(row[:3]): row for row in approx_distinct_activity(spark, any_data).collect()}
     assert estimates.keys() == groups.keys()
@@ -62,3 +63,8 @@ def test_distinct_activity(spark, any_data):
         assert estimates[key].row_count == len(rows)
         for kind, name in COUNTED_IDS.items():
             assert estimates[key][kind] == pytest.approx(len({row[name] for row in rows} - {None}), rel=0.03)
+
+
+def test_no_id_counts_as_none_and_an_empty_one_as_one(spark, tmp_path):
+    activity = approx_distinct_activity(spark, write_data(tmp_path, 2 * [reading(order_id="")]))
+    assert set(rows_of(activity, "row_count", "orders", "products")) == {(2, 1, 0)}

@@ -34,9 +34,10 @@ def test_midnight_splits_a_shift_and_a_null_shift_is_a_group(spark):
 def test_scrap_rate_and_efficiency(spark):
     cases = {"usual": (200, 10), "zero": (0, 3), "negative": (-5, 1), "unknown": (None, 1), "no scrap": (50, None)}
     rows = [reading(line_id=name, produced_qty=made, scrap_qty=scrap, oee=0.8) for name, (made, scrap) in cases.items()]
+    without_output = [(name, 0.0, 0.8) for name in ("zero", "negative", "unknown")]
     assert_same_rows(
         facts(spark, rows).select("line_id", "scrap_rate", "efficiency_score"),
-        [("usual", 0.05, 0.76), ("no scrap", None, None), *((name, 0.0, 0.8) for name in ("zero", "negative", "unknown"))],
+        [("usual", 0.05, 0.76), ("no scrap", None, None), *without_output],
     )
 
 

@@ -119,7 +119,8 @@ def test_energy_baselines(spark, any_data):
 
 def test_sensors_that_follow_one_another_give_no_model(spark):
     rows = [
-        reading(at(n), produced_qty=n, temperature_c=20 + 0.1 * n, vibration_mm_s=0.3 * n, pressure_bar=n % 3, energy_kwh=n)
+        reading(at(n), produced_qty=n, energy_kwh=n)
+        | {"temperature_c": 20 + 0.1 * n, "vibration_mm_s": 0.3 * n, "pressure_bar": n % 3}
         for n in range(1, 40)
     ]
     readings = current_readings(frame(spark, rows, TELEMETRY))
@@ -174,17 +175,19 @@ def test_part_kits(spark, any_data):
         for row in stated(any_data, "current_events").to_pylist()
         if "UNPLANNED" in (row["reason"] or "").upper()
     )
-    baskets = list(filter(None, (sorted({part.strip(" ").upper() for part in text.split(",")} - {""}) for text in lists)))
+    entries = (sorted({part.strip(" ").upper() for part in text.split(",")} - {""}) for text in lists)
+    baskets = [parts for parts in entries if parts]
     kits = Counter(kit for parts in baskets for size in range(2, len(parts) + 1) for kit in combinations(parts, size))
-    needed = max(3, len(baskets) / 200)
-    expected = [(",".join(kit), len(kit), count, count / len(baskets)) for kit, count in kits.items() if count >= needed]
+    frequent = {kit: count for kit, count in kits.items() if count >= max(3, len(baskets) / 200)}
+    expected = [(",".join(kit), len(kit), count, count / len(baskets)) for kit, count in frequent.items()]
     assert_same_rows(frequent_part_kits(spark, any_data), expected)
 
 
 def test_crew_groups(spark, any_data):
     rostered = set(stated(any_data, "current_roster")["operator_id"].to_pylist())
     keyed = "timestamp IS NOT NULL AND factory_id IS NOT NULL AND line_id IS NOT NULL"
-    worked = rows_of(run_sql(any_data, f"SELECT DISTINCT factory_id, line_id, operator_id FROM telemetry WHERE {keyed}"))
+    statement = f"SELECT DISTINCT factory_id, line_id, operator_id FROM telemetry WHERE {keyed}"
+    worked = rows_of(run_sql(any_data, statement))
     groups = {row[:2]: {row[:2]} for row in worked}
     for one, other in combinations(worked, 2):
         if one[2] == other[2] and one[2] in rostered:

@@ -110,7 +110,8 @@ def test_every_job_outside_the_training_gets_a_cost(spark, any_data):
 @pytest.mark.parametrize("costs", [[], [40.0], [40.0, 40.0], [0.0, 0.0]])
 def test_costs_are_predicted_from_little_or_no_history(spark, costs):
     rows = [booking(f"E{number}", downtime_min=30, cost_eur=cost) for number, cost in enumerate(costs)]
-    rows.append(booking("new", start_time=at(days=9), downtime_min=5, maintenance_type="X", parts_used="Y", cost_eur=1e6))
+    unseen = {"maintenance_type": "X", "parts_used": "Y"}
+    rows.append(booking("new", start_time=at(days=9), downtime_min=5, cost_eur=1e6, **unseen))
     predicted = estimate_costs(frame(spark, rows, MAINTENANCE), TRAINING_CUTOFF)
     assert_same_rows(predicted, [("new", 1e6, max(costs, default=0.0))])
 

@@ -25,9 +25,10 @@ from millwright.operators.sequences import (
     with_previous,
     with_running,
 )
+from millwright.operators.spans import summarize_spans
 from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of, join_within, window_totals
-from millwright.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
+from millwright.schemas import DATE, DOUBLE, LONG, TEXT, TIME, extend, schema
 from millwright.sources.folders import CHECKPOINT_SETTING, scratch_path
 from tests.support import NO_BROADCAST, assert_same_rows, at, frame, rows_of, session_with
 
@@ -131,6 +132,26 @@ def test_window_totals_and_range_join_agree_with_plain_sums(spark):
     assert_same_rows(pairs.groupBy("key", "start").sum("value"), [row for row in expected if row[2] is not None])
 
 
+@pytest.mark.parametrize(("count", "longest"), [(40, 50), (900, 50), (40, 10**6)], ids=["few", "crowded", "endless"])
+def test_span_summaries(spark, count, longest):
+    chance = random.Random(count)
+    rows = [row | {"label": chance.choice([None, *"aabbcdefgh"])} for row in points(10, count=400)]
+    starts = [(chance.choice(["hot", "hot", "cold", "unseen"]), at(chance.randrange(336) / 2)) for _ in range(count)]
+    spans = [
+        {"key": key, "span": number, "start": start, "end": start + chance.choice([0.1, 0.5, 3, longest]) * HOUR}
+        for number, (key, start) in enumerate(starts)
+    ]
+    expected = []
+    for span in spans:
+        inside = [row for row in rows if row["key"] == span["key"] and span["start"] <= row["time"] < span["end"]]
+        labels = {row["label"] for row in inside} - {None}
+        expected.append((span["span"], sum(row["value"] or 0 for row in inside), len(labels)))
+
+    listed = frame(spark, spans, schema(key=TEXT, span=LONG, start=TIME, end=TIME))
+    found = summarize_spans(listed, frame(spark, rows, extend(POINTS, label=TEXT)), ["key"], ["value"])
+    assert_same_rows(listed.select("span").join(found, "span", "left").fillna(0), expected)
+
+
 def test_exact_quantiles(spark):
     chance = random.Random(8)
     sizes = {None: 100, "one": 1, "two": 2, "odd": 301}

@@ -35,7 +35,7 @@ def deliver(folder, readings, bookings=(), operators=()):
     rows = {TELEMETRY: readings, MAINTENANCE: bookings, ROSTER: operators}
     for feed in FEEDS:
         write_csv(folder / feed.name / "1.csv", feed, *rows[feed])
-    return {feed: str(folder / feed.name) for feed in FEEDS}
+    return str(folder)
 
 
 def feeds(spark, readings=(), bookings=()):
@@ -104,8 +104,13 @@ def test_a_run_rewrites_only_the_dates_it_touches(spark, tmp_path):
         [(2, "Late", 0, 2), (3, "Early", 1, 2), (4, "Early", 0, 1)],
     )
     assert table.apply(2, *delivery) == set()
-    with pytest.raises(ValueError, match="out of order"):
-        table.apply(0, *delivery)
+
+
+def test_runs_may_be_applied_out_of_order(spark, tmp_path):
+    table = IncrementalFacts(spark, str(tmp_path))
+    table.apply(2, *feeds(spark, [], [booking()]))
+    table.apply(1, *feeds(spark, daily([0, 1], 5)))
+    assert_same_rows(table.facts.read().select(F.day("date"), "maintenance_events", "last_run"), [(2, 1, 2), (3, 0, 1)])
 
 
 @pytest.mark.parametrize("stop", [(PartitionedTable, "replace"), (Folder, "write_note")])
@@ -114,7 +119,7 @@ def test_a_stopped_run_counts_its_bookings_once(spark, tmp_path, stop):
     with stopped_at(*stop):
         IncrementalFacts(spark, str(tmp_path)).apply(1, *delivery)
     table = IncrementalFacts(spark, str(tmp_path))
-    assert table.finished_runs() == set()
+    assert not table.is_finished(1)
     table.apply(1, *delivery)
     assert rows_of(table.facts.read(), "maintenance_events") == [(1,)]
 
