@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from millwright.facts.shifts import maintenance_totals
 from millwright.functions.columns import flag, named, present, ratio, total
 from millwright.functions.times import TICK, date_of, hours_between
-from millwright.operators.sequences import greatest_before
+from millwright.operators.sequences import greatest_before, run_pieces
 from millwright.operators.spans import summarize_spans
+from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of, window_totals
 from millwright.operators.versions import require_keys
 from millwright.schemas import LINE, READING_KEY, READING_PERIOD, TELEMETRY
@@ -20,11 +21,15 @@ COMPARISON_PERIOD = timedelta(hours=4)
 
 
 def charge_to_shifts(events: DataFrame, readings: DataFrame) -> DataFrame:
-    """Maintenance totals under the shift that the line last reported before each event began, if it still ran."""
-    shift_seen = greatest_before(F.struct("timestamp", "shift"))
-    on_shift = readings.where(present("shift"))
-    placed = join_as_of(events, on_shift, LINE, "start_time", "timestamp", shift_seen, inclusive=True)
-    shift = F.when(F.col("match.timestamp") >= F.col("start_time") - SHIFT_LENGTH, F.col("match.shift"))
+    """Maintenance totals under the shift that the line last reported, at most a shift's length before each event.
+
+    Readings are condensed to spells of one shift where they lie, so that only those meet the events.
+    """
+    spells = run_pieces(readings.where(present("shift")), LINE, "timestamp", ["shift"], longest_step=SHIFT_LENGTH)
+    last_spell = greatest_before(F.struct("piece_end", "shift"))
+    marks = stage(spells.select(*LINE, "run_start", "piece_end", "shift"))
+    placed = join_as_of(events, marks, LINE, "start_time", "run_start", last_spell, inclusive=True)
+    shift = F.when(F.col("match.piece_end") >= F.col("start_time") - SHIFT_LENGTH, F.col("match.shift"))
     return placed.groupBy(date_of("start_time").alias("date"), *LINE, shift.alias("shift")).agg(*maintenance_totals())
 
 

@@ -67,10 +67,10 @@ def summarize_orders(readings: DataFrame) -> DataFrame:
     def last_reported(name: str) -> Column:
         return F.max(F.when(present(name), F.struct(*READING_KEY, F.col(name).alias("value")))).alias(name)
 
-    # Summing per line and operator first leaves few rows for the two distinct counts to multiply.
+    # Summing per line, day and operator takes no shuffle, and leaves few rows for the distinct counts.
     stints = (
         readings.where(present("order_id"))
-        .groupBy("order_id", *LINE, "operator_id")
+        .groupBy(*LINE_DAY, "order_id", "operator_id")
         .agg(
             F.min("timestamp").alias("first_reading"),
             F.max("timestamp").alias("last_reading"),

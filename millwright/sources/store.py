@@ -62,12 +62,12 @@ class PartitionedTable:
     def replace_all(self, rows: DataFrame, **metrics: Column) -> dict:
         """Make the rows the table's whole content; ``metrics`` are aggregated over them on the way."""
         self.recover()
-        return self._write(rows, metrics, mode="overwrite", partitionOverwriteMode="static")
+        return self._write(self._balanced(rows), metrics, mode="overwrite", partitionOverwriteMode="static")
 
     def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
         """Replace some partitions with rows that can be built again without reading this table."""
         stale = self.partitions().intersection(partitions)
-        for emptied in stale - self._write_partitions(rows, "overwrite"):
+        for emptied in stale - self._write_partitions(self._balanced(rows), "overwrite"):
             nothing = literal_rows(self.spark, [], self.schema).drop(self.partition_column)
             nothing.write.parquet(self._partition_path(emptied), mode="overwrite")
 
@@ -106,12 +106,13 @@ class PartitionedTable:
         """Add a numbered delivery to a table with a ``batch`` column; returns the partitions it touches.
 
         Each delivery has its own folder within a partition, so landing it again doubles nothing.
+        A delivery spans few partitions, so its rows are written from where they are, without a shuffle.
         """
         return self._write_partitions(rows.withColumn("batch", F.lit(batch)), "overwrite", "batch")
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows to a table in which repeats do no harm; returns the partitions they touch."""
-        return self._write_partitions(rows, "append")
+        return self._write_partitions(self._balanced(rows), "append")
 
     @property
     def _journal(self) -> str:
@@ -123,14 +124,17 @@ class PartitionedTable:
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self.partition_column).cast("string"), F.lit(NULL_PARTITION))
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and spread a large one over many tasks."""
+        return rows.hint("rebalance", self.partition_column)
+
     def _write_partitions(self, rows: DataFrame, mode: str, *nested: str) -> set[str]:
         metrics = {"written": F.collect_set(self._partition_name())}
         return set(self._write(rows, metrics, *nested, mode=mode, partitionOverwriteMode="dynamic")["written"])
 
     def _write(self, rows: DataFrame, metrics: dict[str, Column], *nested: str, **options: str) -> dict:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced, results = observed(rows.hint("rebalance", self.partition_column), **metrics)
-        writer = balanced.select(self.schema.fieldNames()).write.partitionBy(self.partition_column, *nested)
+        watched, results = observed(rows, **metrics)
+        writer = watched.select(self.schema.fieldNames()).write.partitionBy(self.partition_column, *nested)
         writer.save(self.path, format="parquet", **options)
         return results()
 

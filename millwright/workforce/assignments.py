@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import flag
-from millwright.functions.times import HOUR
+from millwright.functions.columns import flag, present, sums
+from millwright.functions.times import HOUR, date_of
 from millwright.operators.components import connected_components
 from millwright.operators.lookups import join_lookup, with_group_values
 from millwright.operators.sequences import greatest_before
 from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of
 from millwright.operators.versions import keep_latest, require_keys
-from millwright.schemas import LINE, READING_KEY, ROSTER, TELEMETRY
+from millwright.schemas import LINE, READING_KEY, ROSTER, SHIFT_GRAIN, TELEMETRY
 from millwright.sources.tables import read_feed, read_readings, read_roster
 
 HOME = ("factory_id", "primary_line", "primary_shift")
@@ -35,9 +35,10 @@ def audit_assignments(readings: DataFrame, exports: DataFrame) -> DataFrame:
     """Count readings and operators per day and factory by how they stand to the roster export then in force."""
     homes = keep_latest(require_keys(exports, ROSTER.key), [*ROSTER.key, "received_at"], columns=HOME)
     in_force = greatest_before(F.struct("received_at", *HOME))
-    # A shared login is on many lines at once, so an operator's readings are sliced finer than by day.
+    # A shared login is on many lines at once, so an operator's stints are sliced finer than by day.
+    stints = stage(_stints_under_one_export(readings, homes))
     placed = join_as_of(
-        readings, homes, ROSTER.key, "timestamp", "received_at", in_force, inclusive=True, name="home", slice_width=HOUR
+        stints, homes, ROSTER.key, "timestamp", "received_at", in_force, inclusive=True, name="home", slice_width=HOUR
     )
     home = F.col("home")
     status = (
@@ -49,7 +50,7 @@ def audit_assignments(readings: DataFrame, exports: DataFrame) -> DataFrame:
         .otherwise("home")
     )
     return placed.groupBy("date", "factory_id", status.alias("status")).agg(
-        F.count("*").alias("readings"), F.count_distinct("operator_id").alias("operators")
+        *sums("readings"), F.count_distinct("operator_id").alias("operators")
     )
 
 
@@ -80,3 +81,16 @@ def group_lines_by_crew(telemetry: DataFrame, exports: DataFrame) -> DataFrame:
 def shared_crew_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that depend on one another, directly or through a chain, because they share operators."""
     return group_lines_by_crew(read_feed(spark, data_dir, TELEMETRY), read_feed(spark, data_dir, ROSTER))
+
+
+def _stints_under_one_export(readings: DataFrame, homes: DataFrame) -> DataFrame:
+    """An operator's readings of a shift as one row with their count, unless an export named them that day."""
+    export_days = homes.select("operator_id", date_of("received_at").alias("date"), F.lit(True).alias("exported"))
+    stints = readings.groupBy(*SHIFT_GRAIN, "operator_id").agg(F.collect_list("timestamp").alias("times"))
+    exported = present("exported")
+    return join_lookup(stints, export_days.distinct(), ["operator_id", "date"], "left", costly_rows=True).select(
+        *SHIFT_GRAIN,
+        "operator_id",
+        F.explode(F.when(exported, F.col("times")).otherwise(F.array(F.array_min("times")))).alias("timestamp"),
+        F.when(exported, 1).otherwise(F.size("times")).alias("readings"),
+    )

@@ -2,18 +2,18 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import any_of, flag, list_entries, or_zero, present, ratio, sums, varies
+from millwright.functions.columns import flag, list_entries, or_zero, present, ratio, sums
 from millwright.functions.rules import is_producing
-from millwright.functions.times import HOUR, time_slice
 from millwright.operators.lookups import join_lookup, with_group_values
 from millwright.operators.staging import stage
-from millwright.schemas import LINE, READING_PERIOD
+from millwright.schemas import LINE_DAY
 from millwright.sources.tables import read_readings, read_roster
 
 REGULAR_HOURS = 8
+HALF_HOURS_A_DAY = 48
 CREW = ("factory_id", "primary_shift")
 CERTIFICATIONS_PER_PAGE = 1000
 
@@ -45,16 +45,25 @@ def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_labour(readings: DataFrame, roster: DataFrame, regular_hours: float = REGULAR_HOURS) -> DataFrame:
-    """Per operator and date, the clock half hours in which they were logged in, and what those cost."""
-    slot_hours = READING_PERIOD / HOUR
-    slots = (
+    """Per operator and date, the clock half hours in which they were logged in, and what those cost.
+
+    An operator's day on one line is first folded, without a shuffle, into one bit per half hour.
+    """
+    stints = (
         readings.where(present("operator_id"))
-        .groupBy("operator_id", "date", time_slice("timestamp", READING_PERIOD))
-        .agg(any_of(map(varies, LINE)).alias("double_booked"))
+        .withColumn("slot", F.hour("timestamp") * 2 + (F.minute("timestamp") >= 30).cast("int"))
+        .groupBy(*LINE_DAY, "operator_id")
+        .agg(F.bit_or(F.expr("1L << slot")).alias("slots"))
     )
-    days = slots.groupBy("operator_id", "date").agg(
-        (F.count("*") * slot_hours).alias("hours"),
-        (F.count_if("double_booked") * slot_hours).alias("double_booked_hours"),
+    lines_per_slot = F.array(*(F.expr(f"sum(getbit(slots, {slot}))") for slot in range(HALF_HOURS_A_DAY)))
+
+    def hours_on(fewest_lines: int) -> Column:
+        return F.size(F.filter("lines", lambda lines: lines >= fewest_lines)) / 2
+
+    days = (
+        stints.groupBy("operator_id", "date")
+        .agg(lines_per_slot.alias("lines"))
+        .select("operator_id", "date", hours_on(1).alias("hours"), hours_on(2).alias("double_booked_hours"))
     )
     hours = F.col("hours")
     return days.join(roster, "operator_id", "left").select(

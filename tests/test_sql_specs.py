@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from millwright.catalog import QUERIES
+from millwright.sql_specs import has_sql
 from tests.support import NO_BROADCAST, assert_as_stated, session_with
 
 # With few partitions no key counts as hot, and New York changes its clocks within the data's span.
