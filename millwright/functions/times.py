@@ -9,6 +9,7 @@ from millwright.functions.columns import ColumnOrName, column
 
 # The resolution of stored times, which turns an inclusive bound into an exclusive one.
 TICK = timedelta(microseconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 

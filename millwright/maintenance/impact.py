@@ -9,6 +9,7 @@ from millwright.facts.shifts import maintenance_totals
 from millwright.functions.columns import flag, named, present, ratio, total
 from millwright.functions.times import TICK, date_of, hours_between
 from millwright.operators.sequences import greatest_before, run_pieces
+from millwright.operators.skew import with_even_slices
 from millwright.operators.spans import summarize_spans
 from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of, window_totals
@@ -108,5 +109,5 @@ def with_last_maintenance(readings: DataFrame, events: DataFrame) -> DataFrame:
 
 def time_since_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading, its line's last finished maintenance, the hours since, and whether the next is overdue."""
-    readings = require_keys(read_feed(spark, data_dir, TELEMETRY), READING_KEY).select(*READING_KEY).distinct()
-    return with_last_maintenance(readings, read_events(spark, data_dir))
+    keys = require_keys(read_feed(spark, data_dir, TELEMETRY), READING_KEY).select(*READING_KEY)
+    return with_last_maintenance(with_even_slices(keys, LINE, "timestamp").distinct(), read_events(spark, data_dir))

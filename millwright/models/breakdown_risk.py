@@ -87,7 +87,7 @@ def train_risk_model(examples: DataFrame, cutoff: date, output_dir: str) -> None
     # One blank example of each outcome, as in Laplace smoothing, gives a model even without history.
     blanks = literal_rows(examples.sparkSession, [(False,), (True,)], schema(broke_down=BOOLEAN))
     counted = known.unionByName(blanks, allowMissingColumns=True).groupBy(*grid, *STATES, "broke_down").count()
-    training = _with_features(counted).withColumn("label", F.col("broke_down").cast("double"))
+    training = _with_features(stage(counted)).withColumn("label", F.col("broke_down").cast("double"))
     model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4).fit(training)
     model.write().overwrite().save(f"{output_dir}/{MODEL_NAME}")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import named, present
+from millwright.operators.skew import shuffle_partitions
 from millwright.operators.staging import Measured, stage, stage_measured
 
 BROADCAST_SETTING = "spark.millwright.broadcastBytes"
@@ -37,10 +38,6 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return join_lookup(stored, stored.groupBy(*keys).agg(*named(**aggregates)), keys)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _join_with_hot_keys_apart(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Shuffle only the rows of ordinary keys; those of hot keys and null keys stay where they are.
 

@@ -1,8 +1,8 @@
 """Order-dependent work on the rows of a key, without ever sorting a whole key in one task.
 
-The rows of a key are cut into slices, by default calendar days. Windows run within each slice, and
-only a row or two per slice travel on to link the slices up. Results equal those of a window over the
-whole key.
+The rows of a key are cut into slices: calendar days, or shorter ones where ``skew`` has found a hot key.
+Windows run within each slice, and only a row or two per slice travel on to link the slices up. Results
+equal those of a window over the whole key.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import ColumnOrName, column, named, or_zero, present
-from millwright.functions.times import time_slice
+from millwright.functions.times import DAY, time_slice
+from millwright.operators.skew import slice_width, with_slice_width
 
 
 class Running(NamedTuple):
@@ -46,10 +47,10 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates over the rows of each non-null key, taken in ``order``.
 
-    ``slice_by`` is a whole number that never falls as the order advances; the default is the day of
-    the first order column. Each slice is summed up in one row, from which the others get their carry.
+    ``slice_by`` is a whole number that never falls as the order advances; the default is the time slice
+    of the first order column. Each slice is summed up in one row, from which the others get their carry.
     """
-    slice_number = time_slice(order[0]) if slice_by is None else slice_by
+    slice_number = time_slice(order[0], slice_width(rows, order[0])) if slice_by is None else slice_by
     # A slice that is never null keeps the join from filtering one branch, so both share their input.
     sliced = rows.withColumn("_slice", or_zero(slice_number))
     parts = [*keys, "_slice"]
@@ -70,11 +71,11 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str
 
     Times must be distinct within a key, and the rows must have their ``date``.
     """
-    row, in_day = F.struct(time, *columns), day_window(keys, time)
-    marked = rows.withColumns({"previous": F.lag(row).over(in_day), "_ends_day": F.lead(time).over(in_day).isNull()})
-    at_edge = F.col("previous").isNull() | F.col("_ends_day")
-    across_days = Window.partitionBy(*keys, _inner_day(at_edge)).orderBy(time)
-    return marked.select(*rows.columns, F.coalesce("previous", F.lag(row).over(across_days)).alias("previous"))
+    row, in_slice = F.struct(time, *columns), slice_window(rows, keys, time)
+    marked = rows.withColumns({"previous": F.lag(row).over(in_slice), "_next": F.lead(time).over(in_slice)})
+    at_edge = ~present("previous", "_next")
+    across_slices = Window.partitionBy(*keys, _inner_slice(_slice_of(rows, time), at_edge)).orderBy(time)
+    return marked.select(*rows.columns, F.coalesce("previous", F.lag(row).over(across_slices)).alias("previous"))
 
 
 def run_pieces(
@@ -87,7 +88,7 @@ def run_pieces(
     shortest: int = 1,
     **measures: Column,
 ) -> DataFrame:
-    """Find runs of consecutive rows and aggregate them in pieces, one for each day that a run touches.
+    """Find runs of consecutive rows and aggregate them in pieces, one for each slice that a run touches.
 
     A run goes on while the ``same`` columns keep their values (nulls equal each other) and rows follow
     within ``longest_step``. Times must be distinct within a key, and the rows must have their ``date``.
@@ -95,7 +96,7 @@ def run_pieces(
     Each piece has the keys, ``same``, ``run_start``, ``piece_end``, ``length``, the ``measures`` and, on
     the first piece of a run, ``before_run``: the time and ``same`` columns of the row ahead of it. Group
     by the keys and ``run_start`` for whole runs. ``split_by`` columns divide the pieces further. Runs of
-    fewer than ``shortest`` rows are left out early, except those that reach the edge of a day.
+    fewer than ``shortest`` rows are left out early, except those that reach the edge of a slice.
     """
 
     def breaks(earlier: Column, later: Column) -> Column:
@@ -107,44 +108,52 @@ def run_pieces(
     def state_at(moment: str) -> Column:
         return F.struct(F.col(moment).alias(time), *same)
 
-    in_day = day_window(keys, time)
+    sliced = rows.withColumn("_slice", _slice_of(rows, time))
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(time)
     row, before, after = state_at(time), F.col("_before"), F.col("_after")
-    marked = rows.withColumns({"_before": F.lag(row).over(in_day), "_after": F.lead(row).over(in_day)})
+    marked = sliced.withColumns({"_before": F.lag(row).over(in_slice), "_after": F.lead(row).over(in_slice)})
     if shortest > 1:
         marked = marked.where(~(breaks(before, row) & breaks(row, after)))
-    piece = ["date", *keys, "_piece"]
+    piece = ["_slice", *keys, "_piece"]
     pieces = (
-        marked.withColumn("_piece", F.count_if(breaks(before, row)).over(_up_to_here(in_day)))
+        marked.withColumn("_piece", F.count_if(breaks(before, row)).over(_up_to_here(in_slice)))
         .groupBy(*piece, *same, *split_by)
         .agg(
             F.min(time).alias("_start"),
             F.max(time).alias("piece_end"),
-            F.max(after.isNull()).alias("_ends_day"),
+            F.max(after.isNull()).alias("_ends_slice"),
             F.max(F.when(breaks(before, row), before)).alias("_before"),
             *named(length=F.count("*"), _length=F.count("*"), **measures),
         )
     )
     if split_by:
-        whole = {"_start": F.min, "piece_end": F.max, "_ends_day": F.max, "_length": F.sum}
+        whole = {"_start": F.min, "piece_end": F.max, "_ends_slice": F.max, "_length": F.sum}
         pieces = pieces.withColumns({name: how(name).over(Window.partitionBy(piece)) for name, how in whole.items()})
 
-    begins_day, day_before = F.col("_piece") == 0, F.col("_day_before")
-    at_edge = begins_day | F.col("_ends_day")
-    across_days = Window.partitionBy(*keys, "_inner_day").orderBy("_start")
-    opens = ~begins_day | day_before.isNull() | breaks(day_before, state_at("_start"))
-    return (
+    begins_slice, slice_before = F.col("_piece") == 0, F.col("_slice_before")
+    at_edge = begins_slice | F.col("_ends_slice")
+    across_slices = Window.partitionBy(*keys, "_inner_slice").orderBy("_start")
+    opens = ~begins_slice | slice_before.isNull() | breaks(slice_before, state_at("_start"))
+    linked = (
         pieces.where(at_edge | (F.col("_length") >= shortest))
-        .withColumn("_inner_day", _inner_day(at_edge))
-        .withColumn("_day_before", F.lag(state_at("piece_end")).over(across_days))
-        .withColumn("run_start", F.max(F.when(opens, F.col("_start"))).over(_up_to_here(across_days)))
-        .withColumn("before_run", F.when(~begins_day, before).when(opens, day_before))
+        .withColumn("_inner_slice", _inner_slice(F.col("_slice"), at_edge))
+        .withColumn("_slice_before", F.lag(state_at("piece_end")).over(across_slices))
+        .withColumn("run_start", F.max(F.when(opens, F.col("_start"))).over(_up_to_here(across_slices)))
+        .withColumn("before_run", F.when(~begins_slice, before).when(opens, slice_before))
         .select(*keys, *same, *split_by, "run_start", "piece_end", "length", "before_run", *measures)
     )
+    return with_slice_width(linked, "run_start", slice_width(rows, time))
 
 
-def day_window(keys: Sequence[str], time: str) -> WindowSpec:
-    """A key's rows of one ``date`` in time order, which is how current readings already lie."""
-    return Window.partitionBy("date", *keys).orderBy(time)
+def slice_window(rows: DataFrame, keys: Sequence[str], time: str) -> WindowSpec:
+    """A key's rows of one slice, in time order. The rows must have their ``date``."""
+    return Window.partitionBy(_slice_of(rows, time), *keys).orderBy(time)
+
+
+def _slice_of(rows: DataFrame, time: str) -> Column:
+    """Whole days go by the ``date`` column, since current readings are already partitioned and sorted by it."""
+    width = slice_width(rows, time)
+    return F.col("date") if width == DAY else time_slice(time, width)
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -161,6 +170,6 @@ def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _inner_day(at_edge: Column) -> Column:
-    """Null for the first and last row of a day, which thereby meet; the rows between stay with their day."""
-    return F.when(~at_edge, F.col("date"))
+def _inner_slice(own_slice: Column, at_edge: Column) -> Column:
+    """Null for the first and last row of a slice, which thereby meet; the rows between stay with their slice."""
+    return F.when(~at_edge, own_slice)

@@ -41,7 +41,7 @@ def _summarize_without_pairs(
     is_edge, is_end = present("edge"), F.col("edge") == "end"
     edges = spans.unpivot([*keys, "span"], ["start", "end"], "edge", "time")
     timeline = with_running(
-        edges.unionByName(points, allowMissingColumns=True).withColumn("is_point", ~is_edge),
+        points.unionByName(edges, allowMissingColumns=True).withColumn("is_point", ~is_edge),
         keys,
         ["time", "is_point", "span"],
         edges_before=total_before(is_edge.cast("long")),

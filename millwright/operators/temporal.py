@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import named, present, sums
-from millwright.functions.times import DAY, HOUR, time_slice
+from millwright.functions.times import HOUR, time_slice
+from millwright.operators.lookups import join_lookup
 from millwright.operators.sequences import Running, with_running
+from millwright.operators.skew import slice_width
 
 
 def join_as_of(
@@ -20,7 +22,6 @@ def join_as_of(
     pick: Running,
     inclusive: bool,
     name: str = "match",
-    slice_width: timedelta = DAY,
 ) -> DataFrame:
     """Add to each probe an aggregate of the marks of its key that lie before it in time, or after it.
 
@@ -38,7 +39,7 @@ def join_as_of(
         probe_rows.unionByName(mark_rows, allowMissingColumns=True),
         keys,
         ["_time", "_side"],
-        time_slice("_time", slice_width),
+        time_slice("_time", min(slice_width(probes, probe_time), slice_width(marks, mark_time))),
         _found=pick._replace(value=F.col("_mark")),
     )
     found = F.when(present("_time"), F.col("_found"))
@@ -90,12 +91,24 @@ def join_within(
     Spans are spread over the hours that they touch and joined on key and hour. A busy key is thereby
     shared among many tasks, and few pairs are tried beyond those that match.
     """
-    hours = F.sequence(time_slice("_start", HOUR), time_slice("_end", HOUR))
-    spread = (
-        spans.withColumns({"_start": start, "_end": end})
-        .where(F.col("_start") < F.col("_end"))
-        .withColumn("_hour", F.explode(hours))
-    )
     # Size estimates do not see the spreading, so they must not decide on a broadcast.
-    pairs = spread.hint("merge").join(points.withColumn("_hour", time_slice(time, HOUR)), [*keys, "_hour"])
+    spread = _spread_over_hours(spans, start, end).hint("merge")
+    pairs = spread.join(points.withColumn("_hour", time_slice(time, HOUR)), [*keys, "_hour"])
     return pairs.where((F.col(time) >= F.col("_start")) & (F.col(time) < F.col("_end"))).drop("_hour", "_start", "_end")
+
+
+def points_near(
+    spans: DataFrame, points: DataFrame, keys: Sequence[str], start: Column, end: Column, time: str
+) -> DataFrame:
+    """The points that ``join_within`` could pair: those in an hour which some span of their key touches.
+
+    Where spans are rare, this sheds most points before anything else is done with them.
+    """
+    hours = _spread_over_hours(spans, start, end).select(*keys, "_hour").distinct()
+    return join_lookup(points.withColumn("_hour", time_slice(time, HOUR)), hours, [*keys, "_hour"]).drop("_hour")
+
+
+def _spread_over_hours(spans: DataFrame, start: Column, end: Column) -> DataFrame:
+    hours = F.sequence(time_slice("_start", HOUR), time_slice("_end", HOUR))
+    proper = spans.withColumns({"_start": start, "_end": end}).where(F.col("_start") < F.col("_end"))
+    return proper.withColumn("_hour", F.explode(hours))

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import named, present
 from millwright.functions.times import date_of
-from millwright.operators.lookups import shuffle_partitions
-from millwright.schemas import LINE_DAY, READING_KEY, Feed
+from millwright.operators.skew import shuffles_evenly, with_even_slices
+from millwright.schemas import LINE, LINE_DAY, READING_KEY, Feed
 
 RECEIPT = ("received_at",)
-# How many times the average load the fullest shuffle partition may get.
-TOLERATED_SKEW = 2
 
 
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,22 +59,17 @@ def current_readings(telemetry: DataFrame, *columns: str, order_by: Sequence[str
 
     The telemetry is shuffled by line and date, so that the aggregates and windows per line and day which
     nearly always follow need no shuffle of their own. A count on the key columns first makes sure that
-    this overfills no task. If a hot line or reading would, ``keep_latest`` spreads and collapses it instead.
+    this overfills no task. If a hot line or reading would, ``keep_latest`` spreads and collapses it instead,
+    and the windows that follow get slices as narrow as the hottest line needs.
     """
     output = [*READING_KEY, *(name for name in columns or telemetry.columns if name not in (*READING_KEY, "date"))]
     order = version_order(telemetry.drop("date"), READING_KEY, order_by, output)
     key = [*LINE_DAY, "timestamp"]
     dated = require_keys(telemetry.withColumn("date", date_of("timestamp")), key)
-    if not _shuffles_evenly(dated, LINE_DAY):
-        return keep_latest(dated.select(*key, *order), key).select(*output, "date")
+    if not shuffles_evenly(dated, LINE_DAY, F.count("*")):
+        sliced = with_even_slices(dated, LINE, "timestamp")
+        return keep_latest(sliced.select(*key, *order), key).select(*output, "date")
 
     latest_first = Window.partitionBy(*LINE_DAY).orderBy("timestamp", *map(F.desc_nulls_last, order))
     is_superseded = F.lag("timestamp").over(latest_first).eqNullSafe(F.col("timestamp"))
     return dated.withColumn("_superseded", is_superseded).where(~F.col("_superseded")).select(*output, "date")
-
-
-def _shuffles_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Count the rows that each shuffle partition would get."""
-    partitions = shuffle_partitions(rows)
-    loads = [load for _, load in rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count().collect()]
-    return max(loads, default=0) <= TOLERATED_SKEW * sum(loads) / partitions

@@ -8,10 +8,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.facts.shifts import facts_from_feeds
+from millwright.facts.shifts import MAINTENANCE_INPUTS, facts_from_feeds
 from millwright.functions.times import date_of, during
 from millwright.operators.versions import require_keys
-from millwright.schemas import DATE, INT, LONG, MAINTENANCE, SHIFT_FACTS, TELEMETRY, Feed, extend
+from millwright.schemas import DATE, INT, LONG, MAINTENANCE, SHIFT_FACTS, TELEMETRY, Feed, extend, schema
 from millwright.sources.folders import Folder, scratch_path
 from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import read_feed
@@ -19,6 +19,13 @@ from millwright.sources.tables import read_feed
 log = logging.getLogger(__name__)
 
 DELIVERY_CUTS = (date(2026, 3, 2), date(2026, 3, 9))
+LANDED = schema(**TELEMETRY.types() | MAINTENANCE.types(*MAINTENANCE_INPUTS), date=DATE, batch=LONG)
+
+
+def as_delivery(telemetry: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """The dated rows of both feeds in one frame, which lands in one pass. A row has only its own feed's key."""
+    bookings = _dated(maintenance.select(*MAINTENANCE_INPUTS), MAINTENANCE, "start_time")
+    return _dated(telemetry, TELEMETRY, "timestamp").unionByName(bookings, allowMissingColumns=True)
 
 
 class IncrementalFacts:
@@ -29,13 +36,8 @@ class IncrementalFacts:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        def landed(feed: Feed) -> PartitionedTable:
-            columns = extend(feed.table_schema, date=DATE, batch=LONG)
-            return PartitionedTable(spark, output_dir, f"landed_{feed.name}", columns)
-
         self.facts = PartitionedTable(spark, output_dir, "incremental_shift_facts", extend(SHIFT_FACTS, last_run=INT))
-        self._telemetry = landed(TELEMETRY)
-        self._maintenance = landed(MAINTENANCE)
+        self._landed = PartitionedTable(spark, output_dir, "landed_rows", LANDED)
         self._ledger = Folder(spark, f"{output_dir}/finished_runs")
 
     def is_finished(self, run: int) -> bool:
@@ -43,15 +45,17 @@ class IncrementalFacts:
 
     def apply(self, run: int, telemetry: DataFrame, maintenance: DataFrame) -> set[str]:
         """Take in a delivery unless its run is finished already; returns the dates rebuilt."""
+        return self.apply_delivery(run, as_delivery(telemetry, maintenance))
+
+    def apply_delivery(self, run: int, delivery: DataFrame) -> set[str]:
+        """``apply`` for feeds that ``as_delivery`` has put together."""
         if self.is_finished(run):
             return set()
-        dates = self._telemetry.land(_dated(telemetry, TELEMETRY, "timestamp"), run)
-        dates |= self._maintenance.land(_dated(maintenance, MAINTENANCE, "start_time"), run)
-
-        readings, bookings = self._telemetry.read(dates), self._maintenance.read(dates)
-        deliveries = readings.select("date", "batch").union(bookings.select("date", "batch"))
+        dates = self._landed.land(delivery, run)
+        landed = self._landed.read(dates)
+        readings, bookings = landed.select(*TELEMETRY.types()), landed.select(*MAINTENANCE_INPUTS)
         # One row per touched date, so the calendar bounds the broadcast.
-        last_runs = F.broadcast(deliveries.groupBy("date").agg(F.max("batch").cast("int").alias("last_run")))
+        last_runs = F.broadcast(landed.groupBy("date").agg(F.max("batch").cast("int").alias("last_run")))
         self.facts.replace(dates, facts_from_feeds(readings, bookings).join(last_runs, "date"))
         self._ledger.write_note(str(run))
         log.info("run %d rebuilt %d dates", run, len(dates))

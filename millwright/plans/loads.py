@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from millwright.functions.times import utc_now
 from millwright.operators.staging import observed
-from millwright.schemas import BOOLEAN, FEEDS, MAINTENANCE, ROSTER, TELEMETRY, TEXT, TIME, Feed, extend, schema
+from millwright.schemas import FEEDS, LONG, MAINTENANCE, ROSTER, TELEMETRY, TEXT, TIME, Feed, extend, schema
 from millwright.session import run_together
 from millwright.sources.archives import restore_deliveries
 from millwright.sources.csv_feeds import NULL_KEY, feed_paths, judge_lines, read_lines, validate_files, without_headers
@@ -49,7 +49,7 @@ def judged_schema(feed: Feed) -> StructType:
         path=TEXT,
         raw_line=TEXT,
         defect=TEXT,
-        like_first_line=BOOLEAN,
+        header_copy=LONG,
     )
 
 
@@ -85,7 +85,10 @@ def load_feeds(
         if names := [file.source_file for file in rejected.take(FILES_NAMED_IN_ERROR)]:
             raise RejectedDelivery(f"wrong header or malformed lines, first in: {', '.join(names)}")
 
-    return run_together(spark, lambda feed: load_lines(read_lines(spark, paths[feed]), feed, output_dir), paths)
+    def load(feed: Feed) -> Load:
+        return load_lines(read_lines(spark, paths[feed]), feed, output_dir)
+
+    return dict(zip(paths, run_together(spark, *(partial(load, feed) for feed in paths)), strict=True))
 
 
 def load_telemetry_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,7 +128,7 @@ def _write_judged(judged: DataFrame, table: PartitionedTable) -> int:
     """Each task writes its own lines, without a shuffle. Returns how many are loaded."""
     rejected = F.col("defect").isNotNull()
     audit = {"loaded_at": utc_now(), "verdict": F.when(rejected, "rejected").otherwise("loaded")}
-    evidence = {name: F.when(rejected, F.col(name)) for name in ("path", "raw_line", "like_first_line")}
+    evidence = {name: F.when(rejected, F.col(name)) for name in ("path", "raw_line")}
     rows, counts = observed(judged.withColumns(audit | evidence), loaded=F.count_if(~rejected))
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(table.partition_column)
     writer.parquet(table.path, mode="overwrite")
@@ -133,7 +136,7 @@ def _write_judged(judged: DataFrame, table: PartitionedTable) -> int:
 
 
 def _write_quarantine(rejected: DataFrame, feed: Feed, path: str) -> tuple[DataFrame, dict[str, int]]:
-    lines = without_headers(rejected.select("source_file", "path", "raw_line", "defect", "like_first_line"))
+    lines = without_headers(rejected.select("source_file", "path", "raw_line", "defect", "header_copy"))
     rows, counts = observed(
         lines.select(F.lit(feed.name).alias("feed"), "source_file", "raw_line", F.col("defect").alias("reason")),
         null_key=F.count_if(F.col("reason") == NULL_KEY),

@@ -17,6 +17,7 @@ from millwright.functions.times import utc_now
 from millwright.operators.versions import keep_latest
 from millwright.plans.loads import load_feeds
 from millwright.schemas import FEEDS, LONG, MAINTENANCE, ROSTER, SHIFT_FACTS, SHIFT_GRAIN, TELEMETRY, TEXT, Feed, schema
+from millwright.session import run_together
 from millwright.sources.archives import restore_deliveries
 from millwright.sources.csv_feeds import feed_paths
 from millwright.sources.exports import export_csv
@@ -70,17 +71,19 @@ def refresh_from_files(
     # some fact asks for a roster column.
     roster = keep_latest(loads[ROSTER].rows, ROSTER.key, ["source_file"], OPERATOR_DETAILS)
     readings = clean(loads[TELEMETRY].rows, order_by=["source_file"]).join(roster, "operator_id", "left")
-    return _publish(readings, loads[MAINTENANCE].rows, stages, output_dir)
+    table = fact_table(spark, output_dir)
+    return _log_run(table, stages, _publish(readings, loads[MAINTENANCE].rows, table))
 
 
 def refresh_from_tables(feeds: Mapping[Feed, DataFrame], output_dir: str) -> Refresh:
     """Publish the facts of the three feeds as already loaded, replacing all earlier output."""
-    key_counts = (
-        rows.select(F.lit(f"{feed.name}_keys"), F.count("*"), F.count_if(present(*feed.key)))
-        for feed, rows in feeds.items()
+    table = fact_table(feeds[TELEMETRY].sparkSession, output_dir)
+    stages, counts = run_together(
+        table.spark,
+        lambda: _count_keys(feeds),
+        lambda: _publish(clean(feeds[TELEMETRY]), feeds[MAINTENANCE], table),
     )
-    stages = [StageCount(*counts) for counts in reduce(DataFrame.union, key_counts).collect()]
-    return _publish(clean(feeds[TELEMETRY]), feeds[MAINTENANCE], stages, output_dir)
+    return _log_run(table, stages, counts)
 
 
 def report_recent_days(table: PartitionedTable, days: int = 7) -> DataFrame:
@@ -118,20 +121,40 @@ def _refresh_stored_feeds(spark: SparkSession, data_dir: str, output_dir: str |
     return refresh_from_tables(feeds, output_dir or scratch_path(spark, "refresh"))
 
 
-def _publish(readings: DataFrame, maintenance: DataFrame, earlier: list[StageCount], output_dir: str) -> Refresh:
-    """Write the facts, their CSV export and the run log.
+def _count_keys(feeds: Mapping[Feed, DataFrame]) -> list[StageCount]:
+    key_counts = (
+        rows.select(F.lit(f"{feed.name}_keys"), F.count("*"), F.count_if(present(*feed.key)))
+        for feed, rows in feeds.items()
+    )
+    return [StageCount(*counts) for counts in reduce(DataFrame.union, key_counts).collect()]
+
+
+def _publish(readings: DataFrame, maintenance: DataFrame, table: PartitionedTable) -> dict[str, int]:
+    """Write the facts and their CSV export; returns the numbers of ``facts``, ``readings`` and those ``flagged``.
 
     The counts of the cleaning ride along in the shift aggregate. They cost no second scan and, unlike
     counters in earlier stages, stay exact when lost tasks are run again.
     """
-    spark = readings.sparkSession
-    table = fact_table(spark, output_dir)
     per_shift = {"readings": F.count("*"), "flagged": F.count_if("is_high_performance")}
     built = build_shift_facts(readings, maintenance, **per_shift)
     counts = table.replace_all(built, facts=F.count("*"), **{name: total(name) for name in per_shift})
-    facts = table.read()
-    export_csv(facts, output_dir, "shift_facts", counts["facts"])
+    log.info("published %d fact rows to %s", counts["facts"], table.path)
+    run_together(
+        table.spark,
+        lambda: export_csv(table.read(), table.output_dir, table.name, counts["facts"]),
+        lambda: _log_first_rows(table),
+    )
+    return counts
 
+
+def _log_first_rows(table: PartitionedTable) -> None:
+    first_dates = table.read(sorted(table.partitions())[:ROWS_SHOWN])
+    for row in first_dates.orderBy(*SHIFT_GRAIN).take(ROWS_SHOWN):
+        log.info("%s", row.asDict())
+
+
+def _log_run(table: PartitionedTable, earlier: list[StageCount], counts: Mapping[str, int]) -> Refresh:
+    """Add the stages of a finished refresh to the run log."""
     keyed = next(stage.rows_out for stage in earlier if stage.stage == "telemetry_keys")
     stages = [
         *earlier,
@@ -139,12 +162,8 @@ def _publish(readings: DataFrame, maintenance: DataFrame, earlier: list[StageCou
         StageCount("oee", counts["readings"], counts["readings"], counts["flagged"]),
         StageCount("facts", counts["readings"], counts["facts"]),
     ]
-    run_log = literal_rows(spark, stages, STAGE_COUNTS).withColumn("finished_at", utc_now())
-    run_log.write.parquet(f"{output_dir}/run_log", mode="append")
+    run_log = literal_rows(table.spark, stages, STAGE_COUNTS).withColumn("finished_at", utc_now())
+    run_log.write.parquet(f"{table.output_dir}/run_log", mode="append")
     for stage in stages:
         log.info("%s: %d rows in, %d out, %d flagged", *stage)
-    first_rows = table.read(sorted(table.partitions())[:ROWS_SHOWN]).orderBy(*SHIFT_GRAIN).take(ROWS_SHOWN)
-    log.info("published %d fact rows to %s", counts["facts"], table.path)
-    for row in first_rows:
-        log.info("%s", row.asDict())
-    return Refresh(facts, stages)
+    return Refresh(table.read(), stages)

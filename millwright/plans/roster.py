@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import named
 from millwright.functions.times import date_of, during
 from millwright.operators.lookups import join_lookup
-from millwright.operators.sequences import least_after, run_pieces, total_before, with_running
+from millwright.operators.sequences import least_after, total_before, with_previous, with_running
 from millwright.operators.versions import keep_latest, require_keys
 from millwright.schemas import BOOLEAN, INT, ROSTER, TEXT, TIME, extend, schema
 from millwright.sources.folders import scratch_path
@@ -16,25 +17,23 @@ from millwright.sources.tables import read_feed
 
 TRACKED = ("factory_id", "primary_line", "primary_shift", "skill_level", "certifications", "team", "hourly_rate_eur")
 VERSIONS = schema(
-    operator_id=TEXT,
-    version=INT,
-    **{name: ROSTER.fields[name].dataType for name in TRACKED},
-    valid_from=TIME,
-    valid_to=TIME,
-    is_current=BOOLEAN,
+    operator_id=TEXT, version=INT, **ROSTER.types(*TRACKED), valid_from=TIME, valid_to=TIME, is_current=BOOLEAN
 )
 
 
 def build_versions(exports: DataFrame) -> DataFrame:
     """One row per period in which an operator's ``TRACKED`` columns stayed the same."""
     sightings = keep_latest(require_keys(exports, ROSTER.key), [*ROSTER.key, "received_at"], columns=TRACKED)
-    pieces = run_pieces(sightings.withColumn("date", date_of("received_at")), ROSTER.key, "received_at", same=TRACKED)
-    periods = pieces.select(*ROSTER.key, *TRACKED, F.col("run_start").alias("valid_from")).distinct()
+    states = sightings.select(
+        *ROSTER.key, *named(valid_from=F.col("received_at"), date=date_of("received_at"), state=F.struct(*TRACKED))
+    )
+    is_new = ~F.col("state").eqNullSafe(F.col("previous.state"))
+    periods = with_previous(states, ROSTER.key, "valid_from", "state").where(is_new).drop("previous")
     linked = with_running(
         periods, ROSTER.key, ["valid_from"], earlier=total_before(F.lit(1)), valid_to=least_after("valid_from")
     )
-    numbering = {"version": (F.col("earlier") + 1).cast("int"), "is_current": F.col("valid_to").isNull()}
-    return linked.withColumns(numbering).select(VERSIONS.fieldNames())
+    numbering = named(version=(F.col("earlier") + 1).cast("int"), is_current=F.col("valid_to").isNull())
+    return linked.select("*", "state.*", *numbering).select(VERSIONS.fieldNames())
 
 
 class RosterHistory:

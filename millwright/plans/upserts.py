@@ -11,6 +11,7 @@ from millwright.operators.staging import stage
 from millwright.operators.versions import RECEIPT, keep_latest, require_keys
 from millwright.plans.loads import load_telemetry_csv
 from millwright.schemas import DATE, MAINTENANCE, READING_KEY, TELEMETRY, TIME, extend
+from millwright.session import run_together
 from millwright.sources.folders import scratch_path
 from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import read_feed, read_readings
@@ -89,8 +90,12 @@ def merge_csv_into_readings(spark: SparkSession, data_dir: str, output_dir: str
     """Store the current readings, upsert the archived telemetry files, and tell what happened to each key."""
     output_dir = output_dir or scratch_path(spark, "merge")
     store = ReadingStore(spark, output_dir)
-    store.replace_all(read_readings(spark, data_dir))
-    return store.merge(load_telemetry_csv(spark, data_dir, output_dir))
+    _, loaded = run_together(
+        spark,
+        lambda: store.replace_all(read_readings(spark, data_dir)),
+        lambda: load_telemetry_csv(spark, data_dir, output_dir),
+    )
+    return store.merge(loaded)
 
 
 def upsert_maintenance_events(

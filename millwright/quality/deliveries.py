@@ -11,6 +11,7 @@ from millwright.functions.times import date_of, minutes_between, whole_seconds_b
 from millwright.operators.lookups import join_lookup
 from millwright.operators.quantiles import percentile, with_positions
 from millwright.operators.sequences import greatest_before, least_after, run_pieces, with_running
+from millwright.operators.skew import with_even_slices
 from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of
 from millwright.operators.versions import current_readings, require_keys
@@ -92,7 +93,8 @@ def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_lateness(telemetry: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Per factory, exact percentiles of the delay until a reading first arrives, and the readings overtaken."""
-    arrivals = require_keys(telemetry, READING_KEY).groupBy(*READING_KEY).agg(F.min("received_at").alias("arrival"))
+    keyed = with_even_slices(require_keys(telemetry, READING_KEY), LINE, "timestamp")
+    arrivals = keyed.groupBy(*READING_KEY).agg(F.min("received_at").alias("arrival"))
     delays = (
         with_running(arrivals, LINE, ["timestamp"], first_later_arrival=least_after("arrival"))
         .groupBy("factory_id", whole_seconds_between("timestamp", "arrival").alias("delay"))

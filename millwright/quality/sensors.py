@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import or_zero, present, total
 from millwright.functions.times import seconds_between
-from millwright.operators.sequences import day_window, greatest_before, least_after, run_pieces, with_running
+from millwright.operators.sequences import greatest_before, least_after, run_pieces, slice_window, with_running
 from millwright.operators.staging import stage
 from millwright.schemas import LINE, READING_KEY, SENSORS, SHIFT_GRAIN
 from millwright.sources.tables import read_readings
@@ -106,6 +106,6 @@ def sensor_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _around_missing_values(readings: DataFrame) -> DataFrame:
     """Leave out the bulk of the readings: one that is complete, between two such, is nobody's nearest value."""
-    complete, in_day = present(*SENSORS), day_window(LINE, "timestamp")
-    shielded = complete & F.lag(complete, default=False).over(in_day) & F.lead(complete, default=False).over(in_day)
+    complete, nearby = present(*SENSORS), slice_window(readings, LINE, "timestamp")
+    shielded = complete & F.lag(complete, default=False).over(nearby) & F.lead(complete, default=False).over(nearby)
     return readings.withColumn("shielded", shielded).where(~F.col("shielded")).select(*READING_KEY, *SENSORS)

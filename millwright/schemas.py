@@ -60,6 +60,11 @@ class Feed:
         """The fields plus the audit stamp that orders the versions of a record."""
         return extend(self.fields, received_at=TIME)
 
+    def types(self, *names: str) -> dict[str, T.DataType]:
+        """The types of some columns of the stored table, or of all, for building other schemas."""
+        table = self.table_schema
+        return {name: table[name].dataType for name in names or table.names}
+
 
 # Column names, order and types are those of the files that the plants deliver.
 TELEMETRY = Feed(

@@ -1,6 +1,6 @@
 """Working with the Spark session. The library runs in any session and changes none of its settings."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -12,8 +12,11 @@ def build_session(app_name: str = "millwright") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
-def run_together(spark: SparkSession, job: Callable, items: Iterable) -> dict:
-    """Submit a job for each of a few items at once, so that small ones fill the slots a large one leaves idle."""
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run a few independent steps at once, so that small jobs fill the slots a large one leaves idle.
+
+    Returns their results in order. If one fails, the others are seen to their end before it is raised.
+    """
     with ThreadPoolExecutor() as pool:
-        started = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
-    return {item: future.result() for item, future in started.items()}
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in started]

@@ -1,6 +1,7 @@
 """Restoring delivered CSV files from their archive table, which holds one row per line of text."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def restore_deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]
         archive = spark.read.schema(ARCHIVE).parquet(f"{data_dir}/{feed.name}_csv.parquet")
         restore_files(archive, f"{folder}/{feed.name}")
 
-    run_together(spark, restore, feeds)
+    run_together(spark, *(partial(restore, feed) for feed in feeds))
     return folder
 
 

@@ -61,8 +61,8 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Parse the non-empty lines, and reject all those of a file that starts with a wrong header.
 
-    A task cannot tell a file's first line from a copy further down, so headers come out as rejected
-    lines marked ``like_first_line``. ``without_headers`` takes them out of the few rejected lines.
+    A task cannot tell a file's first line from a copy further down, so all of those come out as rejected
+    lines, each with its own number in ``header_copy``. Store the lines, then apply ``without_headers``.
     """
     line = F.col("raw_line")
     files = (
@@ -80,15 +80,15 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         "path",
         "raw_line",
         F.when(F.col("header_ok"), F.col("defect")).otherwise(BAD_HEADER).alias("defect"),
-        (F.xxhash64(line) == F.col("first_line_hash")).alias("like_first_line"),
+        F.when(F.xxhash64(line) == F.col("first_line_hash"), F.monotonically_increasing_id()).alias("header_copy"),
     )
 
 
 def without_headers(rejected: DataFrame) -> DataFrame:
     """Rejected lines of ``judge_lines`` less each file's first line; headers repeated mid-file stay."""
-    copies = rejected.where("like_first_line").groupBy(rejected.columns).count().where(F.col("count") > 1)
-    repeats = copies.withColumn("copy", F.explode(F.sequence(F.lit(2), "count"))).select(rejected.columns)
-    return rejected.where(~F.col("like_first_line")).union(repeats)
+    copies = rejected.where(present("header_copy"))
+    one_per_file = copies.groupBy("path").agg(F.min("header_copy").alias("header_copy"))
+    return rejected.where(~present("header_copy")).unionByName(copies.join(one_per_file, "header_copy", "anti"))
 
 
 def validate_files(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -2,17 +2,22 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_in_use: ContextVar[str | None] = ContextVar("scratch_in_use", default=None)
+
 
 class Folder:
     """A folder reached through Hadoop, so that any path Spark can write works here too."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -45,22 +50,41 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self._path}")
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def _child(self, name: str):
+        return self._to_path(self._path, name)
+
+
+class ScratchFolder(Folder):
+    """A folder that this run makes in the cluster's shared folder. It goes when the application ends, at the latest."""
 
-    def create_for_this_run(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(str(self._path))
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{_shared_folder(spark).rstrip('/')}/millwright-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def _child(self, name: str):
-        return self._to_path(self._path, name)
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared checkpoint folder, kept until the application ends."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = _scratch_in_use.get() or ScratchFolder(spark).path
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving what was staged within, so that a job which runs for months does not pile it up."""
+    folder = ScratchFolder(spark)
+    earlier = _scratch_in_use.set(folder.path)
+    try:
+        yield
+    finally:
+        _scratch_in_use.reset(earlier)
+        folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -72,10 +96,3 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="millwright-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _run_folder(spark: SparkSession, shared: str) -> str:
-    path = f"{shared.rstrip('/')}/millwright-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_this_run()
-    return path

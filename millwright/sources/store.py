@@ -89,6 +89,8 @@ class PartitionedTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Rewrite the partitions that the changes touch with ``combine`` of their rows and the changes together."""
         self.recover()
+        if not self.partitions():
+            return self._write_partitions(self._balanced(combine(changes)), "overwrite")
         touched = self.partitions_of(changes)
         if touched:
             self.rewrite(touched, combine(self.read(touched).unionByName(changes)))
@@ -105,10 +107,11 @@ class PartitionedTable:
     def land(self, rows: DataFrame, batch: int) -> set[str]:
         """Add a numbered delivery to a table with a ``batch`` column; returns the partitions it touches.
 
-        Each delivery has its own folder within a partition, so landing it again doubles nothing.
+        Each delivery has its own folders, so landing it again doubles nothing.
         A delivery spans few partitions, so its rows are written from where they are, without a shuffle.
         """
-        return self._write_partitions(rows.withColumn("batch", F.lit(batch)), "overwrite", "batch")
+        nested = [] if self.partition_column == "batch" else ["batch"]
+        return self._write_partitions(rows.withColumn("batch", F.lit(batch)), "overwrite", *nested)
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows to a table in which repeats do no harm; returns the partitions they touch."""

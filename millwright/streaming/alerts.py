@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.times import date_of
 from millwright.operators.sequences import run_pieces
+from millwright.operators.skew import with_even_slices
 from millwright.operators.versions import require_keys
 from millwright.schemas import (
     DATE,
@@ -62,8 +63,8 @@ class LiveVibrationAlerts(LiveTable):
         first_end = date_partition(min(touched), -1)
         (first_start,) = alerts.read(_since(alerts, first_end)).agg(date_of(F.min("alert_start"))).first()
         history = hits.read(_since(hits, min(date_partition(first_end, -1), str(first_start or first_end))))
-        renewed = find_alerts(history).where(F.col("end_date") >= date_of(F.lit(first_end)))
-        alerts.rewrite(_since(hits, first_end), renewed)
+        found = find_alerts(with_even_slices(history, LINE, "timestamp"))
+        alerts.rewrite(_since(hits, first_end), found.where(F.col("end_date") >= date_of(F.lit(first_end))))
 
     def read(self) -> DataFrame:
         return self.table("alerts", ALERTS, "end_date").read().drop("end_date")

@@ -8,33 +8,22 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import present
 from millwright.functions.rules import is_breakdown
 from millwright.functions.times import date_of
-from millwright.operators.temporal import join_within
+from millwright.operators.temporal import join_within, points_near
 from millwright.operators.versions import require_keys
-from millwright.schemas import (
-    DATE,
-    DOUBLE,
-    LINE,
-    LONG,
-    MAINTENANCE,
-    READING_KEY,
-    SENSORS,
-    TELEMETRY,
-    TEXT,
-    TIME,
-    schema,
-)
-from millwright.sources.store import PartitionedTable, date_partition
+from millwright.schemas import DATE, LINE, LONG, MAINTENANCE, READING_KEY, SENSORS, TELEMETRY, schema
+from millwright.sources.store import date_partition
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable
 
 LEAD_UP = timedelta(hours=2)
-BREAKDOWN = {"event_id": TEXT, "start_time": TIME, "factory_id": TEXT, "line_id": TEXT}
-READING = {"factory_id": TEXT, "line_id": TEXT, "timestamp": TIME, **dict.fromkeys(SENSORS, DOUBLE)}
+BREAKDOWN = MAINTENANCE.types("event_id", "start_time", *LINE)
+READING = TELEMETRY.types(*LINE, "timestamp", *SENSORS)
+LANDED = schema(**BREAKDOWN | READING, date=DATE, batch=LONG)
 PAIRS = schema(**BREAKDOWN | READING, batch=LONG)
 
 
 class LiveBreakdownContext(LiveTable):
-    """A join of two streams that keeps both sides in tables and appends each distinct pair exactly once.
+    """A join of two streams that keeps both sides in a table and appends each distinct pair exactly once.
 
     A pair belongs to the batch in which the later of its two sides was first seen.
     """
@@ -49,22 +38,18 @@ class LiveBreakdownContext(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings = self.table("readings", schema(**READING, date=DATE, batch=LONG))
-        breakdowns = self.table("breakdowns", schema(**BREAKDOWN, date=DATE, batch=LONG))
-        reading_dates = readings.land(batch.where(present("timestamp")), batch_id)
-        dates = breakdowns.land(batch.where(present("event_id")), batch_id) | _widened(reading_dates, 1)
-
-        start = F.col("start_time")
+        landed = self.table("landed_rows", LANDED)
+        dates = _widened(landed.land(batch, batch_id), 1)
+        breakdowns = landed.read(dates).where(present("event_id"))
+        lead_up = (LINE, F.col("start_time") - LEAD_UP, F.col("start_time"), "timestamp")
+        readings = points_near(breakdowns, landed.read(_widened(dates, -1)), *lead_up)
         pairs = join_within(
-            _first_seen(breakdowns, dates, "breakdown_batch"),
-            _first_seen(readings, _widened(dates, -1), "reading_batch"),
-            LINE,
-            start - LEAD_UP,
-            start,
-            "timestamp",
+            breakdowns.groupBy(*BREAKDOWN).agg(F.min("batch").alias("breakdown_batch")),
+            readings.groupBy(*READING).agg(F.min("batch").alias("reading_batch")),
+            *lead_up,
         )
-        numbered = pairs.withColumn("batch", F.greatest("breakdown_batch", "reading_batch"))
-        self.table("pairs", PAIRS, "batch").replace([str(batch_id)], numbered.where(F.col("batch") == batch_id))
+        new_pairs = pairs.where(F.greatest("breakdown_batch", "reading_batch") == batch_id)
+        self.table("pairs", PAIRS, "batch").land(new_pairs, batch_id)
 
     def read(self) -> DataFrame:
         return self.table("pairs", PAIRS, "batch").read().drop("batch")
@@ -79,9 +64,3 @@ def stream_breakdown_context(spark: SparkSession, data_dir: str, output_dir: str
 def _widened(dates: set[str], offset: int) -> set[str]:
     """The dates and their neighbours on one side, since a lead-up can cross midnight."""
     return dates | {date_partition(day, offset) for day in dates}
-
-
-def _first_seen(table: PartitionedTable, dates: set[str], name: str) -> DataFrame:
-    """The distinct rows of some dates, each with the first batch that brought it."""
-    rows = table.read(dates)
-    return rows.groupBy(rows.drop("date", "batch").columns).agg(F.min("batch").alias(name))

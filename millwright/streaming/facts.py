@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.facts.readings import with_oee
-from millwright.functions.columns import present, total, unless_negative
+from millwright.functions.columns import total, unless_negative
 from millwright.functions.rules import is_unplanned
 from millwright.functions.times import date_of
 from millwright.operators.versions import current_versions, require_keys
-from millwright.plans.incremental import IncrementalFacts
+from millwright.plans.incremental import IncrementalFacts, as_delivery
 from millwright.plans.upserts import EventStore
 from millwright.schemas import BOOLEAN, DATE, DOUBLE, LONG, MAINTENANCE, READING_KEY, TELEMETRY, TEXT, extend, schema
 from millwright.sources.tables import stream_feed
@@ -52,13 +52,10 @@ class LiveShiftFacts(LiveTable):
     name = "live_shift_facts"
 
     def prepare(self, telemetry: DataFrame, maintenance: DataFrame) -> DataFrame:
-        readings = require_keys(telemetry, TELEMETRY.key).select(F.struct("*").alias("reading"))
-        bookings = require_keys(maintenance, MAINTENANCE.key).select(F.struct("*").alias("booking"))
-        return readings.unionByName(bookings, allowMissingColumns=True)
+        return as_delivery(telemetry, maintenance)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings, bookings = (batch.where(present(kind)).select(f"{kind}.*") for kind in ("reading", "booking"))
-        IncrementalFacts(self.spark, self.folder).apply(batch_id, readings, bookings)
+        IncrementalFacts(self.spark, self.folder).apply_delivery(batch_id, batch)
 
     def read(self) -> DataFrame:
         return IncrementalFacts(self.spark, self.folder).facts.read().drop("last_run")

@@ -32,9 +32,8 @@ class TelemetryIngest(LiveTable):
             F.count_if(reason.isNull()).alias("loaded"),
             F.min("timestamp").alias("first_reading"),
             F.max("timestamp").alias("last_reading"),
-            F.lit(batch_id).alias("batch"),
         )
-        self.table("ledger", LEDGER, "batch").replace([str(batch_id)], entries)
+        self.table("ledger", LEDGER, "batch").land(entries, batch_id)
 
     def loaded(self) -> DataFrame:
         """The valid rows of all files so far, with their source file and load time."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from millwright.sources.folders import scratch_path
+from millwright.sources.folders import scratch_path, short_lived_scratch
 from millwright.sources.store import PartitionedTable
 
 
@@ -43,7 +43,7 @@ class LiveTable(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as "5 minutes", or else only until the streams are caught up."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_and_tidy_up)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -51,3 +51,7 @@ class LiveTable(ABC):
         """Take in everything that has arrived, and return the table."""
         self.start(*streams).awaitTermination()
         return self.read()
+
+    def _apply_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.apply(batch, batch_id)

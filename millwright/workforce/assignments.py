@@ -8,6 +8,7 @@ from millwright.functions.times import HOUR, date_of
 from millwright.operators.components import connected_components
 from millwright.operators.lookups import join_lookup, with_group_values
 from millwright.operators.sequences import greatest_before
+from millwright.operators.skew import with_slice_width
 from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of
 from millwright.operators.versions import keep_latest, require_keys
@@ -36,10 +37,8 @@ def audit_assignments(readings: DataFrame, exports: DataFrame) -> DataFrame:
     homes = keep_latest(require_keys(exports, ROSTER.key), [*ROSTER.key, "received_at"], columns=HOME)
     in_force = greatest_before(F.struct("received_at", *HOME))
     # A shared login is on many lines at once, so an operator's stints are sliced finer than by day.
-    stints = stage(_stints_under_one_export(readings, homes))
-    placed = join_as_of(
-        stints, homes, ROSTER.key, "timestamp", "received_at", in_force, inclusive=True, name="home", slice_width=HOUR
-    )
+    stints = with_slice_width(stage(_stints_under_one_export(readings, homes)), "began", HOUR)
+    placed = join_as_of(stints, homes, ROSTER.key, "began", "received_at", in_force, inclusive=True, name="home")
     home = F.col("home")
     status = (
         F.when(F.col("operator_id").isNull(), "no_operator")
@@ -86,11 +85,6 @@ def shared_crew_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stints_under_one_export(readings: DataFrame, homes: DataFrame) -> DataFrame:
     """An operator's readings of a shift as one row with their count, unless an export named them that day."""
     export_days = homes.select("operator_id", date_of("received_at").alias("date"), F.lit(True).alias("exported"))
-    stints = readings.groupBy(*SHIFT_GRAIN, "operator_id").agg(F.collect_list("timestamp").alias("times"))
-    exported = present("exported")
-    return join_lookup(stints, export_days.distinct(), ["operator_id", "date"], "left", costly_rows=True).select(
-        *SHIFT_GRAIN,
-        "operator_id",
-        F.explode(F.when(exported, F.col("times")).otherwise(F.array(F.array_min("times")))).alias("timestamp"),
-        F.when(exported, 1).otherwise(F.size("times")).alias("readings"),
-    )
+    marked = join_lookup(readings, export_days.distinct(), ["operator_id", "date"], "left", costly_rows=True)
+    stints = marked.groupBy(*SHIFT_GRAIN, "operator_id", F.when(F.col("exported"), F.col("timestamp")).alias("apart"))
+    return stints.agg(F.min("timestamp").alias("began"), F.count("*").alias("readings")).drop("apart")

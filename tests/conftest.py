@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from millwright.operators.skew import SMALL_TASK_SETTING
 from tests.messy import write_messy_data
 from tests.support import write_data
 
@@ -19,6 +20,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Skew counts however few the rows, so that small tables take the paths that large ones would.
+        SMALL_TASK_SETTING: "0",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
@@ -37,6 +40,12 @@ def messy_data(tmp_path_factory) -> str:
     return write_messy_data(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def flooded_data(tmp_path_factory) -> str:
+    """Messy data in which one line sends a third of all readings within one hour."""
+    return write_messy_data(tmp_path_factory.mktemp("flooded"), seed=2, flood=True)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_data(tmp_path_factory.mktemp("empty"))

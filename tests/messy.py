@@ -69,9 +69,9 @@ UNFIT = {
 }
 
 
-def write_messy_data(folder: Path, seed: int = 1) -> str:
+def write_messy_data(folder: Path, seed: int = 1, flood: bool = False) -> str:
     chance = random.Random(seed)
-    rows = {TELEMETRY: _telemetry(chance), MAINTENANCE: _maintenance(chance), ROSTER: _roster(chance)}
+    rows = {TELEMETRY: _telemetry(chance, flood), MAINTENANCE: _maintenance(chance), ROSTER: _roster(chance)}
     archives = {feed: _archive(chance, feed, feed_rows) for feed, feed_rows in rows.items()}
     return write_data(folder, *rows.values(), archives)
 
@@ -103,7 +103,7 @@ def _with_versions(chance: random.Random, feed: Feed, rows: list[dict]) -> list[
     return [row | {name: None for name in feed.columns if chance.random() < 0.06} for row in rows]
 
 
-def _telemetry(chance: random.Random) -> list[dict]:
+def _telemetry(chance: random.Random, flood: bool) -> list[dict]:
     rows = []
     for index, (factory, line) in enumerate(LINES):
         steps = [1, 1, 2, 3] if index == 0 else [2] * 10 + [3, 4, 12, 13, 33, 130 if index > 2 else 2]
@@ -115,10 +115,21 @@ def _telemetry(chance: random.Random) -> list[dict]:
             constant = {"pressure_bar": 5.1} if index == 2 else {}
             rows.append(state | spikes | constant | {"timestamp": _jitter(chance, time), "received_at": time + delay})
             time += chance.choice(steps) * QUARTER
+    if flood:
+        rows += _flood(chance, rows[0], len(rows) // 2)
     rows.append(rows[0] | {"factory_id": "Lone", "timestamp": datetime(1969, 12, 31, 23, 59, 59, 500_000)})
     return _with_versions(chance, TELEMETRY, rows)
 
 
+def _flood(chance: random.Random, state: dict, count: int) -> list[dict]:
+    """So many readings of one line, at distinct seconds of the hour before a midnight."""
+    rows, start = [], FIRST_DAY + timedelta(days=9, hours=23)
+    for second in sorted(chance.sample(range(3600), count)):
+        state, time = _changed(chance, TELEMETRY, state, 0.1), start + timedelta(seconds=second)
+        rows.append(state | {"timestamp": time, "received_at": time + chance.choice([0, 1, 9]) * QUARTER})
+    return rows
+
+
 def _maintenance(chance: random.Random) -> list[dict]:
     rows = []
     for number in range(240):

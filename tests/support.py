@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from millwright.operators.lookups import BROADCAST_SETTING
 from millwright.schemas import FEEDS, MAINTENANCE, ROSTER, TELEMETRY, Feed
 from millwright.sources.archives import ARCHIVE
+from millwright.sources.folders import CHECKPOINT_SETTING
 from millwright.sql_specs import sql_for
 
 MONDAY = datetime(2026, 3, 2)
@@ -37,6 +38,12 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def session_sharing(spark: SparkSession, folder: Path) -> SparkSession:
+    """A session that names the folder as its shared one, as a cluster would."""
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(folder)}
+    return session_with(spark, settings)
+
+
 @contextmanager
 def stopped_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
     """Expect the code within to be stopped just as it makes the given call of a method."""

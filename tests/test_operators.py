@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import present
-from millwright.functions.times import DAY, HOUR, time_slice
+from millwright.functions.times import DAY, HOUR, MINUTE, time_slice
 from millwright.operators.components import connected_components
 from millwright.operators.lookups import join_lookup
 from millwright.operators.quantiles import median, percentile, with_positions
@@ -25,12 +25,13 @@ from millwright.operators.sequences import (
     with_previous,
     with_running,
 )
+from millwright.operators.skew import with_slice_width
 from millwright.operators.spans import summarize_spans
 from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of, join_within, window_totals
 from millwright.schemas import DATE, DOUBLE, LONG, TEXT, TIME, extend, schema
-from millwright.sources.folders import CHECKPOINT_SETTING, scratch_path
-from tests.support import NO_BROADCAST, assert_same_rows, at, frame, rows_of, session_with
+from millwright.sources.folders import CHECKPOINT_SETTING, scratch_path, short_lived_scratch
+from tests.support import NO_BROADCAST, assert_same_rows, at, frame, rows_of, session_sharing, session_with
 
 POINTS = schema(key=TEXT, time=TIME, date=DATE, value=LONG)
 
@@ -69,9 +70,10 @@ def test_running_aggregates_do_not_depend_on_the_slices(spark, width):
     assert_same_rows(result, expected)
 
 
-def test_previous_rows_are_found_across_days(spark):
+@pytest.mark.parametrize("width", [MINUTE, 5 * HOUR, DAY])
+def test_previous_rows_are_found_across_slices(spark, width):
     rows = points(2, count=60)
-    result = with_previous(frame(spark, rows, POINTS), ["key"], "time", "value")
+    result = with_previous(with_slice_width(frame(spark, rows, POINTS), "time", width), ["key"], "time", "value")
     expected = [
         (row["key"], row["time"], *((last["time"], last["value"]) if last.get("key") == row["key"] else (None, None)))
         for last, row in pairwise([{}, *rows])
@@ -80,7 +82,8 @@ def test_previous_rows_are_found_across_days(spark):
 
 
 @pytest.mark.parametrize(("step", "shortest"), [(None, 1), (None, 3), (2 * HOUR, 2)])
-def test_runs_are_stitched_across_days(spark, step, shortest):
+@pytest.mark.parametrize("width", [3 * HOUR, DAY])
+def test_runs_are_stitched_across_slices(spark, step, shortest, width):
     rows, runs = points(3), []
     for last, row in pairwise([{}, *rows]):
         same = (last.get("key"), last.get("value")) == (row["key"], row["value"])
@@ -88,7 +91,8 @@ def test_runs_are_stitched_across_days(spark, step, shortest):
             runs.append([])
         runs[-1].append(row)
 
-    pieces = run_pieces(frame(spark, rows, POINTS), ["key"], "time", ["value"], step, shortest=shortest)
+    sliced = with_slice_width(frame(spark, rows, POINTS), "time", width)
+    pieces = run_pieces(sliced, ["key"], "time", ["value"], step, shortest=shortest)
     found = pieces.groupBy("key", "run_start").agg(F.max("piece_end"), F.sum("length").alias("length"))
     assert_same_rows(
         found.where(F.col("length") >= shortest),
@@ -194,12 +198,22 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(tmp_path)}
-    staged = stage(session_with(spark, settings).range(3))
+    staged = stage(session_sharing(spark, tmp_path).range(3))
     assert all(str(tmp_path) in file for file in staged.inputFiles())
     assert staged.count() == 3
 
 
+def test_short_lived_scratch_takes_only_its_own_files_with_it(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the job's")
+    earlier = stage(session_sharing(spark, tmp_path).range(3))
+    before = set(tmp_path.rglob("*"))
+    with short_lived_scratch(earlier.sparkSession):
+        assert stage(earlier).count() == 3
+        assert set(tmp_path.rglob("*")) > before
+    assert set(tmp_path.rglob("*")) == before
+    assert stage(earlier).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -31,6 +31,7 @@ from tests.support import (
     reading,
     rewritten,
     rows_of,
+    session_sharing,
     split_rows,
     stopped_at,
     write_csv,
@@ -115,6 +116,13 @@ def test_a_line_falls_silent_and_recovers_but_never_turns_back(spark, tmp_path):
     assert send(reading(at(2)), reading(at(3), line_id="L2")) == [("L1", at(2), False), ("L2", at(4), False)]
 
 
+def test_a_batch_leaves_no_scratch_files_behind(spark, tmp_path):
+    session = session_sharing(spark, tmp_path / "shared")
+    arrive(tmp_path, MAINTENANCE, [booking()])
+    assert LiveSpend(session, str(tmp_path)).catch_up(stream_feed(session, str(tmp_path), MAINTENANCE)).count() == 1
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 def test_each_file_is_ingested_once(spark, tmp_path):
     job = TelemetryIngest(spark, str(tmp_path))
     write_csv(tmp_path / "in/1.csv", TELEMETRY, reading(at(1)), reading(at(2)), reading(None), "short")
