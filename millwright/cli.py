@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 
 from millwright.catalog import PACKAGES, QUERIES
 from millwright.maintenance.summary import summarize_files
+from millwright.plans.audit import audit_facts
 from millwright.plans.backfill import DAYS_PER_STEP, Backfill
 from millwright.plans.incremental import IncrementalFacts
-from millwright.plans.loads import RejectedDelivery
-from millwright.plans.refresh import refresh_from_files
+from millwright.plans.loads import RejectedDelivery, load_feeds, recover_reordered
+from millwright.plans.refresh import fact_table, refresh_from_files
+from millwright.plans.upserts import ReadingStore
 from millwright.schemas import FEEDS, MAINTENANCE, TELEMETRY
 from millwright.session import build_session
 from millwright.sources.csv_feeds import stream_lines
@@ -57,6 +59,19 @@ def refresh(arguments: argparse.Namespace) -> None:
     refresh_from_files(build_session(), arguments.input, arguments.output, arguments.strict, **names)
 
 
+def recover(arguments: argparse.Namespace) -> None:
+    """Win back the rows of files that the last load rejected for the order of their columns."""
+    for feed in FEEDS:
+        recover_reordered(build_session(), feed, arguments.output)
+
+
+def merge(arguments: argparse.Namespace) -> None:
+    """Upsert telemetry CSV files into the stored readings, and count what happened to the keys."""
+    spark = build_session()
+    loaded = load_feeds(spark, {TELEMETRY: arguments.input}, arguments.output)[TELEMETRY].rows
+    ReadingStore(spark, arguments.output).merge(loaded).groupBy("action").count().orderBy("action").show()
+
+
 def maintenance_summary(arguments: argparse.Namespace) -> None:
     """Summarize maintenance CSV files, or run SQL on them as the view maintenance_events."""
     spark = build_session()
@@ -69,6 +84,13 @@ def increment(arguments: argparse.Namespace) -> None:
     IncrementalFacts(build_session(), arguments.output).apply(arguments.run, *_fact_feeds(arguments.data))
 
 
+def audit(arguments: argparse.Namespace) -> None:
+    """Check the published fact table against the stored feeds, and list the dates that need a backfill."""
+    dates = audit_facts(fact_table(build_session(), arguments.output).read(), *_fact_feeds(arguments.data))
+    for day in sorted(dates.where("is_stale").collect()):
+        print(f"{day.date}: {day.missing_rows} rows missing, {day.surplus_rows} surplus, {day.changed_rows} changed")
+
+
 def backfill(arguments: argparse.Namespace) -> None:
     """Rebuild a range of dates of the published fact table; repeat the command to resume."""
     request = Backfill(arguments.output, arguments.name, arguments.first, arguments.last)
@@ -130,6 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     for feed in FEEDS:
         command.add_argument(f"--{feed.name}", default=feed.name, help="file, folder or pattern within the input")
 
+    add(recover, "output")
+    add(merge, "input", "output")
+    add(audit, "data", "output")
     add(maintenance_summary, "input").add_argument("--sql", help="a statement to run instead of the summary")
     add(increment, "data", "output").add_argument("--run", required=True, type=int, help="the delivery's number")
 

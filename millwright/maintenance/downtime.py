@@ -44,18 +44,14 @@ def sweep_days(events: DataFrame, keys: Sequence[str], **kinds: Column) -> DataF
 
 def measure_downtime(events: DataFrame) -> DataFrame:
     """Per line and date, the minutes of all events added up, and those covered by at least one."""
-
-    def minutes(times: Column) -> Column:
-        return F.sum(F.col("seconds") * times.cast("int")).cast("double") / 60
-
     return (
         sweep_days(events, LINE, running=F.lit(True), unplanned=is_unplanned())
         .groupBy("date", *LINE)
         .agg(
             F.sum("started").alias("events"),
-            minutes(F.col("running")).alias("gross_minutes"),
-            minutes(F.col("running") > 0).alias("net_minutes"),
-            minutes(F.col("unplanned") > 0).alias("unplanned_minutes"),
+            _minutes(F.col("running")).alias("gross_minutes"),
+            _minutes(F.col("running") > 0).alias("net_minutes"),
+            _minutes(F.col("unplanned") > 0).alias("unplanned_minutes"),
         )
     )
 
@@ -78,3 +74,27 @@ def find_peaks(events: DataFrame) -> DataFrame:
 def peak_concurrent_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most maintenance jobs running at once in each factory and day, to size the crew."""
     return find_peaks(read_events(spark, data_dir, "factory_id", "start_time", "end_time"))
+
+
+def measure_workload(events: DataFrame) -> DataFrame:
+    """Per technician and date: their jobs, the most at once, and the minutes booked on one job and on several."""
+    return (
+        sweep_days(events, ["technician_id"], running=F.lit(True))
+        .groupBy("date", "technician_id")
+        .agg(
+            F.sum("started").alias("jobs"),
+            F.max("running").alias("peak_jobs"),
+            _minutes(F.col("running") > 0).alias("busy_minutes"),
+            _minutes(F.col("running") > 1).alias("double_booked_minutes"),
+        )
+    )
+
+
+def technician_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each technician's true working minutes per day, and the time booked on two jobs at once."""
+    return measure_workload(read_events(spark, data_dir, "start_time", "end_time", "technician_id"))
+
+
+def _minutes(times: Column) -> Column:
+    """Aggregate over ``sweep_days``: the day's minutes, each counted so many times."""
+    return F.sum(F.col("seconds") * times.cast("int")).cast("double") / 60

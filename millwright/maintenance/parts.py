@@ -1,4 +1,4 @@
-"""Spare parts: how many are used, and which are used together."""
+"""Spare parts: how many are used, how many to keep in stock, and which are used together."""
 
 import math
 
@@ -6,14 +6,16 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import list_entries
+from millwright.functions.columns import list_entries, present
 from millwright.functions.rules import is_unplanned
-from millwright.functions.times import week_start
+from millwright.functions.times import date_of, week_start
 from millwright.operators.staging import stage_measured
 from millwright.schemas import DOUBLE, INT, LONG, TEXT, schema
 from millwright.sources.tables import literal_rows, read_events
 
 KITS = schema(kit=TEXT, kit_size=INT, events=LONG, support=DOUBLE)
+# Standard deviations of safety stock that see a store through 95 percent of the waits for a delivery.
+SAFETY_FACTOR = 1.645
 
 
 def count_parts(events: DataFrame) -> DataFrame:
@@ -37,6 +39,33 @@ def parts_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_parts(read_events(spark, data_dir, "factory_id", "reason", "start_time", "parts_used"))
 
 
+def plan_stock(events: DataFrame, lead_days: int = 7, safety_factor: float = SAFETY_FACTOR) -> DataFrame:
+    """Per factory and part, the daily demand and the stock at which to order, if delivery takes ``lead_days``.
+
+    Demand is taken over all dates from the log's first start to its last, those without use counting as 0.
+    """
+    dated = events.where(present("start_time")).withColumn("date", date_of("start_time"))
+    demand = (
+        dated.where(present("factory_id"))
+        .select("factory_id", F.explode(list_entries("parts_used")).alias("part_id"), "date")
+        .groupBy("factory_id", "part_id", "date")
+        .count()
+        .groupBy("factory_id", "part_id")
+        .agg(F.sum("count").alias("units"), F.count("*").alias("days_used"), F.sum(F.pow("count", 2)).alias("squares"))
+        .withColumn("days", dated.agg(F.datediff(F.max("date"), F.min("date")) + 1).scalar())
+    )
+    mean = F.col("units") / F.col("days")
+    spread = F.sqrt(F.greatest(F.col("squares") * F.col("days") - F.pow("units", 2), F.lit(0))) / F.col("days")
+    cover = mean * lead_days + safety_factor * spread * math.sqrt(lead_days)
+    planned = {"daily_mean": mean, "daily_stddev": spread, "reorder_point": F.ceil(F.round(cover, 9))}
+    return demand.withColumns(planned).drop("squares", "days")
+
+
+def spare_part_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock of each spare part at which a factory should reorder, from the level and spread of its use."""
+    return plan_stock(read_events(spark, data_dir, "factory_id", "start_time", "parts_used"))
+
+
 def mine_kits(events: DataFrame, min_events: int = 3, one_in: int = 200) -> DataFrame:
     """Sets of two or more parts found in ``min_events`` breakdowns at least, and in one in ``one_in`` at least."""
     baskets = events.where(is_unplanned()).select(F.array_distinct(list_entries("parts_used")).alias("items"))

@@ -85,14 +85,23 @@ def due_date_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_follow_ups(read_events(spark, data_dir, *LINE, "maintenance_type", "start_time", "next_due_date"))
 
 
+def follow_repairs(events: DataFrame) -> DataFrame:
+    """The finished repairs of breakdowns, each with the start of its line's ``next_breakdown``, if there is one."""
+    breakdowns = events.where(is_breakdown())
+    repairs, earliest = breakdowns.where(F.col("end_time") >= F.col("start_time")), least_after("start_time")
+    return join_as_of(
+        repairs, breakdowns, LINE, "end_time", "start_time", earliest, inclusive=False, name="next_breakdown"
+    )
+
+
 def rate_technicians(events: DataFrame, must_hold: timedelta = REPAIR_MUST_HOLD) -> DataFrame:
     """Per technician, the repairs after which the line broke down again within ``must_hold``, and their pace."""
-    breakdowns = events.where(is_breakdown())
-    repairs = breakdowns.where(present("technician_id") & (F.col("end_time") >= F.col("start_time")))
+    has_failed = F.col("next_breakdown") <= F.col("end_time") + must_hold
     durations = (
-        join_as_of(repairs, breakdowns, LINE, "end_time", "start_time", least_after("start_time"), inclusive=False)
+        follow_repairs(events)
+        .where(present("technician_id"))
         .groupBy("technician_id", minutes_between("start_time", "end_time").alias("minutes"))
-        .agg(F.count("*").alias("repairs"), F.count_if(F.col("match") <= F.col("end_time") + must_hold).alias("failed"))
+        .agg(F.count("*").alias("repairs"), F.count_if(has_failed).alias("failed"))
     )
     done, failed = F.sum("repairs"), F.sum("failed")
     return (

@@ -8,6 +8,7 @@ from millwright.models.forecasts import daily_output_forecast, energy_baseline_m
 from millwright.models.lifetimes import breakdown_weibull_fit
 from millwright.models.regimes import operating_regime_clusters
 from millwright.models.root_causes import scrap_root_causes
+from millwright.models.survival import repair_survival_curves
 
 __all__ = [
     "baseline_change_points",
@@ -19,6 +20,7 @@ __all__ = [
     "maintenance_cost_model",
     "multivariate_sensor_anomalies",
     "operating_regime_clusters",
+    "repair_survival_curves",
     "scrap_root_causes",
     "vibration_drift_cusum",
 ]

@@ -25,6 +25,10 @@ class Running(NamedTuple):
     merge: Callable[[Column, Column], Column]
     ahead: bool
 
+    def within(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a plain window, for partitions that are known to be small."""
+        return self.aggregate(self.value).over(_others(partition, order, self.ahead))
+
 
 def total_before(value: ColumnOrName) -> Running:
     return Running(column(value), F.sum, _add, ahead=False)
@@ -59,7 +63,7 @@ def with_running(
     for name, spec in columns.items():
         summaries[name] = spec.aggregate(spec.value)
         carries[f"_carry_{name}"] = spec.aggregate(name).over(_others(keys, ["_slice"], spec.ahead))
-        within[name] = summaries[name].over(_others(parts, order, spec.ahead))
+        within[name] = spec.within(parts, order)
 
     carried = sliced.groupBy(parts).agg(*named(**summaries)).select(*parts, *named(**carries))
     merged = (spec.merge(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, spec in columns.items())

@@ -1,15 +1,15 @@
-"""Matching two frames in time: as-of lookups, totals over fixed windows, and range joins."""
+"""Matching two frames in time: as-of lookups, overlaps, totals over fixed windows, and range joins."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import named, present, sums
+from millwright.functions.columns import flag, named, present
 from millwright.functions.times import HOUR, time_slice
 from millwright.operators.lookups import join_lookup
-from millwright.operators.sequences import Running, with_running
+from millwright.operators.sequences import Running, greatest_before, with_running
 from millwright.operators.skew import slice_width
 
 
@@ -46,6 +46,21 @@ def join_as_of(
     return merged.where(F.col("_side") == 0).select(*probes.columns, found.alias(name))
 
 
+def with_overlap(
+    spans: DataFrame, others: DataFrame, keys: Sequence[str], bounds: tuple[str, str], other_bounds: tuple[str, str]
+) -> DataFrame:
+    """Add to each span whether it ``overlaps`` any of the others with its key. Bounds name a start and an end.
+
+    It does if, of the others begun before it ends, the last to finish does so after it begins. That is one
+    running maximum, so the two sides are never paired. Others that do not end after they start are ignored.
+    """
+    (start, end), (other_start, other_end) = bounds, other_bounds
+    proper = others.where(F.col(other_start) < F.col(other_end))
+    reaches = proper.groupBy(*keys, other_start).agg(F.max(other_end).alias("_reach"))
+    matched = join_as_of(spans, reaches, keys, end, other_start, greatest_before("_reach"), inclusive=False)
+    return matched.select(*spans.columns, flag(F.col("match") > F.col(start)).alias("overlaps"))
+
+
 def window_totals(
     windows: DataFrame,
     points: DataFrame,
@@ -57,7 +72,7 @@ def window_totals(
 ) -> DataFrame:
     """Add to each distinct window row the sums of ``values`` over its key's points in [start, start + width).
 
-    Time is cut into slices as wide as the windows, so every window is the tail of one slice and the head
+    Time is cut into periods as wide as the windows, so every window is the tail of one period and the head
     of the next. Running sums give both halves without pairing windows with points, and without the
     rounding error of subtracting one large running total from another. A sum is null without points.
     """
@@ -66,21 +81,23 @@ def window_totals(
     )
     merged = halves.unionByName(
         points.select(*keys, F.col(time).alias("_time"), *named(**values)), allowMissingColumns=True
-    ).withColumns({"_slice": time_slice("_time", width), "_is_point": F.col("_is_tail").isNull()})
+    ).withColumns({"_period": time_slice("_time", width), "_is_point": F.col("_is_tail").isNull()})
 
-    in_slice = Window.partitionBy(*keys, "_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head = in_slice.orderBy("_time", "_is_point")
-    tail = in_slice.orderBy(F.desc("_time"), F.desc("_is_point"))
+    sides = {
+        f"_{side}_{name}": Running(F.col(name), F.sum, _add_known, ahead=side == "tail")
+        for side in ("head", "tail")
+        for name in values
+    }
+    period, order, narrow = [*keys, "_period"], ["_time", "_is_point"], slice_width(points, time)
+    if narrow < width:
+        summed = with_running(merged, period, order, time_slice("_time", narrow), **sides)
+    else:
+        summed = merged.withColumns({name: running.within(period, order) for name, running in sides.items()})
 
-    def half_sum(name: str) -> Column:
-        return F.when(F.col("_is_tail"), F.sum(name).over(tail)).otherwise(F.sum(name).over(head))
+    def both_halves(name: str) -> Column:
+        return F.sum(F.when(F.col("_is_tail"), F.col(f"_tail_{name}")).otherwise(F.col(f"_head_{name}"))).alias(name)
 
-    return (
-        merged.withColumns({name: half_sum(name) for name in values})
-        .where(~F.col("_is_point"))
-        .groupBy(windows.columns)
-        .agg(*sums(*values))
-    )
+    return summed.where(~F.col("_is_point")).groupBy(windows.columns).agg(*map(both_halves, values))
 
 
 def join_within(
@@ -108,6 +125,10 @@ def points_near(
     return join_lookup(points.withColumn("_hour", time_slice(time, HOUR)), hours, [*keys, "_hour"]).drop("_hour")
 
 
+def _add_known(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
 def _spread_over_hours(spans: DataFrame, start: Column, end: Column) -> DataFrame:
     hours = F.sequence(time_slice("_start", HOUR), time_slice("_end", HOUR))
     proper = spans.withColumns({"_start": start, "_end": end}).where(F.col("_start") < F.col("_end"))

@@ -1,5 +1,6 @@
-"""Jobs of several steps that publish tables: loads, refreshes, backfills and merges."""
+"""Jobs of several steps that publish tables: loads, refreshes, audits, backfills and merges."""
 
+from millwright.plans.audit import fact_table_audit
 from millwright.plans.backfill import backfill_shift_facts
 from millwright.plans.incremental import incremental_shift_facts
 from millwright.plans.loads import (
@@ -7,6 +8,7 @@ from millwright.plans.loads import (
     load_maintenance_csv,
     load_roster_csv,
     load_telemetry_csv,
+    recover_reordered_telemetry,
     strict_file_validation,
 )
 from millwright.plans.refresh import csv_to_shift_facts, last_week_line_report, run_stage_counts, shift_facts
@@ -17,12 +19,14 @@ __all__ = [
     "backfill_shift_facts",
     "csv_quarantine",
     "csv_to_shift_facts",
+    "fact_table_audit",
     "incremental_shift_facts",
     "last_week_line_report",
     "load_maintenance_csv",
     "load_roster_csv",
     "load_telemetry_csv",
     "merge_csv_into_readings",
+    "recover_reordered_telemetry",
     "roster_history",
     "run_stage_counts",
     "shift_facts",

@@ -12,11 +12,13 @@ from millwright.functions.times import DAY, during
 from millwright.plans.refresh import fact_table
 from millwright.schemas import MAINTENANCE, TELEMETRY
 from millwright.sources.folders import Folder, scratch_path
+from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import read_feed
 
 log = logging.getLogger(__name__)
 
 DAYS_PER_STEP = 7
+FIRST_PUBLICATION = date(2026, 3, 9)
 
 
 @dataclass(frozen=True)
@@ -63,20 +65,26 @@ class Backfill:
         return Folder(spark, f"{self.output_dir}/backfills/{self.name}_{self.first}_{self.last}")
 
 
+def publish_as_known_on(day: date, telemetry: DataFrame, maintenance: DataFrame, output_dir: str) -> PartitionedTable:
+    """Replace the fact table with the facts of the rows received before a day began."""
+    known = during("received_at", None, day)
+    table = fact_table(telemetry.sparkSession, output_dir)
+    table.replace_all(facts_from_feeds(telemetry.where(known), maintenance.where(known)))
+    return table
+
+
 def backfill_shift_facts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    published_on: date = date(2026, 3, 9),
+    published_on: date = FIRST_PUBLICATION,
     first: date = date(2026, 3, 8),
     last: date = date(2026, 3, 12),
 ) -> DataFrame:
     """Publish the facts as known on one day, then backfill a range of dates from all rows, in two sittings."""
     output_dir = output_dir or scratch_path(spark, "backfill")
     telemetry, maintenance = read_feed(spark, data_dir, TELEMETRY), read_feed(spark, data_dir, MAINTENANCE)
-    known = during("received_at", None, published_on)
-    table = fact_table(spark, output_dir)
-    table.replace_all(facts_from_feeds(telemetry.where(known), maintenance.where(known)))
+    table = publish_as_known_on(published_on, telemetry, maintenance, output_dir)
 
     backfill = Backfill(output_dir, uuid.uuid4().hex, first, last)
     backfill.run(telemetry, maintenance, max_days=(last - first).days // 2)

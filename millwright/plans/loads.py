@@ -14,7 +14,15 @@ from millwright.operators.staging import observed
 from millwright.schemas import FEEDS, LONG, MAINTENANCE, ROSTER, TELEMETRY, TEXT, TIME, Feed, extend, schema
 from millwright.session import run_together
 from millwright.sources.archives import restore_deliveries
-from millwright.sources.csv_feeds import NULL_KEY, feed_paths, judge_lines, read_lines, validate_files, without_headers
+from millwright.sources.csv_feeds import (
+    NULL_KEY,
+    feed_paths,
+    judge_lines,
+    judge_reordered,
+    read_lines,
+    validate_files,
+    without_headers,
+)
 from millwright.sources.folders import scratch_path
 from millwright.sources.store import PartitionedTable
 
@@ -60,7 +68,7 @@ def load_lines(lines: DataFrame, feed: Feed, output_dir: str, batch: int | None
     """
     spark = lines.sparkSession
     part = "" if batch is None else f"/batch={batch}"
-    table = PartitionedTable(spark, output_dir, f"{feed.name}_lines{part}", judged_schema(feed), "verdict")
+    table = _judged_table(spark, output_dir, feed, f"lines{part}")
     loaded = _write_judged(judge_lines(lines, feed), table)
     quarantine, counts = _write_quarantine(table.read(["rejected"]), feed, f"{output_dir}/{feed.name}_quarantine{part}")
     load = Load(table.read(["loaded"]).select(*feed.columns, "source_file"), quarantine, loaded, **counts)
@@ -68,6 +76,19 @@ def load_lines(lines: DataFrame, feed: Feed, output_dir: str, batch: int | None
     return load
 
 
+def recover_reordered(spark: SparkSession, feed: Feed, output_dir: str) -> DataFrame:
+    """Win back the rows of files that the last load rejected only for the order of their columns.
+
+    The files are not needed again, since the load kept their lines. The rows replace the table
+    ``<feed>_recovered``; what was loaded and quarantined stays as it is.
+    """
+    rejected = _judged_table(spark, output_dir, feed, "lines").read(["rejected"])
+    table = _judged_table(spark, output_dir, feed, "recovered")
+    recovered = _write_judged(judge_reordered(rejected, feed), table)
+    log.info("%s: %d rows recovered from files with reordered columns", feed.name, recovered)
+    return table.read(["loaded"]).select(*feed.columns, "source_file")
+
+
 def validate_feeds(spark: SparkSession, paths: Mapping[Feed, str]) -> DataFrame:
     """The strict verdict on every file of the given feeds."""
     return reduce(DataFrame.union, (validate_files(read_lines(spark, path), feed) for feed, path in paths.items()))
@@ -112,6 +133,13 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(DataFrame.union, (load.quarantine for load in loads.values()))
 
 
+def recover_reordered_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the archived telemetry files, then win back the rows of those rejected for swapped columns."""
+    output_dir = output_dir or scratch_path(spark, "loads")
+    _load_archives(spark, data_dir, [TELEMETRY], output_dir)
+    return recover_reordered(spark, TELEMETRY, output_dir)
+
+
 def strict_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archived file, whether a strict load would accept it: a right header and no malformed line."""
     return validate_feeds(spark, feed_paths(restore_deliveries(spark, data_dir)))
@@ -124,6 +152,10 @@ def _load_archives(
     return load_feeds(spark, paths, output_dir or scratch_path(spark, "loads"))
 
 
+def _judged_table(spark: SparkSession, output_dir: str, feed: Feed, suffix: str) -> PartitionedTable:
+    return PartitionedTable(spark, output_dir, f"{feed.name}_{suffix}", judged_schema(feed), "verdict")
+
+
 def _write_judged(judged: DataFrame, table: PartitionedTable) -> int:
     """Each task writes its own lines, without a shuffle. Returns how many are loaded."""
     rejected = F.col("defect").isNotNull()

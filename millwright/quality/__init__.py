@@ -6,6 +6,7 @@ from millwright.quality.deliveries import (
     duplicate_key_report,
     telemetry_gaps,
 )
+from millwright.quality.distributions import sensor_distribution_drift
 from millwright.quality.flags import maintenance_interval_flags, reading_quality_flags, sensor_outlier_flags
 from millwright.quality.oee import high_performance_runs, oee_sync_audit
 from millwright.quality.profile import telemetry_profile
@@ -20,6 +21,7 @@ __all__ = [
     "missing_value_bias",
     "oee_sync_audit",
     "reading_quality_flags",
+    "sensor_distribution_drift",
     "sensor_gap_fill",
     "sensor_outlier_flags",
     "stuck_sensor_runs",

@@ -5,15 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import any_of, flag, present, total, varies
+from millwright.functions.columns import any_of, present, total, varies
 from millwright.functions.rules import is_high_performance, negative_quantity, oee_mismatch
 from millwright.functions.times import date_of, minutes_between, whole_seconds_between
 from millwright.operators.lookups import join_lookup
 from millwright.operators.quantiles import percentile, with_positions
-from millwright.operators.sequences import greatest_before, least_after, run_pieces, with_running
+from millwright.operators.sequences import least_after, run_pieces, with_running
 from millwright.operators.skew import with_even_slices
 from millwright.operators.staging import stage
-from millwright.operators.temporal import join_as_of
+from millwright.operators.temporal import with_overlap
 from millwright.operators.versions import current_readings, require_keys
 from millwright.quality.flags import RULE_INPUTS
 from millwright.schemas import LINE, LONGEST_READING_STEP, MAINTENANCE, READING_KEY, TELEMETRY
@@ -126,25 +126,18 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_gaps(
     telemetry: DataFrame, maintenance: DataFrame, longest_step: timedelta = LONGEST_READING_STEP
 ) -> DataFrame:
-    """The silences between a line's readings.
-
-    Maintenance overlaps a gap if, of all work begun before the gap ends, the last to finish does so after
-    the gap begins. That is one running maximum, so gaps and bookings are never paired.
-    """
+    """The silences between a line's readings, and whether any version of a booking overlaps them."""
     heard = current_readings(telemetry, *READING_KEY)
     gaps = (
         run_pieces(heard, LINE, "timestamp", longest_step=longest_step)
         .where(present("before_run"))
         .select(*LINE, F.col("before_run.timestamp").alias("gap_start"), F.col("run_start").alias("gap_end"))
     )
-    work = require_keys(maintenance, MAINTENANCE.key).where(F.col("start_time") < F.col("end_time"))
-    starts = work.groupBy(*LINE, "start_time").agg(F.max("end_time").alias("end_time"))
-    last_end = greatest_before("end_time")
-    checked = join_as_of(stage(gaps), starts, LINE, "gap_end", "start_time", last_end, inclusive=False)
-    return checked.select(
+    work = require_keys(maintenance, MAINTENANCE.key)
+    return with_overlap(stage(gaps), work, LINE, ("gap_start", "gap_end"), ("start_time", "end_time")).select(
         *gaps.columns,
         minutes_between("gap_start", "gap_end").alias("gap_minutes"),
-        flag(F.col("match") > F.col("gap_start")).alias("overlaps_maintenance"),
+        F.col("overlaps").alias("overlaps_maintenance"),
     )
 
 

@@ -44,18 +44,22 @@ def read_lenient(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return cells.select([typed_cell(F.col(field.name), field.dataType).alias(field.name) for field in feed.fields])
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's typed fields to each ``raw_line``, and ``defect``: null if the line can be loaded."""
-    cells = F.col("_cells")
+def parse_lines(lines: DataFrame, feed: Feed, layout: str | None = None) -> DataFrame:
+    """Add the feed's typed fields to each ``raw_line``, and ``defect``: null if the line can be loaded.
+
+    Cells are in the feed's order, unless the array column ``layout`` lists their names for each line.
+    """
+    in_line_order, cells = F.col("_split"), F.col("_cells")
     typed = {field.name: typed_cell(cells[field.name], field.dataType) for field in feed.fields}
     checked = [field.name for field in feed.fields if field.dataType != TEXT]
     defect = (
-        F.when(cells[MISCOUNTED].isNotNull(), CELL_COUNT)
+        F.when(in_line_order[MISCOUNTED].isNotNull(), CELL_COUNT)
         .when(any_of(cells[name].isNotNull() & F.col(name).isNull() for name in checked), BAD_CELL)
         .when(~present(*feed.key), NULL_KEY)
     )
-    split = lines.withColumn("_cells", split_cells(F.col("raw_line"), feed))
-    return split.withColumns(typed).withColumn("defect", defect).drop("_cells")
+    by_name = _named_cells(in_line_order, feed, layout) if layout else in_line_order
+    split = lines.withColumn("_split", split_cells(F.col("raw_line"), feed)).withColumn("_cells", by_name)
+    return split.withColumns(typed).withColumn("defect", defect).drop("_split", "_cells")
 
 
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -91,6 +95,16 @@ def without_headers(rejected: DataFrame) -> DataFrame:
     return rejected.where(~present("header_copy")).unionByName(copies.join(one_per_file, "header_copy", "anti"))
 
 
+def judge_reordered(rejected: DataFrame, feed: Feed) -> DataFrame:
+    """Judge again, by column name, the rejected lines of files whose header has the right names in another order."""
+    names = F.split("raw_line", ",")
+    lines = rejected.where(F.col("defect") == BAD_HEADER).select("source_file", "path", "raw_line", "header_copy")
+    headers = lines.where(present("header_copy") & (F.sort_array(names) == F.lit(sorted(feed.columns))))
+    layouts = headers.select("path", names.alias("layout")).distinct()
+    data_lines = join_lookup(lines.where(~present("header_copy")), layouts, ["path"])
+    return parse_lines(data_lines, feed, "layout").drop("layout")
+
+
 def validate_files(lines: DataFrame, feed: Feed) -> DataFrame:
     """One verdict per delivered file, in a single scan: a right header and no malformed line."""
     is_line = F.col("raw_line") != ""
@@ -117,6 +131,11 @@ def validate_files(lines: DataFrame, feed: Feed) -> DataFrame:
     return files.select(F.lit(feed.name).alias("feed"), "*", accepted.alias("accepted"))
 
 
+def _named_cells(cells: Column, feed: Feed, layout: str) -> Column:
+    """A map of the cells under the names that the layout gives to their positions."""
+    return F.map_from_arrays(layout, F.array(*(cells[name] for name in feed.columns)))
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("path"),

@@ -153,17 +153,21 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence], *columns: str) ->
     return sorted(map(tuple, result), key=_order)
 
 
+def same_row(found: Sequence, wanted: Sequence, tolerance: float = 1e-9) -> bool:
+    """Whether two rows are equal, with floating-point values equal up to rounding."""
+    return all(
+        math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
+        if isinstance(one, float) and other is not None
+        else one == other
+        for one, other in zip(found, wanted, strict=True)
+    )
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows, each as often, with floating-point values equal up to rounding."""
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected, strict=False):
-        alike = (
-            math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance)
-            if isinstance(one, float) and other is not None
-            else one == other
-            for one, other in zip(found, wanted, strict=True)
-        )
-        assert all(alike), f"found  {found}\nwanted {wanted}"
+        assert same_row(found, wanted, tolerance), f"found  {found}\nwanted {wanted}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
 
 

@@ -53,6 +53,25 @@ def test_jobs_on_stored_feeds(run, tmp_path, command, table):
     assert pq.read_table(tmp_path / "out" / table).num_rows == 1
 
 
+def test_audit_lists_the_dates_until_they_are_backfilled(run, tmp_path, capsys):
+    write_data(tmp_path, [reading()])
+    run("audit --data {folder} --output {folder}/out")
+    run("backfill --name fix --first 2026-03-02 --last 2026-03-02 --data {folder} --output {folder}/out")
+    run("audit --data {folder} --output {folder}/out")
+    assert capsys.readouterr().out == "2026-03-02: 1 rows missing, 0 surplus, 0 changed\n"
+
+
+def test_merge_and_recover(run, tmp_path, capsys):
+    swapped = TELEMETRY.header.replace("factory_id,line_id", "line_id,factory_id")
+    write_csv(tmp_path / "in/1.csv", TELEMETRY, reading())
+    write_csv(tmp_path / "in/2.csv", TELEMETRY, reading(factory_id="L2", line_id="F1"), header=swapped)
+    run("merge --input {folder}/in --output {folder}")
+    run("recover --output {folder}")
+    assert "inserted" in capsys.readouterr().out
+    assert rows_of(pq.read_table(tmp_path / "readings"), "line_id") == [("L1",)]
+    assert rows_of(pq.read_table(tmp_path / "telemetry_recovered/verdict=loaded"), "line_id") == [("L2",)]
+
+
 def test_ingest(run, tmp_path):
     write_csv(tmp_path / "in/1.csv", TELEMETRY, reading())
     run("ingest --input {folder}/in --output {folder}")

@@ -1,14 +1,22 @@
 """Loading CSV files. The damaged lines are made up for the tests."""
 
+import csv
 import gzip
+import random
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from millwright.maintenance.summary import summarize_files
-from millwright.plans.loads import RejectedDelivery, load_feeds, validate_feeds
-from millwright.schemas import MAINTENANCE
+from millwright.plans.loads import (
+    RejectedDelivery,
+    load_feeds,
+    recover_reordered,
+    recover_reordered_telemetry,
+    validate_feeds,
+)
+from millwright.schemas import MAINTENANCE, TELEMETRY
 from millwright.sources.archives import restore_files
 from millwright.sources.csv_feeds import BAD_CELL, BAD_HEADER, CELL_COUNT, NULL_KEY
 from tests.support import (
@@ -20,6 +28,7 @@ from tests.support import (
     session_with,
     stated,
     write_csv,
+    write_data,
 )
 
 GOOD = csv_line(MAINTENANCE, booking(parts_used="A,B", reason=" back\\slash ", cost_eur=-1.5))
@@ -101,6 +110,40 @@ def test_files_restored_in_pieces_load_like_whole_ones(spark, tmp_path, messy_da
     assert_as_stated(summarize_files(spark, str(tmp_path / "in")), messy_data, "maintenance_csv_summary")
 
 
+def with_shuffled_cells(entry):
+    """An archived telemetry line with its cells in an order that its whole file shares."""
+    cells = next(csv.reader([entry["raw_line"]]))
+    random.Random(entry["source_file"]).shuffle(cells)
+    return entry | {"raw_line": ",".join(f'"{cell}"' if "," in cell else cell for cell in cells)}
+
+
+def test_recovery_undoes_any_reordering_of_columns(spark, tmp_path, any_data):
+    archive = pq.read_table(f"{any_data}/telemetry_csv.parquet").to_pylist()
+    right = {line["source_file"] for line in archive if (line["line_no"], line["raw_line"]) == (1, TELEMETRY.header)}
+    shuffled = [with_shuffled_cells(line) for line in archive if line["source_file"] in right]
+    recovered = recover_reordered_telemetry(spark, write_data(tmp_path, archives={TELEMETRY: shuffled}))
+    assert_as_stated(recovered, any_data, "load_telemetry_csv")
+
+
+def test_recovery_needs_exactly_the_right_names_and_leaves_the_load_alone(spark, tmp_path):
+    swapped = MAINTENANCE.header.replace("factory_id,line_id", "line_id,factory_id")
+    headers = {
+        "right": MAINTENANCE.header,
+        "swapped": swapped,
+        "upper": swapped.upper(),
+        "doubled": swapped.replace("factory_id", "line_id"),
+        "longer": swapped + ",note",
+    }
+    for name, header in headers.items():
+        write_csv(tmp_path / f"in/{name}", MAINTENANCE, GOOD, GOOD + ",", "E2,L1", header, header=header)
+    loaded = load(spark, tmp_path)
+
+    for _ in range(2):
+        recovered = recover_reordered(spark, MAINTENANCE, str(tmp_path / "out"))
+        assert rows_of(recovered, "source_file", "factory_id", "parts_used") == [("swapped", "L1", "A,B")]
+    assert (loaded.rows.count(), loaded.quarantine.count()) == (1, 19)
+
+
 def test_lenient_reading_keeps_what_it_can_and_serves_sql(spark, tmp_path):
     lines = ["short,F1", GOOD + ",extra", booking("unfit", downtime_min="1.5", cost_eur=3)]
     summarize_files(spark, write_csv(tmp_path / "a.csv", MAINTENANCE, *lines, header="anything"), view="bookings")

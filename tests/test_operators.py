@@ -122,7 +122,8 @@ def test_as_of_join_keeps_every_probe(spark, pick, inclusive, choose, reaches):
     assert_same_rows(result.select("key", "time", "match"), [(row["key"], row["time"], match(row)) for row in probes])
 
 
-def test_window_totals_and_range_join_agree_with_plain_sums(spark):
+@pytest.mark.parametrize("slices", [2 * HOUR, DAY])
+def test_window_totals_and_range_join_agree_with_plain_sums(spark, slices):
     rows, starts, width = points(6), points(7, count=60), 5 * HOUR
     windows = frame(spark, starts, POINTS).select("key", F.col("time").alias("start"))
     expected = []
@@ -130,7 +131,7 @@ def test_window_totals_and_range_join_agree_with_plain_sums(spark):
         values = values_of(rows, key, lambda time, start=start: start <= time < start + width)
         expected.append((key, start, sum(values) if values else None))
 
-    inputs = windows, frame(spark, rows, POINTS), ["key"]
+    inputs = windows, with_slice_width(frame(spark, rows, POINTS), "time", slices), ["key"]
     assert_same_rows(window_totals(*inputs, "start", width, "time", total=F.col("value")), expected)
     pairs = join_within(*inputs, F.col("start"), F.col("start") + width, "time").where(present("value"))
     assert_same_rows(pairs.groupBy("key", "start").sum("value"), [row for row in expected if row[2] is not None])

@@ -1,4 +1,4 @@
-"""The full refresh, the incremental refresh and the backfill, with reruns and stops."""
+"""The full refresh, the incremental refresh, the audit and the backfill, with reruns and stops."""
 
 from datetime import date
 from pathlib import Path
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from millwright.facts.shifts import facts_from_feeds
-from millwright.plans.backfill import Backfill
+from millwright.plans.audit import audit_facts, fact_table_audit
+from millwright.plans.backfill import FIRST_PUBLICATION, Backfill
 from millwright.plans.incremental import IncrementalFacts
 from millwright.plans.refresh import fact_table, refresh_from_files, report_recent_days
 from millwright.schemas import FEEDS, MAINTENANCE, ROSTER, SHIFT_FACTS, TELEMETRY
@@ -25,9 +26,13 @@ from tests.support import (
     reading,
     rewritten,
     rows_of,
+    run_sql,
+    same_row,
     session_with,
+    stated,
     stopped_at,
     write_csv,
+    write_data,
 )
 
 
@@ -140,6 +145,34 @@ def test_a_backfill_resumes_and_leaves_other_dates_alone(spark, tmp_path):
     assert backfill.run(*corrected) == []
 
 
+def test_the_audit_agrees_with_a_comparison_row_by_row(spark, tmp_path, any_data):
+    known = (f"FROM {feed.table} WHERE received_at < '{FIRST_PUBLICATION}'" for feed in (TELEMETRY, MAINTENANCE))
+    earlier = write_data(tmp_path, *(run_sql(any_data, statement).to_pylist() for statement in known))
+    tables = [rows_of(stated(data_dir, "shift_facts")) for data_dir in (earlier, any_data)]
+    expected = []
+    for day in {row[0] for table in tables for row in table}:
+        old, new = ({row[:4]: row[4:] for row in table if row[0] == day} for table in tables)
+        changed = sum(not same_row(old[key], new[key]) for key in old.keys() & new.keys())
+        faults = len(new.keys() - old.keys()), len(old.keys() - new.keys()), changed
+        old_units, new_units = (sum(measures[0] or 0 for measures in side.values()) for side in (old, new))
+        expected.append((day, len(old), *faults, new_units - old_units, any(faults)))
+    assert_same_rows(fact_table_audit(spark, any_data), expected)
+
+
+def test_a_backfill_of_the_stale_dates_satisfies_the_audit(spark, tmp_path):
+    table = fact_table(spark, str(tmp_path))
+    table.replace_all(facts_from_feeds(*feeds(spark, daily([0, 1, 2], 1))))
+    corrected = feeds(spark, daily([0, 1, 3], 1), [booking(start_time=at(days=1))])
+
+    def stale_dates():
+        return [day for (day,) in rows_of(audit_facts(table.read(), *corrected).where("is_stale"), "date")]
+
+    stale = stale_dates()
+    assert [day.day for day in stale] == [3, 4, 5]
+    Backfill(str(tmp_path), "fix", min(stale), max(stale)).run(*corrected)
+    assert stale_dates() == []
+
+
 def test_the_weekly_report_opens_only_its_dates(spark, tmp_path):
     table = fact_table(spark, str(tmp_path))
     table.replace_all(facts_from_feeds(*feeds(spark, daily([0, 1, 7, 20], 1))))
