@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from millwright.plans.upserts import ReadingStore
 from millwright.schemas import FEEDS, MAINTENANCE, TELEMETRY
 from millwright.session import build_session
 from millwright.sources.csv_feeds import stream_lines
-from millwright.sources.tables import read_feed, stream_feed
+from millwright.sources.tables import read_feed, sharing_readings, stream_feed
 from millwright.streaming.alerts import LiveVibrationAlerts
 from millwright.streaming.breakdowns import LiveBreakdownContext
 from millwright.streaming.facts import LiveReadings, LiveShiftFacts, LiveSpend
@@ -113,14 +114,10 @@ def live(arguments: argparse.Namespace) -> None:
 
 
 def query(arguments: argparse.Namespace) -> None:
-    """Run a query on the stored feeds, and show its first rows or store them all."""
-    function = QUERIES[arguments.name]
-    keeps_tables = "output_dir" in inspect.signature(function).parameters
-    result = function(build_session(), arguments.data, **({"output_dir": arguments.output} if keeps_tables else {}))
-    if arguments.output:
-        result.write.parquet(f"{arguments.output}/results/{arguments.name}", mode="overwrite")
-    else:
-        result.show(truncate=False)
+    """Run queries on the stored feeds, cleaned once for all of them, and show first rows or store whole results."""
+    with sharing_readings() if len(arguments.names) > 1 else nullcontext():
+        for name in arguments.names:
+            _run_query(name, arguments.data, arguments.output)
 
 
 def list_queries(arguments: argparse.Namespace) -> None:
@@ -131,6 +128,15 @@ def list_queries(arguments: argparse.Namespace) -> None:
             print(f"  {name}: {inspect.getdoc(QUERIES[name]).splitlines()[0]}")
 
 
+def _run_query(name: str, data_dir: str, output_dir: str | None) -> None:
+    keeps_tables = "output_dir" in inspect.signature(QUERIES[name]).parameters
+    result = QUERIES[name](build_session(), data_dir, **({"output_dir": output_dir} if keeps_tables else {}))
+    if output_dir:
+        result.write.parquet(f"{output_dir}/results/{name}", mode="overwrite")
+    else:
+        result.show(truncate=False)
+
+
 def _fact_feeds(data_dir: str) -> list[DataFrame]:
     return [read_feed(build_session(), data_dir, feed) for feed in (TELEMETRY, MAINTENANCE)]
 
@@ -170,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--every", help='such as "5 minutes"; without it, stop once caught up')
 
     command = add(query, "data")
-    command.add_argument("name", choices=QUERIES, metavar="name")
+    command.add_argument("names", nargs="+", choices=QUERIES, metavar="name")
     command.add_argument("--output", help=folders["output"])
 
     add(list_queries)

@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.facts.shifts import MAINTENANCE_MEASURES, facts_from_feeds
+from millwright.facts.shifts import MAINTENANCE_MEASURES, READING_INPUTS, build_shift_facts
 from millwright.functions.columns import ratio, sums, total
 from millwright.functions.kpis import scrap_rate
 from millwright.functions.times import week_start
 from millwright.operators.levels import aggregate_levels
-from millwright.schemas import LINE, LINE_DAY, MAINTENANCE, TELEMETRY
-from millwright.sources.tables import read_feed
+from millwright.schemas import LINE, LINE_DAY, MAINTENANCE
+from millwright.sources.tables import read_feed, read_readings
 
 WEEKLY_LEVELS = {
     "line_week": ("week_start", *LINE),
@@ -49,7 +49,8 @@ def roll_up(facts: DataFrame, levels: Mapping[str, Sequence[str]] = WEEKLY_LEVEL
 
 def facts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shift facts by week for each line, each factory and the company, and the grand total."""
-    return roll_up(facts_from_feeds(read_feed(spark, data_dir, TELEMETRY), read_feed(spark, data_dir, MAINTENANCE)))
+    readings = read_readings(spark, data_dir, *READING_INPUTS)
+    return roll_up(build_shift_facts(readings, read_feed(spark, data_dir, MAINTENANCE)))
 
 
 def summarize_lines(facts: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from millwright.functions.columns import flag, named, present, ratio, total
 from millwright.functions.times import TICK, date_of, hours_between
 from millwright.operators.sequences import greatest_before, run_pieces
 from millwright.operators.skew import with_even_slices
-from millwright.operators.spans import summarize_spans
+from millwright.operators.spans import summarize_spans, window_totals
 from millwright.operators.staging import stage
-from millwright.operators.temporal import join_as_of, window_totals
+from millwright.operators.temporal import join_as_of
 from millwright.operators.versions import require_keys
-from millwright.schemas import LINE, READING_KEY, READING_PERIOD, TELEMETRY
+from millwright.schemas import LINE, LINE_DAY, READING_KEY, READING_PERIOD, TELEMETRY
 from millwright.sources.tables import read_events, read_feed, read_readings
 
 SHIFT_LENGTH = timedelta(hours=8)
@@ -46,7 +46,7 @@ def measure_lost_output(events: DataFrame, readings: DataFrame) -> DataFrame:
     first_overlapping = F.col("start_time") - (READING_PERIOD - TICK)
     spans = jobs.select(*LINE, *named(span=F.col("event_id"), start=first_overlapping, end=F.col("end_time")))
     amounts = {"readings": F.lit(1), "planned": F.col("planned_qty"), "produced": F.col("produced_qty")}
-    points = readings.select(*LINE, *named(time=F.col("timestamp"), label=F.col("order_id"), **amounts))
+    points = readings.select(*LINE_DAY, *named(time=F.col("timestamp"), label=F.col("order_id"), **amounts))
     overlaps = summarize_spans(spans, points, LINE, list(amounts))
     return (
         jobs.join(overlaps.withColumnsRenamed({"span": "event_id", "distinct": "orders"}), "event_id", "left")

@@ -1,5 +1,6 @@
 """Where scrap comes from: subgroup discovery over the circumstances of each reading."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,16 +48,8 @@ def rank_patterns(tally: DataFrame, most_factors: int = 2, fewest_readings: int
     listed only for the scrap that none of its parts explains. ``evidence`` is the binomial log-likelihood
     ratio, which weighs the size of the effect with the amount of output. It shows association, not cause.
     """
-    factors = sorted(set(tally.columns) - set(MEASURES))
-    subsets = [list(subset) for size in range(most_factors + 1) for subset in combinations(factors, size)]
-    conditions = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in factors)))
-    patterns = stage(
-        tally.groupingSets(subsets, *factors)
-        .agg(F.bit_count(F.grouping_id()).alias("left_open"), *sums(*MEASURES))
-        .withColumn("conditions", conditions)
-        .where((F.size("conditions") + F.col("left_open") == len(factors)) & (F.col("readings") >= fewest_readings))
-        .select("conditions", *MEASURES, (F.col("scrap") / F.col("produced")).alias("scrap_rate"))
-    )
+    frequent = _total_patterns(tally, most_factors).where(F.col("readings") >= fewest_readings)
+    patterns = stage(frequent.withColumn("scrap_rate", F.col("scrap") / F.col("produced")))
     parents = patterns.where(F.size("conditions") < most_factors).select(
         F.col("conditions").alias("parent"), F.col("scrap_rate").alias("parent_rate")
     )
@@ -95,5 +88,32 @@ def scrap_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_patterns(tally_circumstances(readings, read_events(spark, data_dir), roster))
 
 
+def _total_patterns(tally: DataFrame, most_factors: int) -> DataFrame:
+    """``MEASURES`` for every list of up to ``most_factors`` ``conditions`` that some reading meets.
+
+    Only the lines grow in number with the data. Patterns that name none are totalled from a tally without them.
+    """
+    factors = sorted(set(tally.columns) - set(MEASURES))
+    subsets = [list(subset) for size in range(most_factors + 1) for subset in combinations(factors, size)]
+    by_line = stage(tally)
+    across_lines = by_line.groupBy([name for name in factors if name != "line"]).agg(*sums(*MEASURES))
+    return _total_subsets(by_line, [subset for subset in subsets if "line" in subset]).union(
+        _total_subsets(across_lines, [subset for subset in subsets if "line" not in subset])
+    )
+
+
+def _total_subsets(tally: DataFrame, subsets: Sequence[list[str]]) -> DataFrame:
+    """One grouping set per subset of the factors, less the groups in which one of them is unknown."""
+    factors = sorted(set().union(*subsets))
+    conditions = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in factors)))
+    return (
+        tally.groupingSets(subsets, *factors)
+        .agg(F.bit_count(F.grouping_id()).alias("left_open"), *sums(*MEASURES))
+        .withColumn("conditions", conditions)
+        .where(F.size("conditions") + F.col("left_open") == len(factors))
+        .select("conditions", *MEASURES)
+    )
+
+
 def _log_likelihood(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.log(ratio(observed, expected))).otherwise(0.0)

@@ -1,4 +1,8 @@
-"""Totals and distinct counts of the points within time spans, however many spans overlap."""
+"""Totals and distinct counts of the points within time spans, however many spans overlap.
+
+The spans are measured first. If every point lies in few of them, they are sent to the points of their
+dates, which need not move. Otherwise running totals give the same answer without forming any pair.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,11 +10,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import present, sums
-from millwright.functions.times import date_of
-from millwright.operators.sequences import greatest_before, total_before, with_running
+from millwright.functions.columns import named, present, sums
+from millwright.functions.times import DAY, date_of, time_slice
+from millwright.operators.sequences import Running, greatest_before, total_before, with_running
+from millwright.operators.skew import slice_width
 from millwright.operators.staging import stage
-from millwright.operators.temporal import join_within
 
 # Within these limits a point lies in few spans, and pairing the two is the cheapest way.
 MOST_SPANS_A_DAY = 48
@@ -22,16 +26,83 @@ def summarize_spans(spans: DataFrame, points: DataFrame, keys: Sequence[str], am
     """Per ``span``, the sums of whole-number ``amounts`` and the count of ``distinct`` non-null labels.
 
     Spans have the keys, an id ``span`` and ``start`` before ``end``. They take the points of their key whose
-    ``time`` lies in [start, end); points also have a ``label``. A span without points may have no row.
+    ``time`` lies in [start, end); points also have a ``date`` and a ``label``. An empty span may have no row.
     """
     spans = stage(spans)
+    if not _pairs_are_few(spans, points, keys):
+        return _summarize_without_pairs(spans, points, keys, amounts)
+    return _pair(spans, points, keys).groupBy("span").agg(*sums(*amounts), F.count_distinct("label").alias("distinct"))
+
+
+def window_totals(
+    windows: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    width: timedelta,
+    time: str,
+    **values: Column,
+) -> DataFrame:
+    """Add to each distinct window row the sums of ``values`` over its key's points in [start, start + width).
+
+    The points must have their ``date``. Values may be fractional, and a sum is null without points.
+    """
+    spans = stage(windows.withColumns({"start": F.col(start), "end": F.col(start) + width}))
+    amounts = points.select(*keys, "date", F.col(time).alias("time"), *named(**values))
+    if _pairs_are_few(spans, amounts, keys):
+        parts = _pair(spans, amounts, keys).unionByName(spans, allowMissingColumns=True)
+    else:
+        parts = _sum_halves(spans, amounts, keys, width, list(values))
+    return parts.groupBy(windows.columns).agg(*sums(*values))
+
+
+def _pairs_are_few(spans: DataFrame, points: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a key's day of points suits one task, and no key has crowded or very long spans."""
+    if slice_width(points, "time") < DAY:
+        return False
     days = spans.groupBy(*keys, date_of("start")).agg(
         F.count("*").alias("spans"), F.max(F.col("end") - F.col("start")).alias("longest")
     )
-    if not days.where((F.col("spans") > MOST_SPANS_A_DAY) | (F.col("longest") > LONGEST_SPAN)).isEmpty():
-        return _summarize_without_pairs(spans, points, keys, amounts)
-    pairs = join_within(spans, points, keys, F.col("start"), F.col("end"), "time")
-    return pairs.groupBy("span").agg(*sums(*amounts), F.count_distinct("label").alias("distinct"))
+    return days.where((F.col("spans") > MOST_SPANS_A_DAY) | (F.col("longest") > LONGEST_SPAN)).isEmpty()
+
+
+def _pair(spans: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join by date and key, which is how current readings are already partitioned and sorted."""
+    dated = spans.withColumn("date", F.explode(F.sequence(date_of("start"), date_of("end"))))
+    # Size estimates do not see the spreading over dates, so they must not decide on a broadcast.
+    same_day = points.join(dated.hint("merge"), ["date", *keys])
+    return same_day.where((F.col("time") >= F.col("start")) & (F.col("time") < F.col("end")))
+
+
+def _sum_halves(
+    spans: DataFrame, points: DataFrame, keys: Sequence[str], width: timedelta, amounts: Sequence[str]
+) -> DataFrame:
+    """Two rows of partial sums for each span of the given width.
+
+    Time is cut into periods of that width, so every span is the tail of one period and the head of the next.
+    Running sums give both without the rounding error of subtracting one large total from another.
+    """
+    edge = F.explode(F.create_map(F.lit("tail"), "start", F.lit("head"), "end")).alias("_half", "time")
+    timeline = spans.select("*", edge).unionByName(points, allowMissingColumns=True)
+    halves = {
+        f"_{half}_{name}": Running(F.col(name), F.sum, _add_known, ahead=half == "tail")
+        for half in ("head", "tail")
+        for name in amounts
+    }
+    summed = with_running(
+        timeline.withColumns({"_period": time_slice("time", width), "_is_point": ~present("_half")}),
+        [*keys, "_period"],
+        ["time", "_is_point"],
+        time_slice("time", slice_width(points, "time")),
+        **halves,
+    )
+    is_tail = F.col("_half") == "tail"
+    own_sums = {name: F.when(is_tail, F.col(f"_tail_{name}")).otherwise(F.col(f"_head_{name}")) for name in amounts}
+    return summed.where(present("_half")).withColumns(own_sums)
+
+
+def _add_known(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
 
 
 def _summarize_without_pairs(

@@ -1,6 +1,7 @@
 """Cutting lineage by writing a frame to the cluster's shared folder, and measuring it on the way."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from millwright.functions.columns import named, or_zero, total
+from millwright.operators.skew import shuffle_partitions
 from millwright.sources.folders import scratch_path
 
 # Allowances for a row in a hash table and for each fixed-width slot in it.
@@ -37,6 +39,21 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stage`` in buckets, so that aggregates, windows and joins on the keys need no further shuffle.
+
+    Spark learns of buckets only from its catalog. The entry is dropped again once the frame has read it.
+    """
+    spark, name = rows.sparkSession, f"millwright_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def stage_measured(rows: DataFrame, **metrics: Column) -> Measured:
     """``stage``, also finding the size of the rows and the given aggregates without a second pass."""
     watched, results = observed(rows, _size=total(_row_size(rows.schema)), **metrics)

@@ -1,7 +1,6 @@
-"""Matching two frames in time: as-of lookups, overlaps, totals over fixed windows, and range joins."""
+"""Matching two frames in time: as-of lookups, overlaps and range joins."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,45 +60,6 @@ def with_overlap(
     return matched.select(*spans.columns, flag(F.col("match") > F.col(start)).alias("overlaps"))
 
 
-def window_totals(
-    windows: DataFrame,
-    points: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    width: timedelta,
-    time: str,
-    **values: Column,
-) -> DataFrame:
-    """Add to each distinct window row the sums of ``values`` over its key's points in [start, start + width).
-
-    Time is cut into periods as wide as the windows, so every window is the tail of one period and the head
-    of the next. Running sums give both halves without pairing windows with points, and without the
-    rounding error of subtracting one large running total from another. A sum is null without points.
-    """
-    halves = windows.withColumn("_is_tail", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
-        "_time", F.when(F.col("_is_tail"), F.col(start)).otherwise(F.col(start) + width)
-    )
-    merged = halves.unionByName(
-        points.select(*keys, F.col(time).alias("_time"), *named(**values)), allowMissingColumns=True
-    ).withColumns({"_period": time_slice("_time", width), "_is_point": F.col("_is_tail").isNull()})
-
-    sides = {
-        f"_{side}_{name}": Running(F.col(name), F.sum, _add_known, ahead=side == "tail")
-        for side in ("head", "tail")
-        for name in values
-    }
-    period, order, narrow = [*keys, "_period"], ["_time", "_is_point"], slice_width(points, time)
-    if narrow < width:
-        summed = with_running(merged, period, order, time_slice("_time", narrow), **sides)
-    else:
-        summed = merged.withColumns({name: running.within(period, order) for name, running in sides.items()})
-
-    def both_halves(name: str) -> Column:
-        return F.sum(F.when(F.col("_is_tail"), F.col(f"_tail_{name}")).otherwise(F.col(f"_head_{name}"))).alias(name)
-
-    return summed.where(~F.col("_is_point")).groupBy(windows.columns).agg(*map(both_halves, values))
-
-
 def join_within(
     spans: DataFrame, points: DataFrame, keys: Sequence[str], start: Column, end: Column, time: str
 ) -> DataFrame:
@@ -125,10 +85,6 @@ def points_near(
     return join_lookup(points.withColumn("_hour", time_slice(time, HOUR)), hours, [*keys, "_hour"]).drop("_hour")
 
 
-def _add_known(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
-
-
 def _spread_over_hours(spans: DataFrame, start: Column, end: Column) -> DataFrame:
     hours = F.sequence(time_slice("_start", HOUR), time_slice("_end", HOUR))
     proper = spans.withColumns({"_start": start, "_end": end}).where(F.col("_start") < F.col("_end"))

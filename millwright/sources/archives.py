@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millwright.operators.skew import shuffle_partitions
 from millwright.schemas import FEEDS, LONG, TEXT, Feed, schema
 from millwright.session import run_together
 from millwright.sources.folders import scratch_path
@@ -37,7 +38,8 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
         lines.where(line_no != 1)
         .unionByName(headers.select("source_file", "index", readable.alias("raw_line")), allowMissingColumns=True)
         .select(F.concat_ws("_", "index", F.url_encode("source_file")).alias("piece"), "line_no", "raw_line")
-        .repartition("piece")
+        # Files cost time however small they are, so the tasks are not to be merged by size.
+        .repartition(shuffle_partitions(archive), "piece")
         .sortWithinPartitions("piece", line_no.asc_nulls_first())
         .drop("line_no")
         .write.partitionBy("piece")

@@ -1,17 +1,24 @@
 """The stored feeds: one Parquet table per feed in a data folder, read with the fixed schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
+from millwright.functions.times import DAY
+from millwright.operators.skew import slice_width
+from millwright.operators.staging import stage, stage_bucketed
 from millwright.operators.versions import current_readings, current_versions
-from millwright.schemas import MAINTENANCE, ROSTER, TELEMETRY, Feed
+from millwright.schemas import LINE_DAY, MAINTENANCE, READING_KEY, ROSTER, TELEMETRY, Feed
 
 BATCH_BYTES = 256 * 1024**3
 
+_shared_readings: ContextVar[dict[str, DataFrame] | None] = ContextVar("shared_readings", default=None)
+
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Every stored row of a feed, as it was delivered."""
@@ -34,7 +41,25 @@ def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, batch_bytes: int
 
 def read_readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The current version of each reading: its key, its date and the named columns, or all of them."""
-    return current_readings(read_feed(spark, data_dir, TELEMETRY), *columns)
+    telemetry, shared = read_feed(spark, data_dir, TELEMETRY), _shared_readings.get()
+    if shared is None:
+        return current_readings(telemetry, *columns)
+    if data_dir not in shared:
+        shared[data_dir] = _stage_by_line_day(current_readings(telemetry))
+    return shared[data_dir].select(*READING_KEY, *columns, "date") if columns else shared[data_dir]
+
+
+@contextmanager
+def sharing_readings() -> Iterator[None]:
+    """Have all queries built within share one stored copy of the current readings, made when first needed.
+
+    Finding the current readings is the one large shuffle of most reports. A set of reports pays for it once.
+    """
+    earlier = _shared_readings.set({})
+    try:
+        yield
+    finally:
+        _shared_readings.reset(earlier)
 
 
 def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -51,3 +76,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
     """A handful of rows, or none, as a frame that needs no Python worker to be read."""
     records = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(ArrayType(schema))
     return spark.range(0, 1, 1, 1).select(F.inline(records)).where(F.lit(bool(rows)))
+
+
+def _stage_by_line_day(readings: DataFrame) -> DataFrame:
+    """Keep each line's day in one bucket, unless a line is too hot for that."""
+    return stage_bucketed(readings, LINE_DAY) if slice_width(readings, "timestamp") == DAY else stage(readings)

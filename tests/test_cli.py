@@ -44,6 +44,7 @@ def test_maintenance_summary_and_own_sql(run, tmp_path, capsys):
         ("backfill --name fix --first 2026-03-01 --last 2026-03-03", "shift_facts"),
         ("live readings", "live_readings/readings"),
         ("query rolling_line_oee", "results/rolling_line_oee"),
+        ("query weakest_shifts oee_sync_audit rolling_line_oee", "results/rolling_line_oee"),
         ("query clean_readings", "clean_readings"),
     ],
 )

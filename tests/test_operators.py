@@ -26,9 +26,9 @@ from millwright.operators.sequences import (
     with_running,
 )
 from millwright.operators.skew import with_slice_width
-from millwright.operators.spans import summarize_spans
+from millwright.operators.spans import summarize_spans, window_totals
 from millwright.operators.staging import stage
-from millwright.operators.temporal import join_as_of, join_within, window_totals
+from millwright.operators.temporal import join_as_of, join_within
 from millwright.schemas import DATE, DOUBLE, LONG, TEXT, TIME, extend, schema
 from millwright.sources.folders import CHECKPOINT_SETTING, scratch_path, short_lived_scratch
 from tests.support import NO_BROADCAST, assert_same_rows, at, frame, rows_of, session_sharing, session_with
@@ -122,9 +122,10 @@ def test_as_of_join_keeps_every_probe(spark, pick, inclusive, choose, reaches):
     assert_same_rows(result.select("key", "time", "match"), [(row["key"], row["time"], match(row)) for row in probes])
 
 
-@pytest.mark.parametrize("slices", [2 * HOUR, DAY])
-def test_window_totals_and_range_join_agree_with_plain_sums(spark, slices):
-    rows, starts, width = points(6), points(7, count=60), 5 * HOUR
+@pytest.mark.parametrize(("slices", "crowd"), [(DAY, 0), (DAY, 90), (2 * HOUR, 0)], ids=["few", "crowded", "hot"])
+def test_window_totals_and_range_join_agree_with_plain_sums(spark, slices, crowd):
+    rows, width = points(6), 5 * HOUR
+    starts = points(7, count=60) + [{"key": "hot", "time": at(20, minutes=step + 0.5)} for step in range(crowd)]
     windows = frame(spark, starts, POINTS).select("key", F.col("time").alias("start"))
     expected = []
     for key, start in rows_of(windows):

@@ -13,8 +13,8 @@ from millwright.functions.times import during
 from millwright.operators.lookups import BROADCAST_SETTING
 from millwright.operators.versions import current_readings
 from millwright.schemas import MAINTENANCE, TELEMETRY
-from millwright.sources.tables import read_feed, read_readings, read_roster
-from tests.support import session_with
+from millwright.sources.tables import read_feed, read_readings, read_roster, sharing_readings
+from tests.support import assert_as_stated, session_with
 
 
 @pytest.fixture
@@ -53,6 +53,23 @@ def test_reports_reuse_the_partitioning_of_the_readings(planner, plant_data, nam
     assert (plan.count("FileScan"), shuffles(plan)) == (1, expected)
 
 
+@pytest.mark.parametrize("name", ["maintenance_before_after", "maintenance_output_loss"])
+def test_events_are_sent_to_the_readings_which_stay_where_they_are(planner, plant_data, name):
+    below_the_join = plan_of(QUERIES[name](planner, plant_data)).split("SortMergeJoin [date")[1]
+    assert shuffles(below_the_join.split("telemetry.parquet")[0]) == 1
+
+
+def test_reports_on_shared_readings_skip_their_first_shuffle(planner, plant_data):
+    expected = {"hourly_production_board": 0, "missing_value_bias": 0, "rolling_line_oee": 1, "stuck_sensor_runs": 2}
+    with sharing_readings():
+        reports = {name: QUERIES[name](planner, plant_data) for name in expected}
+    assert {name: shuffles(plan_of(report)) for name, report in reports.items()} == expected
+    assert len({frozenset(report.inputFiles()) for report in reports.values()}) == 1
+    assert planner.catalog.listTables() == []
+    for name, report in reports.items():
+        assert_as_stated(report, plant_data, name)
+
+
 def test_copies_of_a_hot_reading_collapse_before_the_shuffle(planner, messy_data):
     plan = plan_of(read_readings(planner, messy_data, "oee"))
     assert "Window" not in plan

@@ -7,9 +7,8 @@ from millwright.catalog import QUERIES
 from millwright.functions.times import DAY, HOUR, MINUTE, moment
 from millwright.operators.sequences import slice_window
 from millwright.operators.skew import SMALL_TASK_SETTING, slice_width, with_even_slices
-from millwright.operators.staging import stage
 from millwright.schemas import LINE
-from millwright.sources.tables import read_readings
+from millwright.sources.tables import read_readings, sharing_readings
 from tests.support import MONDAY, assert_as_stated, session_with
 
 ORDER_DEPENDENT = (
@@ -51,8 +50,9 @@ def test_skew_within_a_small_task_is_left_alone(spark):
     assert slice_width(with_even_slices(rows, ["key"], "time"), "time") == DAY
 
 
-def test_no_window_holds_the_flood_even_after_staging(spark, flooded_data):
-    readings = stage(read_readings(spark, flooded_data, "oee"))
+def test_no_window_holds_the_flood_even_in_a_stored_copy(spark, flooded_data):
+    with sharing_readings():
+        readings = read_readings(spark, flooded_data, "oee")
     places = readings.select(F.row_number().over(slice_window(readings, LINE, "timestamp")).alias("place"))
     assert places.agg(F.max("place") / F.count("*")).first()[0] < 0.02
 
