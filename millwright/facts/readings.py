@@ -13,6 +13,7 @@ from millwright.functions.times import date_of
 from millwright.operators.staging import observed
 from millwright.operators.versions import RECEIPT, current_readings, require_keys
 from millwright.schemas import READING_KEY, TELEMETRY
+from millwright.session import run_together
 from millwright.sources.folders import scratch_path
 from millwright.sources.tables import read_feed
 
@@ -42,8 +43,8 @@ def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
     path = f"{output_dir or scratch_path(spark, 'clean')}/clean_readings"
     telemetry = require_keys(read_feed(spark, data_dir, TELEMETRY), READING_KEY)
     cleaned, results = observed(clean(telemetry), readings=F.count("*"), flagged=F.count_if("is_high_performance"))
-    cleaned.write.parquet(path, mode="overwrite")
+    keyed, _ = run_together(spark, telemetry.count, lambda: cleaned.write.parquet(path, mode="overwrite"))
     counts = results()
-    log.info("%d duplicate readings removed", telemetry.count() - counts["readings"])
+    log.info("%d duplicate readings removed", keyed - counts["readings"])
     log.info("%d of %d readings show high performance", counts["flagged"], counts["readings"])
     return spark.read.schema(cleaned.schema).parquet(path)

@@ -57,6 +57,7 @@ def plan_stock(events: DataFrame, lead_days: int = 7, safety_factor: float = SAF
     mean = F.col("units") / F.col("days")
     spread = F.sqrt(F.greatest(F.col("squares") * F.col("days") - F.pow("units", 2), F.lit(0))) / F.col("days")
     cover = mean * lead_days + safety_factor * spread * math.sqrt(lead_days)
+    # Rounding first keeps floating-point error from lifting a whole number by one.
     planned = {"daily_mean": mean, "daily_stddev": spread, "reorder_point": F.ceil(F.round(cover, 9))}
     return demand.withColumns(planned).drop("squares", "days")
 

@@ -40,6 +40,7 @@ def compare_weeks(readings: DataFrame, limit: float = DRIFT_DISTANCE) -> DataFra
     weeks = side_by_side.groupBy("week_start", *series).agg(
         F.sum(now).alias("readings"),
         F.sum(before).alias("previous_readings"),
+        # For equal shapes the overlap can come out a hair above 1, hence the rounding.
         F.sqrt(F.round(1 - overlap, 12)).alias("distance"),
     )
     has_drifted = (F.least("readings", "previous_readings") >= FEWEST_READINGS) & flag(F.col("distance") > limit)

@@ -9,23 +9,14 @@ from millwright.functions.columns import flag
 from millwright.functions.times import date_of
 from millwright.operators.staging import stage
 from millwright.operators.versions import keep_latest, require_keys
-from millwright.schemas import BOOLEAN, DOUBLE, LINE, READING_KEY, TELEMETRY, TEXT, TIME, schema
+from millwright.schemas import BOOLEAN, LINE, READING_KEY, TELEMETRY, TIME, schema
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable
 
 SILENT_AFTER = timedelta(hours=2)
 SHOWN = ("machine_state", "product_id", "order_id", "operator_id", "oee")
 BOARD = schema(
-    factory_id=TEXT,
-    line_id=TEXT,
-    last_seen=TIME,
-    machine_state=TEXT,
-    product_id=TEXT,
-    order_id=TEXT,
-    operator_id=TEXT,
-    oee=DOUBLE,
-    maintenance_overdue=BOOLEAN,
-    silent=BOOLEAN,
+    **TELEMETRY.types(*LINE), last_seen=TIME, **TELEMETRY.types(*SHOWN), maintenance_overdue=BOOLEAN, silent=BOOLEAN
 )
 
 

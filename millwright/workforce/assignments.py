@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import flag, present, sums
+from millwright.functions.columns import flag, sums
 from millwright.functions.times import HOUR, date_of
 from millwright.operators.components import connected_components
 from millwright.operators.lookups import join_lookup, with_group_values

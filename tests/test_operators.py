@@ -30,6 +30,7 @@ from millwright.operators.spans import summarize_spans, window_totals
 from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of, join_within
 from millwright.schemas import DATE, DOUBLE, LONG, TEXT, TIME, extend, schema
+from millwright.session import run_together
 from millwright.sources.folders import CHECKPOINT_SETTING, scratch_path, short_lived_scratch
 from tests.support import NO_BROADCAST, assert_same_rows, at, frame, rows_of, session_sharing, session_with
 
@@ -211,6 +212,7 @@ def test_short_lived_scratch_takes_only_its_own_files_with_it(spark, tmp_path):
     before = set(tmp_path.rglob("*"))
     with short_lived_scratch(earlier.sparkSession):
         assert stage(earlier).count() == 3
+        assert run_together(spark, lambda: stage(earlier).count(), earlier.isEmpty) == [3, False]
         assert set(tmp_path.rglob("*")) > before
     assert set(tmp_path.rglob("*")) == before
     assert stage(earlier).count() == 3
