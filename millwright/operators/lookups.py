@@ -13,6 +13,11 @@ BROADCAST_SETTING = "spark.millwright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session lets every task hold a copy of."""
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame | Measured,
@@ -27,7 +32,7 @@ def join_lookup(
     rows more than once, so pass ``costly_rows`` unless they come straight from storage.
     """
     measured = lookup if isinstance(lookup, Measured) else stage_measured(lookup)
-    if measured.size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if measured.size <= broadcast_limit(rows):
         return rows.join(F.broadcast(measured.frame), list(keys), how)
     return _join_with_hot_keys_apart(stage(rows) if costly_rows else rows, measured.frame, list(keys), how)
 

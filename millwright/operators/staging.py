@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from millwright.functions.columns import named, or_zero, total
 from millwright.operators.skew import shuffle_partitions
@@ -74,6 +74,13 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[]
 
 
 def _row_size(schema: StructType) -> Column:
-    variable = (field.name for field in schema if isinstance(field.dataType, VARIABLE_WIDTH))
-    lengths = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in variable)
-    return sum(lengths, F.lit(ROW_BYTES + SLOT_BYTES * len(schema)).cast("long"))
+    sizes = (_size_beyond_slot(F.col(field.name), field.dataType) for field in schema)
+    return sum(sizes, F.lit(ROW_BYTES + SLOT_BYTES * len(schema)).cast("long"))
+
+
+def _size_beyond_slot(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum(SLOT_BYTES + _size_beyond_slot(value[field.name], field.dataType) for field in kind) + SLOT_BYTES
+    if isinstance(kind, ArrayType) and not isinstance(kind.elementType, VARIABLE_WIDTH):
+        return or_zero(F.array_size(value)).cast("long") * SLOT_BYTES
+    return or_zero(F.octet_length(value.cast("string"))) if isinstance(kind, VARIABLE_WIDTH) else 0

@@ -22,6 +22,11 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with scheme and escapes, as libraries other than Hadoop need it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's direct children; none if it does not exist yet."""
         if not self._files.exists(self._path):
@@ -32,11 +37,14 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def write_note(self, name: str, text: str = "") -> None:
-        """Write a one-line file that appears whole or not at all."""
+        self.write_file(name, f"{text}\n".encode("ascii"))
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small file that appears whole or not at all."""
         draft = f".{name}.{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft))
         try:
-            stream.write(bytearray(text + "\n", "ascii"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(draft, name)
