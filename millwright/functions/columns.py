@@ -14,6 +14,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def named(**expressions: Column) -> list[Column]:
     """The expressions, each aliased to its keyword."""
     return [expression.alias(name) for name, expression in expressions.items()]

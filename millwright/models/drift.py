@@ -12,7 +12,7 @@ from millwright.functions.times import date_of
 from millwright.models.kernels import cusum
 from millwright.operators.lookups import join_lookup, with_group_values
 from millwright.operators.sequences import total_before, with_running
-from millwright.operators.staging import stage
+from millwright.operators.staging import Passes
 from millwright.schemas import LINE, READING_KEY
 from millwright.sources.tables import read_readings
 
@@ -79,11 +79,12 @@ def _with_cusum(scores: DataFrame, readings_per_chunk: int) -> DataFrame:
         .select(*key, "rows.timestamp", "rows.score", F.lit(0.0).alias("start"))
         .withColumn("cusum", sums("score", "start"))
     )
-    while True:
-        stored = stage(chunks)
-        ends = stored.select(*LINE, (F.col("chunk") + 1).alias("chunk"), F.element_at("cusum", -1).alias("handed"))
-        stale = stored.join(ends, key).where(F.col("handed") != F.col("start"))
-        if stale.isEmpty():
-            return stored.select(*LINE, F.inline(F.arrays_zip("timestamp", "cusum")))
-        corrected = stale.withColumns({"start": F.col("handed"), "cusum": sums("score", "handed")}).drop("handed")
-        chunks = stored.join(stale.select(key), key, "anti").unionByName(corrected)
+    with Passes(scores.sparkSession) as passes:
+        while True:
+            stored = passes.carry(chunks).frame
+            ends = stored.select(*LINE, (F.col("chunk") + 1).alias("chunk"), F.element_at("cusum", -1).alias("handed"))
+            stale = stored.join(ends, key).where(F.col("handed") != F.col("start"))
+            if stale.isEmpty():
+                return stored.select(*LINE, F.inline(F.arrays_zip("timestamp", "cusum")))
+            corrected = stale.withColumns({"start": F.col("handed"), "cusum": sums("score", "handed")}).drop("handed")
+            chunks = stored.join(stale.select(key), key, "anti").unionByName(corrected)

@@ -1,7 +1,6 @@
 """Weibull lifetimes of lines: a shape above 1 means wear-out, around 1 random failure, below 1 early failure."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from millwright.functions.rules import is_breakdown
 from millwright.functions.times import hours_between
 from millwright.maintenance.reliability import with_gap_hours
 from millwright.operators.lookups import join_lookup
-from millwright.operators.staging import stage, stage_measured
+from millwright.operators.staging import Passes, stage
 from millwright.schemas import LINE
 from millwright.sources.tables import read_events
 
@@ -50,13 +49,15 @@ def fit_weibull(gaps: DataFrame, fewest_gaps: int = FEWEST_GAPS) -> DataFrame:
         .withColumns({"low": -1 / F.col("target"), "high": F.lit(math.inf), "settled": F.lit(False)})
         .withColumn("shape", F.greatest(math.pi / math.sqrt(6) / F.col("log_spread"), "low"))
     )
-    state, fitted = stage_measured(lines), []
-    while True:
-        unsettled = join_lookup(gaps, state.where(~F.col("settled")), LINE)
-        state = stage_measured(_newton_step(unsettled), unsettled=F.count_if(~F.col("settled")))
-        fitted.append(state.frame.where("settled").select(*LINE, "gaps", "shape", "scale_hours"))
-        if not state.metrics["unsettled"]:
-            return reduce(DataFrame.union, fitted)
+    settled = F.col("settled")
+    with Passes(gaps.sparkSession) as passes:
+        state = passes.carry(lines)
+        while True:
+            stepped = _newton_step(join_lookup(gaps, state.where(~settled), LINE))
+            all_lines = stepped.unionByName(state.frame.where(settled), allowMissingColumns=True)
+            state = passes.carry(all_lines, unsettled=F.count_if(~settled))
+            if not state.metrics["unsettled"]:
+                return state.frame.select(*LINE, "gaps", "shape", "scale_hours")
 
 
 def breakdown_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:

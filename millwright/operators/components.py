@@ -7,8 +7,9 @@ number of steps grows with the logarithm of a component's size, and the number o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import named
 from millwright.operators.lookups import join_lookup, with_group_values
-from millwright.operators.staging import stage, stage_measured
+from millwright.operators.staging import Passes, stage_measured
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -18,20 +19,21 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """
     node, root, neighbour, least = map(F.col, ("node", "root", "neighbour", "least"))
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).where(node != root)
-    while True:
-        links = stage(links.distinct())
-        downward = links.select(node, root.alias("neighbour"))
-        upward = links.select(root.alias("node"), node.alias("neighbour"))
-        nodes = stage_measured(
-            downward.union(upward).groupBy("node").agg(F.min(neighbour).alias("least"), F.count("*").alias("degree")),
-            unsettled=F.count_if((least < node) & (F.col("degree") > 1)),
-        )
-        if not nodes.metrics["unsettled"]:
-            return links
+    with Passes(edges.sparkSession) as passes:
+        while True:
+            links = passes.carry(links.distinct()).frame
+            downward = links.select(node, root.alias("neighbour"))
+            upward = links.select(root.alias("node"), node.alias("neighbour"))
+            nodes = stage_measured(
+                downward.union(upward).groupBy("node").agg(*named(least=F.min(neighbour), degree=F.count("*"))),
+                unsettled=F.count_if((least < node) & (F.col("degree") > 1)),
+            )
+            if not nodes.metrics["unsettled"]:
+                return links
 
-        large_star = join_lookup(upward, nodes, ["node"]).select(
-            neighbour.alias("node"), F.least(node, least).alias("root")
-        )
-        links = with_group_values(large_star, ["node"], least=F.min(root)).select(
-            F.when(root == least, node).otherwise(root).alias("node"), least.alias("root")
-        )
+            large_star = join_lookup(upward, nodes, ["node"]).select(
+                neighbour.alias("node"), F.least(node, least).alias("root")
+            )
+            links = with_group_values(large_star, ["node"], least=F.min(root)).select(
+                F.when(root == least, node).otherwise(root).alias("node"), least.alias("root")
+            )

@@ -2,15 +2,16 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from millwright.functions.columns import named, or_zero, total
+from millwright.functions.columns import named, or_zero, quoted, total
 from millwright.operators.skew import shuffle_partitions
-from millwright.sources.folders import scratch_path
+from millwright.sources.folders import ScratchFolder, scratch_in, scratch_path
 
 # Allowances for a row in a hash table and for each fixed-width slot in it.
 ROW_BYTES = 48
@@ -62,6 +63,23 @@ def stage_measured(rows: DataFrame, **metrics: Column) -> Measured:
     return Measured(frame, found.pop("_size"), found)
 
 
+class Passes(ExitStack):
+    """Scratch space for a loop, which does not grow with the number of passes. Use it as a context manager."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark, self._within, self._folder = spark, scratch_path(spark, "passes"), None
+
+    def carry(self, rows: DataFrame, **metrics: Column) -> Measured:
+        """Stage all that the next pass needs, and remove everything else that the loop has staged so far."""
+        finished, self._folder = self._folder, ScratchFolder(self._spark, self._within)
+        self.enter_context(scratch_in(self._folder))
+        carried = stage_measured(rows, **metrics)
+        if finished:
+            finished.remove()
+        return carried
+
+
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[], dict]]:
     """The rows, and a function that gives aggregates over them once they have been written.
 
@@ -74,7 +92,7 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Callable[[]
 
 
 def _row_size(schema: StructType) -> Column:
-    sizes = (_size_beyond_slot(F.col(field.name), field.dataType) for field in schema)
+    sizes = (_size_beyond_slot(quoted(field.name), field.dataType) for field in schema)
     return sum(sizes, F.lit(ROW_BYTES + SLOT_BYTES * len(schema)).cast("long"))
 
 

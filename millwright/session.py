@@ -1,4 +1,8 @@
-"""Working with the Spark session. The library runs in any session and changes none of its settings."""
+"""Working with the Spark session.
+
+The library needs a classic session, not Spark Connect, since it reaches folders through the JVM's Hadoop client.
+It changes none of the session's settings.
+"""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

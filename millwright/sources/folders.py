@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,6 +35,12 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def file_sizes(self) -> dict[str, int]:
+        return {status.getPath().getName(): status.getLen() for status in self._files.listStatus(self._path)}
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -67,10 +75,11 @@ class Folder:
 class ScratchFolder(Folder):
     """A folder that this run makes in the cluster's shared folder. It goes when the application ends, at the latest."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{_shared_folder(spark).rstrip('/')}/millwright-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+    def __init__(self, spark: SparkSession, within: str | None = None):
+        super().__init__(spark, f"{(within or _shared_folder(spark)).rstrip('/')}/millwright-{uuid.uuid4().hex}")
+        self.create()
+        if not within:
+            self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._path)
@@ -84,14 +93,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove on leaving what was staged within, so that a job which runs for months does not pile it up."""
-    folder = ScratchFolder(spark)
+def scratch_in(folder: ScratchFolder) -> Iterator[None]:
+    """Have ``scratch_path`` give paths in this folder."""
     earlier = _scratch_in_use.set(folder.path)
     try:
         yield
     finally:
         _scratch_in_use.reset(earlier)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving what was staged within, so that a job which runs for months does not pile it up."""
+    folder = ScratchFolder(spark)
+    try:
+        with scratch_in(folder):
+            yield
+    finally:
         folder.remove()
 
 
@@ -102,5 +120,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millwright-"))
-    return context.getCheckpointDir()
+    return _local_folder(context)
+
+
+@cache
+def _local_folder(context: SparkContext) -> str:
+    """On a single machine, a folder within Spark's own temporary one, which Spark removes when it stops."""
+    return "file://" + tempfile.mkdtemp(prefix="millwright-", dir=context._temp_dir)

@@ -159,6 +159,16 @@ def test_span_summaries(spark, count, longest):
     assert_same_rows(listed.select("span").join(found, "span", "left").fillna(0), expected)
 
 
+def test_scratch_space_does_not_grow_with_the_passes_of_a_loop(spark, tmp_path):
+    def tables_left(length):
+        session = session_sharing(spark, tmp_path / str(length))
+        chain = session.range(length).withColumn("next", F.col("id") + 1)
+        assert rows_of(connected_components(chain, "id", "next").select("root").distinct()) == [(0,)]
+        return len(list((tmp_path / str(length)).rglob("stage-*")))
+
+    assert tables_left(1) == tables_left(12)
+
+
 def test_exact_quantiles(spark):
     chance = random.Random(8)
     sizes = {None: 100, "one": 1, "two": 2, "odd": 301}
