@@ -1,24 +1,27 @@
-"""What a maintenance job should cost, to fill in missing amounts and to check booked ones."""
+"""What a maintenance job should cost, to fill in missing amounts and to check booked ones.
+
+A cost is a call-out fee and an hourly rate for the type of work, plus a price for each part. These start at the
+averages and are then backfitted: types and parts take turns in explaining what is left of the booked costs. Each
+turn is an aggregate and a lookup, so that every type and part gets its own price, however many there are.
+"""
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, Interaction, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import flag, list_entries, present
+from millwright.functions.columns import flag, list_entries, or_zero, present
 from millwright.functions.times import during
 from millwright.models.forecasts import TRAINING_CUTOFF
-from millwright.operators.staging import stage
+from millwright.operators.lookups import join_lookup
+from millwright.operators.staging import Passes, stage
 from millwright.sources.tables import read_events
 
-# Types and parts beyond the most common ones are priced at the average rate and the average part.
-PRICED_TYPES = 50
-PRICED_PARTS = 1000
-# How many jobs' worth of evidence it takes to move a price halfway from the average to its own.
+# How many jobs' worth of evidence it takes to move a price halfway to its own in one turn.
 SHRINKAGE = 0.5
+TURNS = 3
 
 
 def describe_jobs(events: DataFrame) -> DataFrame:
@@ -28,42 +31,63 @@ def describe_jobs(events: DataFrame) -> DataFrame:
         "event_id",
         "start_time",
         "cost_eur",
-        F.array(F.coalesce("maintenance_type", F.lit("unknown"))).alias("type"),
+        F.coalesce("maintenance_type", F.lit("unknown")).alias("type"),
         (F.col("downtime_min") / 60).alias("hours"),
         parts.alias("parts"),
         F.size(parts).alias("part_count"),
     )
 
 
-def train_cost_model(jobs: DataFrame) -> PipelineModel:
-    """Ridge regression for a call-out fee and an hourly rate per type of work, and a price per part."""
-    count, spread = jobs.agg(F.count("*"), F.stddev_pop("cost_eur")).first()
-    # Spark's penalty is per row and in units of the label's spread.
-    regression = LinearRegression(labelCol="cost_eur", regParam=SHRINKAGE * spread / count, standardization=False)
-    features = ["types", "hours", "hours_by_type", "part_count", "part_units"]
-    stages = [
-        CountVectorizer(inputCol="type", outputCol="types", vocabSize=PRICED_TYPES),
-        CountVectorizer(inputCol="parts", outputCol="part_units", vocabSize=PRICED_PARTS),
-        Interaction(inputCols=["types", "hours"], outputCol="hours_by_type"),
-        VectorAssembler(inputCols=features, outputCol="features"),
-        regression,
-    ]
-    return Pipeline(stages=stages).fit(jobs)
-
-
-def estimate_costs(events: DataFrame, cutoff: date) -> DataFrame:
+def estimate_costs(events: DataFrame, cutoff: date, turns: int = TURNS) -> DataFrame:
     """Learn from the jobs with a valid cost begun before ``cutoff``, and predict the cost of all others."""
-    jobs = stage(describe_jobs(events))
     trains = flag(during("start_time", None, cutoff) & (F.col("cost_eur") >= 0))
-    training, others = jobs.where(trains), jobs.where(~trains)
-    if training.isEmpty():
-        predicted = others.withColumn("prediction", F.lit(0.0))
-    else:
-        predicted = train_cost_model(training).transform(others)
-    return predicted.select("event_id", "cost_eur", F.greatest("prediction", F.lit(0.0)).alias("predicted_cost_eur"))
+    jobs = _at_average_prices(stage(describe_jobs(events).withColumn("trains", trains)))
+    with Passes(events.sparkSession) as passes:
+        for _ in range(turns):
+            jobs = passes.carry(_price_parts(_price_types(jobs))).frame
+    predicted = F.greatest("estimate", F.lit(0.0)).alias("predicted_cost_eur")
+    return jobs.where(~F.col("trains")).select("event_id", "cost_eur", predicted)
 
 
 def maintenance_cost_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The cost that type, duration and parts predict, for later jobs and for those with no valid cost booked."""
     columns = ("maintenance_type", "start_time", "downtime_min", "parts_used", "cost_eur")
     return estimate_costs(read_events(spark, data_dir, *columns), cutoff)
+
+
+def _at_average_prices(jobs: DataFrame) -> DataFrame:
+    """Add an ``estimate`` from one fee, one hourly rate and one price for all parts."""
+    training = jobs.where("trains")
+    count, mean, spread = training.agg(F.count("*"), F.avg("cost_eur"), F.stddev_pop("cost_eur")).first()
+    if not spread:
+        return jobs.withColumn("estimate", F.lit(mean or 0.0))
+    # Spark's penalty is per row and in units of the label's spread.
+    regression = LinearRegression(labelCol="cost_eur", regParam=SHRINKAGE * spread / count, standardization=False)
+    fit = regression.fit(VectorAssembler(inputCols=["hours", "part_count"], outputCol="features").transform(training))
+    per_hour, per_part = fit.coefficients.toArray().tolist()
+    return jobs.withColumn("estimate", fit.intercept + per_hour * F.col("hours") + per_part * F.col("part_count"))
+
+
+def _price_types(jobs: DataFrame) -> DataFrame:
+    """Correct the estimates by a ridge regression on hours within each type."""
+    hours, left = F.col("hours"), _unexplained()
+    count, squares = F.count("*") + SHRINKAGE, F.sum(hours * hours) + SHRINKAGE
+    rate = (F.sum(hours * left) - F.sum(hours) * F.sum(left) / count) / (squares - F.sum(hours) ** 2 / count)
+    fee = (F.sum(left) - rate * F.sum(hours)) / count
+    corrections = jobs.where("trains").groupBy("type").agg(fee.alias("fee"), rate.alias("rate"))
+    corrected = F.col("estimate") + or_zero(F.col("fee") + F.col("rate") * hours)
+    return join_lookup(jobs, corrections, ["type"], "left").withColumn("estimate", corrected).select(jobs.columns)
+
+
+def _price_parts(jobs: DataFrame) -> DataFrame:
+    """Correct each part by its mean share of what is unexplained. A job says less about a part the more it lists."""
+    units, share = jobs.withColumn("part", F.explode("parts")), 1 / F.col("part_count")
+    markup = F.sum(share * share * _unexplained()) / (F.sum(share) + SHRINKAGE)
+    priced = join_lookup(units, units.where("trains").groupBy("part").agg(markup.alias("markup")), ["part"])
+    by_job = priced.groupBy("event_id").agg(F.sum("markup").alias("markup"))
+    corrected = F.col("estimate") + or_zero("markup")
+    return jobs.join(by_job, "event_id", "left").withColumn("estimate", corrected).select(jobs.columns)
+
+
+def _unexplained() -> Column:
+    return F.col("cost_eur") - F.col("estimate")

@@ -65,24 +65,35 @@ def energy_baseline_model(spark: SparkSession, data_dir: str, cutoff: date = TRA
     return fit_energy_baselines(read_readings(spark, data_dir, "produced_qty", "temperature_c", "energy_kwh"), cutoff)
 
 
-def forecast_week(readings: DataFrame, cutoff: date, history_weeks: int = 8) -> DataFrame:
-    """Each known line's output for the seven days from ``cutoff``, forecast from the weeks before, and the actual.
+def forecast_week(readings: DataFrame, cutoff: date) -> DataFrame:
+    """Each known line's output for the seven days from ``cutoff``, forecast from all earlier days, and the actual.
 
-    The forecast is the line's median for that weekday, silent days counting as 0. A few weeks make that
-    noisy, so it is drawn toward the line's overall level unless it stands well apart, as a weekend does.
-    All groups hold at most ``history_weeks`` of one line's daily totals.
+    The forecast is the line's median for that weekday. Between its first and last reading, silent days count
+    as 0, but a wholly silent week is a shutdown and does not count. A few weeks make that median noisy, so it
+    is drawn toward the line's overall level unless it stands well apart, as a weekend does. No group holds
+    more than one line's daily totals.
     """
     day, produced = F.col("date"), F.col("produced")
-    horizon, last = cutoff - 7 * history_weeks * DAY, cutoff + 6 * DAY
-    recent_day = F.when(day.between(horizon, last), F.struct(day, produced))
-    calendar = (
-        readings.groupBy(*LINE_DAY)
+    daily = (
+        readings.where(during("timestamp", None, cutoff + 7 * DAY))
+        .groupBy(*LINE_DAY)
         .agg(total("produced_qty").alias("produced"))
-        .groupBy(*LINE)
-        .agg(F.min(day).alias("first_date"), F.map_from_entries(F.collect_list(recent_day)).alias("days"))
-        .where(F.col("first_date") < cutoff)
-        .withColumn("date", F.explode(F.sequence(F.greatest("first_date", F.lit(horizon)), F.lit(last))))
-        .select(*LINE_DAY, or_zero(F.try_element_at("days", day)).alias("produced"))
+        .withColumn("offset", F.datediff(day, F.lit(cutoff)))
+    )
+    offset, earlier = F.col("offset"), F.col("earlier")
+    active_weeks = F.array_distinct(F.transform(earlier, lambda each: each - F.pmod(each, F.lit(7))))
+    calendar = (
+        daily.groupBy(*LINE)
+        .agg(
+            F.collect_list(F.when(offset < 0, offset)).alias("earlier"),
+            F.map_from_entries(F.collect_list(F.struct(offset, produced))).alias("days"),
+        )
+        .where(F.size(earlier) > 0)
+        .withColumn("week", F.explode(F.array_append(active_weeks, 0)))
+        .withColumn("offset", F.explode(F.sequence("week", F.col("week") + 6)))
+        .where((offset >= 0) | offset.between(F.array_min(earlier), F.array_max(earlier)))
+        .withColumn("date", F.date_add(F.lit(cutoff), offset))
+        .select(*LINE_DAY, or_zero(F.try_element_at("days", offset)).alias("produced"))
     )
     history = F.median(F.when(day < cutoff, produced))
     level = history.over(Window.partitionBy(*LINE))

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import named, present, ratio, sums
 from millwright.functions.rules import is_producing
 from millwright.maintenance.impact import with_last_maintenance
 from millwright.operators.lookups import join_lookup
+from millwright.operators.sequences import total_before, with_running
 from millwright.operators.staging import stage
 from millwright.quality.flags import with_sensor_scores
 from millwright.schemas import LINE, ROSTER, SENSORS
@@ -20,6 +21,9 @@ MEASURES = ("readings", "produced", "scrap")
 UNUSUAL_DEVIATIONS = 1.0
 # A log-likelihood ratio that chance reaches about once in a million tries.
 LEAST_EVIDENCE = 12.0
+MOST_FACTORS = 2
+FEWEST_READINGS = 20
+SLICES_PER_DOUBLING = 1000
 
 
 def tally_circumstances(readings: DataFrame, events: DataFrame, roster: DataFrame) -> DataFrame:
@@ -40,8 +44,13 @@ def tally_circumstances(readings: DataFrame, events: DataFrame, roster: DataFram
     )
 
 
-def rank_patterns(tally: DataFrame, most_factors: int = 2, fewest_readings: int = 20, count: int = 100) -> DataFrame:
-    """The ``count`` patterns of factor values with the strongest evidence of raising scrap.
+def rank_patterns(
+    tally: DataFrame,
+    most_factors: int = MOST_FACTORS,
+    fewest_readings: int = FEWEST_READINGS,
+    least_evidence: float = LEAST_EVIDENCE,
+) -> DataFrame:
+    """All patterns of factor values with evidence of raising scrap, numbered from the strongest.
 
     Every column of the tally other than ``MEASURES`` is a factor. A pattern is held against the worst of
     the patterns with one condition less, and a single condition against all output. So a combination is
@@ -58,8 +67,7 @@ def rank_patterns(tally: DataFrame, most_factors: int = 2, fewest_readings: int
     )
     produced, scrap, rate, expected = map(F.col, ("produced", "scrap", "scrap_rate", "expected_rate"))
     evidence = produced * (_log_likelihood(rate, expected) + _log_likelihood(1 - rate, 1 - expected))
-    order = [F.round("evidence", 6).desc(), F.col("pattern")]
-    best = (
+    found = (
         join_lookup(children, parents, ["parent"])
         .groupBy(patterns.columns)
         .agg(F.max("parent_rate").alias("expected_rate"))
@@ -73,19 +81,28 @@ def rank_patterns(tally: DataFrame, most_factors: int = 2, fewest_readings: int
             (scrap - produced * expected).alias("excess_scrap"),
             evidence.alias("evidence"),
         )
-        .where(F.col("evidence") >= LEAST_EVIDENCE)
-        .orderBy(order)
-        .limit(count)
+        .where(F.col("evidence") >= least_evidence)
     )
-    return best.select(F.row_number().over(Window.orderBy(order)).alias("position"), "*")
-
-
-def scrap_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred patterns of product, line, shift, skill, sensor state and maintenance most tied to scrap."""
+    weakness = -F.round("evidence", 6)
+    slices = F.floor(-F.log2(1 - weakness) * SLICES_PER_DOUBLING)
+    ordered = stage(found.withColumn("weakness", weakness))
+    ranked = with_running(ordered, [], ["weakness", "pattern"], slices, stronger=total_before(F.lit(1)))
+    return ranked.select((F.col("stronger") + 1).alias("position"), *found.columns)
+
+
+def scrap_root_causes(
+    spark: SparkSession,
+    data_dir: str,
+    most_factors: int = MOST_FACTORS,
+    fewest_readings: int = FEWEST_READINGS,
+    least_evidence: float = LEAST_EVIDENCE,
+) -> DataFrame:
+    """Every pattern of product, line, shift, skill, sensor state and maintenance that is tied to scrap, ranked."""
     columns = ("shift", "product_id", "produced_qty", "scrap_qty", *SENSORS, "operator_id")
     readings = read_readings(spark, data_dir, *columns)
     roster = read_roster(spark, data_dir, "skill_level")
-    return rank_patterns(tally_circumstances(readings, read_events(spark, data_dir), roster))
+    tally = tally_circumstances(readings, read_events(spark, data_dir), roster)
+    return rank_patterns(tally, most_factors, fewest_readings, least_evidence)
 
 
 def _total_patterns(tally: DataFrame, most_factors: int) -> DataFrame:

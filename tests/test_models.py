@@ -14,7 +14,7 @@ from millwright.models.breakdown_risk import breakdown_risk_model, build_example
 from millwright.models.costs import estimate_costs, maintenance_cost_model
 from millwright.models.forecasts import TRAINING_CUTOFF, daily_output_forecast, forecast_week
 from millwright.models.regimes import DIMENSIONS, cluster_regimes, operating_regime_clusters
-from millwright.models.root_causes import scrap_root_causes
+from millwright.models.root_causes import rank_patterns, scrap_root_causes
 from millwright.operators.versions import current_readings
 from millwright.schemas import LINE, LINE_DAY, MAINTENANCE, TELEMETRY
 from millwright.sources.tables import read_events, read_readings
@@ -84,10 +84,17 @@ def test_forecasts_exist_for_odd_lines_and_ignore_later_readings(spark):
     rows = [reading(at(days=day), line_id=line, produced_qty=made) for line, (day, made) in history.items()]
     rows += [reading(at(days=8), line_id=line, produced_qty=999) for line in (*history, "new")]
     forecast = forecast_week(current_readings(frame(spark, rows, TELEMETRY)), TRAINING_CUTOFF)
-    expected = [(line, 30.0 if line == "one day" else 0.0) for line in history]
+    expected = [("long gone", 50.0), ("negative", 0.0), ("one day", 30.0), ("unknown", 0.0)]
     assert_same_rows(forecast.select("line_id", "forecast_produced"), 7 * expected)
 
 
+def test_a_forecast_learns_from_all_history_and_a_stray_date_does_not_drown_it(spark):
+    rows = [reading(at(days=day), produced_qty=100 if day < -49 else 10) for day in range(-119, 7)]
+    rows.append(reading(datetime(1970, 1, 1), produced_qty=1))
+    forecast = forecast_week(current_readings(frame(spark, rows, TELEMETRY)), TRAINING_CUTOFF)
+    assert rows_of(forecast, "forecast_produced") == 7 * [(100.0,)]
+
+
 def split_jobs(data_dir):
     events = stated(data_dir, "current_events").to_pandas()
     jobs = events[events.start_time.notna() & (events.downtime_min >= 0)]
@@ -116,6 +123,20 @@ def test_costs_are_predicted_from_little_or_no_history(spark, costs):
     assert_same_rows(predicted, [("new", 1e6, max(costs, default=0.0))])
 
 
+def test_the_rarest_of_many_parts_and_types_get_their_own_price(spark):
+    def job(name, part, kind, cost, day=0):
+        described = {"parts_used": part, "maintenance_type": kind, "downtime_min": 60}
+        return booking(name, start_time=at(days=day), cost_eur=cost, **described)
+
+    rows = [job(f"E{number}", f"P{number % 1200}", f"T{number % 60}", 100.0) for number in range(4800)]
+    rows += [job(f"part {number}", "DEAR", f"T{number}", 900.0) for number in range(2)]
+    rows += [job(f"type {number}", f"P{number}", "rare", 500.0) for number in range(7, 9)]
+    asked = {"dear part": ("DEAR", "T5", 900.0), "rare type": ("P20", "rare", 500.0), "usual": ("P30", "T30", 100.0)}
+    rows += [job(name, *values, day=9) for name, values in asked.items()]
+    predicted = estimate_costs(frame(spark, rows, MAINTENANCE), TRAINING_CUTOFF)
+    assert_same_rows(predicted, [(name, cost, cost) for name, (*_, cost) in asked.items()], tolerance=0.05)
+
+
 def test_regimes_are_compact_and_centred(spark, plant_data):
     readings = stated(plant_data, "current_readings").to_pandas().dropna(subset=DIMENSIONS)
     clustered = readings.merge(operating_regime_clusters(spark, plant_data).toPandas(), how="outer", validate="1:1")
@@ -198,6 +219,13 @@ def test_planted_causes_of_scrap_come_first(spark, tmp_path):
     }
 
 
+def test_every_pattern_with_evidence_is_ranked(spark):
+    lines = [(f"L{number:03d}", "P", 50, 5000, 1500 + number if number < 300 else 50) for number in range(900)]
+    tally = spark.createDataFrame(lines, "line string, product_id string, readings long, produced long, scrap long")
+    expected = [(300 - number, f"line=L{number:03d}") for number in range(300)]
+    assert_same_rows(rank_patterns(tally).select("position", "pattern"), expected)
+
+
 def test_causes_are_ranked_and_raise_scrap(spark, any_data):
     causes = scrap_root_causes(spark, any_data).toPandas().sort_values("position")
     assert list(causes.position) == list(range(1, len(causes) + 1))
