@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import quoted
+
 ASIDE = "aside_"
 ROW_KEY = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
 
@@ -32,19 +34,15 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
 
     A generator unpacks the struct. Catalyst cannot move a filter through it, and so never computes it twice.
     """
-    others = map(_quoted, rows.drop(*names).columns)
+    others = map(quoted, rows.drop(*names).columns)
     return rows.select(*others, F.inline(F.array(struct)).alias(*names))
 
 
 def set_aside(rows: DataFrame) -> list[Column]:
     """The caller's columns under names that an operator's working columns never have."""
-    return [_quoted(name).alias(ASIDE + name) for name in rows.columns]
+    return [quoted(name).alias(ASIDE + name) for name in rows.columns]
 
 
 def restored(rows: DataFrame) -> list[Column]:
     """The columns that were ``set_aside``, under their own names."""
-    return [_quoted(name).alias(name.removeprefix(ASIDE)) for name in rows.columns if name.startswith(ASIDE)]
-
-
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+    return [quoted(name).alias(name.removeprefix(ASIDE)) for name in rows.columns if name.startswith(ASIDE)]
