@@ -14,6 +14,10 @@ from millwright.schemas import BOOLEAN, DATE, DOUBLE, INT, TEXT, TIME, Feed, ext
 CSV_DIALECT = {"escape": '"'}
 MISCOUNTED = "_miscounted"
 
+# Spark's parser aborts the job at 20,480 cells, which no line up to this length can have.
+SHORT_LINE_BYTES = 16_384
+QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+
 # What the text of a cell must look like, by the type of its column.
 CELL_FORMS = {
     INT: r"[-+]?\d+",
@@ -32,7 +36,8 @@ def text_schema(feed: Feed) -> StructType:
 def split_cells(line: Column, feed: Feed) -> Column:
     """A struct of the line's cells; its ``MISCOUNTED`` field is set if there are too few or too many."""
     cells = extend(text_schema(feed), **{MISCOUNTED: TEXT})
-    return F.from_csv(line, cells.simpleString(), {**CSV_DIALECT, "columnNameOfCorruptRecord": MISCOUNTED})
+    bounded = F.when(F.octet_length(line) <= SHORT_LINE_BYTES, line).otherwise(_first_cells(line, len(cells)))
+    return F.from_csv(bounded, cells.simpleString(), {**CSV_DIALECT, "columnNameOfCorruptRecord": MISCOUNTED})
 
 
 def typed_cell(text: Column, kind: DataType) -> Column:
@@ -40,3 +45,14 @@ def typed_cell(text: Column, kind: DataType) -> Column:
     if kind == TEXT:
         return text
     return F.when(text.rlike(rf"\A{CELL_FORMS[kind]}\z"), text.try_cast(kind))
+
+
+def _first_cells(line: Column, count: int) -> Column:
+    """The line cut off after so many cells. A cell with stray quotes is quoted, so that no parser can find more."""
+
+    def sealed(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(rf'\A(?:{QUOTED_CELL}|[^"]*+)\z'), cell).otherwise(quoted)
+
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({QUOTED_CELL}|[^,]*+),"))
+    return F.array_join(F.transform(F.slice(cells, 1, count), sealed), ",")

@@ -1,18 +1,25 @@
 """Restoring delivered CSV files from their archive table, which holds one row per line of text."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millwright.operators.lookups import join_lookup
 from millwright.operators.skew import shuffle_partitions
+from millwright.operators.staging import Measured, stage_measured
 from millwright.schemas import FEEDS, LONG, TEXT, Feed, schema
 from millwright.session import run_together
-from millwright.sources.folders import scratch_path
+from millwright.sources.folders import Folder, scratch_path
 
 ARCHIVE = schema(source_file=TEXT, line_no=LONG, raw_line=TEXT)
 LINES_PER_PIECE = 500_000
+# A name may be too long for any path. Pieces are filed under its digest, and a manifest beside them has the name.
+MANIFEST = "_manifest/names"
+NAMES = schema(digest=TEXT, source_file=TEXT)
+PIECE = r"\A(.*)/piece=-?\d+_([0-9a-f]{64})/[^/]+\z"
 # Readers pass over a blank first line and a byte order mark, which would turn a wrong header into none.
 UNREADABLE_HEADER = r"\A(?:[\x00-\x20]*\z|\uFEFF)"
 HEADER_STAND_IN = "<no header>"
@@ -22,7 +29,7 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
     """Write archived lines out as CSV files in a new folder.
 
     A long file is cut into pieces that each begin with its header, so that no task writes more than
-    ``lines_per_piece`` lines. ``delivered_name`` gives every piece the name of the original file.
+    ``lines_per_piece`` lines. ``with_delivered_names`` gives every piece the name of the original file.
     """
     line_no = F.col("line_no")
     lines = archive.withColumn("index", F.floor(line_no / lines_per_piece))
@@ -34,38 +41,67 @@ def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_
         .distinct()
     )
     readable = F.when(~F.col("header").rlike(UNREADABLE_HEADER), F.col("header")).otherwise(HEADER_STAND_IN)
-    (
+    pieces = (
         lines.where(line_no != 1)
         .unionByName(headers.select("source_file", "index", readable.alias("raw_line")), allowMissingColumns=True)
-        .select(F.concat_ws("_", "index", F.url_encode("source_file")).alias("piece"), "line_no", "raw_line")
+        .select(F.concat_ws("_", "index", _digest()).alias("piece"), "line_no", "raw_line")
         # Files cost time however small they are, so the tasks are not to be merged by size.
         .repartition(shuffle_partitions(archive), "piece")
         .sortWithinPartitions("piece", line_no.asc_nulls_first())
         .drop("line_no")
-        .write.partitionBy("piece")
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
+    )
+    names = archive.select("source_file").distinct().withColumn("digest", _digest())
+    run_together(
+        archive.sparkSession,
+        lambda: pieces.write.mode("append").partitionBy("piece").option("maxRecordsPerFile", 0).text(folder),
+        lambda: names.write.parquet(f"{folder}/{MANIFEST}"),
     )
 
 
 def restore_deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> str:
     """Restore the archived files of some feeds to scratch space; returns a folder with a subfolder per feed."""
     folder = scratch_path(spark, "deliveries")
+    steps = (partial(restore_files, read_archive(spark, data_dir, feed), f"{folder}/{feed.name}") for feed in feeds)
+    run_together(spark, *steps)
+    return folder
 
-    def restore(feed: Feed) -> None:
-        archive = spark.read.schema(ARCHIVE).parquet(f"{data_dir}/{feed.name}_csv.parquet")
-        restore_files(archive, f"{folder}/{feed.name}")
 
-    run_together(spark, *(partial(restore, feed) for feed in feeds))
-    return folder
+def land_new_files(archive: DataFrame, folder: str) -> str:
+    """Restore the files that are not yet in the folder's ``landing``, where they appear at once. Returns its path."""
+    spark = archive.sparkSession
+    parent, landing, delivery = Folder(spark, folder), Folder(spark, f"{folder}/landing"), uuid.uuid4().hex
+    if earlier := [f"{landing.path}/{name}" for name in landing.names()]:
+        archive = join_lookup(archive, _names(spark, earlier), ["source_file"], "left").where("digest IS NULL")
+    landing.create()
+    if not earlier or not archive.isEmpty():
+        restore_files(archive.select(ARCHIVE.names), f"{folder}/restoring/{delivery}")
+        parent.rename(f"restoring/{delivery}", f"landing/{delivery}")
+    return landing.path
+
+
+def read_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return spark.read.schema(ARCHIVE).parquet(f"{data_dir}/{feed.name}_csv.parquet")
+
+
+def with_delivered_names(files: DataFrame) -> Measured:
+    """Add to rows with a ``path`` the ``source_file``: the file's own name, or the original's for a restored piece."""
+    path = _unescape(F.col("path"))
+    folder, digest = (F.when(path.rlike(PIECE), F.regexp_extract(path, PIECE, group)) for group in (1, 2))
+    named = stage_measured(files.withColumn("source_file", F.substring_index(path, "/", -1)), at=F.collect_set(folder))
+    if not named.metrics["at"]:
+        return named
+    originals = _names(files.sparkSession, named.metrics["at"]).withColumnRenamed("source_file", "original").distinct()
+    joined = named.frame.withColumn("digest", F.coalesce(digest, "path")).join(originals, "digest", "left")
+    renamed = joined.withColumn("source_file", F.coalesce("original", "source_file"))
+    return stage_measured(renamed.select(named.frame.columns))
+
+
+def _names(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(NAMES).parquet(*(f"{folder}/{MANIFEST}" for folder in folders))
 
 
-def delivered_name(uri: Column) -> Column:
-    """The name under which a file was delivered: its own, or the original's for a restored piece."""
-    path = _unescape(uri)
-    piece = r"/piece=-?\d+_([^/]*)/[^/]+\z"
-    original = F.url_decode(_unescape(F.regexp_extract(path, piece, 1)))
-    return F.when(path.rlike(piece), original).otherwise(F.substring_index(path, "/", -1))
+def _digest() -> Column:
+    return F.sha2("source_file", 256)
 
 
 def _unescape(text: Column) -> Column:

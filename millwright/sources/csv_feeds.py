@@ -3,16 +3,17 @@
 Files are read as splittable text, so one huge file is shared among many tasks like any other input.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.cells import CSV_DIALECT, MISCOUNTED, split_cells, text_schema, typed_cell
+from millwright.functions.cells import MISCOUNTED, split_cells, typed_cell
 from millwright.functions.columns import any_of, flag, present
 from millwright.operators.lookups import join_lookup
 from millwright.schemas import FEEDS, TEXT, Feed
-from millwright.sources.archives import delivered_name
+from millwright.sources.archives import with_delivered_names
 from millwright.sources.tables import BATCH_BYTES, file_stream
 
 # Why a line is rejected, in order of precedence.
@@ -38,10 +39,12 @@ def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTE
 
 
 def read_lenient(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Every data line by position, whatever the header says; unfit and missing cells are null."""
-    reader = spark.read.schema(text_schema(feed)).options(**CSV_DIALECT)
-    cells = reader.csv(path, header=True, mode="PERMISSIVE", recursiveFileLookup=True)
-    return cells.select([typed_cell(F.col(field.name), field.dataType).alias(field.name) for field in feed.fields])
+    """Every data line by position, whatever the header says; unfit and missing cells are null, extra ones ignored."""
+    # The CSV reader is here only to skip the headers. With a separator that no file holds, it leaves lines whole.
+    whole_lines = spark.read.schema("raw_line string").options(sep=uuid.uuid4().hex, quote="", header=True)
+    lines = whole_lines.csv(path, recursiveFileLookup=True)
+    typed = (typed_cell(F.col("cells")[field.name], field.dataType).alias(field.name) for field in feed.fields)
+    return lines.select(split_cells(F.col("raw_line"), feed).alias("cells")).select(*typed)
 
 
 def parse_lines(lines: DataFrame, feed: Feed, layout: str | None = None) -> DataFrame:
@@ -76,9 +79,8 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
             _on_first_line(line == feed.header).alias("header_ok"),
             _on_first_line(F.xxhash64(line)).alias("first_line_hash"),
         )
-        .withColumn("source_file", delivered_name(F.col("path")))
     )
-    return parse_lines(join_lookup(lines.where(line != ""), files, ["path"]), feed).select(
+    return parse_lines(join_lookup(lines.where(line != ""), with_delivered_names(files), ["path"]), feed).select(
         *feed.columns,
         "source_file",
         "path",
@@ -122,7 +124,7 @@ def validate_files(lines: DataFrame, feed: Feed) -> DataFrame:
             count_below_header(is_malformed).alias("malformed_lines"),
         )
     )
-    files = pieces.groupBy(delivered_name(F.col("path")).alias("source_file")).agg(
+    files = with_delivered_names(pieces).frame.groupBy("source_file").agg(
         F.bool_and("header_ok").alias("header_ok"),
         F.sum("data_lines").alias("data_lines"),
         F.sum("malformed_lines").alias("malformed_lines"),

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import sums
 from millwright.plans.loads import QUARANTINE, judged_schema, load_lines
 from millwright.schemas import LONG, TELEMETRY, TEXT, TIME, schema
-from millwright.sources.archives import restore_deliveries
-from millwright.sources.csv_feeds import NULL_KEY, feed_paths, stream_lines
+from millwright.sources.archives import land_new_files, read_archive
+from millwright.sources.csv_feeds import NULL_KEY, stream_lines
 from millwright.streaming.live import LiveTable
 
 LINE_COUNTS = ("data_lines", "quarantined", "null_key", "loaded")
@@ -54,7 +54,10 @@ class TelemetryIngest(LiveTable):
         )
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archived telemetry files into the loaded table and the quarantine; returns the ledger per file."""
-    folder = feed_paths(restore_deliveries(spark, data_dir, [TELEMETRY]))[TELEMETRY]
-    return TelemetryIngest(spark).catch_up(stream_lines(spark, folder))
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the archived telemetry files into the loaded table and the quarantine; returns the ledger per file.
+
+    Called again with the same ``output_dir``, it goes on where it stopped and loads no file twice.
+    """
+    job = TelemetryIngest(spark, output_dir)
+    return job.catch_up(stream_lines(spark, land_new_files(read_archive(spark, data_dir, TELEMETRY), job.folder)))

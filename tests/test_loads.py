@@ -17,8 +17,8 @@ from millwright.plans.loads import (
     validate_feeds,
 )
 from millwright.schemas import MAINTENANCE, TELEMETRY
-from millwright.sources.archives import restore_files
-from millwright.sources.csv_feeds import BAD_CELL, BAD_HEADER, CELL_COUNT, NULL_KEY
+from millwright.sources.archives import ARCHIVE, restore_files
+from millwright.sources.csv_feeds import BAD_CELL, BAD_HEADER, CELL_COUNT, NULL_KEY, read_lenient
 from tests.support import (
     assert_as_stated,
     assert_same_rows,
@@ -151,3 +151,25 @@ def test_lenient_reading_keeps_what_it_can_and_serves_sql(spark, tmp_path):
         spark.sql("SELECT event_id, downtime_min, cost_eur FROM bookings"),
         [("short", None, None), ("E1", None, -1.5), ("unfit", None, 3.0)],
     )
+
+
+@pytest.mark.parametrize("surplus", ["," * 100_000, ',a"b,"c""' * 50_000, ',"' + "," * 100_000], ids=len)
+def test_a_line_of_any_width_stops_nothing(spark, tmp_path, surplus):
+    wide, many_parts = GOOD + surplus, csv_line(MAINTENANCE, booking("E2", parts_used="A," * 100_000))
+    write_csv(tmp_path / "in/a.csv", MAINTENANCE, wide, many_parts)
+    write_csv(tmp_path / "in/b.csv", MAINTENANCE, GOOD, header=wide)
+
+    result = load(spark, tmp_path)
+    assert rows_of(result.rows, "event_id", "parts_used") == [("E2", "A," * 100_000)]
+    assert_same_rows(result.quarantine.select("raw_line", "reason"), [(wide, CELL_COUNT), (GOOD, BAD_HEADER)])
+    verdicts = validate_feeds(spark, {MAINTENANCE: str(tmp_path / "in")})
+    assert rows_of(verdicts, "source_file", "data_lines", "malformed_lines") == [("a.csv", 2, 1), ("b.csv", 1, 0)]
+    lenient = read_lenient(spark, str(tmp_path / "in"), MAINTENANCE)
+    assert rows_of(lenient, "event_id", "cost_eur") == [("E1", -1.5), ("E1", -1.5), ("E2", None)]
+
+
+def test_a_file_is_restored_under_any_name(spark, tmp_path):
+    names = ["Нижегородский-сборочный-завод-" * 7 + ".csv", "工場🏭" * 2000, "../a/b %2F+.csv", "_hidden", ""]
+    lines = [(name, number, line) for name in names for number, line in enumerate([MAINTENANCE.header, GOOD], 1)]
+    restore_files(spark.createDataFrame(lines, ARCHIVE), str(tmp_path / "in/a b%"))
+    assert_same_rows(load(spark, tmp_path).rows.select("source_file"), [(name,) for name in names])
