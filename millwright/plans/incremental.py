@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from millwright.facts.shifts import MAINTENANCE_INPUTS, facts_from_feeds
 from millwright.functions.times import date_of, during
+from millwright.operators.lookups import join_lookup
+from millwright.operators.staging import stage_measured
 from millwright.operators.versions import require_keys
-from millwright.schemas import DATE, INT, LONG, MAINTENANCE, SHIFT_FACTS, TELEMETRY, Feed, extend, schema
+from millwright.schemas import DATE, INT, LINE_DAY, LONG, MAINTENANCE, SHIFT_FACTS, TELEMETRY, Feed, extend, schema
+from millwright.sources.batch_log import BatchLog
 from millwright.sources.folders import Folder, scratch_path
 from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import read_feed
@@ -31,8 +34,8 @@ def as_delivery(telemetry: DataFrame, maintenance: DataFrame) -> DataFrame:
 class IncrementalFacts:
     """A fact table, with each date's ``last_run``, kept beside the delivered rows that it is built from.
 
-    A run lands its rows by date and builds those dates again from everything landed for them. Both steps
-    overwrite, so a run that was stopped is simply started again.
+    A run lands its rows by date, and builds the days of the lines it touches again from everything landed for
+    them. Neither step minds being repeated, so a run that was stopped is simply started again.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -51,16 +54,25 @@ class IncrementalFacts:
         """``apply`` for feeds that ``as_delivery`` has put together."""
         if self.is_finished(run):
             return set()
-        dates = self._landed.land(delivery, run)
+        self.facts.recover()
+        dates = BatchLog(self._landed).add(delivery, run)
         landed = self._landed.read(dates)
-        readings, bookings = landed.select(*TELEMETRY.types()), landed.select(*MAINTENANCE_INPUTS)
         # One row per touched date, so the calendar bounds the broadcast.
         last_runs = F.broadcast(landed.groupBy("date").agg(F.max("batch").cast("int").alias("last_run")))
-        self.facts.replace(dates, facts_from_feeds(readings, bookings).join(last_runs, "date"))
+        self.facts.rewrite(dates, self._renewed(dates, landed, run).join(last_runs, "date"))
         self._ledger.write_note(str(run))
         log.info("run %d rebuilt %d dates", run, len(dates))
         return dates
 
+    def _renewed(self, dates: set[str], landed: DataFrame, run: int) -> DataFrame:
+        """The facts of the dates: built anew for the lines that the run touches, and as stored for the others."""
+        if self.facts.partitions().isdisjoint(dates):
+            return _facts_of(landed)
+        delivered = landed.where(F.col("batch") == run).select(*LINE_DAY, F.lit(True).alias("touched"))
+        touched = stage_measured(delivered.distinct())
+        others = join_lookup(self.facts.read(dates), touched, LINE_DAY, "left").where("touched IS NULL")
+        return _facts_of(join_lookup(landed, touched, LINE_DAY)).unionByName(others.select(SHIFT_FACTS.names))
+
 
 def incremental_shift_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Sequence[date] = DELIVERY_CUTS
@@ -74,5 +86,9 @@ def incremental_shift_facts(
     return table.facts.read()
 
 
+def _facts_of(landed: DataFrame) -> DataFrame:
+    return facts_from_feeds(landed.select(*TELEMETRY.types()), landed.select(*MAINTENANCE_INPUTS))
+
+
 def _dated(rows: DataFrame, feed: Feed, time: str) -> DataFrame:
     return require_keys(rows, [*feed.key, time]).withColumn("date", date_of(time))

@@ -1,21 +1,26 @@
 """Stored tables of current readings and current maintenance events, and the merges that keep them so."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.times import date_of, during
-from millwright.operators.staging import stage
+from millwright.operators.lookups import join_lookup
+from millwright.operators.staging import Measured, stage_measured
 from millwright.operators.versions import RECEIPT, keep_latest, require_keys
 from millwright.plans.loads import load_telemetry_csv
-from millwright.schemas import DATE, MAINTENANCE, READING_KEY, TELEMETRY, TIME, extend
+from millwright.schemas import DATE, INT, MAINTENANCE, READING_KEY, TELEMETRY, TEXT, TIME, extend, schema
 from millwright.session import run_together
+from millwright.sources.batch_log import fragmented
 from millwright.sources.folders import scratch_path
 from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import read_feed, read_readings
 
+EVENT_DATES = schema(event_id=TEXT, date=DATE, bucket=INT)
+INDEX_BUCKETS = 32
+
 
 class ReadingStore:
     """One row of telemetry fields per reading, partitioned by date."""
@@ -62,11 +67,17 @@ class EventChange:
 
 
 class EventStore:
-    """The current version of each maintenance event and when it was first seen, partitioned by start date."""
+    """The current version of each maintenance event and when it was first seen, partitioned by start date.
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    An index in hash buckets lists the dates that each event has had, so a merge opens only those. It is written
+    first and only grows, so it is never behind the events. A store must always be opened with the same ``buckets``.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = INDEX_BUCKETS):
         columns = extend(MAINTENANCE.table_schema, first_received_at=TIME, date=DATE)
         self.table = PartitionedTable(spark, output_dir, "current_events", columns)
+        self._index = PartitionedTable(spark, output_dir, "event_dates", EVENT_DATES, "bucket")
+        self._bucket = F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -75,16 +86,26 @@ class EventStore:
         """Work out a merge without storing it. A corrected start moves an event, touching both its dates."""
         self.table.recover()
         keyed = require_keys(delivery, MAINTENANCE.key)
-        incoming = stage(_latest_events(keyed.withColumn("first_received_at", F.col("received_at"))))
-        superseded = self.table.read().join(incoming, "event_id", "semi")
-        dates = self.table.partitions_of(incoming.unionByName(superseded))
-        return EventChange(dates, _latest_events(self.table.read(dates).unionByName(incoming)))
+        latest = _latest_events(keyed.withColumn("first_received_at", F.col("received_at")))
+        incoming = stage_measured(latest, buckets=F.collect_set(self._bucket.cast("string")))
+        dates = self._dates_of(incoming)
+        return EventChange(dates, _latest_events(self.table.read(dates).unionByName(incoming.frame)))
 
     def merge(self, delivery: DataFrame) -> None:
         """Upsert a delivery. Neither its order among deliveries nor merging it twice changes the outcome."""
         change = self.prepare(delivery)
         self.table.rewrite(change.dates, change.events)
 
+    def _dates_of(self, incoming: Measured) -> set[str]:
+        """Enter the events in the index, and return every date that it lists for them."""
+        index, buckets = self._index, set(incoming.metrics["buckets"])
+        index.recover()
+        if due := fragmented(index, buckets & index.partitions()):
+            index.rewrite(due, index.read(due).distinct())
+        index.append(incoming.frame.select("event_id", "date", self._bucket.alias("bucket")))
+        ids = replace(incoming, frame=incoming.frame.select("event_id"))
+        return self.table.partitions_of(join_lookup(index.read(buckets), ids, ["event_id"]))
+
 
 def merge_csv_into_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the current readings, upsert the archived telemetry files, and tell what happened to each key."""

@@ -1,7 +1,7 @@
 """Partitioned Parquet tables that jobs replace in whole or in part, and can resume after a stop."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -38,6 +38,9 @@ class PartitionedTable:
         """The table's own folder; nothing else in the output folder is ever replaced."""
         return f"{self.output_dir}/{self.name}"
 
+    def partition_path(self, partition: str) -> str:
+        return f"{self.path}/{self.partition_column}={partition}"
+
     def partitions(self) -> set[str]:
         """The partitions stored so far, from the folder names alone."""
         prefix = f"{self.partition_column}="
@@ -55,7 +58,7 @@ class PartitionedTable:
         wanted = stored if partitions is None else stored.intersection(partitions)
         if not wanted:
             return literal_rows(self.spark, [], self.schema)
-        paths = [self.path] if wanted == stored else map(self._partition_path, sorted(wanted))
+        paths = [self.path] if wanted == stored else map(self.partition_path, sorted(wanted))
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(self.schema.fieldNames())
 
@@ -69,7 +72,7 @@ class PartitionedTable:
         stale = self.partitions().intersection(partitions)
         for emptied in stale - self._write_partitions(self._balanced(rows), "overwrite"):
             nothing = literal_rows(self.spark, [], self.schema).drop(self.partition_column)
-            nothing.write.parquet(self._partition_path(emptied), mode="overwrite")
+            nothing.write.parquet(self.partition_path(emptied), mode="overwrite")
 
     def rewrite(self, partitions: Iterable[str], rows: DataFrame) -> DataFrame:
         """Replace some partitions with rows that were derived from them, so that a stop loses nothing.
@@ -86,16 +89,6 @@ class PartitionedTable:
         self.recover()
         return self.spark.read.schema(rows.schema).parquet(self._journal)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """Rewrite the partitions that the changes touch with ``combine`` of their rows and the changes together."""
-        self.recover()
-        if not self.partitions():
-            return self._write_partitions(self._balanced(combine(changes)), "overwrite")
-        touched = self.partitions_of(changes)
-        if touched:
-            self.rewrite(touched, combine(self.read(touched).unionByName(changes)))
-        return touched
-
     def recover(self) -> None:
         """Finish a rewrite that was stopped after its journal was complete."""
         journal = Folder(self.spark, self._journal)
@@ -107,11 +100,9 @@ class PartitionedTable:
     def land(self, rows: DataFrame, batch: int) -> set[str]:
         """Add a numbered delivery to a table with a ``batch`` column; returns the partitions it touches.
 
-        Each delivery has its own folders, so landing it again doubles nothing.
-        A delivery spans few partitions, so its rows are written from where they are, without a shuffle.
+        The table is partitioned by that column, so landing a delivery again doubles nothing.
         """
-        nested = [] if self.partition_column == "batch" else ["batch"]
-        return self._write_partitions(rows.withColumn("batch", F.lit(batch)), "overwrite", *nested)
+        return self._write_partitions(rows.withColumn("batch", F.lit(batch)), "overwrite")
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows to a table in which repeats do no harm; returns the partitions they touch."""
@@ -121,9 +112,6 @@ class PartitionedTable:
     def _journal(self) -> str:
         return f"{self.path}_journal"
 
-    def _partition_path(self, partition: str) -> str:
-        return f"{self.path}/{self.partition_column}={partition}"
-
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self.partition_column).cast("string"), F.lit(NULL_PARTITION))
 
@@ -131,13 +119,13 @@ class PartitionedTable:
         """Give a small partition one file, and spread a large one over many tasks."""
         return rows.hint("rebalance", self.partition_column)
 
-    def _write_partitions(self, rows: DataFrame, mode: str, *nested: str) -> set[str]:
+    def _write_partitions(self, rows: DataFrame, mode: str) -> set[str]:
         metrics = {"written": F.collect_set(self._partition_name())}
-        return set(self._write(rows, metrics, *nested, mode=mode, partitionOverwriteMode="dynamic")["written"])
+        return set(self._write(rows, metrics, mode=mode, partitionOverwriteMode="dynamic")["written"])
 
-    def _write(self, rows: DataFrame, metrics: dict[str, Column], *nested: str, **options: str) -> dict:
+    def _write(self, rows: DataFrame, metrics: dict[str, Column], **options: str) -> dict:
         watched, results = observed(rows, **metrics)
-        writer = watched.select(self.schema.fieldNames()).write.partitionBy(self.partition_column, *nested)
+        writer = watched.select(self.schema.fieldNames()).write.partitionBy(self.partition_column)
         writer.save(self.path, format="parquet", **options)
         return results()
 

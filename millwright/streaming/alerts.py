@@ -1,11 +1,14 @@
 """One alert per sustained spell of high vibration."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import flag
 from millwright.functions.times import date_of
+from millwright.operators.lookups import join_lookup
 from millwright.operators.sequences import run_pieces
 from millwright.operators.skew import with_even_slices
+from millwright.operators.staging import stage, stage_measured
 from millwright.operators.versions import require_keys
 from millwright.schemas import (
     DATE,
@@ -19,13 +22,14 @@ from millwright.schemas import (
     TIME,
     schema,
 )
+from millwright.sources.batch_log import BatchLog
 from millwright.sources.store import PartitionedTable, date_partition
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable
 
 VIBRATION_LIMIT = 4.0
 HITS_TO_ALERT = 3
-HITS = schema(timestamp=TIME, factory_id=TEXT, line_id=TEXT, date=DATE, vibration_mm_s=DOUBLE)
+HITS = schema(timestamp=TIME, factory_id=TEXT, line_id=TEXT, date=DATE, vibration_mm_s=DOUBLE, batch=LONG)
 ALERTS = schema(
     factory_id=TEXT, line_id=TEXT, alert_start=TIME, alert_end=TIME, hits=LONG, peak_vibration=DOUBLE, end_date=DATE
 )
@@ -43,28 +47,35 @@ def find_alerts(hits: DataFrame) -> DataFrame:
 
 
 class LiveVibrationAlerts(LiveTable):
-    """Keeps all hits, since a late one can start, prolong or join spells, and renews the alerts it can reach."""
+    """Keeps all hits, since a late one can start, prolong or join spells.
+
+    A batch looks again only at its own lines around its own dates, and rewrites only the dates whose alerts change.
+    """
 
     name = "live_vibration_alerts"
 
     def prepare(self, telemetry: DataFrame) -> DataFrame:
         hits = require_keys(telemetry, READING_KEY).where(F.col("vibration_mm_s") > VIBRATION_LIMIT)
-        return hits.withColumn("date", date_of("timestamp")).select(HITS.fieldNames())
+        return hits.withColumn("date", date_of("timestamp")).select(*READING_KEY, "date", "vibration_mm_s")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         hits, alerts = self.table("hits", HITS), self.table("alerts", ALERTS, "end_date")
         alerts.recover()
-        touched = hits.merge(batch, _strongest_per_reading)
+        touched = BatchLog(hits, _strongest_per_reading).add(batch, batch_id)
         if not touched:
             return
+        lines = stage_measured(hits.read(touched).where(F.col("batch") == batch_id).select(*LINE).distinct())
+
+        # A new hit can join spells of the dates next to its own. Stored alerts among them may reach further.
+        near = {date_partition(day, offset) for day in touched for offset in (-1, 0, 1)}
+        dates = near | _dates_reached(join_lookup(alerts.read(_since(alerts, min(near))), lines, LINE), near)
+        history = with_even_slices(join_lookup(hits.read(dates), lines, LINE), LINE, "timestamp")
+        stored = join_lookup(alerts.read(_since(alerts, min(dates))), lines, LINE)
+        changes = stage(_changes(stored, find_alerts(_strongest_per_reading(history))))
 
-        # A new hit reaches spells that ended as early as the day before. To rebuild those whole, go back
-        # to the start of the stored alerts among them, and one more day for spells still too short.
-        first_end = date_partition(min(touched), -1)
-        (first_start,) = alerts.read(_since(alerts, first_end)).agg(date_of(F.min("alert_start"))).first()
-        history = hits.read(_since(hits, min(date_partition(first_end, -1), str(first_start or first_end))))
-        found = find_alerts(with_even_slices(history, LINE, "timestamp"))
-        alerts.rewrite(_since(hits, first_end), found.where(F.col("end_date") >= date_of(F.lit(first_end))))
+        if changed := alerts.partitions_of(changes):
+            kept = alerts.read(changed).join(changes.where("is_stored"), [*LINE, "alert_start"], "anti")
+            alerts.rewrite(changed, kept.unionByName(changes.where("NOT is_stored").drop("is_stored")))
 
     def read(self) -> DataFrame:
         return self.table("alerts", ALERTS, "end_date").read().drop("end_date")
@@ -76,7 +87,26 @@ def stream_vibration_alerts(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _strongest_per_reading(hits: DataFrame) -> DataFrame:
-    return hits.groupBy(*READING_KEY, "date").agg(F.max("vibration_mm_s").alias("vibration_mm_s"))
+    return hits.groupBy(*READING_KEY, "date").agg(*(F.max(name).alias(name) for name in ("vibration_mm_s", "batch")))
+
+
+def _dates_reached(alerts: DataFrame, dates: set[str]) -> set[str]:
+    """All dates of the alerts that run on any of the given ones."""
+    days = F.sequence(date_of("alert_start"), "end_date").cast("array<string>")
+    reached = alerts.where(F.arrays_overlap(days, F.lit(sorted(dates)))).select(F.explode(days)).distinct()
+    return {day for (day,) in reached.collect()}
+
+
+def _changes(stored: DataFrame, found: DataFrame) -> DataFrame:
+    """The stored alerts that others now cover, and the found ones that none covers.
+
+    Spells only ever grow. One that is cut short, because it runs on beyond the dates looked at, is thus dropped.
+    """
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(found.withColumn("is_stored", F.lit(False)))
+    widest_first = map(F.desc, ("alert_end", "hits", "peak_vibration", "is_stored"))
+    before = Window.partitionBy(*LINE).orderBy("alert_start", *widest_first).rowsBetween(Window.unboundedPreceding, -1)
+    covered = flag(F.col("alert_end") <= F.max("alert_end").over(before))
+    return both.withColumn("covered", covered).where(F.col("covered") == F.col("is_stored")).drop("covered")
 
 
 def _since(table: PartitionedTable, first: str) -> set[str]:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import present
 from millwright.functions.rules import is_breakdown
 from millwright.functions.times import date_of
+from millwright.operators.lookups import join_lookup
 from millwright.operators.temporal import join_within, points_near
 from millwright.operators.versions import require_keys
 from millwright.schemas import DATE, LINE, LONG, MAINTENANCE, READING_KEY, SENSORS, TELEMETRY, schema
+from millwright.sources.batch_log import BatchLog
 from millwright.sources.store import date_partition
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable
@@ -39,8 +41,9 @@ class LiveBreakdownContext(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         landed = self.table("landed_rows", LANDED)
-        dates = _widened(landed.land(batch, batch_id), 1)
-        breakdowns = landed.read(dates).where(present("event_id"))
+        dates = _widened(BatchLog(landed).add(batch, batch_id), 1)
+        lines = landed.read(dates).where(F.col("batch") == batch_id).select(*LINE).distinct()
+        breakdowns = join_lookup(landed.read(dates).where(present("event_id")), lines, LINE)
         lead_up = (LINE, F.col("start_time") - LEAD_UP, F.col("start_time"), "timestamp")
         readings = points_near(breakdowns, landed.read(_widened(dates, -1)), *lead_up)
         pairs = join_within(

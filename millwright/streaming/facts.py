@@ -7,14 +7,15 @@ from millwright.facts.readings import with_oee
 from millwright.functions.columns import total, unless_negative
 from millwright.functions.rules import is_unplanned
 from millwright.functions.times import date_of
-from millwright.operators.versions import current_versions, require_keys
+from millwright.operators.versions import RECEIPT, keep_latest, require_keys
 from millwright.plans.incremental import IncrementalFacts, as_delivery
 from millwright.plans.upserts import EventStore
 from millwright.schemas import BOOLEAN, DATE, DOUBLE, LONG, MAINTENANCE, READING_KEY, TELEMETRY, TEXT, extend, schema
+from millwright.sources.batch_log import BatchLog
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable
 
-CLEAN_READINGS = extend(TELEMETRY.table_schema, oee_calculated=DOUBLE, is_high_performance=BOOLEAN, date=DATE)
+VERSIONS = extend(TELEMETRY.table_schema, oee_calculated=DOUBLE, is_high_performance=BOOLEAN, date=DATE, batch=LONG)
 DAILY_SPEND = schema(
     date=DATE,
     factory_id=TEXT,
@@ -27,7 +28,10 @@ DAILY_SPEND = schema(
 
 
 class LiveReadings(LiveTable):
-    """The latest version of each reading, whichever order the versions arrive in."""
+    """The latest version of each reading, whichever order the versions arrive in.
+
+    A batch only appends. Reading picks the latest version, and compaction drops the others for good.
+    """
 
     name = "live_readings"
 
@@ -35,10 +39,14 @@ class LiveReadings(LiveTable):
         return with_oee(require_keys(telemetry, READING_KEY)).withColumn("date", date_of("timestamp"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table("readings", CLEAN_READINGS).merge(batch, lambda versions: current_versions(versions, TELEMETRY))
+        BatchLog(self.table("readings", VERSIONS), self._latest).add(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table("readings", CLEAN_READINGS).read().drop("date")
+        return self._latest(self.table("readings", VERSIONS).read().drop("batch")).drop("date")
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        return keep_latest(versions, [*READING_KEY, "date"], RECEIPT)
 
 
 def stream_clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +93,6 @@ class LiveSpend(LiveTable):
             total(unless_negative("downtime_min")).alias("total_downtime_min"),
             total(unless_negative("cost_eur")).alias("total_cost_eur"),
         )
-        # Totals first: once the events are merged, a repeated batch cannot tell which dates they left.
         self.table("daily_spend", DAILY_SPEND).replace(change.dates, totals)
         store.table.rewrite(change.dates, change.events)
 

@@ -9,7 +9,8 @@ from millwright.functions.columns import flag
 from millwright.functions.times import date_of
 from millwright.operators.staging import stage
 from millwright.operators.versions import keep_latest, require_keys
-from millwright.schemas import BOOLEAN, LINE, READING_KEY, TELEMETRY, TIME, schema
+from millwright.schemas import BOOLEAN, INT, LINE, READING_KEY, TELEMETRY, TIME, extend, schema
+from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable
 
@@ -38,11 +39,14 @@ class LiveLineStatus(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = stage(batch)
         silent = F.col("last_seen") < lines.agg(F.max("last_seen")).scalar() - SILENT_AFTER
-        board = self.table("board", BOARD, "silent")
-        board.replace(board.partitions(), lines.withColumn("silent", silent))
+        self._board().replace(["0"], lines.withColumns({"silent": silent, "part": F.lit(0)}))
 
     def read(self) -> DataFrame:
-        return self.table("board", BOARD, "silent").read()
+        return self._board().read().drop("part")
+
+    def _board(self) -> PartitionedTable:
+        """One partition, which is swapped as a whole, so that a stop cannot leave a line in two states."""
+        return self.table("board", extend(BOARD, part=INT), "part")
 
 
 def stream_line_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

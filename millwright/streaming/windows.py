@@ -7,6 +7,7 @@ from millwright.functions.columns import ratio, sums
 from millwright.functions.times import date_of
 from millwright.operators.versions import require_keys
 from millwright.schemas import DATE, DOUBLE, LINE, LONG, READING_KEY, SENSORS, TELEMETRY, TEXT, TIME, schema
+from millwright.sources.batch_log import BatchLog
 from millwright.sources.tables import stream_feed
 from millwright.streaming.live import LiveTable
 
@@ -26,13 +27,13 @@ WINDOW_TOTALS = schema(
     max_vibration_mm_s=DOUBLE,
     max_temperature_c=DOUBLE,
     min_pressure_bar=DOUBLE,
-    last_batch=LONG,
+    batch=LONG,
 )
 SUMMED = ("row_count", "vibration_count", "vibration_sum", "temperature_count", "temperature_sum")
 
 
 class LiveSensorWindows(LiveTable):
-    """Mergeable totals per line and window. Each remembers its last batch, so that none is added twice."""
+    """Mergeable totals per line and window. A batch appends its own, and reading or compaction merges them."""
 
     name = "live_sensor_windows"
 
@@ -42,10 +43,6 @@ class LiveSensorWindows(LiveTable):
         return rows.withColumn("date", date_of("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        windows = self.table("windows", WINDOW_TOTALS)
-        windows.recover()
-        dates = windows.partitions_of(batch)
-        stored = windows.read(dates)
         arrived = batch.groupBy(WINDOW_KEY).agg(
             F.count("*").alias("row_count"),
             F.count("vibration_mm_s").alias("vibration_count"),
@@ -55,22 +52,11 @@ class LiveSensorWindows(LiveTable):
             F.max("vibration_mm_s").alias("max_vibration_mm_s"),
             F.max("temperature_c").alias("max_temperature_c"),
             F.min("pressure_bar").alias("min_pressure_bar"),
-            F.lit(batch_id).cast("long").alias("last_batch"),
         )
-        not_yet_added = arrived.join(stored.where(F.col("last_batch") == batch_id), WINDOW_KEY, "anti")
-        merged = (
-            stored.unionByName(not_yet_added)
-            .groupBy(WINDOW_KEY)
-            .agg(
-                *sums(*SUMMED),
-                *(F.max(name).alias(name) for name in ("max_vibration_mm_s", "max_temperature_c", "last_batch")),
-                F.min("min_pressure_bar").alias("min_pressure_bar"),
-            )
-        )
-        windows.rewrite(dates, merged)
+        BatchLog(self.table("windows", WINDOW_TOTALS), _merged).add(arrived, batch_id)
 
     def read(self) -> DataFrame:
-        windows = self.table("windows", WINDOW_TOTALS).read()
+        windows = _merged(self.table("windows", WINDOW_TOTALS).read())
         return windows.select(
             *LINE,
             "window_start",
@@ -86,3 +72,11 @@ class LiveSensorWindows(LiveTable):
 def stream_sensor_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each line's machine health over sliding two-hour windows of event time, however late the rows come."""
     return LiveSensorWindows(spark, output_dir).catch_up(stream_feed(spark, data_dir, TELEMETRY))
+
+
+def _merged(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(WINDOW_KEY).agg(
+        *sums(*SUMMED),
+        *(F.max(name).alias(name) for name in ("max_vibration_mm_s", "max_temperature_c", "batch")),
+        F.min("min_pressure_bar").alias("min_pressure_bar"),
+    )

@@ -59,6 +59,25 @@ def stopped_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
     assert isinstance(stop.value, Stop) or "tests.support.Stop" in str(stop.value)
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the code within has finished, holds the physical plan of every action it ran."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(100)
+        return [latest.apply(place) for place in range(latest.size())]
+
+    earlier = {execution.executionId() for execution in executions()}
+    yield plans
+    plans += [each.physicalPlanDescription() for each in executions() if each.executionId() > max(earlier, default=-1)]
+
+
+def rows_by_file(folder: Path) -> dict[Path, int]:
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}
+
+
 def files_by_partition(table: Path) -> dict[str, set[str]]:
     """The data files of each partition; every write gives its files new names."""
     return {part.name.split("=")[1]: {file.name for file in part.glob("*.parquet")} for part in table.glob("*=*")}

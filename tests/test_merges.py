@@ -71,6 +71,15 @@ def test_a_merge_stopped_while_replacing_a_partition_loses_no_event(spark, tmp_p
     ]
 
 
+def test_a_merge_opens_only_the_dates_of_its_own_events(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path))
+    store.merge(frame(spark, [booking(f"E{day}", start_time=at(days=day)) for day in range(3)], MAINTENANCE))
+    # Made-up damage, on which any scan of the last date would fail.
+    (tmp_path / "current_events/date=2026-03-04/part-damaged.parquet").write_text("not Parquet")
+    store.merge(frame(spark, [booking("E0", start_time=at(days=1), received_at=at(days=5))], MAINTENANCE))
+    assert rows_of(store.table.read(["2026-03-02", "2026-03-03"]).select(F.day("date"))) == [(3,), (3,)]
+
+
 def test_an_incomplete_journal_is_never_applied(spark, tmp_path):
     store = EventStore(spark, str(tmp_path))
     store.merge(frame(spark, [booking("first")], MAINTENANCE))

@@ -8,9 +8,11 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millwright.functions.columns import present
-from millwright.schemas import MAINTENANCE, TELEMETRY
+from millwright.schemas import LONG, MAINTENANCE, TELEMETRY, schema
+from millwright.sources.batch_log import FEWEST_WRITES, BatchLog
 from millwright.sources.csv_feeds import stream_lines
 from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import stream_feed
@@ -18,7 +20,7 @@ from millwright.streaming.alerts import LiveVibrationAlerts
 from millwright.streaming.breakdowns import LiveBreakdownContext
 from millwright.streaming.facts import LiveReadings, LiveShiftFacts, LiveSpend
 from millwright.streaming.health import LiveLineStatus
-from millwright.streaming.ingest import TelemetryIngest
+from millwright.streaming.ingest import TelemetryIngest, stream_csv_ingest
 from millwright.streaming.windows import LiveSensorWindows
 from tests.support import (
     Stop,
@@ -27,14 +29,17 @@ from tests.support import (
     assert_same_rows,
     at,
     booking,
+    csv_line,
     files_by_partition,
     reading,
     rewritten,
+    rows_by_file,
     rows_of,
     session_sharing,
     split_rows,
     stopped_at,
     write_csv,
+    write_data,
 )
 
 JOBS = {
@@ -80,6 +85,51 @@ def test_shuffled_batches_with_a_repeated_one(spark, tmp_path, messy_data, name)
     assert_as_stated(result, messy_data, name)
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "stream_line_status"])
+def test_compaction_changes_nothing(spark, tmp_path, messy_data, name):
+    job, feeds = JOBS[name]
+    for batch in range(2):
+        for feed in feeds:
+            arrive(tmp_path, feed, split_rows(messy_data, feed, 2)[batch])
+        with patch("millwright.sources.batch_log.MOST_WRITES", 1):
+            result = job(spark, str(tmp_path / "out")).catch_up(*(stream_feed(spark, str(tmp_path), f) for f in feeds))
+    assert_as_stated(result, messy_data, name)
+
+
+def test_a_log_is_compacted_as_it_grows_and_forgets_a_half_stored_batch(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "log", schema(id=LONG, day=LONG, batch=LONG), "day")
+    for batch in [*range(10), 9]:
+        BatchLog(table).add(spark.range(3).withColumn("day", F.lit(0)), batch)
+        assert len(rows_by_file(tmp_path / "log")) <= FEWEST_WRITES
+    assert rows_of(table.read().groupBy("batch").count()) == [(batch, 3) for batch in range(10)]
+
+
+@pytest.mark.parametrize(
+    ("name", "most_rows"),
+    [
+        ("stream_clean_readings", 1),
+        ("stream_sensor_windows", 2),
+        ("stream_vibration_alerts", 1),
+        ("stream_shift_facts", 2 + 2 * 21),
+        ("stream_maintenance_spend", 2 + 2 * 21),
+    ],
+)
+def test_one_late_row_costs_little_and_touches_one_date(spark, tmp_path, name, most_rows):
+    def send(places):
+        readings = [reading(at(8 + n / 2, day), line_id=line, vibration_mm_s=5.0) for line, day, n in places]
+        bookings = [booking(f"{line}/{day}", line_id=line, start_time=at(8, day)) for line, day, n in places if not n]
+        for feed in feeds:
+            arrive(tmp_path, feed, readings if feed == TELEMETRY else bookings)
+        job(spark, str(tmp_path / "out")).catch_up(*(stream_feed(spark, str(tmp_path), feed) for feed in feeds))
+        return rows_by_file(tmp_path / "out")
+
+    job, feeds = JOBS[name]
+    before = send([(f"L{line}", day, n) for line in range(20) for day in range(28) for n in range(3)])
+    written = {file: rows for file, rows in send([("new", 3, 0)]).items() if file not in before}
+    assert 0 < sum(written.values()) <= most_rows
+    assert {file.parent.name for file in written if "date=" in file.parent.name} == {"date=2026-03-05"}
+
+
 def test_a_late_hit_joins_spells_across_days_and_old_alerts_stay_put(spark, tmp_path):
     job, alerts = LiveVibrationAlerts(spark, str(tmp_path)), tmp_path / "live_vibration_alerts/alerts"
 
@@ -146,3 +196,12 @@ def test_a_file_that_lands_with_an_old_date_is_not_passed_over(spark, tmp_path):
     job.catch_up(stream_lines(spark, str(tmp_path / "in")))
     os.utime(write_csv(tmp_path / "in/old.csv", TELEMETRY, reading()), (86_400, 86_400))
     assert job.catch_up(stream_lines(spark, str(tmp_path / "in"))).count() == 2
+
+
+def test_ingesting_an_archive_again_loads_only_its_new_files(spark, tmp_path):
+    lines = [TELEMETRY.header, csv_line(TELEMETRY, reading()), "," * 100_000]
+    for names in (["a"], ["a"], ["a", "завод" * 40]):
+        archive = [{"source_file": name, "line_no": n + 1, "raw_line": lines[n]} for name in names for n in range(3)]
+        ledger = stream_csv_ingest(spark, write_data(tmp_path, archives={TELEMETRY: archive}), str(tmp_path / "out"))
+        assert rows_of(ledger, "source_file", "loaded", "quarantined") == [(name, 1, 1) for name in names]
+    assert TelemetryIngest(spark, str(tmp_path / "out")).loaded().count() == 2
