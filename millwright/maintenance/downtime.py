@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import named, present
 from millwright.functions.rules import is_unplanned
 from millwright.functions.times import DAY, TICK, date_of, exact_seconds_between, midnight
+from millwright.operators.sequences import least_after, total_before, with_running
+from millwright.operators.skew import with_even_slices
+from millwright.operators.staging import stage
 from millwright.schemas import LINE
 from millwright.sources.tables import read_events
 
@@ -17,7 +20,7 @@ def sweep_days(events: DataFrame, keys: Sequence[str], **kinds: Column) -> DataF
 
     Each row has ``started``, the events that begin or carry on into the day there; ``seconds``, the time
     to the next instant; and for every named kind, a condition on the event, how many are then running.
-    Events are summed per instant before the window, so it never holds more than a day's distinct times.
+    Events are summed per instant first, and a key's day is cut into finer slices if it measures too busy.
     """
     start, end = F.col("start_time"), F.col("end_time")
     day_start = midnight("date")
@@ -36,10 +39,11 @@ def sweep_days(events: DataFrame, keys: Sequence[str], **kinds: Column) -> DataF
             *(F.sum(F.col(kind).cast("int") * F.col("step")).alias(kind) for kind in kinds),
         )
     )
-    in_day = Window.partitionBy("date", *keys).orderBy("instant")
-    running = {kind: F.sum(kind).over(in_day) for kind in kinds}
-    seconds = exact_seconds_between("instant", F.lead("instant").over(in_day))
-    return instants.withColumns({"seconds": seconds, **running})
+    before = {f"{kind}_before": total_before(kind) for kind in kinds}
+    sliced = with_even_slices(stage(instants), keys, "instant")
+    swept = with_running(sliced, ["date", *keys], ["instant"], next_instant=least_after("instant"), **before)
+    running = {kind: F.col(kind) + F.col(f"{kind}_before") for kind in kinds}
+    return swept.withColumns({"seconds": exact_seconds_between("instant", "next_instant"), **running})
 
 
 def measure_downtime(events: DataFrame) -> DataFrame:

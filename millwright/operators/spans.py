@@ -1,10 +1,10 @@
 """Totals and distinct counts of the points within time spans, however many spans overlap.
 
-The spans are measured first. If every point lies in few of them, they are sent to the points of their
-dates, which need not move. Otherwise running totals give the same answer without forming any pair.
+The spans are measured first. Where every point of a key lies in few of them, they are sent to the points of
+their dates, which need not move. For the other keys, running totals give the same answer without forming any pair.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import named, present, sums
 from millwright.functions.times import DAY, date_of, time_slice
+from millwright.operators.lookups import join_lookup
 from millwright.operators.sequences import Running, greatest_before, total_before, with_running
 from millwright.operators.skew import slice_width
-from millwright.operators.staging import stage
+from millwright.operators.staging import stage, stage_measured
 
 # Within these limits a point lies in few spans, and pairing the two is the cheapest way.
 MOST_SPANS_A_DAY = 48
@@ -28,10 +29,15 @@ def summarize_spans(spans: DataFrame, points: DataFrame, keys: Sequence[str], am
     Spans have the keys, an id ``span`` and ``start`` before ``end``. They take the points of their key whose
     ``time`` lies in [start, end); points also have a ``date`` and a ``label``. An empty span may have no row.
     """
-    spans = stage(spans)
-    if not _pairs_are_few(spans, points, keys):
+
+    def by_pairs(spans: DataFrame, points: DataFrame) -> DataFrame:
+        distinct = F.count_distinct("label").alias("distinct")
+        return _pair(spans, points, keys).groupBy("span").agg(*sums(*amounts), distinct)
+
+    def by_totals(spans: DataFrame, points: DataFrame) -> DataFrame:
         return _summarize_without_pairs(spans, points, keys, amounts)
-    return _pair(spans, points, keys).groupBy("span").agg(*sums(*amounts), F.count_distinct("label").alias("distinct"))
+
+    return _each_key_its_way(stage(spans), points, keys, by_pairs, by_totals)
 
 
 def window_totals(
@@ -49,21 +55,35 @@ def window_totals(
     """
     spans = stage(windows.withColumns({"start": F.col(start), "end": F.col(start) + width}))
     amounts = points.select(*keys, "date", F.col(time).alias("time"), *named(**values))
-    if _pairs_are_few(spans, amounts, keys):
-        parts = _pair(spans, amounts, keys).unionByName(spans, allowMissingColumns=True)
-    else:
-        parts = _sum_halves(spans, amounts, keys, width, list(values))
-    return parts.groupBy(windows.columns).agg(*sums(*values))
 
+    def by_pairs(spans: DataFrame, points: DataFrame) -> DataFrame:
+        return _pair(spans, points, keys).unionByName(spans, allowMissingColumns=True).select(*windows.columns, *values)
+
+    def by_totals(spans: DataFrame, points: DataFrame) -> DataFrame:
+        return _sum_halves(spans, points, keys, width, list(values)).select(*windows.columns, *values)
+
+    return _each_key_its_way(spans, amounts, keys, by_pairs, by_totals).groupBy(windows.columns).agg(*sums(*values))
 
-def _pairs_are_few(spans: DataFrame, points: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a key's day of points suits one task, and no key has crowded or very long spans."""
+
+def _each_key_its_way(
+    spans: DataFrame, points: DataFrame, keys: Sequence[str], by_pairs: Callable, by_totals: Callable
+) -> DataFrame:
+    """Running totals for the keys with crowded or very long spans, and pairs for the rest.
+
+    If some key's day of points is too much for one task, the points do not lie by key and date, and none is paired.
+    """
     if slice_width(points, "time") < DAY:
-        return False
+        return by_totals(spans, points)
     days = spans.groupBy(*keys, date_of("start")).agg(
         F.count("*").alias("spans"), F.max(F.col("end") - F.col("start")).alias("longest")
     )
-    return days.where((F.col("spans") > MOST_SPANS_A_DAY) | (F.col("longest") > LONGEST_SPAN)).isEmpty()
+    too_many = days.where((F.col("spans") > MOST_SPANS_A_DAY) | (F.col("longest") > LONGEST_SPAN))
+    crowded = stage_measured(too_many.select(*keys, F.lit(True).alias("_crowded")).distinct(), keys=F.count("*"))
+    if not crowded.metrics["keys"]:
+        return by_pairs(spans, points)
+    marked, their_points = join_lookup(spans, crowded, keys, "left"), stage(join_lookup(points, crowded, keys))
+    paired = by_pairs(marked.where(~present("_crowded")).drop("_crowded"), points)
+    return paired.unionByName(by_totals(marked.where("_crowded").drop("_crowded"), their_points.drop("_crowded")))
 
 
 def _pair(spans: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -143,7 +163,7 @@ def _count_labels(ranges: DataFrame, visits: DataFrame, keys: Sequence[str]) ->
     order of their previous segment, one running count answers all the ranges that use the block.
     """
     (widest,) = ranges.agg(F.max(F.col("end") - F.col("first"))).first()
-    level = F.explode(F.lit(list(range(widest.bit_length()))))
+    level = F.explode(F.lit(list(range((widest or 1).bit_length()))))
 
     def slice_of(segment: str) -> Column:
         return F.floor(F.col(segment) / SEGMENTS_PER_SLICE)

@@ -1,15 +1,19 @@
 """A line that floods one hour is cut into narrow slices, which changes no result."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.catalog import QUERIES
-from millwright.functions.times import DAY, HOUR, MINUTE, moment
+from millwright.functions.times import DAY, HOUR, MINUTE, moment, time_slice
+from millwright.maintenance.downtime import sweep_days
+from millwright.operators import spans
 from millwright.operators.sequences import slice_window
 from millwright.operators.skew import SMALL_TASK_SETTING, slice_width, with_even_slices
 from millwright.schemas import LINE
-from millwright.sources.tables import read_readings, sharing_readings
-from tests.support import MONDAY, assert_as_stated, session_with
+from millwright.sources.tables import read_events, read_readings, sharing_readings
+from tests.support import MONDAY, assert_as_stated, at, booking, reading, rows_of, session_with, write_data
 
 ORDER_DEPENDENT = (
     "changeover_recovery",
@@ -60,3 +64,23 @@ def test_no_window_holds_the_flood_even_in_a_stored_copy(spark, flooded_data):
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)
 def test_results_do_not_depend_on_the_slices(spark, flooded_data, name):
     assert_as_stated(QUERIES[name](spark, flooded_data), flooded_data, name)
+
+
+def test_no_window_holds_the_day_of_a_factory_with_a_third_of_all_events(spark, tmp_path):
+    starts = [("hot", at(minutes=1.3 * n)) for n in range(1000)] + [(f"F{n}", at(n % 600)) for n in range(2000)]
+    jobs = [booking(str(job), factory_id=job[0], start_time=job[1], end_time=job[1] + HOUR) for job in starts]
+    data = write_data(tmp_path, maintenance=jobs)
+    swept = sweep_days(read_events(spark, data), ["factory_id"], running=F.lit(True)).where("factory_id = 'hot'")
+    sizes = [size for _, size in swept.groupBy(time_slice("instant", slice_width(swept, "instant"))).count().collect()]
+    assert max(sizes) < sum(sizes) / 10
+    assert_as_stated(QUERIES["peak_concurrent_maintenance"](spark, data), data, "peak_concurrent_maintenance")
+
+
+def test_one_very_long_booking_leaves_the_other_lines_paired(spark, tmp_path):
+    lines = [f"L{number}" for number in range(30)]
+    readings = [reading(at(8, day), line_id=line, planned_qty=5) for line in lines for day in range(20)]
+    jobs = [booking(line, line_id=line, end_time=at(9, 33 * (line == "L1"))) for line in lines]
+    data = write_data(tmp_path, readings, jobs)
+    with patch.object(spans, "_summarize_without_pairs", wraps=spans._summarize_without_pairs) as costly:
+        assert_as_stated(QUERIES["maintenance_output_loss"](spark, data), data, "maintenance_output_loss")
+    assert [set(rows_of(rows, "line_id")) for rows in costly.call_args.args[:2]] == 2 * [{("L1",)}]
