@@ -10,10 +10,10 @@ from millwright.functions.columns import named
 from millwright.functions.kpis import oee_calculated
 from millwright.functions.rules import is_high_performance
 from millwright.functions.times import date_of
+from millwright.operators.skew import Census
 from millwright.operators.staging import observed
-from millwright.operators.versions import RECEIPT, current_readings, require_keys
-from millwright.schemas import READING_KEY, TELEMETRY
-from millwright.session import run_together
+from millwright.operators.versions import RECEIPT, current_readings, reading_census
+from millwright.schemas import TELEMETRY
 from millwright.sources.folders import scratch_path
 from millwright.sources.tables import read_feed
 
@@ -33,18 +33,19 @@ def with_calendar(readings: DataFrame) -> DataFrame:
     return readings.select(*readings.drop(*calendar).columns, *named(**calendar))
 
 
-def clean(telemetry: DataFrame, order_by: Sequence[str] = RECEIPT) -> DataFrame:
+def clean(telemetry: DataFrame, order_by: Sequence[str] = RECEIPT, census: Census | None = None) -> DataFrame:
     """The latest version of each reading with a full key, with the OEE and calendar columns added."""
-    return with_calendar(with_oee(current_readings(telemetry, order_by=order_by)))
+    return with_calendar(with_oee(current_readings(telemetry, order_by=order_by, census=census)))
 
 
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned telemetry table, and log how many duplicates went and how many readings are flagged."""
     path = f"{output_dir or scratch_path(spark, 'clean')}/clean_readings"
-    telemetry = require_keys(read_feed(spark, data_dir, TELEMETRY), READING_KEY)
-    cleaned, results = observed(clean(telemetry), readings=F.count("*"), flagged=F.count_if("is_high_performance"))
-    keyed, _ = run_together(spark, telemetry.count, lambda: cleaned.write.parquet(path, mode="overwrite"))
+    telemetry = read_feed(spark, data_dir, TELEMETRY)
+    census, flagged = reading_census(telemetry), F.count_if("is_high_performance")
+    cleaned, results = observed(clean(telemetry, census=census), readings=F.count("*"), flagged=flagged)
+    cleaned.write.parquet(path, mode="overwrite")
     counts = results()
-    log.info("%d duplicate readings removed", keyed - counts["readings"])
+    log.info("%d duplicate readings removed", census.keyed - counts["readings"])
     log.info("%d of %d readings show high performance", counts["flagged"], counts["readings"])
     return spark.read.schema(cleaned.schema).parquet(path)

@@ -10,7 +10,7 @@ from millwright.functions.columns import named, ratio, total, unless_negative
 from millwright.functions.rules import BREAKDOWN_LABEL, has_valid_amounts, is_unplanned
 from millwright.operators.levels import aggregate_levels
 from millwright.operators.quantiles import median, with_positions
-from millwright.operators.staging import stage
+from millwright.operators.staging import stage, stage_measured
 from millwright.schemas import MAINTENANCE
 from millwright.sources.archives import restore_deliveries
 from millwright.sources.csv_feeds import feed_paths, read_lenient
@@ -49,7 +49,7 @@ def maintenance_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize(maintenance: DataFrame) -> DataFrame:
     """One row of totals and exact downtime statistics over the bookings whose two amounts are both valid."""
     histogram = maintenance.where(has_valid_amounts()).groupBy("downtime_min").agg(*_per_downtime())
-    return _from_histogram(histogram, [])
+    return _from_histogram(stage(histogram), [])
 
 
 def maintenance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def summarize_cube(maintenance: DataFrame) -> DataFrame:
     """``summarize`` at each of the ``CUBE_LEVELS``."""
     levels = {name: (*columns, "downtime_min") for name, columns in CUBE_LEVELS.items()}
     histogram = aggregate_levels(maintenance.where(has_valid_amounts()), levels, *_per_downtime())
-    return _from_histogram(histogram, ["level", "factory_id", "maintenance_type"])
+    return _from_histogram(stage(histogram), ["level", "factory_id", "maintenance_type"])
 
 
 def maintenance_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,11 @@ def maintenance_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_files(spark: SparkSession, path: str, view: str = VIEW_NAME) -> DataFrame:
     """``summarize`` leniently read CSV files, which stay available to SQL as a temporary ``view``."""
     read_lenient(spark, path, MAINTENANCE).createOrReplaceTempView(view)
-    bookings = spark.table(view)
-    log.info("%d maintenance rows loaded into the view %s", bookings.count(), view)
-    return summarize(bookings)
+    # Invalid bookings form a group of their own, so that the one scan also counts all rows.
+    downtime = F.when(has_valid_amounts(), F.col("downtime_min")).alias("downtime_min")
+    histogram = stage_measured(spark.table(view).groupBy(downtime).agg(*_per_downtime()), loaded=total("bookings"))
+    log.info("%d maintenance rows loaded into the view %s", histogram.metrics["loaded"], view)
+    return _from_histogram(histogram.frame.dropna(subset="downtime_min"), [])
 
 
 def maintenance_csv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def _per_downtime() -> list[Column]:
 
 
 def _from_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Finish the summary from totals per distinct downtime, which is all that the median needs."""
+    """Finish the summary from stored totals per distinct downtime, which is all that the median needs."""
     minutes = F.col("downtime_min") * F.col("bookings")
     count = F.sum("bookings")
     # Whole-number sums keep the variance exact, where a difference of two doubles would lose its digits.
@@ -107,7 +109,7 @@ def _from_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     scatter = count * F.sum(exact_minutes * F.col("downtime_min")) - F.sum(exact_minutes) * F.sum(exact_minutes)
     variance = ratio(scatter.cast("double") / count, count - 1)
     return (
-        with_positions(stage(histogram), keys, "downtime_min", "bookings")
+        with_positions(histogram, keys, "downtime_min", "bookings")
         .groupBy(*keys)
         .agg(
             _rounded_total(F.col("exact_cost"), F.col("cost")).alias("total_maintenance_cost_eur"),

@@ -73,9 +73,10 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str
     """
     row, in_slice = F.struct(time, *columns), slice_window(rows, keys, time)
     marked = rows.withColumns({"previous": F.lag(row).over(in_slice), "_next": F.lead(time).over(in_slice)})
-    at_edge = ~present("previous", "_next")
-    across_slices = Window.partitionBy(*keys, _inner_slice(_slice_of(rows, time), at_edge)).orderBy(time)
-    return marked.select(*rows.columns, F.coalesce("previous", F.lag(row).over(across_slices)).alias("previous"))
+    edges = marked.where(~present("previous", "_next"))
+    linked = edges.withColumn("_across", F.lag(row).over(Window.partitionBy(*keys).orderBy(time)))
+    firsts = linked.where(~present("previous")).select(*rows.columns, F.col("_across").alias("previous"))
+    return marked.where(present("previous")).select(*rows.columns, "previous").union(firsts)
 
 
 def run_pieces(

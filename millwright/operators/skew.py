@@ -7,11 +7,12 @@ selections, filters, joins and staging. It decides how the work is shared out, n
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import ColumnOrName
+from millwright.functions.columns import ColumnOrName, present
 from millwright.functions.times import DAY, HOUR, MINUTE, time_slice
 
 # How many times the average load the fullest shuffle partition may get, unless it is small anyway.
@@ -27,10 +28,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def shuffles_evenly(rows: DataFrame, keys: Sequence[ColumnOrName], load: Column) -> bool:
     """Whether a shuffle by the keys would overfill no task, judging by the aggregate ``load`` of each partition."""
-    partitions = shuffle_partitions(rows)
-    small = int(rows.sparkSession.conf.get(SMALL_TASK_SETTING, str(DEFAULT_SMALL_TASK_ROWS)))
-    loads = [size for _, size in rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).agg(load).collect()]
-    return max(loads, default=0) <= max(small, TOLERATED_SKEW * sum(loads) / partitions)
+    return _are_even(rows, [size for _, size in rows.groupBy(_partition_of(rows, keys)).agg(load).collect()])
+
+
+class Census(NamedTuple):
+    """How many rows there are, how many have all their keys, and whether those would shuffle evenly."""
+
+    rows: int
+    keyed: int
+    even: bool
+
+
+def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
+    """Count rows and measure skew in one pass over the key columns."""
+    counts = dict(rows.groupBy(F.when(present(*keys), _partition_of(rows, keys))).count().collect())
+    unkeyed, loads = counts.pop(None, 0), list(counts.values())
+    return Census(unkeyed + sum(loads), sum(loads), _are_even(rows, loads))
 
 
 def with_even_slices(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -53,3 +66,12 @@ def with_slice_width(rows: DataFrame, time: str, width: timedelta) -> DataFrame:
 def slice_width(rows: DataFrame, time: str) -> timedelta:
     """The width noted on a time column; a day if there is none."""
     return timedelta(seconds=rows.schema[time].metadata.get(SLICE_NOTE, DAY.total_seconds()))
+
+
+def _partition_of(rows: DataFrame, keys: Sequence[ColumnOrName]) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(shuffle_partitions(rows)))
+
+
+def _are_even(rows: DataFrame, loads: Sequence[int]) -> bool:
+    small = int(rows.sparkSession.conf.get(SMALL_TASK_SETTING, str(DEFAULT_SMALL_TASK_ROWS)))
+    return max(loads, default=0) <= max(small, TOLERATED_SKEW * sum(loads) / shuffle_partitions(rows))

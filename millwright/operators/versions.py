@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import named, present
 from millwright.functions.times import date_of
-from millwright.operators.skew import shuffles_evenly, with_even_slices
+from millwright.operators.skew import Census, take_census, with_even_slices
 from millwright.schemas import LINE, LINE_DAY, READING_KEY, Feed
 
 RECEIPT = ("received_at",)
@@ -54,7 +54,14 @@ def current_versions(rows: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     return keep_latest(require_keys(rows, feed.key), feed.key, RECEIPT, columns)
 
 
-def current_readings(telemetry: DataFrame, *columns: str, order_by: Sequence[str] = RECEIPT) -> DataFrame:
+def reading_census(telemetry: DataFrame) -> Census:
+    """The count that ``current_readings`` needs. A job that also reports it takes it first and hands it in."""
+    return take_census(telemetry.withColumn("date", date_of("timestamp")), LINE_DAY)
+
+
+def current_readings(
+    telemetry: DataFrame, *columns: str, order_by: Sequence[str] = RECEIPT, census: Census | None = None
+) -> DataFrame:
     """The key, ``columns`` (default all) and ``date`` of the latest version of each reading.
 
     The telemetry is shuffled by line and date, so that the aggregates and windows per line and day which
@@ -66,7 +73,7 @@ def current_readings(telemetry: DataFrame, *columns: str, order_by: Sequence[str
     order = version_order(telemetry.drop("date"), READING_KEY, order_by, output)
     key = [*LINE_DAY, "timestamp"]
     dated = require_keys(telemetry.withColumn("date", date_of("timestamp")), key)
-    if not shuffles_evenly(dated, LINE_DAY, F.count("*")):
+    if not (census or reading_census(telemetry)).even:
         sliced = with_even_slices(dated, LINE, "timestamp")
         return keep_latest(sliced.select(*key, *order), key).select(*output, "date")
 

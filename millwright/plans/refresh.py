@@ -14,7 +14,7 @@ from millwright.facts.rollups import summarize_lines
 from millwright.facts.shifts import build_shift_facts, facts_from_feeds
 from millwright.functions.columns import present, total
 from millwright.functions.times import utc_now
-from millwright.operators.versions import keep_latest
+from millwright.operators.versions import keep_latest, reading_census
 from millwright.plans.loads import load_feeds
 from millwright.schemas import FEEDS, LONG, MAINTENANCE, ROSTER, SHIFT_FACTS, SHIFT_GRAIN, TELEMETRY, TEXT, Feed, schema
 from millwright.session import run_together
@@ -78,12 +78,13 @@ def refresh_from_files(
 def refresh_from_tables(feeds: Mapping[Feed, DataFrame], output_dir: str) -> Refresh:
     """Publish the facts of the three feeds as already loaded, replacing all earlier output."""
     table = fact_table(feeds[TELEMETRY].sparkSession, output_dir)
+    census = reading_census(feeds[TELEMETRY])
     stages, counts = run_together(
         table.spark,
-        lambda: _count_keys(feeds),
-        lambda: _publish(clean(feeds[TELEMETRY]), feeds[MAINTENANCE], table),
+        lambda: _count_keys({feed: rows for feed, rows in feeds.items() if feed != TELEMETRY}),
+        lambda: _publish(clean(feeds[TELEMETRY], census=census), feeds[MAINTENANCE], table),
     )
-    return _log_run(table, stages, counts)
+    return _log_run(table, [StageCount("telemetry_keys", census.rows, census.keyed), *stages], counts)
 
 
 def report_recent_days(table: PartitionedTable, days: int = 7) -> DataFrame:
@@ -141,7 +142,7 @@ def _publish(readings: DataFrame, maintenance: DataFrame, table: PartitionedTabl
     log.info("published %d fact rows to %s", counts["facts"], table.path)
     run_together(
         table.spark,
-        lambda: export_csv(table.read(), table.output_dir, table.name, counts["facts"]),
+        lambda: export_csv(table.read(), table.output_dir, table.name),
         lambda: _log_first_rows(table),
     )
     return counts

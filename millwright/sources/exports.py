@@ -1,24 +1,16 @@
 """CSV exports for spreadsheets and BI tools that cannot read partitioned Parquet."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 from millwright.functions.cells import CSV_DIALECT
 
-ROWS_PER_FILE = 5_000_000
-
 
-def export_csv(
-    table: DataFrame, output_dir: str, name: str, row_count: int, rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Replace the export ``<name>_csv`` of an output folder with one CSV file that has a header.
+def export_csv(table: DataFrame, output_dir: str, name: str, files: int = 1) -> None:
+    """Replace the export ``<name>_csv`` of an output folder with one CSV file that has a header, at any size.
 
-    One file is one task. A table of more than ``rows_per_file`` rows, far beyond what such tools open,
-    is therefore written as several files of about that size, each with the header.
+    One file is one task. Ask for more ``files``, each with the header, to share the writing of a huge table.
     """
-    files = math.ceil(row_count / rows_per_file)
-    writer = table.repartition(max(files, 1)).write.options(
-        **CSV_DIALECT, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    writer = table.repartition(files).write.options(
+        **CSV_DIALECT, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=0
     )
     writer.csv(f"{output_dir}/{name}_csv", mode="overwrite")

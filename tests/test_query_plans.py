@@ -14,7 +14,7 @@ from millwright.operators.lookups import BROADCAST_SETTING
 from millwright.operators.versions import current_readings
 from millwright.schemas import MAINTENANCE, TELEMETRY
 from millwright.sources.tables import read_feed, read_readings, read_roster, sharing_readings
-from tests.support import assert_as_stated, session_with
+from tests.support import assert_as_stated, plans_run, session_with
 
 
 @pytest.fixture
@@ -44,6 +44,26 @@ def test_each_feed_is_shuffled_once_for_the_facts(planner, plant_data):
     assert (plan.count("FileScan"), shuffles(plan)) == (2, 2)
 
 
+@pytest.mark.parametrize(
+    ("name", "source", "scans"),
+    [
+        ("shift_facts", r"Location: .*telemetry\.parquet", 2),
+        ("clean_readings", r"Location: .*telemetry\.parquet", 2),
+        ("maintenance_csv_summary", r"\) Scan csv", 1),
+    ],
+)
+def test_a_whole_job_scans_its_input_no_more_than_needed(planner, plant_data, name, source, scans):
+    with plans_run(planner) as plans:
+        QUERIES[name](planner, plant_data).collect()
+    assert len(re.findall(source, "".join(plans))) == scans
+
+
+def test_only_the_edges_of_slices_are_shuffled_to_find_the_row_before(planner, plant_data):
+    plan = plan_of(QUERIES["oee_sync_audit"](planner, plant_data))
+    assert plan.count("FileScan") == 1
+    assert re.search(r"Exchange hashpartitioning\(factory_id.*\n.*\n.*Filter .*isnull\(previous.*isnull\(_next", plan)
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [("hourly_production_board", 1), ("missing_value_bias", 1), ("rolling_line_oee", 2), ("stuck_sensor_runs", 3)],
