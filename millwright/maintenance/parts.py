@@ -3,19 +3,22 @@
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import list_entries, present
+from millwright.functions.columns import flag, list_entries, present, total
 from millwright.functions.rules import is_unplanned
 from millwright.functions.times import date_of, week_start
-from millwright.operators.staging import stage_measured
+from millwright.operators.lookups import join_lookup
+from millwright.operators.staging import stage, stage_measured
 from millwright.schemas import DOUBLE, INT, LONG, TEXT, schema
 from millwright.sources.tables import literal_rows, read_events
 
 KITS = schema(kit=TEXT, kit_size=INT, events=LONG, support=DOUBLE)
 # Standard deviations of safety stock that see a store through 95 percent of the waits for a delivery.
 SAFETY_FACTOR = 1.645
+# A factory without any booking for longer than this is taken to have been closed, or the date to be wrong.
+LONGEST_QUIET_DAYS = 28
 
 
 def count_parts(events: DataFrame) -> DataFrame:
@@ -42,18 +45,21 @@ def parts_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_stock(events: DataFrame, lead_days: int = 7, safety_factor: float = SAFETY_FACTOR) -> DataFrame:
     """Per factory and part, the daily demand and the stock at which to order, if delivery takes ``lead_days``.
 
-    Demand is taken over all dates from the log's first start to its last, those without use counting as 0.
+    Demand is taken over the factory's own ``active_days``, those without use counting as 0.
     """
-    dated = events.where(present("start_time")).withColumn("date", date_of("start_time"))
-    demand = (
-        dated.where(present("factory_id"))
-        .select("factory_id", F.explode(list_entries("parts_used")).alias("part_id"), "date")
+    dated = stage(
+        events.where(present("factory_id", "start_time")).select(
+            "factory_id", date_of("start_time").alias("date"), list_entries("parts_used").alias("parts")
+        )
+    )
+    used = (
+        dated.select("factory_id", F.explode("parts").alias("part_id"), "date")
         .groupBy("factory_id", "part_id", "date")
         .count()
         .groupBy("factory_id", "part_id")
         .agg(F.sum("count").alias("units"), F.count("*").alias("days_used"), F.sum(F.pow("count", 2)).alias("squares"))
-        .withColumn("days", dated.agg(F.datediff(F.max("date"), F.min("date")) + 1).scalar())
     )
+    demand = join_lookup(used, active_days(dated), ["factory_id"], costly_rows=True)
     mean = F.col("units") / F.col("days")
     spread = F.sqrt(F.greatest(F.col("squares") * F.col("days") - F.pow("units", 2), F.lit(0))) / F.col("days")
     cover = mean * lead_days + safety_factor * spread * math.sqrt(lead_days)
@@ -62,6 +68,18 @@ def plan_stock(events: DataFrame, lead_days: int = 7, safety_factor: float = SAF
     return demand.withColumns(planned).drop("squares", "days")
 
 
+def active_days(dated: DataFrame) -> DataFrame:
+    """Each factory's ``days``: the dates of its bookings and the short gaps between them.
+
+    A date far from all others adds no gap, and counts itself only if ``parts`` were used on it.
+    """
+    in_order = Window.partitionBy("factory_id").orderBy("date")
+    since, until = F.datediff("date", F.lag("date").over(in_order)), F.datediff(F.lead("date").over(in_order), "date")
+    days = F.when(since <= LONGEST_QUIET_DAYS, since).when((until <= LONGEST_QUIET_DAYS) | F.col("used"), 1)
+    dates = dated.groupBy("factory_id", "date").agg(F.bool_or(flag(F.size("parts") > 0)).alias("used"))
+    return dates.withColumn("days", days).groupBy("factory_id").agg(total("days").alias("days"))
+
+
 def spare_part_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock of each spare part at which a factory should reorder, from the level and spread of its use."""
     return plan_stock(read_events(spark, data_dir, "factory_id", "start_time", "parts_used"))

@@ -6,11 +6,20 @@ daily AS (
     WHERE factory_id IS NOT NULL AND part_id <> ''
     GROUP BY ALL
 ),
+gaps AS (
+    SELECT factory_id, date, date - lag(date) OVER in_order AS since, lead(date) OVER in_order - date AS until_next
+    FROM (SELECT DISTINCT factory_id, date FROM dated)
+    WINDOW in_order AS (PARTITION BY factory_id ORDER BY date)
+),
+active AS (
+    SELECT factory_id, sum(CASE WHEN since <= 28 THEN since WHEN until_next <= 28 OR has_parts THEN 1 END) AS days
+    FROM gaps LEFT JOIN (SELECT DISTINCT factory_id, date, true AS has_parts FROM daily) USING (factory_id, date)
+    GROUP BY factory_id
+),
 demand AS (
-    SELECT factory_id, part_id, sum(used)::BIGINT AS units, count(*) AS days_used, sum(used * used) AS squares,
-        (SELECT max(date) - min(date) + 1 FROM dated) AS days
-    FROM daily
-    GROUP BY factory_id, part_id
+    SELECT factory_id, part_id, days, sum(used)::BIGINT AS units, count(*) AS days_used, sum(used * used) AS squares
+    FROM daily JOIN active USING (factory_id)
+    GROUP BY ALL
 )
 SELECT factory_id, part_id, units, days_used,
     units / days AS daily_mean,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import flag, or_zero, sums
-from millwright.functions.times import TICK
+from millwright.functions.times import MINUTE
 from millwright.operators.sequences import run_pieces
 from millwright.operators.staging import stage
 from millwright.operators.temporal import with_overlap
@@ -34,8 +34,13 @@ def find_stoppages(readings: DataFrame) -> DataFrame:
 
 
 def find_unbooked(stoppages: DataFrame, events: DataFrame) -> DataFrame:
-    """The stoppages that no event of their line overlaps. One without a proper end counts at its start."""
-    booked = events.withColumn("end_time", F.greatest("end_time", F.col("start_time") + TICK))
+    """The stoppages that no event of their line overlaps.
+
+    An event that is open, or does not end after it starts, lasts its booked minutes, and a reading period at least.
+    """
+    start, end = F.col("start_time"), F.col("end_time")
+    assumed_end = start + F.greatest(F.col("downtime_min") * MINUTE, F.lit(READING_PERIOD))
+    booked = events.withColumn("end_time", F.when(end > start, end).otherwise(assumed_end))
     checked = with_overlap(stage(stoppages), booked, LINE, ("stop_start", "stop_end"), ("start_time", "end_time"))
     return checked.where(~F.col("overlaps")).drop("overlaps")
 
@@ -43,4 +48,5 @@ def find_unbooked(stoppages: DataFrame, events: DataFrame) -> DataFrame:
 def unbooked_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a line was down or in service without any maintenance booking, and the output lost."""
     readings = read_readings(spark, data_dir, "planned_qty", "produced_qty", "machine_state")
-    return find_unbooked(find_stoppages(readings), read_events(spark, data_dir, *LINE, "start_time", "end_time"))
+    events = read_events(spark, data_dir, *LINE, "start_time", "end_time", "downtime_min")
+    return find_unbooked(find_stoppages(readings), events)
