@@ -3,6 +3,7 @@
 from millwright.plans.audit import fact_table_audit
 from millwright.plans.backfill import backfill_shift_facts
 from millwright.plans.incremental import incremental_shift_facts
+from millwright.plans.lineage import fact_source_lineage
 from millwright.plans.loads import (
     csv_quarantine,
     load_maintenance_csv,
@@ -19,6 +20,7 @@ __all__ = [
     "backfill_shift_facts",
     "csv_quarantine",
     "csv_to_shift_facts",
+    "fact_source_lineage",
     "fact_table_audit",
     "incremental_shift_facts",
     "last_week_line_report",

@@ -114,29 +114,29 @@ def load_feeds(
 
 def load_telemetry_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived telemetry files: one typed row, with its file, per well-formed line with a full key."""
-    return _load_archives(spark, data_dir, [TELEMETRY], output_dir)[TELEMETRY].rows
+    return load_archives(spark, data_dir, [TELEMETRY], output_dir)[TELEMETRY].rows
 
 
 def load_maintenance_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived maintenance files: one typed row, with its file, per well-formed line with an event id."""
-    return _load_archives(spark, data_dir, [MAINTENANCE], output_dir)[MAINTENANCE].rows
+    return load_archives(spark, data_dir, [MAINTENANCE], output_dir)[MAINTENANCE].rows
 
 
 def load_roster_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived roster files: one typed row, with its file, per well-formed line with an operator id."""
-    return _load_archives(spark, data_dir, [ROSTER], output_dir)[ROSTER].rows
+    return load_archives(spark, data_dir, [ROSTER], output_dir)[ROSTER].rows
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every archived line that the loaders reject, with its feed, its file and the reason."""
-    loads = _load_archives(spark, data_dir, FEEDS, output_dir)
+    loads = load_archives(spark, data_dir, FEEDS, output_dir)
     return reduce(DataFrame.union, (load.quarantine for load in loads.values()))
 
 
 def recover_reordered_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the archived telemetry files, then win back the rows of those rejected for swapped columns."""
     output_dir = output_dir or scratch_path(spark, "loads")
-    _load_archives(spark, data_dir, [TELEMETRY], output_dir)
+    load_archives(spark, data_dir, [TELEMETRY], output_dir)
     return recover_reordered(spark, TELEMETRY, output_dir)
 
 
@@ -145,9 +145,10 @@ def strict_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_feeds(spark, feed_paths(restore_deliveries(spark, data_dir)))
 
 
-def _load_archives(
+def load_archives(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed], output_dir: str | None
 ) -> dict[Feed, Load]:
+    """``load_feeds`` on the archived files of a data folder."""
     paths = feed_paths(restore_deliveries(spark, data_dir, feeds), feeds)
     return load_feeds(spark, paths, output_dir or scratch_path(spark, "loads"))
 

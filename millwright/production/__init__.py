@@ -1,5 +1,6 @@
 """Reports on output, efficiency, stops and scrap."""
 
+from millwright.production.costing import work_order_costing
 from millwright.production.efficiency import (
     oee_loss_breakdown,
     rolling_line_oee,
@@ -29,5 +30,6 @@ __all__ = [
     "weakest_shifts",
     "weekday_hour_profile",
     "weekly_factory_ranking",
+    "work_order_costing",
     "work_order_progress",
 ]

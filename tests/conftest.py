@@ -33,6 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def plant_data() -> str:
     """Four weeks of twenty lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,7 +1,9 @@
 """The full refresh, the incremental refresh, the audit and the backfill, with reruns and stops."""
 
+import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +13,7 @@ from millwright.facts.shifts import facts_from_feeds
 from millwright.plans.audit import audit_facts, fact_table_audit
 from millwright.plans.backfill import FIRST_PUBLICATION, Backfill
 from millwright.plans.incremental import IncrementalFacts
+from millwright.plans.lineage import fact_source_lineage
 from millwright.plans.refresh import fact_table, refresh_from_files, report_recent_days
 from millwright.schemas import FEEDS, MAINTENANCE, ROSTER, SHIFT_FACTS, TELEMETRY
 from millwright.sources.exports import export_csv
@@ -20,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     at,
     booking,
+    csv_line,
     files_by_partition,
     frame,
     operator,
@@ -88,13 +92,56 @@ def test_a_refresh_after_a_stopped_one_replaces_everything(spark, tmp_path):
     assert (output / "notes.txt").exists()
 
 
-def test_a_huge_export_is_split_into_files_with_headers(spark, tmp_path):
-    export_csv(spark.range(0, 25, 1, 1), str(tmp_path), "numbers", row_count=25, rows_per_file=10)
+def test_an_export_is_one_file_however_many_rows_it_has(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxRecordsPerFile": "1000"})
+    export_csv(session.range(5_000_001).select(F.lit(1).alias("a")), str(tmp_path), "ones")
+    assert [file.stat().st_size for file in tmp_path.glob("ones_csv/*.csv")] == [2 * 5_000_002]
+
+
+def test_an_export_is_split_into_files_with_headers_on_request(spark, tmp_path):
+    export_csv(spark.range(0, 25, 1, 1), str(tmp_path), "numbers", files=3)
     files = [file.read_text().split() for file in tmp_path.glob("numbers_csv/*.csv")]
     assert [lines[0] for lines in files] == 3 * ["id"]
     assert sorted(int(line) for lines in files for line in lines[1:]) == list(range(25))
 
 
+def test_a_refresh_shows_its_row_count_and_first_five_rows(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", "millwright"):
+        refresh_from_files(spark, deliver(tmp_path, daily(range(7), 1)), str(tmp_path / "out"))
+    assert f"published 7 fact rows to {tmp_path}/out/shift_facts" in caplog.messages
+    assert re.findall(r"'date': datetime.date\(2026, 3, (\d)\)", caplog.text) == list("23456")
+
+
+def test_lineage_tells_which_file_stands_behind_which_figure(spark, tmp_path):
+    def archived(feed, files):
+        texts = {name: [feed.header, *(csv_line(feed, row) for row in rows)] for name, rows in files.items()}
+        numbered = ((name, *line) for name, lines in texts.items() for line in enumerate(lines, 1))
+        return [{"source_file": name, "line_no": number, "raw_line": line} for name, number, line in numbered]
+
+    first = [reading(at(1), produced_qty=5), reading(at(2), produced_qty=7), reading(at(3), shift="gone")]
+    archives = {
+        TELEMETRY: archived(TELEMETRY, {"a": first, "b": [reading(at(2), produced_qty=-1), reading(at(3))]}),
+        MAINTENANCE: archived(MAINTENANCE, {"m": [*2 * [booking(cost_eur=2.5)], booking(start_time=at(days=1))]}),
+    }
+    for _ in range(2):
+        lineage = fact_source_lineage(spark, write_data(tmp_path, archives=archives), str(tmp_path / "out"))
+        assert [row[3:] for row in rows_of(lineage)] == [
+            (None, "maintenance", "m", 2, 2, 0, 5.0),
+            (None, "telemetry", "a", 2, 1, 5, 0.0),
+            (None, "telemetry", "b", 2, 2, -1, 0.0),
+        ]
+    assert spark.read.parquet(str(tmp_path / "out/fact_lineage")).dropna(subset="loaded_at").count() == 3
+
+
+def test_a_run_rebuilds_only_the_lines_it_touches(spark, tmp_path):
+    table = IncrementalFacts(spark, str(tmp_path))
+    table.apply(1, *feeds(spark, [reading(at(hour), line_id=f"L{line}") for hour in range(3) for line in range(20)]))
+    with patch("millwright.plans.incremental.facts_from_feeds", wraps=facts_from_feeds) as build:
+        table.apply(2, *feeds(spark, [], [booking()]))
+    assert rows_of(build.call_args.args[0].dropna(subset="timestamp"), "line_id") == 3 * [("L1",)]
+    assert rows_of(table.facts.read().groupBy("maintenance_events", "last_run").count()) == [(0, 2, 19), (1, 2, 1)]
+
+
 def test_a_run_rewrites_only_the_dates_it_touches(spark, tmp_path):
     table = IncrementalFacts(spark, str(tmp_path))
     table.apply(1, *feeds(spark, [reading(at(days=day), shift="Early") for day in range(3)]))

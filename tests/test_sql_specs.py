@@ -1,6 +1,7 @@
 """Every query that SQL can state returns the columns, types and rows of its SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -32,12 +33,14 @@ def comparisons(request, spark):
         if item.originalname == test_query_matches_its_sql.__name__:
             name, scenario = item.callspec.params["name"], item.callspec.params["scenario"]
             data, settings = SCENARIOS[scenario]
-            started[name, scenario] = pool.submit(compare, name, request.getfixturevalue(data), settings)
+            with suppress(pytest.skip.Exception):
+                started[name, scenario] = pool.submit(compare, name, request.getfixturevalue(data), settings)
     yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 @pytest.mark.parametrize("scenario", SCENARIOS)
-def test_query_matches_its_sql(comparisons, name, scenario):
+def test_query_matches_its_sql(request, comparisons, name, scenario):
+    request.getfixturevalue(SCENARIOS[scenario][0])
     comparisons[name, scenario].result()
