@@ -27,5 +27,6 @@ WHERE NOT EXISTS (
     SELECT 1 FROM current_events e
     WHERE e.factory_id = s.factory_id AND e.line_id = s.line_id
         AND e.start_time < s.stop_end
-        AND s.stop_start < if(e.end_time > e.start_time, e.end_time, e.start_time + to_minutes(greatest(downtime_min, 30)))
+        AND s.stop_start
+            < if(e.end_time > e.start_time, e.end_time, e.start_time + to_minutes(greatest(downtime_min, 30)))
 )

@@ -24,16 +24,20 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     costly_rows: bool = False,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Inner or left join of ``rows`` to a ``lookup`` that has at most one row per key.
 
     The lookup is computed and measured first. If it fits ``BROADCAST_SETTING`` it is broadcast and the
     rows are not shuffled at all. Otherwise the join shuffles, with hot keys split off; that reads the
-    rows more than once, so pass ``costly_rows`` unless they come straight from storage.
+    rows more than once, so pass ``costly_rows`` unless they come straight from storage. With
+    ``unique_keys``, for rows that repeat a key only by accident, they are read once and skew is left to Spark.
     """
     measured = lookup if isinstance(lookup, Measured) else stage_measured(lookup)
     if measured.size <= broadcast_limit(rows):
         return rows.join(F.broadcast(measured.frame), list(keys), how)
+    if unique_keys:
+        return rows.join(measured.frame.hint("merge"), list(keys), how)
     return _join_with_hot_keys_apart(stage(rows) if costly_rows else rows, measured.frame, list(keys), how)
 
 

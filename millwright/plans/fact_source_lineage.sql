@@ -11,7 +11,8 @@ fact_rows AS (SELECT DISTINCT date, factory_id, line_id, shift FROM loaded WHERE
 SELECT f.*, 'telemetry' AS feed, source_file, count(*) FILTER (used = 0) AS rows_loaded, sum(used)::BIGINT AS rows_used,
     coalesce(sum(produced), 0)::BIGINT AS produced, 0::DOUBLE AS maintenance_cost_eur
 FROM fact_rows f JOIN loaded l
-    ON l.date = f.date AND l.factory_id = f.factory_id AND l.line_id = f.line_id AND l.shift IS NOT DISTINCT FROM f.shift
+    ON l.date = f.date AND l.factory_id = f.factory_id AND l.line_id = f.line_id
+    AND l.shift IS NOT DISTINCT FROM f.shift
 GROUP BY ALL
 UNION ALL
 SELECT f.*, 'maintenance', source_file, count(*), count(*), 0, coalesce(sum(cost_eur), 0)
