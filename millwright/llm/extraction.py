@@ -12,46 +12,61 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from millwright.functions.columns import named
-from millwright.llm.html_blocks import Element, containers, parse, text_of
+from millwright.llm.html_blocks import Element, containers, parse, parts, text_of
 from millwright.llm.rows import restored, set_aside
 from millwright.llm.tasks import Batches, map_batches, portions, with_computed
 from millwright.operators.lookups import join_lookup
 
 LEAST_VOTE = 0.1
 LEAST_SUPPORT = 0.5
-TEMPLATES_PER_HOST = 16
-BALLOT_COLUMNS = "host string, path string, content long, vote double"
+PATHS_PER_HOST = 32
+# A path belongs to the template if most of its texts stand in so many different articles. Even so, it is not
+# taken from an article that consists of little else.
+FIXED_REPEATS = 3
+MOST_FIXED_SHARE = 0.8
+BALLOT_COLUMNS = "host string, path string, content long, article long, vote double"
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """For each ``host``, the ``paths`` at which its articles lie, by falling number of votes.
+    """For each ``host``, the ``paths`` of its articles by falling votes, and the ``fixed_paths`` of text within them.
 
     A page votes for its best containers that do not overlap, in proportion to their scores. The same content at
     the same path counts once, so neither a notice on every page nor copies of one page can carry a host. The
     leading path wins, and so do those of further templates: paths that get half a vote or more where they stand.
     """
     ballots = map_batches(pages.select(_host(), "html").dropna(), _vote, BALLOT_COLUMNS)
-    contents = ballots.groupBy("host", "path", "content").agg(*named(vote=F.max("vote"), pages=F.count("*")))
+    per_content = named(vote=F.max("vote"), pages=F.count("*"), articles=F.count_distinct("article"))
     votes = F.sum(F.col("vote").cast("decimal(7, 6)"))
-    tally = contents.groupBy("host", "path").agg(*named(votes=votes, pages=F.sum("pages")))
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = tally.withColumn("rank", rank).where(F.col("rank") <= TEMPLATES_PER_HOST)
-    winners = leading.where((F.col("rank") == 1) | (F.col("votes") >= LEAST_SUPPORT * F.col("pages")))
-    return winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
+    fixed = 2 * F.count_if(F.col("articles") >= FIXED_REPEATS) > F.count("*")
+    tally = (
+        ballots.groupBy("host", "path", "content")
+        .agg(*per_content)
+        .groupBy("host", "path")
+        .agg(*named(votes=votes, pages=F.sum("pages"), fixed=fixed))
+    )
+    rank = F.row_number().over(Window.partitionBy("host", "fixed").orderBy(F.desc("votes"), F.desc("pages"), "path"))
+    leading = tally.withColumn("rank", rank).where(F.col("rank") <= PATHS_PER_HOST)
+    wins = ~F.col("fixed") & ((F.col("rank") == 1) | (F.col("votes") >= LEAST_SUPPORT * F.col("pages")))
+    return leading.groupBy("host").agg(
+        F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path"))))["path"].alias("paths"),
+        F.collect_list(F.when(F.col("fixed"), F.col("path"))).alias("fixed_paths"),
+    )
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add, or replace, each page's main ``text``, the ``path`` it came from, and whether that was ``by_consensus``.
 
-    A page is read at the first of its host's winning paths that it has. Without any of them, or with a ``url``
-    that is null or names no host, it is read at its own best container, the innermost and first on a tie. Null,
-    empty or all-furniture ``html`` gives an empty text. Every row is kept with its other columns, and the pages
-    are not shuffled as long as the hosts' paths are few enough to broadcast.
+    A page is read at the first of its host's winning paths that it has, less the fixed text. Without any of them,
+    or with a ``url`` that is null or names no host, it is read at its own best container, the innermost and first
+    on a tie. Null, empty or all-furniture ``html`` gives an empty text, and an empty table stays empty. Every row,
+    repeated or not, is kept with its other columns. The pages are not shuffled as long as the hosts' paths measure
+    small enough to broadcast.
     """
     others = set_aside(pages.drop("text", "path", "by_consensus"))
     paths = winning_paths(pages) if paths is None else paths
     guided = join_lookup(pages.select(*others, _host(), "html"), paths, ["host"], "left")
-    extracted = with_computed(guided, _extract, "text string, path string, by_consensus boolean", "html", "paths")
+    results = "text string, path string, by_consensus boolean"
+    extracted = with_computed(guided, _extract, results, "html", "paths", "fixed_paths")
     return extracted.select(*restored(extracted), "text", "path", "by_consensus")
 
 
@@ -62,13 +77,21 @@ def _host() -> Column:
 
 def _vote(batches: Batches) -> Iterator[dict]:
     for batch in (batch[part] for batch in batches for part in portions(batch["html"])):
-        ballots = [
-            (host, _path(element), xxh3_64_intdigest(text_of([element]).encode()) >> 1, vote)
-            for host, html in zip(batch["host"].to_pylist(), _strings(batch["html"]), strict=True)
-            for element, vote in _best_apart(list(containers(parse(html))))
-        ]
-        if ballots:
-            yield dict(zip(("host", "path", "content", "vote"), zip(*ballots, strict=True), strict=True))
+        pages = zip(batch["host"].to_pylist(), _strings(batch["html"]), strict=True)
+        if ballots := [(host, *ballot) for host, html in pages for ballot in _ballots(html)]:
+            yield dict(zip(("host", "path", "content", "article", "vote"), zip(*ballots, strict=True), strict=True))
+
+
+def _ballots(html: str) -> Iterator[tuple[str, int, int, float]]:
+    """The containers that a page votes for, and without a vote, their parts."""
+
+    def content(element: Element) -> int:
+        return xxh3_64_intdigest(text_of([element]).encode()) >> 1
+
+    for container, vote in _best_apart(list(containers(parse(html)))):
+        article = content(container)
+        yield _path(container), article, article, vote
+        yield from {(_path(part), content(part), article, 0.0) for part in parts(container) if part.plain_chars}
 
 
 def _best_apart(found: list[tuple[Element, int]]) -> Iterator[tuple[Element, float]]:
@@ -90,12 +113,13 @@ def _best_apart(found: list[tuple[Element, int]]) -> Iterator[tuple[Element, flo
             yield element, element.score / best
 
 
-def _extract(htmls: pa.Array, winners: pa.Array) -> dict:
-    rows = [_read(html, paths or []) for html, paths in zip(_strings(htmls), winners.to_pylist(), strict=True)]
+def _extract(htmls: pa.Array, winners: pa.Array, fixed: pa.Array) -> dict:
+    pages = zip(_strings(htmls), winners.to_pylist(), fixed.to_pylist(), strict=True)
+    rows = [_read(html, paths or [], set(fixed_paths or [])) for html, paths, fixed_paths in pages]
     return dict(zip(("text", "path", "by_consensus"), zip(*rows, strict=True), strict=True))
 
 
-def _read(html: str, winners: list[str]) -> tuple[str, str, bool]:
+def _read(html: str, winners: list[str], fixed: set[str]) -> tuple[str, str, bool]:
     found = list(containers(parse(html)))
     paths = [_path(element) for element, _ in found]
     own_best, _ = max(found, key=lambda pair: (pair[0].score, pair[1]))
@@ -109,6 +133,9 @@ def _read(html: str, winners: list[str]) -> tuple[str, str, bool]:
     # Parts of an article share a class or a telling tag. Bare layout containers share a path only by chance.
     if chosen[0].path[-1] in ("div", "td"):
         chosen = [max(chosen, key=lambda element: element.score)]
+    for container in chosen:
+        for part in parts(container):
+            part.furniture = _path(part) in fixed and part.plain_chars <= MOST_FIXED_SHARE * container.plain_chars
     return text_of(chosen), path, path in winners
 
 

@@ -28,6 +28,8 @@ BREAKS = CONTAINERS | set(
     "header hr li menu nav ol p pre summary table th tr ul".split()
 )
 END_AT_NEXT = {"a", "dd", "dt", "li", "option", "p", "td", "th", "tr"}
+WRAPPERS = {"article", "div", "form", "section", "td"}
+MENUS = {"div", "ol", "p", "section", "td", "ul"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # Tags, ARIA roles, and words of a class or id that mark furniture; and such words that mark an article.
@@ -38,13 +40,19 @@ FURNITURE_WORDS = re.compile(
     r"|gdpr|header|masthead|menu|modal|nav(bar|igation)?|newsletter|notices?|pager|pagination|popup|promo\w*|related"
     r"|repl(y|ies)|shar(e|ing)|side(bar)?|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)\b"
 )
+HEADER_WORDS = re.compile(r"\b(banner|header|masthead|menu|nav\w*|topbar)\b")
 ARTICLE_WORDS = re.compile(r"\b(article|content|entry|main|post|story)\b")
 # Classes that tell a page's state or topic, not what the element is.
 INCIDENTAL_CLASS = re.compile(r"(has|is|no|with|tag|category)[-_]|(active|current|even|odd|first|last)$")
+# Numbers and hashes that differ from page to page. A single digit, as in "col2", tells boxes apart.
+SERIAL = re.compile(r"(?=[a-f]*\d)[0-9a-f]{6,}|(?<=[-_])\d+|\d{2,}")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 PATH_STEPS = 8
-DECAY = 0.75
+DECAY = 0.5
+ARTICLE_TAG_BOOST = 5.0
+ARTICLE_WORD_BOOST = 1.3
+TITLE_BOOST = 2.2
 MENU_LINK_SHARE = 0.8
 
 
@@ -53,12 +61,15 @@ class Element:
     tag: str
     path: tuple[str, ...] = ()
     furniture: bool = False
+    is_header: bool = False
     boost: float = 1.0
     children: list["Element | str"] = field(default_factory=list)
     plain_chars: int = 0
     link_chars: int = 0
     n_links: int = 0
-    holds_article: bool = False
+    has_main: bool = False
+    has_title: bool = False
+    has_parts: bool = False
     weight: float = 0.0
 
     @property
@@ -99,9 +110,10 @@ def parse(html: str) -> Element:
                 close("p")
             if tag in END_AT_NEXT and stack[-1].tag == tag:
                 close(tag)
-            step, furniture, boost = _describe(tag, attributes)
-            path = stack[-1].path[1 - PATH_STEPS :] + (step,) if tag in CONTAINERS else stack[-1].path
-            stack[-1].children.append(element := Element(tag, path, furniture, boost))
+            step, furniture, is_header, boost = _describe(tag, "" if open_tags["pre"] else attributes)
+            has_path = tag in CONTAINERS or tag in ("p", "ul") and step != tag
+            path = stack[-1].path[1 - PATH_STEPS :] + (step,) if has_path else stack[-1].path
+            stack[-1].children.append(element := Element(tag, path, furniture, is_header, boost))
             stack.append(element)
             open_tags[tag] += 1
     close(None)
@@ -119,56 +131,73 @@ def containers(root: Element) -> Iterator[tuple[Element, int]]:
         pending += [(child, depth + (element.tag in CONTAINERS)) for child in children if not child.furniture]
 
 
+def parts(container: Element) -> Iterator[Element]:
+    """The innermost boxes of a container that have a path of their own, such as a notice within an article."""
+    pending = [container]
+    while pending:
+        parent = pending.pop()
+        for child in parent.children:
+            if isinstance(child, Element) and not child.furniture:
+                if child.has_parts:
+                    pending.append(child)
+                elif child.path is not parent.path and child.tag != "td":
+                    yield child
+
+
 def text_of(elements: list[Element]) -> str:
     """The text outside furniture, with character references decoded and single spaces between words and blocks."""
-    parts, pending = [], elements[::-1]
+    pieces, pending = [], elements[::-1]
     while pending:
         node = pending.pop()
         if isinstance(node, str):
-            parts.append(_decoded(node))
+            pieces.append(_decoded(node))
         elif not node.furniture:
             edge = [" "] if node.tag in BREAKS else []
             pending += edge + node.children[::-1] + edge
         elif node.tag in BREAKS:
-            parts.append(" ")
-    return " ".join("".join(parts).split())
+            pieces.append(" ")
+    return " ".join("".join(pieces).split())
 
 
 def _add_up(element: Element, parent: Element) -> None:
     """Settle whether a finished element is furniture, and pass its figures on to its parent."""
-    if element.furniture and element.holds_article and element.tag in ("div", "form"):
-        element.furniture = False
-    if element.tag == "header" and parent.boost > 1:
+    if element.is_header and parent.boost > 1:
         element.children = [child for child in element.children if getattr(child, "tag", "") in HEADINGS]
         element.furniture = False
-    is_menu = element.n_links > 1 and element.link_chars > MENU_LINK_SHARE * (element.link_chars + element.plain_chars)
-    element.furniture |= is_menu and element.tag in ("div", "ol", "td", "ul") and element.boost == 1
-    if not element.furniture:
-        parent.plain_chars += element.plain_chars
-        parent.link_chars += element.link_chars
-        parent.n_links += element.n_links + (element.tag == "a")
-        parent.weight += element.weight * (DECAY if element.tag in CONTAINERS else 1)
-        has_title = element.boost > 1 and any(getattr(child, "tag", "") == "h1" for child in element.children)
-        parent.holds_article |= element.holds_article or element.tag == "main" or has_title
+    elif element.tag in WRAPPERS and (element.has_main or element.has_title and not element.is_header):
+        element.furniture = False
+    elif element.tag in MENUS and element.n_links > 1 + (element.tag == "p") and element.boost == 1:
+        element.furniture |= element.link_chars > MENU_LINK_SHARE * (element.link_chars + element.plain_chars)
+    if element.furniture:
+        return
+    if element.tag == "h1" and not parent.has_title and parent.tag != "body":
+        parent.boost *= TITLE_BOOST
+    parent.plain_chars += element.plain_chars
+    parent.link_chars += element.link_chars
+    parent.n_links += element.n_links + (element.tag == "a")
+    parent.weight += element.weight * (DECAY if element.tag in CONTAINERS else 1)
+    parent.has_main |= element.has_main or element.tag == "main"
+    parent.has_title |= element.has_title or element.tag == "h1"
+    parent.has_parts |= element.has_parts or element.path is not parent.path
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, float]:
-    """A start tag's step in a path, with numbers generalised; whether it marks furniture; and its boost."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, float]:
+    """A start tag's step in a path, with numbers generalised; whether it marks furniture or a header; its boost."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not INCIDENTAL_CLASS.match(name)]
     words = re.sub(r"[\W\d_]+|(?<=[a-z])(?=[A-Z])", " ", " ".join([*classes, values.get("id", "")])).lower()
-    names = sorted({re.sub(r"[^\W_]*\d[^\W_]*", "0", name[:80]) for name in classes or values.get("id", "").split()})
+    names = sorted({SERIAL.sub("0", name[:80]) for name in classes or values.get("id", "").split()})
     role = values.get("role", "").lower()
 
     hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", ""))
     by_name = tag not in HEADINGS and tag not in ("body", "main") and FURNITURE_WORDS.search(words)
     furniture = bool(tag in FURNITURE_TAGS or role in FURNITURE_ROLES or hidden or by_name)
     if tag == "article" or values.get("itemprop") == "articleBody":
-        boost = 3.0
+        boost = ARTICLE_TAG_BOOST
     else:
-        boost = 1.3 if "main" in (tag, role) or tag != "body" and ARTICLE_WORDS.search(words) else 1.0
-    return ".".join([tag, *names]), furniture, boost
+        boost = ARTICLE_WORD_BOOST if "main" in (tag, role) or tag != "body" and ARTICLE_WORDS.search(words) else 1.0
+    return ".".join([tag, *names]), furniture, furniture and bool(HEADER_WORDS.search(f"{tag} {role} {words}")), boost
 
 
 def _decoded(text: str) -> str:

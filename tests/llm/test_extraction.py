@@ -26,6 +26,12 @@ TEMPLATES = {
     "<input></form><div hidden>{noise}</div><div>{menu}</div><p>{second}</p></main></form>",
     "sections": "<article><h1>{title}</h1><section><p>{first}</section><section><p>{second}</section></article>"
     "<div><p>{noise}</div>",
+    "unnamed": "<div class='w'><div class='c1'><h1>Site</h1>{menu}</div><div class='c2'><h2>{title}</h2><p>{first}"
+    "<div class='c3'>{noise}</div><p>{second}<p class='c4'>{noise}</p></div><div class='c5'><div><p>{second}</div>"
+    "<div><p>{first}</div></div></div>",
+    "wrapped": "<div class='header'><h1>Site</h1><p>{noise}</div><div class='layout sidebar-left'><div class='entry'>"
+    "<div class='entry-header'><h1>{title}</h1><span>{noise}</span></div><p>{first}<pre><span class='comment'>{second}"
+    "</span></pre></div></div>",
 }
 
 
@@ -49,7 +55,8 @@ def test_articles_are_found_in_every_template(spark, settings, one_host):
         for _ in range(6):
             number = len(rows)
             parts = {"title": text(number, 4), "first": text(-number, 60), "second": text(number + 0.5, 30)}
-            body = template.format(menu=MENU, noise=text(name, 12), long=text(number + 0.1, 200), number=number, **parts)
+            furniture = {"menu": MENU, "noise": text(name, 12), "long": text(number + 0.1, 200)}
+            body = template.format(number=number, **parts, **furniture)
             page = f"<html><head><title>Site</title><script>a='</p>'</script></head><body>{body}</body></html>"
             rows.append((number, f"https://{'all' if one_host else name}.example/{number}", page))
             wanted[number] = " ".join(parts.values())
@@ -76,10 +83,11 @@ def test_a_notice_on_every_page_does_not_win(spark):
     ("markup", "wanted"),
     [
         ("<p>a<b>b</b>c <i> d</i><br>e</p><p>f", "abc d e f"),
-        ("<p> A &amp;amp; B&nbsp;&lt;p&gt; &#233;&#xE9; &unknown; 1 < 2\n\t3</p>", "A &amp; B <p> éé &unknown; 1 < 2 3"),
+        ("<p> A &amp;amp; B&nbsp;&lt;p&gt; &#233;&#xE9; &unknown;</p>", "A &amp; B <p> éé &unknown;"),
+        ("1 < 2\n\t3", "1 < 2 3"),
         ("<p title='a > b' data-x=it's>kept<!-- <p>gone --> too</p><style>p {}</style>", "kept too"),
         ("<p>one</div></span> two<script>never closed <p>gone", "one two"),
-        ("<p>see <a href=x>this</a> and <a href=y>that</a></p><p><a href=z>only a link</a>", "see this and that only a link"),
+        ("<p>see <a href=x>this</a> and <a href=y>that</a></p><p><a href=z>link</a>", "see this and that link"),
         (f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
     ],
 )
@@ -106,7 +114,7 @@ def test_odd_pages(spark):
     ]
     result = extract_main_text(with_clashes(pages(spark, rows))).cache()
     found = sorted((page.page_id or 5, page.text) for page in result.collect())
-    assert found == [(1, ""), (2, ""), (3, "plain text"), (4, ""), (5, long), (6, "tie TIE"), (6, "tie TIE")]
+    assert found == [(1, ""), (2, ""), (3, "plain text"), (4, ""), (5, long), (6, "tie"), (6, "tie")]
     assert_clashes_kept(result, "path")
     assert extracted(spark, []) == {}
 
