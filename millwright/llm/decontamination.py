@@ -1,16 +1,19 @@
 """Finding benchmark items in documents, word for word or with a few words changed, added or left out.
 
-Texts are compared as lower-cased words without punctuation. Items are covered with windows of about their own
-size, and tasks store the windows' hashes (``cgk.lsh_keys``) in blocks of bounded size. Every window of every
-document is then looked up in the memory-mapped blocks, and each hit is checked by exact edit distance against the
-whole item. Windows that have too few n-grams of any item to be a match are not embedded; that loses nothing.
-Neither the documents nor the benchmark pass through a shuffle of texts or a broadcast.
+Texts are compared as lower-cased words without punctuation. The targets are the whole items and, so that a leak
+with a line cut out still counts, overlapping excerpts of them. Targets are covered with windows of about their
+own size, and tasks store the windows' hashes (``cgk.lsh_keys``) in blocks of bounded size. The windows of every
+document are then looked up in the memory-mapped blocks, and each hit is checked by exact edit distance. Windows
+that have too few n-grams of any item to be a match are not embedded, which loses nothing. The documents are not
+shuffled, and the benchmark is not broadcast.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,32 +24,53 @@ from millwright.llm.cgk import closest_passage, lsh_keys, repetitions_for
 from millwright.llm.files import attempt_name, read_arrays, write_arrays
 from millwright.llm.rows import long_id, restored, set_aside
 from millwright.llm.tasks import ship_package, with_computed
-from millwright.llm.words import GOLDEN, bounds_of, gram_hashes, plain_words, ranges
+from millwright.llm.words import GOLDEN, bounds_of, gram_hashes, plain_words, ranges, sorted_distinct
 from millwright.operators.staging import stage_measured
 from millwright.sources.folders import Folder, scratch_path
 
-WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 32, 40, 50, 64)
+WIDTHS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 25, 32, 40, 50, 64)
 FILTER_GRAMS = (2, 3)
-BLOCK_BYTES = 4 * 1024 * 1024
+BLOCK_BYTES = 2 * 1024 * 1024
 OPEN_BLOCKS = 2
 WALKS_AT_ONCE = 1 << 16
-MATCH_COLUMNS = "matches array<struct<item_id: long, distance: int, end_word: long>>"
+MATCH_COLUMNS = "matches array<struct<item_id: long, n_words: int, distance: int, end_word: long>>"
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """A passage matches an item of ``min_words`` or more if at most the share ``edits`` of its words need an edit.
+    """A passage matches a target if at most the share ``edits`` of the target's words need an edit.
 
     A passage without edits is always found, and one with the most edits allowed with the chance ``recall``.
+    Items under ``min_words`` are too common to tell anything. Without ``excerpt_words``, only whole items count.
     """
 
     edits: float = 0.2
     recall: float = 0.95
     min_words: int = 5
+    excerpt_words: int | None = 16
 
     def edits_in(self, n_words: int) -> int:
         return math.floor(self.edits * n_words + 1e-9)
 
+    def targets(self, n_words: int) -> list[tuple[int, int]]:
+        """The (offset, length) of the parts of an item that count as a leak."""
+        if n_words < max(self.min_words, 1):
+            return []
+        size = min(self.excerpt_words or n_words, n_words)
+        offsets = [*range(0, n_words - size, max(size // 2, 1)), n_words - size]
+        return sorted({(0, n_words), *((offset, size) for offset in offsets)})
+
+    def windows(self, n_words: int) -> list[tuple[int, int, int]]:
+        """The (offset, width, edits) of windows that cover a target from both ends.
+
+        A long target is first cut into equal parts, of which one at least has no more than its share of the edits.
+        """
+        n_parts = -(-n_words // WIDTHS[-1])
+        width = max(each for each in WIDTHS if each <= n_words // n_parts)
+        cuts = [part * n_words // n_parts for part in range(n_parts + 1)]
+        offsets = {*cuts[:-1], *(cut - width for cut in cuts[1:])}
+        return [(offset, width, self.edits_in(n_words) // n_parts) for offset in sorted(offsets)]
+
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
@@ -70,7 +94,7 @@ def index_benchmark(
 
     def build(rows: pa.Table) -> pa.Table:
         file = f"{folder}/{attempt_name('block')}.arrow"
-        write_arrays(file, _index_block(rows, tolerance))
+        write_arrays(file, _Block.build(rows, tolerance)._asdict())
         return pa.table({"file": [file]})
 
     built = distinct.frame.withColumn("block", block).groupBy("block").applyInArrow(build, "file string")
@@ -78,10 +102,11 @@ def index_benchmark(
 
 
 def with_matches(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """Add, or replace, ``matches``: the items found in the whole ``text``, the closest first and then by id.
+    """Add, or replace, ``matches``: the items found in the whole ``text``, in the order of their ids.
 
-    Each has its ``item_id``, the edit ``distance`` in words, and the number of the passage's last word. Every row
-    is kept and no other column is read. A null or empty text, like any text under an empty benchmark, has none.
+    Each has its ``item_id`` and, of its longest target that is found, the ``n_words``, the edit ``distance`` and
+    the number of the passage's last word; of equal passages the first counts. Every row is kept and no other
+    column is read. A null or empty text, like any text under an empty benchmark, has no matches.
     """
     return with_computed(docs, partial(_match, index), MATCH_COLUMNS, "text")
 
@@ -92,119 +117,132 @@ def drop_contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     return with_matches(rows, index).where(F.size("matches") == 0).select(restored(rows))
 
 
-def _index_block(items: pa.Table, tolerance: Tolerance) -> dict[str, np.ndarray]:
-    symbols, bounds = _symbols(items["text"].combine_chunks())
-    covered = [
-        (item, *window) for item, size in enumerate(np.diff(bounds).tolist()) for window in _windows(size, tolerance)
-    ]
-    item, offset, width, edits = np.array(covered, np.int64).reshape(-1, 4).T
-    widths = np.unique(width)
-    most_edits = np.array([edits[width == each].max() for each in widths], np.int64)
-
-    repetitions, keys, windows = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
-    for each, most in zip(widths.tolist(), most_edits.tolist(), strict=True):
-        chosen = np.flatnonzero(width == each).astype(np.int32)
-        repetitions.append(repetitions_for(each, most, tolerance.recall))
-        keys.append(lsh_keys(symbols, bounds[item[chosen]] + offset[chosen], each, repetitions[-1]).ravel())
-        windows.append(np.tile(chosen, repetitions[-1]))
-    keys = np.concatenate(keys)
-    order = np.argsort(keys)
-    return {
-        "item_ids": items["item_id"].fill_null(0).to_numpy(),
-        "has_id": items["item_id"].is_valid().to_numpy().astype(np.uint8),
-        "symbols": symbols,
-        "bounds": bounds,
-        "window_items": item,
-        "window_offsets": offset,
-        "classes": np.column_stack([widths, most_edits, np.array(repetitions, np.int64)]).ravel(),
-        "keys": keys[order],
-        "key_windows": np.concatenate(windows)[order],
-        "key_marks": _marks(keys),
-        "gram_marks": _marks(np.concatenate([gram_hashes(symbols, range(size)) for size in FILTER_GRAMS])),
-    }
-
-
-def _windows(n_words: int, tolerance: Tolerance) -> set[tuple[int, int, int]]:
-    """The (offset, width, edits) of windows that cover an item from both ends.
-
-    A long item is first cut into equal parts, of which one at least has no more than its share of the edits.
-    """
-    if n_words < max(tolerance.min_words, 1):
-        return set()
-    n_parts = -(-n_words // WIDTHS[-1])
-    width = max(each for each in WIDTHS if each <= n_words // n_parts)
-    cuts = [part * n_words // n_parts for part in range(n_parts + 1)]
-    offsets = [*cuts[:-1], *(cut - width for cut in cuts[1:])]
-    return {(offset, width, tolerance.edits_in(n_words) // n_parts) for offset in offsets}
+class _Block(NamedTuple):
+    """Some items as flat arrays: their words, their targets, the targets' windows and the windows' sorted keys."""
+
+    item_ids: np.ndarray
+    item_has_id: np.ndarray
+    words: np.ndarray
+    target_items: np.ndarray
+    target_firsts: np.ndarray
+    target_lengths: np.ndarray
+    window_targets: np.ndarray
+    window_offsets: np.ndarray
+    widths: np.ndarray
+    most_edits: np.ndarray
+    repetitions: np.ndarray
+    keys: np.ndarray
+    key_windows: np.ndarray
+    key_marks: np.ndarray
+    gram_marks: np.ndarray
+
+    @classmethod
+    def build(cls, items: pa.Table, tolerance: Tolerance) -> "_Block":
+        split = plain_words(items["text"].combine_chunks())
+        targets = [
+            (item, first + offset, length)
+            for item, (first, end) in enumerate(pairwise(split.bounds.tolist()))
+            for offset, length in tolerance.targets(end - first)
+        ]
+        covers = [(place, *window) for place, target in enumerate(targets) for window in tolerance.windows(target[2])]
+        item, first, length = np.array(targets, np.int64).reshape(-1, 3).T
+        target, offset, width, edits = np.array(covers, np.int64).reshape(-1, 4).T
+
+        words, classes, keys, windows = split.hashes(), [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+        for each in np.unique(width).tolist():
+            chosen = np.flatnonzero(width == each).astype(np.int32)
+            most_edits = int(edits[chosen].max())
+            repetitions = repetitions_for(each, most_edits, tolerance.recall)
+            classes.append((each, most_edits, repetitions))
+            for some in _in_runs(chosen, repetitions):
+                keys.append(lsh_keys(words, first[target[some]] + offset[some], each, repetitions).ravel())
+                windows.append(np.tile(some, repetitions))
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        grams = np.concatenate([gram_hashes(words, range(size)) for size in FILTER_GRAMS])
+        ids, has_id = items["item_id"].fill_null(0).to_numpy(), items["item_id"].is_valid().to_numpy().astype(np.uint8)
+        by_width = np.array(classes, np.int64).reshape(-1, 3).T
+        lookup = keys[order], np.concatenate(windows)[order], _marks(keys), _marks(grams)
+        return cls(ids, has_id, words, item, first, length, target, offset, *by_width, *lookup)
+
+    def hits(self, words: np.ndarray, grams: dict[int, np.ndarray]) -> Iterator[np.ndarray]:
+        """The starts of windows of the words (first row) that share a key with a window of a target (second row)."""
+        known = {size: bounds_of(_is_marked(self.gram_marks, grams[size])).astype(np.int16) for size in grams}
+        for width, edits, repetitions in np.column_stack([self.widths, self.most_edits, self.repetitions]).tolist():
+            # An edit spoils at most as many n-grams as an n-gram has words.
+            possible = np.ones(len(words) - WIDTHS[-1], bool)
+            for size, before in known.items():
+                n_grams = max(width - size + 1, 0)
+                n_known = before[n_grams : n_grams + len(possible)] - before[: len(possible)]
+                possible &= n_known >= n_grams - size * edits
+            for starts in _in_runs(np.flatnonzero(possible), repetitions):
+                keys = lsh_keys(words, starts, width, repetitions).ravel()
+                asked = np.flatnonzero(_is_marked(self.key_marks, keys))
+                low, high = (self.keys.searchsorted(keys[asked], side) for side in ("left", "right"))
+                found = self.key_windows[ranges(low, high - low)]
+                pairs = np.repeat(starts[asked % len(starts)], high - low) * len(self.window_targets) + found
+                yield np.array(np.divmod(sorted_distinct(pairs), len(self.window_targets)))
+
+    def target_words(self, target: int) -> list[int]:
+        return self.words[self.target_firsts[target] :][: self.target_lengths[target]].tolist()
+
+    def item_id(self, target: int) -> int | None:
+        item = self.target_items[target]
+        return int(self.item_ids[item]) if self.item_has_id[item] else None
 
 
 def _match(index: BenchmarkIndex, texts: pa.Array) -> dict:
-    symbols, bounds = _symbols(texts)
-    # Blank symbols after each text let its last windows run on without reaching the next text.
-    symbols = np.insert(symbols, np.repeat(bounds[1:], WIDTHS[-1]), 0)
-    firsts = bounds[:-1] + np.arange(len(texts)) * WIDTHS[-1]
-    ends = firsts + np.diff(bounds)
-    grams = {size: gram_hashes(symbols, range(size)) for size in FILTER_GRAMS}
-
-    matches = [[] for _ in firsts]
+    split = plain_words(texts)
+    # Blanks after each text let its last windows run on without reaching the next text.
+    words = np.insert(split.hashes(), np.repeat(split.bounds[1:], WIDTHS[-1]), 0)
+    firsts = split.bounds[:-1] + np.arange(len(texts)) * WIDTHS[-1]
+    ends = firsts + np.diff(split.bounds)
+    grams = {size: gram_hashes(words, range(size)) for size in FILTER_GRAMS}
+
+    best = [{} for _ in firsts]
     for block in map(_open_block, index.files):
-        best = {}
-        for doc, item, first, last in _passages(block, symbols, grams, firsts, ends):
-            words = block["symbols"][block["bounds"][item] : block["bounds"][item + 1]].tolist()
-            allowed = index.tolerance.edits_in(len(words))
-            first, end = max(first - allowed, firsts[doc]), min(last + len(words) + allowed, ends[doc])
-            distance, passage_end = closest_passage(words, symbols[first:end].tolist())
+        for doc, target, earliest, latest in _passages(block, words, grams, firsts, ends):
+            wanted, item_id = block.target_words(target), block.item_id(target)
+            allowed = index.tolerance.edits_in(len(wanted))
+            first, end = max(earliest - allowed, firsts[doc]), min(latest + len(wanted) + allowed, ends[doc])
+            distance, length = closest_passage(wanted, words[first:end].tolist())
             if distance <= allowed:
-                found = distance, int(first + passage_end - firsts[doc])
-                best[doc, item] = min(found, best.get((doc, item), found))
-        for (doc, item), found in best.items():
-            matches[doc].append((int(block["item_ids"][item]) if block["has_id"][item] else None, *found))
-    return {"matches": [sorted(found, key=lambda match: (match[1], match[0] is None, match)) for found in matches]}
-
-
-def _passages(
-    block: dict, symbols: np.ndarray, grams: dict, firsts: np.ndarray, ends: np.ndarray
-) -> Iterator[tuple[int, int, int, int]]:
-    """Where items may begin, with nearby hits merged: the text, the item, and the first and last such position."""
-    starts, windows = np.concatenate([np.zeros((2, 0), np.int64), *_hits(block, symbols, grams)], axis=1)
+                found = -len(wanted), distance, int(first + length - firsts[doc])
+                best[doc][item_id] = min(found, best[doc].get(item_id, found))
+    return {"matches": [sorted(map(_as_match, found.items()), key=_by_id) for found in best]}
+
+
+def _passages(block: _Block, words: np.ndarray, grams: dict, firsts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+    """Where targets may begin, with nearby hits merged: the text, the target, and the first and last such position."""
+    starts, windows = np.concatenate([np.zeros((2, 0), np.int64), *block.hits(words, grams)], axis=1)
     docs = firsts.searchsorted(starts, side="right") - 1
-    hits = np.array([docs, block["window_items"][windows], starts - block["window_offsets"][windows]])
+    hits = np.array([docs, block.window_targets[windows], starts - block.window_offsets[windows]])
     hits = hits[:, starts < ends[docs]]
-    docs, items, begins = hits[:, np.lexsort(hits[::-1])]
-    apart = (np.diff(docs) != 0) | (np.diff(items) != 0) | (np.diff(begins) > WIDTHS[-1])
-    first, last = np.append(0, np.flatnonzero(apart) + 1), np.append(np.flatnonzero(apart), len(docs) - 1)
-    if len(docs):
-        yield from np.column_stack([docs[first], items[first], begins[first], begins[last]]).tolist()
-
-
-def _hits(block: dict, symbols: np.ndarray, grams: dict) -> Iterator[np.ndarray]:
-    """The starts of text windows (first row) that share a key with a window of an item (second row)."""
-    known = {size: bounds_of(_is_marked(block["gram_marks"], hashes)).astype(np.int16) for size, hashes in grams.items()}
-    for width, edits, repetitions in block["classes"].reshape(-1, 3).tolist():
-        # An edit spoils at most as many n-grams as an n-gram has words.
-        possible = True
-        for size, known_before in known.items():
-            n_grams = max(width - size + 1, 0)
-            n_known = (known_before[n_grams:] - known_before[: len(known_before) - n_grams])[: len(symbols) - WIDTHS[-1]]
-            possible &= n_known >= n_grams - size * edits
-        possible = np.flatnonzero(possible)
-        for starts in np.array_split(possible, len(possible) * repetitions // WALKS_AT_ONCE + 1):
-            keys = lsh_keys(symbols, starts, width, repetitions).ravel()
-            asked = np.flatnonzero(_is_marked(block["key_marks"], keys))
-            low, high = (block["keys"].searchsorted(keys[asked], side) for side in ("left", "right"))
-            found = block["key_windows"][ranges(low, high - low)]
-            yield np.array([np.repeat(starts[asked % max(len(starts), 1)], high - low), found])
-
-
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of each word, of which the embedding uses the lower half, and the bounds of each text."""
-    words = plain_words(texts)
-    return words.hashes(), words.bounds
+    if not hits.size:
+        return []
+    docs, targets, begins = hits[:, np.lexsort(hits[::-1])]
+    breaks = np.flatnonzero((np.diff(docs) != 0) | (np.diff(targets) != 0) | (np.diff(begins) > WIDTHS[-1]))
+    first, last = np.append(0, breaks + 1), np.append(breaks, len(docs) - 1)
+    return np.column_stack([docs[first], targets[first], begins[first], begins[last]]).tolist()
+
+
+def _as_match(entry: tuple) -> tuple:
+    item_id, (fewer_words, distance, end_word) = entry
+    return item_id, -fewer_words, distance, end_word
+
+
+def _by_id(match: tuple) -> tuple:
+    return match[0] is None, match[0]
+
+
+def _in_runs(windows: np.ndarray, repetitions: int) -> Iterator[np.ndarray]:
+    size = max(WALKS_AT_ONCE // repetitions, 1)
+    return (windows[first : first + size] for first in range(0, len(windows), size))
 
 
 def _marks(hashes: np.ndarray) -> np.ndarray:
-    """A table that has every one of the hashes marked, and at most an eighth of all others."""
-    marks = np.zeros(1 << max((8 * len(hashes)).bit_length(), 20), np.uint8)
+    """A table that has every one of the hashes marked, and at most a quarter of all others."""
+    marks = np.zeros(1 << max((4 * len(hashes)).bit_length(), 20), np.uint8)
     marks[_mark_places(marks, hashes)] = 1
     return marks
 
@@ -217,4 +255,6 @@ def _mark_places(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ((hashes * GOLDEN) >> (65 - len(marks).bit_length())).view(np.int64)
 
 
-_open_block = lru_cache(maxsize=OPEN_BLOCKS)(read_arrays)
+@lru_cache(maxsize=OPEN_BLOCKS)
+def _open_block(file: str) -> _Block:
+    return _Block(**read_arrays(file))

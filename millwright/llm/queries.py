@@ -105,7 +105,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, how many, and the edit distance to the closest."""
     index = index_benchmark(read_table(spark, data_dir, "benchmark"))
     docs, n_items = with_matches(read_table(spark, data_dir, "documents"), index), F.size("matches")
-    closest = F.get("matches", 0)["distance"]
+    closest = F.array_min("matches.distance")
     return docs.select("doc_id", *named(contaminated=n_items > 0, n_items=n_items, edit_distance=closest))
 
 

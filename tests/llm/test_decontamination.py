@@ -40,13 +40,15 @@ def test_repetitions_grow_with_edits_and_recall():
 
 
 def test_recall_reaches_its_target_and_every_match_is_exact(spark):
-    tolerance = Tolerance()
-    items = [words(("item", number), length) for number, length in enumerate([5, 9, 14, 19, 24, 31, 45, 64, 70, 150] * 3)]
+    tolerance = Tolerance(excerpt_words=None)
+    lengths = [5, 9, 14, 19, 24, 31, 45, 64, 70, 150] * 3
+    items = [words(("item", number), length) for number, length in enumerate(lengths)]
     planted = []
     for number in range(900):
         item, draw = items[number % len(items)], random.Random(number)
         edits = [0, tolerance.edits_in(len(item)), tolerance.edits_in(len(item)) + 2][number // 300]
-        planted.append(words(number, draw.randrange(30)) + edited(item, edits, number) + words(-number, draw.randrange(3)))
+        before, after = words(number, draw.randrange(30)), words(-number, draw.randrange(3))
+        planted.append(before + edited(item, edits, number) + after)
 
     index = index_benchmark(benchmark(spark, enumerate(map(" ".join, items))), tolerance, block_bytes=4000)
     docs = with_matches(documents(spark, enumerate(map(" ".join, planted))), index).collect()
@@ -55,13 +57,22 @@ def test_recall_reaches_its_target_and_every_match_is_exact(spark):
     for number, text in enumerate(planted):
         item = number % len(items)
         distance, end = by_table(items[item], text)
-        wanted = [(item, distance, end)] * (distance <= tolerance.edits_in(len(items[item])))
+        wanted = [(item, len(items[item]), distance, end)] * (distance <= tolerance.edits_in(len(items[item])))
         assert found[number] in ([wanted, []] if distance else [wanted])
         caught += [bool(found[number])] * bool(wanted and distance)
     assert len(index.files) > 1 and len(caught) > 250
     assert np.mean(caught) >= tolerance.recall
 
 
+def test_any_seventeen_words_of_an_item_count_but_ten_do_not(spark):
+    item = words("excerpt", 61)
+    parts = {(size, first): item[first : first + size] for size in (10, 17, 61) for first in range(62 - size)}
+    texts = [" ".join([*words(key, 9), *part, *words(-key[1], 9)]) for key, part in parts.items()]
+    docs = with_matches(documents(spark, enumerate(texts)), index_benchmark(benchmark(spark, [(1, " ".join(item))])))
+    found = [[match.n_words for match in doc.matches] for doc in docs.orderBy("doc_id").collect()]
+    assert found == [{10: [], 17: [16], 61: [61]}[size] for size, _ in parts]
+
+
 def test_odd_items_and_documents(spark):
     item, other = " ".join(words("item", 20)), " ".join(words("other", 20))
     items = benchmark(spark, [(4, item), (2, item), (None, other), (5, None), (6, ""), (7, "one"), (8, "?! " * 9)])
