@@ -1,5 +1,6 @@
 """Binary files that tasks write to shared storage and map into memory."""
 
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -14,14 +15,14 @@ def attempt_name(label: str) -> str:
 
 
 def create(uri: str) -> pa.NativeFile:
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     files.create_dir(path.rpartition("/")[0])
     return files.open_output_stream(path, compression=None)
 
 
 def open_mapped(uri: str) -> pa.NativeFile:
     """Memory-map a file of a mounted file system. One in an object store is read by ranges instead."""
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     return pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path)
 
 
@@ -43,3 +44,8 @@ def read_arrays(uri: str) -> dict[str, np.ndarray]:
     with open_mapped(uri) as file:
         row = pa.ipc.open_file(file).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a URI of Hadoop, which has its own name for S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

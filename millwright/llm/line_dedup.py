@@ -21,7 +21,7 @@ from millwright.llm.perfect_hash import PerfectHash
 from millwright.llm.rows import ASIDE, let, long_id, restored, row_key, set_aside, text_or_empty
 from millwright.llm.tasks import Batches, in_portions, map_batches, with_computed
 from millwright.operators.lookups import broadcast_limit, join_lookup
-from millwright.operators.staging import stage_measured
+from millwright.operators.staging import stage, stage_measured
 from millwright.sources.folders import Folder, scratch_path
 
 LINES_PER_SHARD = 1_000_000
@@ -100,7 +100,8 @@ def _marked(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
         marked = with_computed(rows, find, "dropped array<int>", "text", "doc_id")
     else:
         rows = rows.withColumn("key", row_key())
-        marked = join_lookup(rows, _probe_at_shards(rows.select("key", "text"), index, min_documents), ["key"], "left")
+        losses = _probe_at_shards(rows.select("key", "text"), index, min_documents)
+        marked = join_lookup(rows, losses, ["key"], "left", unique_keys=True)
 
     def rejoined(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
@@ -133,7 +134,7 @@ def _probe_at_shards(texts: DataFrame, index: LineIndex, min_documents: int) ->
 
     # Ranges keep a task to a few shards, yet split a shard that a very common line makes hot.
     place = [F.pmod("high", F.lit(index.n_shards)), F.xxhash64("key")]
-    asked = map_batches(texts, ask, f"{line_columns}, {HASH_COLUMNS}")
+    asked = stage(map_batches(texts, ask, f"{line_columns}, {HASH_COLUMNS}"))
     answers = map_batches(asked.repartitionByRange(*place).sortWithinPartitions(place[0]), answer, line_columns)
     return answers.groupBy("key").agg(F.collect_set("number").alias("dropped"))
 

@@ -4,9 +4,9 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ PACKAGE = Path(__file__).parents[1]
 
 Batches = Iterator[pa.RecordBatch]
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterator[dict]], columns: str) -> DataFrame:
     """``mapInArrow`` for a function that yields its results as dictionaries of arrays or lists."""
@@ -74,16 +76,14 @@ def in_portions(batches: Batches, size: int = PORTION_BYTES) -> Batches:
 
 def ship_package(spark: SparkSession) -> None:
     """Let executors, including any that replace lost ones, import this package without having it installed."""
-    if PACKAGE.is_dir():
-        _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
+    context = spark.sparkContext
+    if context in _supplied or not PACKAGE.is_dir():
+        return
     archive, name = io.BytesIO(), f"{PACKAGE.name}-{uuid.uuid4().hex}.zip"
     with zipfile.ZipFile(archive, "w") as sources:
         for path in PACKAGE.rglob("*.py"):
             sources.writestr(path.relative_to(PACKAGE.parent).as_posix(), path.read_bytes())
-    folder = ScratchFolder(SparkSession.active())
+    folder = ScratchFolder(spark)
     folder.write_file(name, archive.getvalue())
     context.addPyFile(f"{folder.uri}/{name}")
+    _supplied.add(context)

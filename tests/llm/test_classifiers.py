@@ -21,7 +21,8 @@ INSULTS = ["blargh", "snork", "grumph"]
 @pytest.fixture(scope="module")
 def language_model(spark):
     rows = [(prose(number, 80, LANGUAGES[lang]), lang) for lang in LANGUAGES for number in range(10)]
-    return train_language_model(spark.createDataFrame([*rows, (None, "aa"), ("kari", None), ("12", "dd")], ["text", "lang"]))
+    odd = [(None, "aa"), ("kari", None), ("12", "dd"), rows[0]]
+    return train_language_model(spark.createDataFrame(rows + odd, ["text", "lang"]))
 
 
 def test_expectation_maximisation_finds_the_proportions():
@@ -33,7 +34,8 @@ def test_mixed_documents_get_their_language_set_and_proportions(spark, language_
     mixes = [{"aa": 200}, {"bb": 140, "aa": 60}, {"cc": 100, "aa": 60, "bb": 40}, {"bb": 30_000, "cc": 20_000}]
     texts = [" ".join(prose(lang, count, LANGUAGES[lang]) for lang, count in mix.items()) for mix in mixes]
     stray_word = f"{texts[0]} akir"
-    found = with_languages(documents(spark, enumerate([*texts, stray_word])), language_model).orderBy("doc_id").collect()
+    docs = documents(spark, enumerate([*texts, stray_word]))
+    found = with_languages(docs, language_model).orderBy("doc_id").collect()
     for row, mix in zip(found, [*mixes, mixes[0]], strict=True):
         assert dict(row.languages) == pytest.approx({lang: n / sum(mix.values()) for lang, n in mix.items()}, abs=0.03)
         assert (row.lang_pred, row.score) == row.languages[0] and row.lang_pred == next(iter(mix))
@@ -68,7 +70,8 @@ def test_held_out_languages_of_the_sample_corpus(spark, corpus_data):
 def comment(number: int) -> tuple[str, int]:
     """One in four is toxic: by an insult, or by "you ... fool", whose words are harmless the other way round."""
     draw, text = random.Random(number), words(number, 40)
-    kinds = [[draw.choice(INSULTS).upper() + "!"], ["you", text[0], "fool"], ["fool", text[0], "you"], ["you"], ["fool"]]
+    insult = draw.choice(INSULTS).upper() + "!"
+    kinds = [[insult], ["you", text[0], "fool"], ["fool", text[0], "you"], ["you"], ["fool"]]
     place = draw.randrange(40)
     text[place:place] = [*kinds, [], [], []][number % 8]
     return " ".join(text), int(number % 8 < 2)
@@ -77,7 +80,8 @@ def comment(number: int) -> tuple[str, int]:
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
     rows = [(text, toxic ^ (number % 37 == 0)) for number in range(3000) for text, toxic in [comment(number)]]
-    examples = spark.createDataFrame([*rows, *[rows[2][:1] + (1,)] * 1500, (None, 0), ("snork", None)], ["text", "toxic"])
+    mislabelled_copies = [(rows[2][0], 1)] * 1500
+    examples = spark.createDataFrame([*rows, *mislabelled_copies, (None, 0), ("snork", None)], ["text", "toxic"])
     return train_toxicity_model(examples, block_bytes=400_000)
 
 

@@ -49,7 +49,8 @@ def tangled_corpus() -> list[tuple]:
 def test_sets_right_at_the_threshold_pass_every_filter(shared, similarity, balance, seed):
     threshold = Threshold.of(similarity)
     different = threshold.most_different(shared)
-    tokens, own = np.random.default_rng(seed).integers(0, 1 << 64, shared + different, np.uint64), int(balance * different)
+    tokens = np.random.default_rng(seed).integers(0, 1 << 64, shared + different, np.uint64)
+    own = int(balance * different)
     one, other = tokens[: shared + own], tokens[own:]
 
     smaller = min(len(one), len(other))

@@ -57,7 +57,8 @@ def test_each_rule_sets_its_own_bit_and_policies_choose_among_them(spark, tmp_pa
 
 
 def test_ablations_equal_running_each_policy_without_each_rule(spark):
-    masks = [random.Random(seed).getrandbits(10) & random.Random(-seed - 99).getrandbits(10) >> seed % 9 for seed in range(400)]
+    draw = random.Random(2)
+    masks = [sum(draw.sample(list(BITS.values()), draw.randrange(4))) for _ in range(400)]
     found = ablations(spark.createDataFrame([(mask,) for mask in masks], "failures long")).collect()
     assert len(found) == sum(len(policy.rules) for policy in POLICIES)
     for row in found:
