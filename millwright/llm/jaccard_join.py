@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from millwright.functions.columns import flag, named, or_zero, total
+from millwright.functions.columns import flag, named, or_zero, present, total
 from millwright.llm.parity import BAND_MASK, SketchedSets, Threshold, block_keys
 from millwright.llm.rows import ROW_KEY, restored, row_key, set_aside
 from millwright.llm.tasks import Batches, in_portions, map_batches
@@ -29,7 +29,8 @@ from millwright.operators.lookups import join_lookup
 from millwright.operators.skew import shuffle_partitions
 from millwright.operators.staging import Measured, stage, stage_measured
 
-CELL_SHINGLES = 1 << 16
+CELL_SHINGLES = 1 << 15
+CELL_GROWTH = 32
 # What a set weighs in a cell beyond its shingles, which bounds the number of tiny sets there.
 SET_WEIGHT = 32
 DRAWS_PER_PARTITION = 100
@@ -61,7 +62,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     linked = _grouped(docs, shingle_words, Threshold.of(similarity), CELL_SHINGLES).where(F.col("n_links") > 0)
     counted = linked.groupBy("key", (F.col("key") == F.col("root")).alias("leads")).count()
     fates = stage_measured(counted.where(~F.col("leads") | (F.col("count") > 1)), repeated=F.count_if("leads"))
-    judged = join_lookup(docs.select(*set_aside(docs), row_key().alias("key")), fates, ["key"], "left")
+    keyed = docs.select(*set_aside(docs), row_key().alias("key"))
+    judged = join_lookup(keyed, fates, ["key"], "left", unique_keys=True)
     kept = judged.where(F.col("leads").isNull())
     if fates.metrics["repeated"]:
         kept = kept.union(judged.where("leads").dropDuplicates(["key"]))
@@ -86,12 +88,13 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: Threshold, cell_shi
     sets = stage(copies.select("digest", "copies", "first.*"))
 
     placed = _in_cells(_candidates(_shared_blocks(sketches), sets), cell_shingles)
+    routed = join_lookup(placed.select("key", "cell", "copies"), _tiles(placed), ["cell"])
     shingled = map_batches(
-        join_lookup(texts, placed.select("key", "cell", "copies"), ["key"]),
+        join_lookup(texts, routed, ["key"], unique_keys=True),
         partial(_shingle, shingle_words),
-        f"key {ROW_KEY}, cell long, copies long, shingles binary",
+        f"key {ROW_KEY}, cell long, others array<long>, copies long, shingles binary",
     )
-    forests = stage(_compare(shingled, _tiles(placed), threshold))
+    forests = stage(_compare(shingled, threshold))
 
     roots = connected_components(forests, "key", "root").withColumnRenamed("node", "key")
     links = forests.groupBy("key").agg(F.sum("n_links").alias("n_links")).join(roots, "key", "left")
@@ -116,7 +119,8 @@ def _shared_blocks(sketches: Measured) -> DataFrame:
     hot = drawn.groupBy("block").agg(*per_block).where(F.col("crowd") > DRAWS_PER_PARTITION).collect()
 
     is_hot = flag(F.col("block").isin([row.block for row in hot]))
-    ordinary = postings.dropna().where(~is_hot).repartition("block")
+    # Stating what the joins would infer keeps both readers of these rows alike, so that they share one shuffle.
+    ordinary = postings.where(present("node", "block") & ~is_hot).repartition("block")
     crowds = ordinary.groupBy("block").agg(*per_block).where(F.col("crowd") > 1)
     shared = ordinary.join(crowds.hint("merge"), "block")
     if not hot:
@@ -135,23 +139,27 @@ def _candidates(shared: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _in_cells(candidates: DataFrame, cell_shingles: int) -> DataFrame:
-    """Put the sets of one anchor in one ``cell``, or deal them out over several if they are too many."""
-    parts = F.ceil(F.sum(F.col("n_shingles") + SET_WEIGHT) / cell_shingles).alias("parts")
+    """Put the sets of one anchor in one ``cell``, or deal them out over several if they are too many.
+
+    A set is sent to every tile of its cell, so the cells of a large crowd grow too, up to ``CELL_GROWTH`` times.
+    """
+    load = F.sum(F.col("n_shingles") + SET_WEIGHT) / cell_shingles
+    parts = F.ceil(F.greatest(F.sqrt(load), load / CELL_GROWTH)).alias("parts")
     divided = candidates.groupBy("anchor").agg(parts).where(F.col("parts") > 1)
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     return join_lookup(candidates, divided, ["anchor"], "left").withColumn("cell", F.xxhash64("anchor", part))
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """For each ``cell``, every ``other`` cell with which it shares a block; itself, if two of its sets do."""
+    """For each ``cell``, the ``others`` with which it shares a block; itself, if two of its sets do."""
     holders = placed.select("cell", F.explode("blocks").alias("block")).groupBy("block", "cell").count()
     others = holders.withColumnsRenamed({"cell": "other", "count": "other_count"})
     meeting = holders.join(others, "block").where((F.col("cell") != F.col("other")) | (F.col("count") > 1))
-    return meeting.select("cell", "other").distinct()
+    return meeting.groupBy("cell").agg(F.collect_set("other").alias("others"))
 
 
-def _compare(shingled: DataFrame, tiles: DataFrame, threshold: Threshold) -> DataFrame:
-    sent = shingled.dropDuplicates(["cell", "key"]).join(tiles, "cell")
+def _compare(shingled: DataFrame, threshold: Threshold) -> DataFrame:
+    sent = shingled.withColumn("other", F.explode("others")).drop("others")
     sides = sent.withColumns({"left": F.least("cell", "other"), "right": F.greatest("cell", "other")})
     columns = f"key {ROW_KEY}, root {ROW_KEY}, n_links long"
     return sides.groupBy("left", "right").applyInArrow(lambda tile: _link_tile(threshold, tile), columns)
@@ -159,7 +167,7 @@ def _compare(shingled: DataFrame, tiles: DataFrame, threshold: Threshold) -> Dat
 
 def _link_tile(threshold: Threshold, tile: pa.Table) -> pa.Table:
     """Compare the sets within one cell, or across two. A linked set gets its links and the least key they lead to."""
-    tile = tile.sort_by([(pc.field("key", field.name), "ascending") for field in tile["key"].type])
+    tile = _distinct_by_key(tile)
     cells, copies = tile["cell"].to_numpy(), tile["copies"].to_numpy()
     tokens = np.frombuffer(b"".join(tile["shingles"].to_pylist()), np.uint64)
     sizes = pc.binary_length(tile["shingles"]).to_numpy().astype(np.int64) // tokens.itemsize
@@ -193,6 +201,15 @@ def _sketch(shingle_words: int, threshold: Threshold, batches: Batches) -> Itera
 
 
 def _shingle(shingle_words: int, batches: Batches) -> Iterator[dict]:
-    for batch in in_portions(batches):
+    """Repeated rows are thinned out here, so that a tile gets few of them."""
+    for batch in in_portions(map(_distinct_by_key, batches)):
         shingles = [tokens.tobytes() for tokens in shingle_sets(batch["text"], shingle_words)]
-        yield {"key": batch["key"], "cell": batch["cell"], "copies": batch["copies"], "shingles": shingles}
+        yield {name: batch[name] for name in ("key", "cell", "others", "copies")} | {"shingles": shingles}
+
+
+def _distinct_by_key(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+    """One row for each ``key``, in the order of the keys."""
+    keys = pa.Table.from_struct_array(rows["key"])
+    places = keys.append_column("place", [np.arange(len(rows))]).group_by(keys.column_names, use_threads=False)
+    firsts = places.aggregate([("place", "min")]).sort_by([(name, "ascending") for name in keys.column_names])
+    return rows.take(firsts["place_min"].to_numpy())
