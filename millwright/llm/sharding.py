@@ -11,7 +11,7 @@ from millwright.functions.columns import named, or_zero
 from millwright.llm.rows import let, restored, set_aside
 from millwright.operators.lookups import join_lookup
 from millwright.operators.skew import shuffle_partitions
-from millwright.operators.staging import stage_measured
+from millwright.operators.staging import stage, stage_measured
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 MULTIPLIER = 2862933555777941757
@@ -70,6 +70,12 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     return join_lookup(salted, bases, cell).select(*restored(salted), "shard", slot)
 
 
+def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
+    """Store ``assign_shards`` as a new Parquet table with a folder per shard. Each file holds a run of slots."""
+    placed = stage(assign_shards(rows, shards, key)).repartitionByRange("shard", "slot")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows that change shard with the number of shards, with their ``shard`` and ``new_shard``."""
     placed = rows.withColumns({"shard": shard_of(key, shards), "new_shard": shard_of(key, new_shards)})

@@ -5,12 +5,13 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm import shard_assignments
 from millwright.llm.queries import read_table
-from millwright.llm.sharding import assign_shards, jump_hash, moved_rows
+from millwright.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents, plan_of, with_clashes
 from tests.support import NO_BROADCAST, session_with
 
@@ -59,6 +60,14 @@ def test_places_depend_neither_on_layout_nor_on_the_width_of_ids(spark):
     assert sorted(assign_shards(wide, 6, "id").collect()) == sorted(assign_shards(narrow, 6, "id").collect())
 
 
+def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
+    rows = list(enumerate(ODD_TEXTS * 5))
+    write_shards(documents(spark, rows), str(tmp_path / "shards"), 3)
+    shards = [pq.read_table(tmp_path / f"shards/shard={shard}").to_pylist() for shard in range(3)]
+    assert all([row["slot"] for row in shard] == list(range(len(shard))) for shard in shards)
+    assert sorted((row["doc_id"], row["text"]) for shard in shards for row in shard) == rows
+
+
 def test_no_rows_and_no_shards(spark):
     assert assign_shards(documents(spark, []), 3).count() == 0
     with pytest.raises(ValueError, match="at least one shard"):
