@@ -37,8 +37,13 @@ def audit_assignments(readings: DataFrame, exports: DataFrame) -> DataFrame:
     homes = keep_latest(require_keys(exports, ROSTER.key), [*ROSTER.key, "received_at"], columns=HOME)
     in_force = greatest_before(F.struct("received_at", *HOME))
     # A shared login is on many lines at once, so an operator's stints are sliced finer than by day.
+    # One that is on no roster at all does not enter the window.
     stints = with_slice_width(stage(_stints_under_one_export(readings, homes)), "began", HOUR)
-    placed = join_as_of(stints, homes, ROSTER.key, "began", "received_at", in_force, inclusive=True, name="home")
+    rostered = homes.select(*ROSTER.key, F.lit(True).alias("rostered")).distinct()
+    stints = join_lookup(stints, rostered, ROSTER.key, "left")
+    known, unknown = stints.where("rostered"), stints.where("rostered IS NULL")
+    placed = join_as_of(known, homes, ROSTER.key, "began", "received_at", in_force, inclusive=True, name="home")
+    placed = placed.unionByName(unknown, allowMissingColumns=True)
     home = F.col("home")
     status = (
         F.when(F.col("operator_id").isNull(), "no_operator")
