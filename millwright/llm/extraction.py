@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from millwright.functions.columns import named
 from millwright.llm.html_blocks import Element, containers, parse, parts, text_of
 from millwright.llm.rows import restored, set_aside
 from millwright.llm.tasks import Batches, map_batches, portions, with_computed
@@ -20,36 +19,38 @@ from millwright.operators.lookups import join_lookup
 LEAST_VOTE = 0.1
 LEAST_SUPPORT = 0.5
 PATHS_PER_HOST = 32
-# A path belongs to the template if most of its texts stand in so many different articles. Even so, it is not
+# A path belongs to the template if most of its texts stand on so many different pages. Even so, it is not
 # taken from an article that consists of little else.
 FIXED_REPEATS = 3
 MOST_FIXED_SHARE = 0.8
-BALLOT_COLUMNS = "host string, path string, content long, article long, vote double"
+BALLOT_COLUMNS = "host string, path string, content long, page long, vote double"
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """For each ``host``, the ``paths`` of its articles by falling votes, and the ``fixed_paths`` of text within them.
+    """For each ``host``, the ``paths`` of its articles by falling votes, and the ``fixed_paths`` of template text.
 
     A page votes for its best containers that do not overlap, in proportion to their scores. The same content at
     the same path counts once, so neither a notice on every page nor copies of one page can carry a host. The
     leading path wins, and so do those of further templates: paths that get half a vote or more where they stand.
     """
     ballots = map_batches(pages.select(_host(), "html").dropna(), _vote, BALLOT_COLUMNS)
-    per_content = named(vote=F.max("vote"), pages=F.count("*"), articles=F.count_distinct("article"))
-    votes = F.sum(F.col("vote").cast("decimal(7, 6)"))
-    fixed = 2 * F.count_if(F.col("articles") >= FIXED_REPEATS) > F.count("*")
+    votes, is_fixed = F.col("votes"), F.col("fixed")
     tally = (
         ballots.groupBy("host", "path", "content")
-        .agg(*per_content)
+        .agg(F.max("vote").alias("vote"), F.count_distinct("page").alias("pages"))
         .groupBy("host", "path")
-        .agg(*named(votes=votes, pages=F.sum("pages"), fixed=fixed))
+        .agg(
+            F.sum(F.col("vote").cast("decimal(7, 6)")).alias("votes"),
+            F.sum("pages").alias("pages"),
+            (2 * F.count_if(F.col("pages") >= FIXED_REPEATS) > F.count("*")).alias("fixed"),
+        )
     )
-    rank = F.row_number().over(Window.partitionBy("host", "fixed").orderBy(F.desc("votes"), F.desc("pages"), "path"))
+    rank = F.row_number().over(Window.partitionBy("host", votes > 0).orderBy(votes.desc(), F.desc("pages"), "path"))
     leading = tally.withColumn("rank", rank).where(F.col("rank") <= PATHS_PER_HOST)
-    wins = ~F.col("fixed") & ((F.col("rank") == 1) | (F.col("votes") >= LEAST_SUPPORT * F.col("pages")))
+    wins = (votes > 0) & ((F.col("rank") == 1) | (votes >= LEAST_SUPPORT * F.col("pages")))
     return leading.groupBy("host").agg(
         F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path"))))["path"].alias("paths"),
-        F.collect_list(F.when(F.col("fixed"), F.col("path"))).alias("fixed_paths"),
+        F.collect_list(F.when(is_fixed & ~wins, F.col("path"))).alias("fixed_paths"),
     )
 
 
@@ -58,9 +59,9 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     A page is read at the first of its host's winning paths that it has, less the fixed text. Without any of them,
     or with a ``url`` that is null or names no host, it is read at its own best container, the innermost and first
-    on a tie. Null, empty or all-furniture ``html`` gives an empty text, and an empty table stays empty. Every row,
-    repeated or not, is kept with its other columns. The pages are not shuffled as long as the hosts' paths measure
-    small enough to broadcast.
+    on a tie. If ``html`` is null, empty, or nothing but furniture and fixed text, the text is empty. An empty table
+    stays empty. Every row, repeated or not, is kept with its other columns. The pages are not shuffled as long as
+    the hosts' paths measure small enough to broadcast.
     """
     others = set_aside(pages.drop("text", "path", "by_consensus"))
     paths = winning_paths(pages) if paths is None else paths
@@ -79,19 +80,20 @@ def _vote(batches: Batches) -> Iterator[dict]:
     for batch in (batch[part] for batch in batches for part in portions(batch["html"])):
         pages = zip(batch["host"].to_pylist(), _strings(batch["html"]), strict=True)
         if ballots := [(host, *ballot) for host, html in pages for ballot in _ballots(html)]:
-            yield dict(zip(("host", "path", "content", "article", "vote"), zip(*ballots, strict=True), strict=True))
+            yield dict(zip(("host", "path", "content", "page", "vote"), zip(*ballots, strict=True), strict=True))
 
 
 def _ballots(html: str) -> Iterator[tuple[str, int, int, float]]:
-    """The containers that a page votes for, and without a vote, their parts."""
+    """The containers that a page votes for and, without a vote, their parts. Their contents identify the page."""
 
     def content(element: Element) -> int:
         return xxh3_64_intdigest(text_of([element]).encode()) >> 1
 
-    for container, vote in _best_apart(list(containers(parse(html)))):
-        article = content(container)
-        yield _path(container), article, article, vote
-        yield from {(_path(part), content(part), article, 0.0) for part in parts(container) if part.plain_chars}
+    voted = [(each, content(each), vote) for each, vote in _best_apart(list(containers(parse(html))))]
+    page = xxh3_64_intdigest(str([text_hash for _, text_hash, _ in voted]).encode()) >> 1
+    for container, text_hash, vote in voted:
+        yield _path(container), text_hash, page, vote
+        yield from {(_path(part), content(part), page, 0.0) for part in parts(container) if part.plain_chars}
 
 
 def _best_apart(found: list[tuple[Element, int]]) -> Iterator[tuple[Element, float]]:
@@ -124,6 +126,8 @@ def _read(html: str, winners: list[str], fixed: set[str]) -> tuple[str, str, boo
     paths = [_path(element) for element, _ in found]
     own_best, _ = max(found, key=lambda pair: (pair[0].score, pair[1]))
     path = next((winner for winner in winners if winner in paths), _path(own_best))
+    if path in fixed:
+        return "", path, True
 
     chosen, within = [], len(found)
     for (element, depth), own_path in zip(found, paths, strict=True):

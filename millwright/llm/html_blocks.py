@@ -40,8 +40,9 @@ FURNITURE_WORDS = re.compile(
     r"|gdpr|header|masthead|menu|modal|nav(bar|igation)?|newsletter|notices?|pager|pagination|popup|promo\w*|related"
     r"|repl(y|ies)|shar(e|ing)|side(bar)?|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)\b"
 )
-HEADER_WORDS = re.compile(r"\b(banner|header|masthead|menu|nav\w*|topbar)\b")
 ARTICLE_WORDS = re.compile(r"\b(article|content|entry|main|post|story)\b")
+# Furniture that may hold the site's name as a title. Any other box with a title only sounds like furniture.
+TITLED_FURNITURE = set("banner header masthead menu nav navbar navigation topbar".split())
 # Classes that tell a page's state or topic, not what the element is.
 INCIDENTAL_CLASS = re.compile(r"(has|is|no|with|tag|category)[-_]|(active|current|even|odd|first|last)$")
 # Numbers and hashes that differ from page to page. A single digit, as in "col2", tells boxes apart.
@@ -54,14 +55,14 @@ ARTICLE_TAG_BOOST = 5.0
 ARTICLE_WORD_BOOST = 1.3
 TITLE_BOOST = 2.2
 MENU_LINK_SHARE = 0.8
+LONGEST_REMEMBERED = 500
 
 
 @dataclass(slots=True, eq=False)
 class Element:
     tag: str
     path: tuple[str, ...] = ()
-    furniture: bool = False
-    is_header: bool = False
+    furniture: str = ""
     boost: float = 1.0
     children: list["Element | str"] = field(default_factory=list)
     plain_chars: int = 0
@@ -106,14 +107,17 @@ def parse(html: str) -> Element:
                 elif tag in BREAKS:
                     stack[-1].children.append(" ")
                 continue
+            if tag == "a" and "href" not in attributes.lower():
+                continue
             if tag in BREAKS and open_tags["p"]:
                 close("p")
             if tag in END_AT_NEXT and stack[-1].tag == tag:
                 close(tag)
-            step, furniture, is_header, boost = _describe(tag, "" if open_tags["pre"] else attributes)
+            describe = _describe if len(attributes) > LONGEST_REMEMBERED else _describe_common
+            step, furniture, boost = describe(tag, "" if open_tags["pre"] else attributes)
             has_path = tag in CONTAINERS or tag in ("p", "ul") and step != tag
             path = stack[-1].path[1 - PATH_STEPS :] + (step,) if has_path else stack[-1].path
-            stack[-1].children.append(element := Element(tag, path, furniture, is_header, boost))
+            stack[-1].children.append(element := Element(tag, path, furniture, boost))
             stack.append(element)
             open_tags[tag] += 1
     close(None)
@@ -161,13 +165,15 @@ def text_of(elements: list[Element]) -> str:
 
 def _add_up(element: Element, parent: Element) -> None:
     """Settle whether a finished element is furniture, and pass its figures on to its parent."""
-    if element.is_header and parent.boost > 1:
+    if element.furniture == "header" and parent.boost > 1:
         element.children = [child for child in element.children if getattr(child, "tag", "") in HEADINGS]
-        element.furniture = False
-    elif element.tag in WRAPPERS and (element.has_main or element.has_title and not element.is_header):
-        element.furniture = False
-    elif element.tag in MENUS and element.n_links > 1 + (element.tag == "p") and element.boost == 1:
-        element.furniture |= element.link_chars > MENU_LINK_SHARE * (element.link_chars + element.plain_chars)
+        element.furniture = ""
+    holds_article = element.has_main or element.has_title and element.furniture not in TITLED_FURNITURE
+    if holds_article and element.tag in WRAPPERS:
+        element.furniture = ""
+    is_link_list = element.tag in MENUS and element.n_links > 1 + (element.tag == "p") and element.boost == 1
+    if is_link_list and element.link_chars > MENU_LINK_SHARE * (element.link_chars + element.plain_chars):
+        element.furniture = "links"
     if element.furniture:
         return
     if element.tag == "h1" and not parent.has_title and parent.tag != "body":
@@ -181,9 +187,8 @@ def _add_up(element: Element, parent: Element) -> None:
     parent.has_parts |= element.has_parts or element.path is not parent.path
 
 
-@lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, float]:
-    """A start tag's step in a path, with numbers generalised; whether it marks furniture or a header; its boost."""
+def _describe(tag: str, attributes: str) -> tuple[str, str, float]:
+    """A start tag's step in a path, with numbers generalised; the furniture that it marks, if any; and its boost."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not INCIDENTAL_CLASS.match(name)]
     words = re.sub(r"[\W\d_]+|(?<=[a-z])(?=[A-Z])", " ", " ".join([*classes, values.get("id", "")])).lower()
@@ -192,12 +197,15 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, float]:
 
     hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", ""))
     by_name = tag not in HEADINGS and tag not in ("body", "main") and FURNITURE_WORDS.search(words)
-    furniture = bool(tag in FURNITURE_TAGS or role in FURNITURE_ROLES or hidden or by_name)
+    marks = hidden and "hidden", tag in FURNITURE_TAGS and tag, role in FURNITURE_ROLES and role, by_name and by_name[0]
     if tag == "article" or values.get("itemprop") == "articleBody":
         boost = ARTICLE_TAG_BOOST
     else:
         boost = ARTICLE_WORD_BOOST if "main" in (tag, role) or tag != "body" and ARTICLE_WORDS.search(words) else 1.0
-    return ".".join([tag, *names]), furniture, furniture and bool(HEADER_WORDS.search(f"{tag} {role} {words}")), boost
+    return ".".join([tag, *names]), next(filter(None, marks), ""), boost
+
+
+_describe_common = lru_cache(maxsize=4096)(_describe)
 
 
 def _decoded(text: str) -> str:

@@ -77,6 +77,7 @@ def test_a_notice_on_every_page_does_not_win(spark):
     notice = f"<div class='q'><p>{text('terms', 200)}</div>"
     rows = [(number, "//a.example/", f"<div class='k'><p>{text(number, 40)}</div>{notice}") for number in range(12)]
     assert winning_paths(pages(spark, rows)).first().paths == ["/div.k"]
+    assert extracted(spark, [*rows, (99, "//a.example/", notice)])[99] == ""
 
 
 @pytest.mark.parametrize(
@@ -84,6 +85,7 @@ def test_a_notice_on_every_page_does_not_win(spark):
     [
         ("<p>a<b>b</b>c <i> d</i><br>e</p><p>f", "abc d e f"),
         ("<p> A &amp;amp; B&nbsp;&lt;p&gt; &#233;&#xE9; &unknown;</p>", "A &amp; B <p> éé &unknown;"),
+        ("<article><a name=top><nav><h2>Contents</h2></nav><p>kept</article>", "kept"),
         ("1 < 2\n\t3", "1 < 2 3"),
         ("<p title='a > b' data-x=it's>kept<!-- <p>gone --> too</p><style>p {}</style>", "kept too"),
         ("<p>one</div></span> two<script>never closed <p>gone", "one two"),
