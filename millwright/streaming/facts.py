@@ -30,7 +30,7 @@ DAILY_SPEND = schema(
 class LiveReadings(LiveTable):
     """The latest version of each reading, whichever order the versions arrive in.
 
-    A batch only appends. Reading picks the latest version, and compaction drops the others for good.
+    A batch only appends its own latest. Reading picks the latest of all, and compaction drops the others.
     """
 
     name = "live_readings"
@@ -39,7 +39,7 @@ class LiveReadings(LiveTable):
         return with_oee(require_keys(telemetry, READING_KEY)).withColumn("date", date_of("timestamp"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        BatchLog(self.table("readings", VERSIONS), self._latest).add(batch, batch_id)
+        BatchLog(self.table("readings", VERSIONS), self._latest).add(self._latest(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self._latest(self.table("readings", VERSIONS).read().drop("batch")).drop("date")
