@@ -2,9 +2,10 @@
 
 1. Each document posts blocks of its parity sketch as keys (``parity.block_keys``). Similar sets share a key.
 2. Equal sets collapse into one. Each drops its spare keys, the most crowded first, which sheds boilerplate.
-3. Sets that still share a key gather in cells of bounded size. Two cells that share a key form a tile.
-4. A task compares the sets of a tile, and returns only a spanning forest and each set's number of links.
-5. Connected components of the forests give the groups.
+3. In a crowd of near copies, the sets close to its most typical one form a clique, and are not compared further.
+4. Sets that still share a key gather in cells of bounded size. Two cells that share a key form a tile.
+5. A task compares the sets of a tile, and returns only a spanning forest and each set's number of links.
+6. Connected components of the cliques and forests give the groups.
 
 No pairs are ever listed, and only the texts of candidates are shingled a second time.
 """
@@ -15,14 +16,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from millwright.functions.columns import flag, named, or_zero, present, total
 from millwright.llm.parity import BAND_MASK, SketchedSets, Threshold, block_keys
 from millwright.llm.rows import ROW_KEY, restored, row_key, set_aside
-from millwright.llm.tasks import Batches, in_portions, map_batches
+from millwright.llm.tasks import Batches, in_portions, map_batches, with_computed
 from millwright.llm.words import bounds_of, gram_hashes, sorted_distinct, spaced_words
 from millwright.operators.components import connected_components
 from millwright.operators.lookups import join_lookup
@@ -35,6 +36,7 @@ CELL_GROWTH = 32
 SET_WEIGHT = 32
 DRAWS_PER_PARTITION = 100
 SKETCH_COLUMNS = f"key {ROW_KEY}, n_shingles long, digest binary, n_spare int, blocks array<long>"
+SHINGLE_COLUMNS = f"key {ROW_KEY}, anchor long, shingles binary"
 
 
 def link_near_duplicates(
@@ -87,14 +89,14 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: Threshold, cell_shi
     copies = sketches.frame.dropna(subset="digest").groupBy("digest").agg(first, F.count("*").alias("copies"))
     sets = stage(copies.select("digest", "copies", "first.*"))
 
-    placed = _in_cells(_candidates(_shared_blocks(sketches), sets), cell_shingles)
+    candidates = _candidates(_shared_blocks(sketches), sets)
+    wanted = join_lookup(texts, candidates.select("key", "anchor"), ["key"], unique_keys=True)
+    shingled = stage(map_batches(wanted, partial(_shingle, shingle_words), SHINGLE_COLUMNS))
+    placed = _in_cells(_with_cliques(candidates, shingled, threshold, cell_shingles), cell_shingles)
     routed = join_lookup(placed.select("key", "cell", "copies"), _tiles(placed), ["cell"])
-    shingled = map_batches(
-        join_lookup(texts, routed, ["key"], unique_keys=True),
-        partial(_shingle, shingle_words),
-        f"key {ROW_KEY}, cell long, others array<long>, copies long, shingles binary",
-    )
-    forests = stage(_compare(shingled, threshold))
+    in_tiles = _compare(join_lookup(shingled, routed, ["key"], unique_keys=True), threshold)
+    in_cliques = placed.where(present("clique")).select("key", "first_key", F.col("all_copies") - F.col("copies"))
+    forests = stage(in_tiles.union(in_cliques))
 
     roots = connected_components(forests, "key", "root").withColumnRenamed("node", "key")
     links = forests.groupBy("key").agg(F.sum("n_links").alias("n_links")).join(roots, "key", "left")
@@ -135,31 +137,67 @@ def _candidates(shared: DataFrame, sets: DataFrame) -> DataFrame:
     by_crowd = Window.partitionBy("node", F.col("block").bitwiseAND(BAND_MASK)).orderBy(F.desc("crowd"), "block")
     ranked = shared.join(sets, "node").withColumn("rank", F.row_number().over(by_crowd))
     needed = ranked.where(F.col("rank") > F.col("n_spare")).groupBy("node", "key", "n_shingles", "copies")
-    return stage(needed.agg(*named(anchor=F.min("anchor"), blocks=F.collect_list("block"))))
+    return stage(needed.agg(*named(anchor=F.min("anchor"), blocks=F.collect_list("block"), typicality=F.sum("crowd"))))
+
+
+def _with_cliques(candidates: DataFrame, shingled: DataFrame, threshold: Threshold, cell_shingles: int) -> DataFrame:
+    """Name the ``clique`` of each set within half the allowed distance of its crowd's pivot; null for all others.
+
+    A crowd is the sets of an anchor that overfill a cell. Crowds whose most typical sets share a block share a pivot.
+    """
+    pivot, typical = F.struct("typicality", "key"), F.struct("typicality", "key", "blocks")
+    anchors = candidates.groupBy("anchor").agg(*named(load=_load(cell_shingles), typical=F.max(typical)))
+    blocks = anchors.where(F.col("load") > 1).select("anchor", "typical.*").withColumn("block", F.explode("blocks"))
+    by_block = blocks.withColumn("pivot", F.max(pivot).over(Window.partitionBy("block")))
+    crowds = stage_measured(by_block.groupBy("anchor").agg(F.max("pivot")["key"].alias("key")), n=F.count("*"))
+    if not crowds.metrics["n"]:
+        return candidates.withColumn("clique", F.lit(None).cast("long"))
+
+    served = crowds.frame.groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+    pivots = join_lookup(shingled, served, ["key"], unique_keys=True).select(
+        *named(anchor=F.explode("anchors"), clique=F.array_min("anchors"), pivot=F.col("shingles"))
+    )
+    paired = join_lookup(shingled, pivots.distinct(), ["anchor"])
+    judged = with_computed(paired, partial(_are_close, threshold.halfway()), "close boolean", "shingles", "pivot")
+    members = judged.where("close").select("key", "clique").distinct()
+    return join_lookup(candidates, members, ["key"], "left", unique_keys=True)
 
 
 def _in_cells(candidates: DataFrame, cell_shingles: int) -> DataFrame:
-    """Put the sets of one anchor in one ``cell``, or deal them out over several if they are too many.
+    """Put the sets of one clique, or else of one anchor, in one ``cell``, or deal them out over several if too many.
 
     A set is sent to every tile of its cell, so the cells of a large crowd grow too, up to ``CELL_GROWTH`` times.
+    The sets of a clique also get its ``first_key`` and the sum ``all_copies``.
     """
-    load = F.sum(F.col("n_shingles") + SET_WEIGHT) / cell_shingles
-    parts = F.ceil(F.greatest(F.sqrt(load), load / CELL_GROWTH)).alias("parts")
-    divided = candidates.groupBy("anchor").agg(parts).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    return join_lookup(candidates, divided, ["anchor"], "left").withColumn("cell", F.xxhash64("anchor", part))
+    grouped = candidates.withColumn("group", F.coalesce(-1 - F.col("clique"), "anchor"))
+    parts = F.ceil(F.greatest(F.sqrt(_load(cell_shingles)), _load(cell_shingles) / CELL_GROWTH))
+    groups = grouped.groupBy("group").agg(*named(parts=parts, first_key=F.min("key"), all_copies=F.sum("copies")))
+    described = join_lookup(grouped, groups.where((F.col("parts") > 1) | (F.col("group") < 0)), ["group"], "left")
+    return described.withColumn("cell", F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("parts"))))
+
+
+def _load(cell_shingles: int) -> Column:
+    """Aggregate: how many cells the sets would fill."""
+    return F.sum(F.col("n_shingles") + SET_WEIGHT) / cell_shingles
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """For each ``cell``, the ``others`` with which it shares a block; itself, if two of its sets do."""
-    holders = placed.select("cell", F.explode("blocks").alias("block")).groupBy("block", "cell").count()
-    others = holders.withColumnsRenamed({"cell": "other", "count": "other_count"})
-    meeting = holders.join(others, "block").where((F.col("cell") != F.col("other")) | (F.col("count") > 1))
-    return meeting.groupBy("cell").agg(F.collect_set("other").alias("others"))
+    """For each ``cell``, the ``others`` with which it shares a block; itself, if two of its sets do.
+
+    The cells of a clique act as one holder of a block, and so never meet each other.
+    """
+    holder = F.coalesce("clique", "cell").alias("holder")
+    postings = placed.select(holder, "cell", "clique", F.explode("blocks").alias("block"))
+    per_holder = named(cells=F.sort_array(F.collect_set("cell")), unsettled=F.count_if(F.col("clique").isNull()))
+    holders = postings.groupBy("block", "holder").agg(*per_holder)
+    others = holders.select("block", F.col("holder").alias("other"), F.col("cells").alias("other_cells"))
+    meeting = holders.join(others, "block").where((F.col("holder") != F.col("other")) | (F.col("unsettled") > 1))
+    by_cell = meeting.select("cells", "other_cells").distinct().withColumn("cell", F.explode("cells")).groupBy("cell")
+    return by_cell.agg(F.array_distinct(F.flatten(F.collect_set("other_cells"))).alias("others"))
 
 
 def _compare(shingled: DataFrame, threshold: Threshold) -> DataFrame:
-    sent = shingled.withColumn("other", F.explode("others")).drop("others")
+    sent = shingled.withColumn("other", F.explode("others")).drop("others", "anchor")
     sides = sent.withColumns({"left": F.least("cell", "other"), "right": F.greatest("cell", "other")})
     columns = f"key {ROW_KEY}, root {ROW_KEY}, n_links long"
     return sides.groupBy("left", "right").applyInArrow(lambda tile: _link_tile(threshold, tile), columns)
@@ -186,6 +224,11 @@ def _link_tile(threshold: Threshold, tile: pa.Table) -> pa.Table:
     return pa.table({"key": keys.take(linked), "root": keys.take(roots[linked]), "n_links": n_links[linked]})
 
 
+def _are_close(threshold: Threshold, shingles: pa.Array, pivots: pa.Array) -> dict:
+    sets = ((np.frombuffer(value.as_buffer(), np.uint64) for value in side) for side in (shingles, pivots))
+    return {"close": list(map(threshold.holds, *sets))}
+
+
 def _sketch(shingle_words: int, threshold: Threshold, batches: Batches) -> Iterator[dict]:
     for batch in in_portions(batches):
         sets = shingle_sets(batch["text"], shingle_words)
@@ -204,7 +247,7 @@ def _shingle(shingle_words: int, batches: Batches) -> Iterator[dict]:
     """Repeated rows are thinned out here, so that a tile gets few of them."""
     for batch in in_portions(map(_distinct_by_key, batches)):
         shingles = [tokens.tobytes() for tokens in shingle_sets(batch["text"], shingle_words)]
-        yield {name: batch[name] for name in ("key", "cell", "others", "copies")} | {"shingles": shingles}
+        yield {"key": batch["key"], "anchor": batch["anchor"], "shingles": shingles}
 
 
 def _distinct_by_key(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:

@@ -32,6 +32,13 @@ class Threshold:
             raise ValueError("the similarity must be above 0 and at most 1")
         return cls(*Fraction(str(similarity)).as_integer_ratio())
 
+    def halfway(self) -> "Threshold":
+        """Sets this similar to one and the same set are similar to each other, as Jaccard distance is a metric."""
+        return Threshold(self.part + self.whole, 2 * self.whole)
+
+    def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
+        return bool(self.allows(len(np.setxor1d(one, other, assume_unique=True)), len(one) + len(other)))
+
     def least_partner(self, size: int) -> int:
         return -(-size * self.part // self.whole)
 

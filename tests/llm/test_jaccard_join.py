@@ -4,13 +4,14 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millwright.llm import near_duplicate_groups
+from millwright.llm import jaccard_join, near_duplicate_groups
 from millwright.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
 from millwright.llm.parity import BAND_MASK, SketchedSets, Threshold, block_keys
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents, edited, stated, with_clashes, words
@@ -75,6 +76,17 @@ def test_a_block_that_most_rows_share_loses_no_link(spark):
     assert Counter(map(tuple, found.collect())) == by_all_pairs(rows, 3, 0.9)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_them(spark):
+    base = words("page", 300)
+    close = [edited(base, 1, seed) for seed in range(400)]
+    rows = list(enumerate(map(" ".join, [edited(base, 14, "far"), base, *close, *close[:9], edited(base, 4, "edge")])))
+    with patch.object(jaccard_join, "_compare", wraps=jaccard_join._compare) as compare:
+        found = link_near_duplicates(documents(spark, rows), 3, 0.9, cell_shingles=400)
+    assert Counter(map(tuple, found.collect())) == by_all_pairs(rows, 3, 0.9)
+    sent = [len(row.others) for row in compare.call_args.args[0].select("others").collect()]
+    assert sum(sent) < 3 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = words(1, 200), " ".join(words(2, 200))
     rows = [(5, " ".join(text)), (3, " ".join(edited(text, 2, 0))), (None, " ".join(text)), (8, None), (9, None)]
