@@ -1,6 +1,7 @@
 """Partitioned Parquet tables that jobs replace in whole or in part, and can resume after a stop."""
 
 import json
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +18,8 @@ from millwright.sources.tables import literal_rows
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PENDING_NOTE = "_PENDING"
 APPLIED_NOTE = "_APPLIED"
+# Hadoop commits all that it finds under a write's attempt number, even what a killed write left there.
+ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,7 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, metrics: dict[str, Column], **options: str) -> dict:
         watched, results = observed(rows, **metrics)
         writer = watched.select(self.schema.fieldNames()).write.partitionBy(self.partition_column)
-        writer.save(self.path, format="parquet", **options)
+        writer.option(ATTEMPT_OPTION, secrets.randbits(31)).save(self.path, format="parquet", **options)
         return results()
 
 

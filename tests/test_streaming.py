@@ -1,6 +1,7 @@
 """Live tables end up exact, whatever the batches, the order of arrival and the stops in between."""
 
 import os
+import shutil
 import uuid
 from datetime import date
 from unittest.mock import patch
@@ -101,7 +102,12 @@ def test_a_log_is_compacted_as_it_grows_and_forgets_a_half_stored_batch(spark, t
     for batch in [*range(10), 9]:
         BatchLog(table).add(spark.range(3).withColumn("day", F.lit(0)), batch)
         assert len(rows_by_file(tmp_path / "log")) <= FEWEST_WRITES
-    assert rows_of(table.read().groupBy("batch").count()) == [(batch, 3) for batch in range(10)]
+
+    # Made up to look like the output of a task that finished just before its job was killed.
+    leftover = tmp_path / "log/_temporary/0/task_202603020000_0001_m_000000"
+    shutil.copytree(tmp_path / "log/day=0", leftover / "day=1")
+    BatchLog(table).add(spark.range(3).withColumn("day", F.lit(0)), 10)
+    assert_same_rows(table.read().groupBy("batch").count(), [(batch, 3) for batch in range(11)])
 
 
 @pytest.mark.parametrize(
