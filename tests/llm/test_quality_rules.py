@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from millwright.llm import quality_verdicts
+from millwright.llm.__main__ import main
 from millwright.llm.quality_rules import BASE_POLICY, BITS, POLICIES, ablations, keep_passing, write_ledger
 from millwright.llm.queries import read_table
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents, plan_of, prose, with_clashes, words
@@ -89,3 +90,11 @@ def test_verdicts_agree_with_the_labels_of_the_sample_corpus(spark, corpus_data)
         assert not (row.base_failed and row.kept)
     labelled = verdicts.where("NOT base_failed").join(read_table(spark, corpus_data, "labels"), "doc_id")
     assert labelled.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
+
+
+def test_the_command_line_stores_verdicts_and_ledger(spark, tmp_path):
+    documents(spark, [(1, CLEAN), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["quality_verdicts", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
+    verdicts = spark.read.parquet(str(tmp_path / "out/quality_verdicts"))
+    assert dict(verdicts.select("doc_id", "kept").collect()) == {1: True, 2: False}
+    assert spark.read.parquet(str(tmp_path / "out/quality_verdicts_files")).count() == 2
