@@ -18,11 +18,13 @@ from millwright.operators.lookups import join_lookup
 
 LEAST_VOTE = 0.1
 LEAST_SUPPORT = 0.5
+LEAST_SHARE_OF_LEADER = 0.1
 PATHS_PER_HOST = 32
 # A path belongs to the template if most of its texts stand on so many different pages. Even so, it is not
 # taken from an article that consists of little else.
 FIXED_REPEATS = 3
 MOST_FIXED_SHARE = 0.8
+BARE_STEPS = ("div", "td")
 BALLOT_COLUMNS = "host string, path string, content long, page long, vote double"
 
 
@@ -31,7 +33,8 @@ def winning_paths(pages: DataFrame) -> DataFrame:
 
     A page votes for its best containers that do not overlap, in proportion to their scores. The same content at
     the same path counts once, so neither a notice on every page nor copies of one page can carry a host. The
-    leading path wins, and so do those of further templates: paths that get half a vote or more where they stand.
+    leading path wins, and so do those of further templates: paths that get half a vote or more where they stand,
+    and a tenth of the leader's votes in all.
     """
     ballots = map_batches(pages.select(_host(), "html").dropna(), _vote, BALLOT_COLUMNS)
     votes, is_fixed = F.col("votes"), F.col("fixed")
@@ -47,7 +50,9 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     )
     rank = F.row_number().over(Window.partitionBy("host", votes > 0).orderBy(votes.desc(), F.desc("pages"), "path"))
     leading = tally.withColumn("rank", rank).where(F.col("rank") <= PATHS_PER_HOST)
-    wins = (votes > 0) & ((F.col("rank") == 1) | (votes >= LEAST_SUPPORT * F.col("pages")))
+    leading = leading.withColumn("most", F.max(votes).over(Window.partitionBy("host", votes > 0)))
+    needed = F.greatest(LEAST_SUPPORT * F.col("pages"), LEAST_SHARE_OF_LEADER * F.col("most"))
+    wins = (votes > 0) & ((F.col("rank") == 1) | (votes >= needed))
     return leading.groupBy("host").agg(
         F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path"))))["path"].alias("paths"),
         F.collect_list(F.when(is_fixed & ~wins, F.col("path"))).alias("fixed_paths"),
@@ -123,24 +128,38 @@ def _extract(htmls: pa.Array, winners: pa.Array, fixed: pa.Array) -> dict:
 
 def _read(html: str, winners: list[str], fixed: set[str]) -> tuple[str, str, bool]:
     found = list(containers(parse(html)))
-    paths = [_path(element) for element, _ in found]
     own_best, _ = max(found, key=lambda pair: (pair[0].score, pair[1]))
-    path = next((winner for winner in winners if winner in paths), _path(own_best))
-    if path in fixed:
-        return "", path, True
-
-    chosen, within = [], len(found)
-    for (element, depth), own_path in zip(found, paths, strict=True):
-        if depth <= within:
-            within = depth if own_path == path else len(found)
-            chosen += [element] * (own_path == path)
-    # Parts of an article share a class or a telling tag. Bare layout containers share a path only by chance.
-    if chosen[0].path[-1] in ("div", "td"):
-        chosen = [max(chosen, key=lambda element: element.score)]
+    path = _choose_path(found, own_best, winners)
+    chosen = [] if path in fixed else _at_path(found, path)
     for container in chosen:
         for part in parts(container):
             part.furniture = _path(part) in fixed and part.plain_chars <= MOST_FIXED_SHARE * container.plain_chars
-    return text_of(chosen), path, path in winners
+    return text_of(chosen), path, path in winners or path in fixed
+
+
+def _choose_path(found: list[tuple[Element, int]], own_best: Element, winners: list[str]) -> str:
+    """The first winner on the page, unless it belongs to another template and is here only a frame or empty."""
+    own_path = _path(own_best)
+    for winner in winners:
+        if chosen := _at_path(found, winner):
+            is_frame = own_path in winners and own_path.startswith(f"{winner}/")
+            is_chance = chosen[0].path[-1] in BARE_STEPS and chosen[0].score <= LEAST_VOTE * own_best.score
+            return own_path if is_frame or is_chance else winner
+    return own_path
+
+
+def _at_path(found: list[tuple[Element, int]], path: str) -> list[Element]:
+    """The outermost containers at a path. Bare layout containers share one only by chance, so the best counts."""
+    chosen, within = [], len(found)
+    for element, depth in found:
+        if depth <= within:
+            within = len(found)
+            if _path(element) == path:
+                within = depth
+                chosen.append(element)
+    if chosen and chosen[0].path[-1] in BARE_STEPS:
+        return [max(chosen, key=lambda element: element.score)]
+    return chosen
 
 
 def _path(element: Element) -> str:

@@ -15,6 +15,8 @@ from tests.support import NO_BROADCAST, session_with
 
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in words("menu", 6)) + "</ul>"
 TEMPLATES = {
+    "flat": "{menu}<h1>{title}</h1><p>{first}<p>{second}",
+    "bare": "<div>{menu}</div><div><h2>{title}</h2><p>{first}<p>{second}</div><div>{noise}</div>",
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>"
     "<p>{first}<aside>{noise}</aside><p>{second}<footer>{noise}</footer></article><section id='comments'>"
     "<article><p>{long}</article></section></main><footer>{noise}</footer>",
