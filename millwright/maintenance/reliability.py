@@ -13,7 +13,7 @@ from millwright.operators.sequences import least_after, with_previous
 from millwright.operators.staging import stage
 from millwright.operators.temporal import join_as_of
 from millwright.schemas import LINE
-from millwright.sources.tables import read_events
+from millwright.sources.tables import read_event_sequences
 
 REPAIR_MUST_HOLD = timedelta(hours=24)
 
@@ -53,7 +53,7 @@ def measure_reliability(events: DataFrame) -> DataFrame:
 
 def line_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's mean time between breakdowns, mean time to repair and breakdown cost."""
-    return measure_reliability(read_events(spark, data_dir, *LINE, "reason", "start_time", "downtime_min", "cost_eur"))
+    return measure_reliability(read_event_sequences(spark, data_dir, "reason", "downtime_min", "cost_eur"))
 
 
 def check_follow_ups(events: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def check_follow_ups(events: DataFrame) -> DataFrame:
 
 def due_date_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the follow-up promised by each maintenance event began by its due date."""
-    return check_follow_ups(read_events(spark, data_dir, *LINE, "maintenance_type", "start_time", "next_due_date"))
+    return check_follow_ups(read_event_sequences(spark, data_dir, "maintenance_type", "next_due_date"))
 
 
 def follow_repairs(events: DataFrame) -> DataFrame:
@@ -118,4 +118,4 @@ def rate_technicians(events: DataFrame, must_hold: timedelta = REPAIR_MUST_HOLD)
 
 def technician_fix_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each technician's repairs held for a day without another breakdown on the line."""
-    return rate_technicians(read_events(spark, data_dir, *LINE, "reason", "start_time", "end_time", "technician_id"))
+    return rate_technicians(read_event_sequences(spark, data_dir, "reason", "end_time", "technician_id"))

@@ -12,7 +12,7 @@ from millwright.maintenance.reliability import with_gap_hours
 from millwright.operators.lookups import join_lookup
 from millwright.operators.staging import Passes, stage
 from millwright.schemas import LINE
-from millwright.sources.tables import read_events
+from millwright.sources.tables import read_event_sequences
 
 FEWEST_GAPS = 5
 # Newton's method doubles the digits with each step, so after one this small the error is about its square.
@@ -62,7 +62,7 @@ def fit_weibull(gaps: DataFrame, fewest_gaps: int = FEWEST_GAPS) -> DataFrame:
 
 def breakdown_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lifetime distribution for each line's times between breakdowns, to tell wear-out from random failure."""
-    return fit_weibull(time_between_breakdowns(read_events(spark, data_dir, *LINE, "reason", "start_time")))
+    return fit_weibull(time_between_breakdowns(read_event_sequences(spark, data_dir, "reason")))
 
 
 def _newton_step(gaps: DataFrame) -> DataFrame:

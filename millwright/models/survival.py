@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import or_zero
 from millwright.functions.times import hours_between
 from millwright.maintenance.reliability import follow_repairs
-from millwright.schemas import LINE
-from millwright.sources.tables import read_events
+from millwright.sources.tables import read_event_sequences
 
 
 def estimate_survival(events: DataFrame, by: str = "outcome") -> DataFrame:
@@ -35,4 +34,4 @@ def estimate_survival(events: DataFrame, by: str = "outcome") -> DataFrame:
 
 def repair_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outcome of a repair, the share of lines still running without a new breakdown, hour by hour."""
-    return estimate_survival(read_events(spark, data_dir, *LINE, "reason", "start_time", "end_time", "outcome"))
+    return estimate_survival(read_event_sequences(spark, data_dir, "reason", "end_time", "outcome"))

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from millwright.functions.times import DAY
-from millwright.operators.skew import slice_width
+from millwright.operators.skew import slice_width, with_even_slices, with_slice_width
 from millwright.operators.staging import stage, stage_bucketed
 from millwright.operators.versions import current_readings, current_versions
-from millwright.schemas import LINE_DAY, MAINTENANCE, READING_KEY, ROSTER, TELEMETRY, Feed
+from millwright.schemas import LINE, LINE_DAY, MAINTENANCE, READING_KEY, ROSTER, TELEMETRY, Feed
 
 BATCH_BYTES = 256 * 1024**3
 
@@ -67,6 +67,12 @@ def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return current_versions(read_feed(spark, data_dir, MAINTENANCE), MAINTENANCE, *columns)
 
 
+def read_event_sequences(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``read_events`` with line and start, for work in time order: slices are as narrow as the busiest line needs."""
+    width = slice_width(with_even_slices(read_feed(spark, data_dir, MAINTENANCE), LINE, "start_time"), "start_time")
+    return with_slice_width(read_events(spark, data_dir, *LINE, "start_time", *columns), "start_time", width)
+
+
 def read_roster(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The current roster row of each operator: their id and the named columns, or all of them."""
     return current_versions(read_feed(spark, data_dir, ROSTER), ROSTER, *columns)

@@ -12,7 +12,7 @@ from millwright.operators import spans
 from millwright.operators.sequences import slice_window
 from millwright.operators.skew import SMALL_TASK_SETTING, slice_width, with_even_slices
 from millwright.schemas import LINE
-from millwright.sources.tables import read_events, read_readings, sharing_readings
+from millwright.sources.tables import read_event_sequences, read_events, read_readings, sharing_readings
 from tests.support import MONDAY, assert_as_stated, at, booking, reading, rows_of, session_with, write_data
 
 ORDER_DEPENDENT = (
@@ -76,6 +76,19 @@ def test_no_window_holds_the_day_of_a_factory_with_a_third_of_all_events(spark,
     assert_as_stated(QUERIES["peak_concurrent_maintenance"](spark, data), data, "peak_concurrent_maintenance")
 
 
+def test_a_line_with_a_third_of_all_breakdowns_in_a_day_is_sliced_finer(spark, tmp_path):
+    def breakdown(line, start):
+        work = {"reason": "Unplanned", "maintenance_type": "Repair", "technician_id": "T", "line_id": line}
+        return booking(f"{line} {start}", start_time=start, end_time=start + HOUR, next_due_date=start.date(), **work)
+
+    jobs = [breakdown("hot", at(minutes=4 * n)) for n in range(300)]
+    jobs += [breakdown(f"L{n % 40}", at(n)) for n in range(600)]
+    data = write_data(tmp_path, maintenance=jobs)
+    assert slice_width(read_event_sequences(spark, data), "start_time") == HOUR
+    for name in ("line_reliability", "due_date_compliance", "technician_fix_rate"):
+        assert_as_stated(QUERIES[name](spark, data), data, name)
+
+
 def test_one_very_long_booking_leaves_the_other_lines_paired(spark, tmp_path):
     lines = [f"L{number}" for number in range(30)]
     readings = [reading(at(8, day), line_id=line, planned_qty=5) for line in lines for day in range(20)]
