@@ -31,6 +31,7 @@ from millwright.operators.skew import shuffle_partitions
 from millwright.operators.staging import Measured, stage, stage_measured
 
 CELL_SHINGLES = 1 << 15
+SMALL_CELLS = 16
 CELL_GROWTH = 32
 # What a set weighs in a cell beyond its shingles, which bounds the number of tiny sets there.
 SET_WEIGHT = 32
@@ -166,11 +167,12 @@ def _with_cliques(candidates: DataFrame, shingled: DataFrame, threshold: Thresho
 def _in_cells(candidates: DataFrame, cell_shingles: int) -> DataFrame:
     """Put the sets of one clique, or else of one anchor, in one ``cell``, or deal them out over several if too many.
 
-    A set is sent to every tile of its cell, so the cells of a large crowd grow too, up to ``CELL_GROWTH`` times.
+    A set is sent to every tile of its cell, so beyond ``SMALL_CELLS`` the cells grow too, up to ``CELL_GROWTH`` times.
     The sets of a clique also get its ``first_key`` and the sum ``all_copies``.
     """
     grouped = candidates.withColumn("group", F.coalesce(-1 - F.col("clique"), "anchor"))
-    parts = F.ceil(F.greatest(F.sqrt(_load(cell_shingles)), _load(cell_shingles) / CELL_GROWTH))
+    load = _load(cell_shingles)
+    parts = F.ceil(F.greatest(F.least(load, F.sqrt(SMALL_CELLS * load)), load / CELL_GROWTH))
     groups = grouped.groupBy("group").agg(*named(parts=parts, first_key=F.min("key"), all_copies=F.sum("copies")))
     described = join_lookup(grouped, groups.where((F.col("parts") > 1) | (F.col("group") < 0)), ["group"], "left")
     return described.withColumn("cell", F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("parts"))))
