@@ -7,3 +7,10 @@ import pytest
 def corpus_data(plant_data) -> str:
     """A thousand documents with pages, labels and a benchmark, in the same folder as the sample feeds."""
     return plant_data
+
+
+@pytest.fixture(scope="module", autouse=True)
+def no_frames_left_cached(spark):
+    """Every later plan and write would be matched against them."""
+    yield
+    spark.catalog.clearCache()
