@@ -11,30 +11,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from millwright.functions.columns import named, present
 from millwright.llm.html_blocks import Element, containers, parse, parts, text_of
 from millwright.llm.rows import restored, set_aside
-from millwright.llm.tasks import Batches, map_batches, portions, with_computed
-from millwright.operators.lookups import join_lookup
+from millwright.llm.tasks import Batches, in_portions, map_batches, with_computed
+from millwright.operators.lookups import join_lookup, with_group_values
+from millwright.operators.staging import Measured, stage_measured
 
 LEAST_VOTE = 0.1
 LEAST_SUPPORT = 0.5
 LEAST_SHARE_OF_LEADER = 0.1
-PATHS_PER_HOST = 32
+PATHS_PER_GUIDE = 32
 # A path belongs to the template if most of its texts stand on so many different pages. Even so, it is not
 # taken from an article that consists of little else.
 FIXED_REPEATS = 3
 MOST_FIXED_SHARE = 0.8
 BARE_STEPS = ("div", "td")
 BALLOT_COLUMNS = "host string, path string, content long, page long, vote double"
+PAGE_PATH_COLUMNS = "guide string, host string, path string"
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """For each ``host``, the ``paths`` of its articles by falling votes, and the ``fixed_paths`` of template text.
+    """Every ``path`` of a ``host`` that ``wins`` the vote for its articles, or else holds fixed template text.
 
     A page votes for its best containers that do not overlap, in proportion to their scores. The same content at
     the same path counts once, so neither a notice on every page nor copies of one page can carry a host. The
-    leading path wins, and so do those of further templates: paths that get half a vote or more where they stand,
-    and a tenth of the leader's votes in all.
+    path that leads by ``votes`` and then ``pages`` wins, and so do those of further templates: paths that get half
+    a vote or more where they stand, and a tenth of the leader's votes in all.
     """
     ballots = map_batches(pages.select(_host(), "html").dropna(), _vote, BALLOT_COLUMNS)
     votes, is_fixed = F.col("votes"), F.col("fixed")
@@ -48,41 +51,63 @@ def winning_paths(pages: DataFrame) -> DataFrame:
             (2 * F.count_if(F.col("pages") >= FIXED_REPEATS) > F.count("*")).alias("fixed"),
         )
     )
-    rank = F.row_number().over(Window.partitionBy("host", votes > 0).orderBy(votes.desc(), F.desc("pages"), "path"))
-    leading = tally.withColumn("rank", rank).where(F.col("rank") <= PATHS_PER_HOST)
-    leading = leading.withColumn("most", F.max(votes).over(Window.partitionBy("host", votes > 0)))
+    contest = with_group_values(tally.where((votes > 0) | is_fixed), ["host"], leader=F.min(_rank()), most=F.max(votes))
     needed = F.greatest(LEAST_SUPPORT * F.col("pages"), LEAST_SHARE_OF_LEADER * F.col("most"))
-    wins = (votes > 0) & ((F.col("rank") == 1) | (votes >= needed))
-    return leading.groupBy("host").agg(
-        F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path"))))["path"].alias("paths"),
-        F.collect_list(F.when(is_fixed & ~wins, F.col("path"))).alias("fixed_paths"),
-    )
+    wins = (votes > 0) & ((F.col("path") == F.col("leader.path")) | (votes >= needed))
+    return contest.where(wins | is_fixed).select("host", "path", "votes", "pages", wins.alias("wins"))
 
 
-def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, paths: DataFrame | None = None, paths_per_guide: int = PATHS_PER_GUIDE
+) -> DataFrame:
     """Add, or replace, each page's main ``text``, the ``path`` it came from, and whether that was ``by_consensus``.
 
     A page is read at the first of its host's winning paths that it has, less the fixed text. Without any of them,
     or with a ``url`` that is null or names no host, it is read at its own best container, the innermost and first
     on a tie. If ``html`` is null, empty, or nothing but furniture and fixed text, the text is empty. An empty table
-    stays empty. Every row, repeated or not, is kept with its other columns. The pages are not shuffled as long as
-    the hosts' paths measure small enough to broadcast.
+    stays empty. Every row, repeated or not, is kept with its other columns.
+
+    The pages of a host share one guide that lists its paths. Where those exceed ``paths_per_guide``, each page gets
+    a guide to just the paths that it has, with the same result. The pages are not shuffled as long as the guides
+    measure small enough to broadcast.
     """
-    others = set_aside(pages.drop("text", "path", "by_consensus"))
+    rows = pages.select(*set_aside(pages.drop("text", "path", "by_consensus")), _host(), "html")
     paths = winning_paths(pages) if paths is None else paths
-    guided = join_lookup(pages.select(*others, _host(), "html"), paths, ["host"], "left")
-    results = "text string, path string, by_consensus boolean"
+    sprawling = stage_measured(paths.groupBy("host").count().where(F.col("count") > paths_per_guide))
+    rows, paths = (frame.withColumn("guide", F.col("host")) for frame in (rows, paths))
+    if sprawling.size:
+        rows, paths = _with_own_guides(rows, paths, sprawling)
+    guides = paths.groupBy("guide").agg(
+        F.sort_array(F.collect_set(F.when(F.col("wins"), _rank())))["path"].alias("paths"),
+        F.collect_set(F.when(~F.col("wins"), F.col("path"))).alias("fixed_paths"),
+    )
+    guided, results = join_lookup(rows, guides, ["guide"], "left"), "text string, path string, by_consensus boolean"
     extracted = with_computed(guided, _extract, results, "html", "paths", "fixed_paths")
     return extracted.select(*restored(extracted), "text", "path", "by_consensus")
 
 
+def _with_own_guides(rows: DataFrame, paths: DataFrame, hosts: Measured) -> tuple[DataFrame, DataFrame]:
+    """Name a ``guide`` after each page of these hosts, and enter under it the host's paths that the page has."""
+    rows, paths = (join_lookup(frame, hosts, ["host"], "left") for frame in (rows, paths))
+    sprawls = present("count")
+    rows = rows.withColumn("guide", F.concat_ws("/", "host", F.when(sprawls, F.sha2("html", 256))))
+    asked = map_batches(rows.where(sprawls).select("guide", "host", "html").dropna(), _list_paths, PAGE_PATH_COLUMNS)
+    entered = join_lookup(asked, paths.where(sprawls).drop("guide"), ["host", "path"], costly_rows=True)
+    return rows, paths.where(~sprawls).unionByName(entered)
+
+
+def _rank() -> Column:
+    """Sorts the paths of a host from the leader down."""
+    return F.struct(*named(fewer_votes=-F.col("votes"), fewer_pages=-F.col("pages")), "path")
+
+
 def _host() -> Column:
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.nullif(host, F.lit("")).alias("host")
 
 
 def _vote(batches: Batches) -> Iterator[dict]:
-    for batch in (batch[part] for batch in batches for part in portions(batch["html"])):
+    for batch in in_portions(batches, column="html"):
         pages = zip(batch["host"].to_pylist(), _strings(batch["html"]), strict=True)
         if ballots := [(host, *ballot) for host, html in pages for ballot in _ballots(html)]:
             yield dict(zip(("host", "path", "content", "page", "vote"), zip(*ballots, strict=True), strict=True))
@@ -120,6 +145,16 @@ def _best_apart(found: list[tuple[Element, int]]) -> Iterator[tuple[Element, flo
             yield element, element.score / best
 
 
+def _list_paths(batches: Batches) -> Iterator[dict]:
+    def paths_in(root: Element) -> set[str]:
+        return {_path(element) for element, _ in containers(root)} | set(map(_path, parts(root)))
+
+    for batch in in_portions(batches, column="html"):
+        paths = pa.array([paths_in(parse(html)) for html in _strings(batch["html"])], pa.list_(pa.string()))
+        page = paths.value_parent_indices()
+        yield {"guide": batch["guide"].take(page), "host": batch["host"].take(page), "path": paths.values}
+
+
 def _extract(htmls: pa.Array, winners: pa.Array, fixed: pa.Array) -> dict:
     pages = zip(_strings(htmls), winners.to_pylist(), fixed.to_pylist(), strict=True)
     rows = [_read(html, paths or [], set(fixed_paths or [])) for html, paths, fixed_paths in pages]

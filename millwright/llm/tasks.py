@@ -67,10 +67,10 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts, len(texts)])]
 
 
-def in_portions(batches: Batches, size: int = PORTION_BYTES) -> Batches:
-    """The batches, cut further by the size of their ``text`` column."""
+def in_portions(batches: Batches, size: int = PORTION_BYTES, column: str = "text") -> Batches:
+    """The batches, cut further by the size of a column of texts."""
     for batch in batches:
-        for part in portions(batch["text"], size):
+        for part in portions(batch[column], size):
             yield batch[part]
 
 

@@ -10,8 +10,8 @@ from millwright.llm import page_main_texts
 from millwright.llm.extraction import extract_main_text, winning_paths
 from millwright.llm.html_blocks import parse, text_of
 from millwright.llm.queries import read_table
-from tests.llm.corpora import assert_clashes_kept, with_clashes, words
-from tests.support import NO_BROADCAST, session_with
+from tests.llm.corpora import SYLLABLES, assert_clashes_kept, with_clashes, words
+from tests.support import NO_BROADCAST, assert_same_rows, session_with
 
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in words("menu", 6)) + "</ul>"
 TEMPLATES = {
@@ -78,10 +78,23 @@ def test_the_host_overrules_a_page_that_is_misled(spark):
 def test_a_notice_on_every_page_does_not_win(spark):
     notice = f"<div class='q'><p>{text('terms', 200)}</div>"
     rows = [(number, "//a.example/", f"<div class='k'><p>{text(number, 40)}</div>{notice}") for number in range(12)]
-    assert winning_paths(pages(spark, rows)).first().paths == ["/div.k"]
+    assert [row.path for row in winning_paths(pages(spark, rows)).where("wins").collect()] == ["/div.k"]
     assert extracted(spark, [*rows, (99, "//a.example/", notice)])[99] == ""
 
 
+@pytest.mark.parametrize(("paths_per_guide", "settings"), [(32, {}), (32, NO_BROADCAST), (1000, {})])
+def test_every_template_of_a_sprawling_host_counts(spark, paths_per_guide, settings):
+    rows, wanted = [(-1, "//blogs.example", None), (-2, "//small.example", "<p>apart")], {-1: "", -2: "apart"}
+    for theme in SYLLABLES:
+        for own, other in [(200, 5)] * 4 + [(30, 600)]:
+            number = len(rows)
+            article = f"<div class='k{theme}'><p>{text(number, own)}<div class='n{theme}'>{text(theme, 9)}</div></div>"
+            rows.append((number, "//blogs.example", f"{article}<div class='q{theme}'><p>{text(-number, other)}</div>"))
+            wanted[number] = text(number, own)
+    found = extract_main_text(pages(session_with(spark, settings), [*rows, rows[-1]]), paths_per_guide=paths_per_guide)
+    assert_same_rows(found.select("page_id", "text"), [*wanted.items(), (number, wanted[number])])
+
+
 @pytest.mark.parametrize(
     ("markup", "wanted"),
     [
