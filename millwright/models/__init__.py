@@ -5,12 +5,14 @@ from millwright.models.breakdown_risk import breakdown_risk_model
 from millwright.models.costs import maintenance_cost_model
 from millwright.models.drift import vibration_drift_cusum
 from millwright.models.forecasts import daily_output_forecast, energy_baseline_model
+from millwright.models.history import archived_baseline_shifts
 from millwright.models.lifetimes import breakdown_weibull_fit
 from millwright.models.regimes import operating_regime_clusters
 from millwright.models.root_causes import scrap_root_causes
 from millwright.models.survival import repair_survival_curves
 
 __all__ = [
+    "archived_baseline_shifts",
     "baseline_change_points",
     "breakdown_risk_model",
     "breakdown_weibull_fit",

@@ -144,6 +144,16 @@ ROSTER = Feed(
 
 FEEDS = (TELEMETRY, MAINTENANCE, ROSTER)
 
+# Older readings, thinned to one an hour by the nightly archiving. They are not delivered as files.
+ARCHIVED_TELEMETRY = Feed(
+    name="telemetry_archive",
+    table="telemetry_archive",
+    key=READING_KEY,
+    fields=schema(
+        archive_id=LONG, **TELEMETRY.types(*READING_KEY, "product_id", "cycle_time_s", "machine_state", *SENSORS)
+    ),
+)
+
 # The columns of the published fact table, in the order that its readers expect.
 SHIFT_FACTS = schema(
     date=DATE,
