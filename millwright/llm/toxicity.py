@@ -2,30 +2,41 @@
 
 It is fitted by FTRL-Proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", KDD 2013), which
 gives each coordinate its own learning rate and holds a weight at exactly zero until its gradients outweigh the
-L1 term. Tasks fit bounded, shuffled blocks of all labelled rows, and Spark averages their weights.
+L1 term. Tasks fit bounded, shuffled blocks of all labelled rows, and Spark averages their weights. Words that are
+too rare to stand out in any block are then found by counts over all rows, and fitted on the rows that hold them.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import total
+from millwright.functions.columns import sums, total
 from millwright.llm.rows import text_or_empty
-from millwright.llm.tasks import portions, ship_package, with_computed
+from millwright.llm.tasks import Batches, in_portions, map_batches, portions, ship_package, with_computed
 from millwright.llm.words import bounds_of, gram_hashes, plain_words, sorted_distinct
 from millwright.operators.lookups import join_lookup
-from millwright.operators.staging import stage_measured
+from millwright.operators.staging import stage, stage_measured
 
 # Words, bigrams, and pairs with one or two words skipped between them.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 BLOCK_BYTES = 8 * 1024 * 1024
 ROW_BYTES = 100
+# A word is telling if its labels are e^20 times likelier were four in five of its rows toxic than were it harmless.
+# A harmless word gets there with a chance below e^-20.
+TELLING_SHARE = 0.8
+LEAST_EVIDENCE = 20.0
+# The labels of a telling word bear each other out, so they are taken at their word.
+TELLING_NOISE = 1e-6
+TELLING_COLUMNS = "word long, part long, mix long, toxic boolean, margin double, words array<long>"
 
 
 @dataclass(frozen=True)
@@ -45,16 +56,22 @@ class Ftrl:
     label_noise: float = 0.12
     epochs: int = 8
 
-    def fit(self, rows: list[np.ndarray], labels: np.ndarray, uses: np.ndarray) -> tuple[float, np.ndarray]:
-        """The bias and weights, from each row's coordinates and label and each coordinate's number of rows."""
+    def fit(
+        self, rows: list[np.ndarray], labels: np.ndarray, uses: np.ndarray, margins: np.ndarray | None = None
+    ) -> tuple[float, np.ndarray]:
+        """The bias and weights, from each row's coordinates and label and each coordinate's number of rows.
+
+        Given the ``margins`` that another model gives the rows, the weights add to that model and keep its bias.
+        """
         z, n, l1 = np.zeros(len(uses)), np.zeros(len(uses)), self.l1 + self.l1_growth * np.sqrt(uses)
         share = (labels.sum() + 1) / (len(labels) + 2)
         noise = min(self.label_noise, share, 1 - share)
         bias, bias_n = math.log(share / (1 - share)), 0.0
-        for row, label in list(zip(rows, labels.tolist(), strict=True)) * self.epochs:
+        for place, (row, label) in list(enumerate(zip(rows, labels.tolist(), strict=True))) * self.epochs:
             root = np.sqrt(n[row])
             weights = self._weights(z[row], root, l1[row])
-            chance, trust = float(_sigmoid(bias + weights.sum())), 1 - noise if label else noise
+            margin = (bias if margins is None else margins[place]) + weights.sum()
+            chance, trust = float(_sigmoid(margin)), 1 - noise if label else noise
             gradient = chance - trust * chance / (trust * chance + (1 - trust) * (1 - chance))
             n[row] += gradient**2
             z[row] += gradient - (np.sqrt(n[row]) - root) / self.alpha * weights
@@ -74,11 +91,14 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
+        return _sigmoid(self.margins(texts))
+
+    def margins(self, texts: pa.Array) -> np.ndarray:
         rows = features_of(texts)
         places = pc.index_in(np.concatenate(rows), value_set=pa.array(self.features)).fill_null(-1).to_numpy()
         known = np.flatnonzero(places >= 0)
         row = bounds_of(list(map(len, rows))).searchsorted(known, side="right") - 1
-        return _sigmoid(self.bias + np.bincount(row, self.weights[places[known]], len(rows)))
+        return self.bias + np.bincount(row, self.weights[places[known]], len(rows))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -106,10 +126,15 @@ def train_toxicity_model(
     ship_package(examples.sparkSession)
     blocks = mixed.withColumn("block", F.pmod("mix", F.lit(n_blocks))).groupBy("block")
     fitted = blocks.applyInArrow(lambda block: _fit_block(optimiser, block), "feature long, weight double")
-    averaged = fitted.groupBy("feature").agg((F.sum("weight") / n_blocks).alias("weight"))
-    found = averaged.orderBy(F.col("feature").isNotNull(), -F.abs("weight"), "feature").limit(max_weights + 1).toArrow()
-    bias, weights = found.filter(pc.is_null(found["feature"])), found.drop_null()
-    return ToxicityModel(sum(bias["weight"].to_pylist()), weights["feature"].to_numpy(), weights["weight"].to_numpy())
+    averaged = stage(fitted.groupBy("feature").agg((F.sum("weight") / n_blocks).alias("weight")))
+    model = _collected(averaged, max_weights)
+
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+    telling = _telling_words(mixed, shared, max_weights)
+    if not len(telling):
+        return model
+    added = _fit_telling(mixed, shared, telling, optimiser, max(block_bytes // ROW_BYTES, 1))
+    return _collected(averaged.union(added).groupBy("feature").agg(*sums("weight")), max_weights)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,5 +170,80 @@ def _fit_block(optimiser: Ftrl, block: pa.Table) -> pa.Table:
     return pa.table({"feature": pa.array([None, *features[kept]], pa.int64()), "weight": [bias, *weights[kept]]})
 
 
+def _collected(weights: DataFrame, max_weights: int) -> ToxicityModel:
+    found = weights.orderBy(F.col("feature").isNotNull(), -F.abs("weight"), "feature").limit(max_weights + 1).toArrow()
+    bias, others = found.filter(pc.is_null(found["feature"])), found.drop_null()
+    return ToxicityModel(sum(bias["weight"].to_pylist()), others["feature"].to_numpy(), others["weight"].to_numpy())
+
+
+def _telling_words(examples: DataFrame, model: Broadcast, max_words: int) -> pa.Table:
+    """In hash order, each ``word`` that marks toxic rows among those which the model passes, and its ``rows`` there."""
+    partial_counts = map_batches(examples, partial(_count_missed, model), "word long, rows long, missed long")
+    rows, missed, is_total = F.col("rows"), F.col("missed"), F.col("word").isNull()
+    counts = stage_measured(
+        partial_counts.groupBy("word").agg(*sums("rows", "missed")).where(is_total | (2 * missed > rows + 1)),
+        passed=total(F.when(is_total, rows)),
+        missed=total(F.when(is_total, missed)),
+    )
+    usual = (counts.metrics["missed"] + 1) / (counts.metrics["passed"] + 2)
+    evidence = missed * math.log(TELLING_SHARE / usual) + (rows - missed) * math.log((1 - TELLING_SHARE) / (1 - usual))
+    telling = counts.frame.where(~is_total & (evidence > LEAST_EVIDENCE))
+    return telling.orderBy(-evidence, "word").limit(max_words).toArrow().sort_by("word")
+
+
+def _passed(model: Broadcast, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[np.ndarray]]]:
+    """The rows that the model takes for harmless, their margins, and the features of each one's distinct words."""
+    for batch in in_portions(batches):
+        margins = model.value.margins(batch["text"])
+        if len(passed := batch.filter(margins < 0)):
+            texts = plain_words(passed["text"]).hashes_by_text()
+            features = [sorted_distinct(gram_hashes(words, GRAMS[0]).view(np.int64)) for words in texts]
+            yield passed, margins[margins < 0], features
+
+
+def _count_missed(model: Broadcast, batches: Batches) -> Iterator[dict]:
+    """The passed rows, and the toxic ones among them: of each word, and in all under a null word."""
+    for batch, _, rows in _passed(model, batches):
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        encoded = pa.array(np.concatenate(rows)).dictionary_encode()
+        words, codes = encoded.dictionary, encoded.indices.to_numpy()
+        missed = np.bincount(codes[np.repeat(toxic, list(map(len, rows)))], minlength=len(words))
+        yield {"word": words, "rows": np.bincount(codes, minlength=len(words)), "missed": missed}
+        yield {"word": [None], "rows": [len(rows)], "missed": [toxic.sum()]}
+
+
+def _fit_telling(examples: DataFrame, model: Broadcast, telling: pa.Table, optimiser: Ftrl, size: int) -> DataFrame:
+    """Weights that add the telling words to the model. Rows meet at their rarest one, in parts of ``size`` rows."""
+    shared = examples.sparkSession.sparkContext.broadcast((telling["word"].to_numpy(), telling["rows"].to_numpy()))
+    trusting = replace(optimiser, label_noise=TELLING_NOISE)
+
+    def route(batches: Batches) -> Iterator[dict]:
+        words, uses = shared.value
+        for batch, margins, rows in _passed(model, batches):
+            held = [row[words.take(words.searchsorted(row), mode="clip") == row] for row in rows]
+            if found := [place for place, row in enumerate(held) if len(row)]:
+                places = (words.searchsorted(held[place]) for place in found)
+                rarest, mix = [each[uses[each].argmin()] for each in places], batch["mix"].to_numpy()[found]
+                yield {
+                    "word": words[rarest],
+                    "part": mix % (uses[rarest] // size + 1),
+                    "mix": mix,
+                    "toxic": batch["toxic"].take(found),
+                    "margin": margins[found],
+                    "words": [held[place] for place in found],
+                }
+
+    def fit(part: pa.Table) -> pa.Table:
+        part = part.sort_by("mix")
+        words, codes, uses = np.unique(pc.list_flatten(part["words"]), return_inverse=True, return_counts=True)
+        rows = np.split(codes, bounds_of(pc.list_value_length(part["words"]).to_numpy())[1:-1])
+        _, weights = trusting.fit(rows, part["toxic"].to_numpy(), uses, part["margin"].to_numpy())
+        return pa.table({"feature": words, "weight": weights, "uses": uses})
+
+    parts = map_batches(examples, route, TELLING_COLUMNS).groupBy("word", "part")
+    fitted = parts.applyInArrow(fit, "feature long, weight double, uses long")
+    return fitted.groupBy("feature").agg((F.sum(F.col("weight") * F.col("uses")) / F.sum("uses")).alias("weight"))
+
+
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)

@@ -92,6 +92,23 @@ def test_a_sparse_model_finds_words_and_skip_grams_despite_wrong_and_copied_labe
     assert len(toxicity_model.weights) < 200
 
 
+def test_insults_too_rare_for_any_one_block_are_learned_from_all_blocks(spark):
+    rare = [f"{insult}{number}" for insult in INSULTS for number in range(2)]
+
+    def remark(number: int, word: str) -> str:
+        return " ".join([*words((word, number), 20), word])
+
+    rows = [(remark(number, "calm"), int(number % 41 == 0)) for number in range(5000)]
+    rows += [(remark(number, INSULTS[0]), 1) for number in range(1000)]
+    rows += [(remark(number, word), 1) for word in rare for number in range(12)]
+    model = train_toxicity_model(spark.createDataFrame([*rows, ("", 0)], ["text", "toxic"]), block_bytes=100_000)
+
+    unseen = [(word, remark(-number, word)) for word in [*rare, INSULTS[0], "calm"] for number in range(1, 30)]
+    scored = with_toxicity(spark.createDataFrame(unseen, ["word", "text"]), model).collect()
+    assert all((row.score >= 0.7) == (row.word != "calm") for row in scored)
+    assert len(model.weights) < 200
+
+
 def test_odd_texts_get_scores_and_long_ones_are_read_to_the_end(spark, toxicity_model):
     rows = [*enumerate(ODD_TEXTS), (None, "calm " * 300_000 + INSULTS[0]), (1, "")]
     result = with_toxicity(with_clashes(documents(spark, rows)), toxicity_model)
