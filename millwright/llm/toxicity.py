@@ -2,12 +2,17 @@
 
 It is fitted by FTRL-Proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", KDD 2013), which
 gives each coordinate its own learning rate and holds a weight at exactly zero until its gradients outweigh the
-L1 term. Tasks fit bounded, shuffled blocks of all labelled rows, and Spark averages their weights. Words that are
-too rare to stand out in any block are then found by counts over all rows, and fitted on the rows that hold them.
+L1 term. Training takes two fits, each on bounded, shuffled blocks of all labelled rows whose weights Spark averages:
+
+1. A fit on all features, under a strong L1 term, selects those that stand out within a block. Counts over all rows
+   add the words that are too rare for that.
+2. A fit on the selected features alone, under a light L1 term, gives their weights. It undoes the shrinkage of the
+   first, and leaves at zero a word that only ever accompanies better evidence. It keeps the bias, so rows without
+   a selected feature can change nothing and take no room in its blocks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -30,13 +35,12 @@ from millwright.operators.staging import stage, stage_measured
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 BLOCK_BYTES = 8 * 1024 * 1024
 ROW_BYTES = 100
-# A word is telling if its labels are e^20 times likelier were four in five of its rows toxic than were it harmless.
-# A harmless word gets there with a chance below e^-20.
-TELLING_SHARE = 0.8
-LEAST_EVIDENCE = 20.0
-# The labels of a telling word bear each other out, so they are taken at their word.
-TELLING_NOISE = 1e-6
-TELLING_COLUMNS = "word long, part long, mix long, toxic boolean, margin double, words array<long>"
+# What a row takes in the second fit beyond its features, which also bounds the steps of a task.
+SELECTED_ROW_BYTES = 512
+FEATURE_BYTES = 8
+# The share of toxic rows that a telling word is tested for, against the share among all rows.
+TELLING_SHARE = 0.9
+WEIGHT_COLUMNS = "feature long, weight double, uses long"
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,7 @@ class Ftrl:
     A coordinate's rate is ``alpha / (beta + sqrt(n))``, where n sums its squared gradients. Its L1 term is
     ``l1 + l1_growth * sqrt(rows with the feature)``, which grows like the chance gradients of a harmless word.
     The loss allows for a share ``label_noise`` of wrong labels, so that it does not learn those rows by heart.
+    The bias starts at ``first_bias``, or else at the log-odds of the labels.
     """
 
     alpha: float = 4.0
@@ -55,23 +60,22 @@ class Ftrl:
     l1_growth: float = 1.5
     label_noise: float = 0.12
     epochs: int = 8
+    first_bias: float | None = None
 
-    def fit(
-        self, rows: list[np.ndarray], labels: np.ndarray, uses: np.ndarray, margins: np.ndarray | None = None
-    ) -> tuple[float, np.ndarray]:
-        """The bias and weights, from each row's coordinates and label and each coordinate's number of rows.
+    def relaxed(self, bias: float) -> "Ftrl":
+        """The settings for a known bias and features that are already selected, too few to learn rows by heart."""
+        return replace(self, first_bias=bias, bias_alpha=0.0, l1=self.l1 / 2, l1_growth=0.0, label_noise=1e-6)
 
-        Given the ``margins`` that another model gives the rows, the weights add to that model and keep its bias.
-        """
+    def fit(self, rows: list[np.ndarray], labels: np.ndarray, uses: np.ndarray) -> tuple[float, np.ndarray]:
+        """The bias and weights, from each row's coordinates and label and each coordinate's number of rows."""
         z, n, l1 = np.zeros(len(uses)), np.zeros(len(uses)), self.l1 + self.l1_growth * np.sqrt(uses)
         share = (labels.sum() + 1) / (len(labels) + 2)
         noise = min(self.label_noise, share, 1 - share)
-        bias, bias_n = math.log(share / (1 - share)), 0.0
-        for place, (row, label) in list(enumerate(zip(rows, labels.tolist(), strict=True))) * self.epochs:
+        bias, bias_n = math.log(share / (1 - share)) if self.first_bias is None else self.first_bias, 0.0
+        for row, label in list(zip(rows, labels.tolist(), strict=True)) * self.epochs:
             root = np.sqrt(n[row])
             weights = self._weights(z[row], root, l1[row])
-            margin = (bias if margins is None else margins[place]) + weights.sum()
-            chance, trust = float(_sigmoid(margin)), 1 - noise if label else noise
+            chance, trust = float(_sigmoid(bias + weights.sum())), 1 - noise if label else noise
             gradient = chance - trust * chance / (trust * chance + (1 - trust) * (1 - chance))
             n[row] += gradient**2
             z[row] += gradient - (np.sqrt(n[row]) - root) / self.alpha * weights
@@ -91,14 +95,9 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(self.margins(texts))
-
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        rows = features_of(texts)
-        places = pc.index_in(np.concatenate(rows), value_set=pa.array(self.features)).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        row = bounds_of(list(map(len, rows))).searchsorted(known, side="right") - 1
-        return self.bias + np.bincount(row, self.weights[places[known]], len(rows))
+        places, bounds = _places_among(self.features, features_of(texts))
+        row = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        return _sigmoid(self.bias + np.bincount(row, self.weights[places], len(texts)))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -120,21 +119,19 @@ def train_toxicity_model(
         labelled.groupBy("text").agg((F.avg("toxic") >= 0.5).alias("toxic")),
         bytes=total(F.octet_length("text") + F.lit(ROW_BYTES).cast("long")),
     )
-    n_blocks = distinct.metrics["bytes"] // block_bytes + 1
     mixed = distinct.frame.withColumn("mix", F.xxhash64("text"))
-
     ship_package(examples.sparkSession)
-    blocks = mixed.withColumn("block", F.pmod("mix", F.lit(n_blocks))).groupBy("block")
-    fitted = blocks.applyInArrow(lambda block: _fit_block(optimiser, block), "feature long, weight double")
-    averaged = stage(fitted.groupBy("feature").agg((F.sum("weight") / n_blocks).alias("weight")))
-    model = _collected(averaged, max_weights)
+    screened = _fitted(mixed, partial(_fit_texts, optimiser), distinct.metrics["bytes"] // block_bytes + 1, max_weights)
+    selected = np.union1d(screened.features, _telling_words(mixed, max_weights))
 
-    shared = examples.sparkSession.sparkContext.broadcast(model)
-    telling = _telling_words(mixed, shared, max_weights)
-    if not len(telling):
-        return model
-    added = _fit_telling(mixed, shared, telling, optimiser, max(block_bytes // ROW_BYTES, 1))
-    return _collected(averaged.union(added).groupBy("feature").agg(*sums("weight")), max_weights)
+    select = partial(_keep_selected, examples.sparkSession.sparkContext.broadcast(selected))
+    reduced = stage_measured(
+        with_computed(mixed, select, "features array<long>", "text").drop("text").where(F.size("features") > 0),
+        bytes=total(F.size("features").cast("long") * FEATURE_BYTES + SELECTED_ROW_BYTES),
+    )
+    refit = partial(_fit_selected, optimiser.relaxed(screened.bias))
+    refitted = _fitted(reduced.frame, refit, reduced.metrics["bytes"] // block_bytes + 1, max_weights)
+    return refitted._replace(bias=screened.bias)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -155,94 +152,85 @@ def features_of(texts: pa.Array) -> list[np.ndarray]:
     ]
 
 
-def _fit_block(optimiser: Ftrl, block: pa.Table) -> pa.Table:
-    """The block's bias, under a null feature, and its non-zero weights. A feature needs two rows to get any."""
-    block = block.sort_by("mix")
+def _places_among(features: np.ndarray, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The places of those of the features that each row has, end to end, and the bounds of the rows."""
+    places = pc.index_in(np.concatenate(rows), value_set=pa.array(features)).fill_null(-1).to_numpy()
+    known = np.flatnonzero(places >= 0)
+    return places[known].astype(np.intp), known.searchsorted(bounds_of(list(map(len, rows))))
+
+
+def _fitted(rows: DataFrame, fit: Callable[[pa.Table], pa.Table], n_blocks: int, max_weights: int) -> ToxicityModel:
+    """Fit each block, and keep the largest mean weights. A block counts by its number of rows with the feature."""
+    blocks = rows.withColumn("block", F.pmod("mix", F.lit(n_blocks))).groupBy("block")
+    fitted = blocks.applyInArrow(lambda block: fit(block.sort_by("mix")), WEIGHT_COLUMNS)
+    means = fitted.groupBy("feature").agg((F.sum(F.col("weight") * F.col("uses")) / F.sum("uses")).alias("weight"))
+    ranked = means.where(F.col("weight") != 0).orderBy(F.col("feature").isNotNull(), -F.abs("weight"), "feature")
+    found = ranked.limit(max_weights + 1).toArrow()
+    bias, others = found.filter(pc.is_null(found["feature"])), found.drop_null()[:max_weights]
+    return ToxicityModel(sum(bias["weight"].to_pylist()), others["feature"].to_numpy(), others["weight"].to_numpy())
+
+
+def _fit_texts(optimiser: Ftrl, block: pa.Table) -> pa.Table:
+    """The non-zero weights of a block of whole texts. A feature needs two rows to get any."""
     rows = features_of(block["text"].combine_chunks())
     hashes = np.concatenate(rows)
     hashes.sort()
-    features, repeats = np.unique(hashes[1:][hashes[1:] == hashes[:-1]], return_counts=True)
+    features = sorted_distinct(hashes[1:][hashes[1:] == hashes[:-1]])
     del hashes
-    places = pc.index_in(np.concatenate(rows), value_set=pa.array(features)).fill_null(-1).to_numpy()
-    rows = [row[row >= 0].astype(np.intp) for row in np.split(places, bounds_of(list(map(len, rows)))[1:-1])]
-    bias, weights = optimiser.fit(rows, block["toxic"].to_numpy(), repeats + 1)
-    kept = np.flatnonzero(weights)
-    return pa.table({"feature": pa.array([None, *features[kept]], pa.int64()), "weight": [bias, *weights[kept]]})
+    return _weights_of(optimiser, block, features, *_places_among(features, rows)).filter(pc.field("weight") != 0)
 
 
-def _collected(weights: DataFrame, max_weights: int) -> ToxicityModel:
-    found = weights.orderBy(F.col("feature").isNotNull(), -F.abs("weight"), "feature").limit(max_weights + 1).toArrow()
-    bias, others = found.filter(pc.is_null(found["feature"])), found.drop_null()
-    return ToxicityModel(sum(bias["weight"].to_pylist()), others["feature"].to_numpy(), others["weight"].to_numpy())
+def _fit_selected(optimiser: Ftrl, block: pa.Table) -> pa.Table:
+    """The weights of a block of selected features. Zeros are among them, and count in the mean over blocks."""
+    features, places = np.unique(pc.list_flatten(block["features"]).to_numpy(), return_inverse=True)
+    return _weights_of(optimiser, block, features, places, bounds_of(pc.list_value_length(block["features"])))
+
+
+def _weights_of(
+    optimiser: Ftrl, block: pa.Table, features: np.ndarray, places: np.ndarray, bounds: np.ndarray
+) -> pa.Table:
+    """The ``weight`` of each ``feature`` and its ``uses`` in the block. The bias stands under a null feature."""
+    uses = np.bincount(places, minlength=len(features))
+    bias, weights = optimiser.fit(np.split(places, bounds[1:-1]), block["toxic"].to_numpy(), uses)
+    fitted = pa.table({"feature": features, "weight": weights, "uses": uses})
+    return pa.concat_tables([pa.Table.from_pylist([{"weight": bias, "uses": len(block)}], fitted.schema), fitted])
+
+
+def _keep_selected(selected: Broadcast, texts: pa.Array) -> dict:
+    places, bounds = _places_among(selected.value, features_of(texts))
+    return {"features": pa.ListArray.from_arrays(bounds.astype(np.int32), selected.value[places])}
 
 
-def _telling_words(examples: DataFrame, model: Broadcast, max_words: int) -> pa.Table:
-    """In hash order, each ``word`` that marks toxic rows among those which the model passes, and its ``rows`` there."""
-    partial_counts = map_batches(examples, partial(_count_missed, model), "word long, rows long, missed long")
-    rows, missed, is_total = F.col("rows"), F.col("missed"), F.col("word").isNull()
+def _telling_words(examples: DataFrame, max_words: int) -> np.ndarray:
+    """The features of the words whose rows are nearly all toxic.
+
+    The likelihood ratio of a word's labels must exceed the number of recurring words, so that however many there
+    are, fewer than one harmless word is expected to pass.
+    """
+    partial_counts = map_batches(examples, _count_words, "word long, rows long, toxic long")
+    rows, toxic, is_total = F.col("rows"), F.col("toxic"), F.col("word").isNull()
     counts = stage_measured(
-        partial_counts.groupBy("word").agg(*sums("rows", "missed")).where(is_total | (2 * missed > rows + 1)),
-        passed=total(F.when(is_total, rows)),
-        missed=total(F.when(is_total, missed)),
+        partial_counts.groupBy("word").agg(*sums("rows", "toxic")).where(is_total | (rows > 1)),
+        n_words=F.count("*"),
+        n_rows=total(F.when(is_total, rows)),
+        n_toxic=total(F.when(is_total, toxic)),
     )
-    usual = (counts.metrics["missed"] + 1) / (counts.metrics["passed"] + 2)
-    evidence = missed * math.log(TELLING_SHARE / usual) + (rows - missed) * math.log((1 - TELLING_SHARE) / (1 - usual))
-    telling = counts.frame.where(~is_total & (evidence > LEAST_EVIDENCE))
-    return telling.orderBy(-evidence, "word").limit(max_words).toArrow().sort_by("word")
+    usual = (counts.metrics["n_toxic"] + 1) / (counts.metrics["n_rows"] + 2)
+    evidence = toxic * math.log(TELLING_SHARE / usual) + (rows - toxic) * math.log((1 - TELLING_SHARE) / (1 - usual))
+    telling = counts.frame.where(~is_total & (evidence > math.log1p(counts.metrics["n_words"])))
+    return telling.orderBy(-evidence, "word").limit(max_words).toArrow()["word"].to_numpy()
 
 
-def _passed(model: Broadcast, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[np.ndarray]]]:
-    """The rows that the model takes for harmless, their margins, and the features of each one's distinct words."""
+def _count_words(batches: Batches) -> Iterator[dict]:
+    """The rows, and the toxic ones among them: of each word, and in all under a null word."""
     for batch in in_portions(batches):
-        margins = model.value.margins(batch["text"])
-        if len(passed := batch.filter(margins < 0)):
-            texts = plain_words(passed["text"]).hashes_by_text()
-            features = [sorted_distinct(gram_hashes(words, GRAMS[0]).view(np.int64)) for words in texts]
-            yield passed, margins[margins < 0], features
-
-
-def _count_missed(model: Broadcast, batches: Batches) -> Iterator[dict]:
-    """The passed rows, and the toxic ones among them: of each word, and in all under a null word."""
-    for batch, _, rows in _passed(model, batches):
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        texts, labels = plain_words(batch["text"]).hashes_by_text(), batch["toxic"].to_numpy(zero_copy_only=False)
+        rows = [sorted_distinct(gram_hashes(words, GRAMS[0]).view(np.int64)) for words in texts]
         encoded = pa.array(np.concatenate(rows)).dictionary_encode()
         words, codes = encoded.dictionary, encoded.indices.to_numpy()
-        missed = np.bincount(codes[np.repeat(toxic, list(map(len, rows)))], minlength=len(words))
-        yield {"word": words, "rows": np.bincount(codes, minlength=len(words)), "missed": missed}
-        yield {"word": [None], "rows": [len(rows)], "missed": [toxic.sum()]}
-
-
-def _fit_telling(examples: DataFrame, model: Broadcast, telling: pa.Table, optimiser: Ftrl, size: int) -> DataFrame:
-    """Weights that add the telling words to the model. Rows meet at their rarest one, in parts of ``size`` rows."""
-    shared = examples.sparkSession.sparkContext.broadcast((telling["word"].to_numpy(), telling["rows"].to_numpy()))
-    trusting = replace(optimiser, label_noise=TELLING_NOISE)
-
-    def route(batches: Batches) -> Iterator[dict]:
-        words, uses = shared.value
-        for batch, margins, rows in _passed(model, batches):
-            held = [row[words.take(words.searchsorted(row), mode="clip") == row] for row in rows]
-            if found := [place for place, row in enumerate(held) if len(row)]:
-                places = (words.searchsorted(held[place]) for place in found)
-                rarest, mix = [each[uses[each].argmin()] for each in places], batch["mix"].to_numpy()[found]
-                yield {
-                    "word": words[rarest],
-                    "part": mix % (uses[rarest] // size + 1),
-                    "mix": mix,
-                    "toxic": batch["toxic"].take(found),
-                    "margin": margins[found],
-                    "words": [held[place] for place in found],
-                }
-
-    def fit(part: pa.Table) -> pa.Table:
-        part = part.sort_by("mix")
-        words, codes, uses = np.unique(pc.list_flatten(part["words"]), return_inverse=True, return_counts=True)
-        rows = np.split(codes, bounds_of(pc.list_value_length(part["words"]).to_numpy())[1:-1])
-        _, weights = trusting.fit(rows, part["toxic"].to_numpy(), uses, part["margin"].to_numpy())
-        return pa.table({"feature": words, "weight": weights, "uses": uses})
-
-    parts = map_batches(examples, route, TELLING_COLUMNS).groupBy("word", "part")
-    fitted = parts.applyInArrow(fit, "feature long, weight double, uses long")
-    return fitted.groupBy("feature").agg((F.sum(F.col("weight") * F.col("uses")) / F.sum("uses")).alias("weight"))
+        toxic = np.bincount(codes[np.repeat(labels, list(map(len, rows)))], minlength=len(words))
+        yield {"word": words, "rows": np.bincount(codes, minlength=len(words)), "toxic": toxic}
+        yield {"word": [None], "rows": [len(rows)], "toxic": [labels.sum()]}
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:

@@ -109,6 +109,30 @@ def test_insults_too_rare_for_any_one_block_are_learned_from_all_blocks(spark):
     assert len(model.weights) < 200
 
 
+def test_insults_that_only_some_blocks_select_get_their_full_weight(spark):
+    lexicon = [f"{INSULTS[0]}{number}" for number in range(60)]
+
+    def remark(number: int) -> tuple[str, int]:
+        """One in eight is toxic, by two to five words of the lexicon."""
+        draw, toxic = random.Random(number), number % 8 == 0
+        return " ".join(words(number, 30) + draw.sample(lexicon, draw.randint(2, 5) * toxic)), int(toxic)
+
+    examples = spark.createDataFrame(list(map(remark, range(6000))), ["text", "toxic"])
+    model = train_toxicity_model(examples, block_bytes=250_000)
+    unseen = spark.createDataFrame(list(map(remark, range(6000, 8000))), ["text", "toxic"])
+    scored = with_toxicity(unseen, model).collect()
+    assert np.mean([row.score >= 0.7 for row in scored if row.toxic]) > 0.98
+    assert all(row.score < 0.1 for row in scored if not row.toxic)
+
+
+def test_words_of_a_much_copied_toxic_text_do_not_make_other_texts_toxic(spark):
+    tirade = [f"harmless{number}" for number in range(40)]
+    near_copies = [(" ".join([*tirade, INSULTS[0], *words(number, 2)]), 1) for number in range(30)]
+    model = train_toxicity_model(spark.createDataFrame([*map(comment, range(3000)), *near_copies], ["text", "toxic"]))
+    quoting = [(first, " ".join(words(-first, 30) + tirade[first : first + 8])) for first in range(30)]
+    assert all(row.score < 0.5 for row in with_toxicity(documents(spark, quoting), model).collect())
+
+
 def test_odd_texts_get_scores_and_long_ones_are_read_to_the_end(spark, toxicity_model):
     rows = [*enumerate(ODD_TEXTS), (None, "calm " * 300_000 + INSULTS[0]), (1, "")]
     result = with_toxicity(with_clashes(documents(spark, rows)), toxicity_model)
