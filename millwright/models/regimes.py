@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import deviation, present
+from millwright.operators.skew import tasks_to_hold
 from millwright.operators.staging import stage
 from millwright.schemas import READING_KEY, SENSORS
 from millwright.sources.tables import read_readings
@@ -32,7 +33,7 @@ def cluster_regimes(readings: DataFrame, regimes: int = 4) -> DataFrame:
     if points.isEmpty():
         return points.select(*READING_KEY, F.lit(0).alias("regime"), F.lit(0.0).alias("distance"))
 
-    vectors = points.select(array_to_vector(F.array(*DIMENSIONS)).alias("features"))
+    vectors = _in_bounded_tasks(points).select(array_to_vector(F.array(*DIMENSIONS)).alias("features"))
     # The block solver fails when there are fewer distinct points than clusters.
     model = KMeans(k=regimes, seed=SEED, tol=0.01, solver="row").fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
@@ -73,6 +74,18 @@ def _standardized(points: DataFrame) -> DataFrame:
     )
 
 
+def _in_bounded_tasks(points: DataFrame) -> DataFrame:
+    """All points, dealt over more tasks if one has too many: MLlib caches each task's points as one block."""
+    loads = [load for _, load in points.groupBy(F.spark_partition_id()).count().collect()]
+    if tasks_to_hold(points, max(loads)) == 1:
+        return points
+    # Dealing by key parts the equal points of stuck sensors.
+    keyed = points.select(F.hash(*READING_KEY).alias("key"), *DIMENSIONS)
+    dealt = keyed.repartition(max(len(loads), tasks_to_hold(points, sum(loads))), "key").drop("key")
+    # MLlib reads the points twice to zip them with their norms, and a shuffle alone promises no order.
+    return dealt.sortWithinPartitions(*DIMENSIONS)
+
+
 def _squared_distance(centre: Sequence[float]) -> Column:
     offsets = (F.col(name) - value for name, value in zip(DIMENSIONS, centre, strict=True))
     return sum(offset * offset for offset in offsets)

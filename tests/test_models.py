@@ -2,10 +2,12 @@
 
 import random
 from datetime import datetime
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from millwright.functions.times import during
@@ -15,6 +17,7 @@ from millwright.models.costs import estimate_costs, maintenance_cost_model
 from millwright.models.forecasts import TRAINING_CUTOFF, daily_output_forecast, forecast_week
 from millwright.models.regimes import DIMENSIONS, cluster_regimes, operating_regime_clusters
 from millwright.models.root_causes import rank_patterns, scrap_root_causes
+from millwright.operators.skew import TASK_ROWS_SETTING
 from millwright.operators.versions import current_readings
 from millwright.schemas import LINE, LINE_DAY, MAINTENANCE, TELEMETRY
 from millwright.sources.tables import read_events, read_readings
@@ -29,6 +32,7 @@ from tests.support import (
     reading,
     rows_of,
     run_sql,
+    session_with,
     stated,
     write_data,
 )
@@ -161,6 +165,21 @@ def test_few_distinct_points_each_get_a_regime(spark, vibrations):
     assert all(distance < 1e-9 for _, distance in clustered)
 
 
+def test_regimes_are_fitted_on_all_readings_in_tasks_of_bounded_size(spark):
+    session = session_with(spark, {TASK_ROWS_SETTING: "200"})
+    constant = {"temperature_c": 0.1, "pressure_bar": 5.0, "performance": 1.0}
+    vibrations = [1.0, 9.0, 1.0, 5.0, 1.0, 3.0] * 400
+    rows = [reading(at(hour), vibration_mm_s=value, **constant) for hour, value in enumerate(vibrations)]
+    with patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        clustered = cluster_regimes(frame(session, rows, TELEMETRY).coalesce(1))
+    tasks = [[row.features[0] for row in task] for task in fit.call_args.args[1].rdd.glom().collect()]
+
+    assert sum(map(len, tasks)) == len(rows)
+    assert max(map(len, tasks)) < 250
+    assert all(task == sorted(task) for task in tasks)
+    assert sorted(size for _, size in clustered.groupBy("regime").count().collect()) == [400, 400, 400, 1200]
+
+
 def test_lasting_shifts_are_found_and_passing_ones_are_not(spark):
     chance = random.Random(1)
 
