@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millwright.functions.times import date_of, during
 from millwright.operators.lookups import join_lookup
 from millwright.operators.staging import Measured, stage_measured
-from millwright.operators.versions import RECEIPT, keep_latest, require_keys
+from millwright.operators.versions import RECEIPT, keep_latest, require_keys, spread_versions
 from millwright.plans.loads import load_telemetry_csv
 from millwright.schemas import DATE, INT, MAINTENANCE, READING_KEY, TELEMETRY, TEXT, TIME, extend, schema
 from millwright.session import run_together
@@ -42,7 +42,8 @@ class ReadingStore:
 
         payload = F.struct(*(name for name in TELEMETRY.columns if name not in READING_KEY))
         stored = self.table.read(dates).select(*READING_KEY, payload.alias("old"))
-        incoming = keep_latest(loaded, READING_KEY, ["source_file"]).select(*READING_KEY, payload.alias("new"))
+        versions = spread_versions(loaded, READING_KEY)
+        incoming = keep_latest(versions, READING_KEY, ["source_file"]).select(*READING_KEY, payload.alias("new"))
         old, new = F.col("old"), F.col("new")
         action = (
             F.when(old.isNull(), "inserted")

@@ -7,7 +7,7 @@ from millwright.facts.readings import with_oee
 from millwright.functions.columns import total, unless_negative
 from millwright.functions.rules import is_unplanned
 from millwright.functions.times import date_of
-from millwright.operators.versions import RECEIPT, keep_latest, require_keys
+from millwright.operators.versions import RECEIPT, keep_latest, require_keys, spread_versions
 from millwright.plans.incremental import IncrementalFacts, as_delivery
 from millwright.plans.upserts import EventStore
 from millwright.schemas import BOOLEAN, DATE, DOUBLE, LONG, MAINTENANCE, READING_KEY, TELEMETRY, TEXT, extend, schema
@@ -46,7 +46,8 @@ class LiveReadings(LiveTable):
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
-        return keep_latest(versions, [*READING_KEY, "date"], RECEIPT)
+        key = [*READING_KEY, "date"]
+        return keep_latest(spread_versions(versions, key), key, RECEIPT)
 
 
 def stream_clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import flag
 from millwright.functions.times import date_of
 from millwright.operators.staging import stage
-from millwright.operators.versions import keep_latest, require_keys
+from millwright.operators.versions import keep_latest, require_keys, spread_versions, version_order
 from millwright.schemas import BOOLEAN, INT, LINE, READING_KEY, TELEMETRY, TIME, extend, schema
 from millwright.sources.store import PartitionedTable
 from millwright.sources.tables import stream_feed
@@ -31,8 +31,9 @@ class LiveLineStatus(LiveTable):
     output_mode = "complete"
 
     def prepare(self, telemetry: DataFrame) -> DataFrame:
-        columns = ["timestamp", *SHOWN, "maintenance_due_date"]
-        newest = keep_latest(require_keys(telemetry, READING_KEY), LINE, ["timestamp", "received_at"], columns)
+        order_by, columns = ["timestamp", "received_at"], ["timestamp", *SHOWN, "maintenance_due_date"]
+        rows = require_keys(telemetry, READING_KEY).select(*LINE, *version_order(telemetry, LINE, order_by, columns))
+        newest = keep_latest(spread_versions(rows, LINE), LINE, order_by, columns)
         overdue = flag(F.col("maintenance_due_date") < date_of("timestamp"))
         return newest.select(*LINE, F.col("timestamp").alias("last_seen"), *SHOWN, overdue.alias("maintenance_overdue"))
 

@@ -11,6 +11,7 @@ from millwright.catalog import QUERIES
 from millwright.facts.shifts import build_shift_facts, facts_from_feeds
 from millwright.functions.times import during
 from millwright.operators.lookups import BROADCAST_SETTING
+from millwright.operators.skew import TASK_ROWS_SETTING
 from millwright.operators.versions import current_readings
 from millwright.schemas import MAINTENANCE, TELEMETRY
 from millwright.sources.tables import read_feed, read_readings, read_roster, sharing_readings
@@ -96,6 +97,25 @@ def test_copies_of_a_hot_reading_collapse_before_the_shuffle(planner, messy_data
     assert plan.index("Exchange") < plan.index("partial_max")
 
 
+@pytest.mark.parametrize(
+    ("name", "data"),
+    [
+        ("stream_clean_readings", "messy_data"),
+        ("stream_clean_readings", "flooded_data"),
+        ("stream_line_status", "messy_data"),
+        ("merge_csv_into_readings", "messy_data"),
+        ("clean_readings", "flooded_data"),
+    ],
+)
+def test_no_task_sorts_a_whole_split_to_find_the_latest_readings(spark, request, name, data):
+    session, data = session_with(spark, {TASK_ROWS_SETTING: "100"}), request.getfixturevalue(data)
+    with plans_run(session) as plans:
+        assert_as_stated(QUERIES[name](session, data), data, name)
+    inputs = [tree.split("SortAggregate")[-1] for plan in plans if "SortAggregate" in (tree := plan.split("\n\n")[0])]
+    assert inputs
+    assert all("Exchange" in steps.split("Scan")[0] for steps in inputs)
+
+
 def test_only_columns_that_can_matter_are_read_and_filters_reach_the_scan(planner, plant_data):
     week = read_feed(planner, plant_data, TELEMETRY).where(during("timestamp", date(2026, 3, 2), date(2026, 3, 9)))
     pushed, read = plan_of(current_readings(week, "produced_qty")).split("PushedFilters")[1].split("ReadSchema")

@@ -10,7 +10,8 @@ from millwright.functions.times import DAY, HOUR, MINUTE, moment, time_slice
 from millwright.maintenance.downtime import sweep_days
 from millwright.operators import spans
 from millwright.operators.sequences import slice_window
-from millwright.operators.skew import SMALL_TASK_SETTING, slice_width, with_even_slices
+from millwright.operators.skew import SMALL_TASK_SETTING, TASK_ROWS_SETTING, slice_width, with_even_slices
+from millwright.operators.versions import keep_latest, spread_versions
 from millwright.schemas import LINE
 from millwright.sources.tables import read_event_sequences, read_events, read_readings, sharing_readings
 from tests.support import MONDAY, assert_as_stated, at, booking, reading, rows_of, session_with, write_data
@@ -54,6 +55,18 @@ def test_skew_within_a_small_task_is_left_alone(spark):
     assert slice_width(with_even_slices(rows, ["key"], "time"), "time") == DAY
 
 
+@pytest.mark.parametrize("count", [3000, 9000])
+@pytest.mark.parametrize("hot_share", [0, 1 / 3])
+def test_more_versions_make_more_tasks_and_not_larger_ones(spark, count, hot_share):
+    key = F.when(F.col("id") < count * hot_share, 0).otherwise(F.floor(F.col("id") / 2))
+    rows = session_with(spark, {TASK_ROWS_SETTING: "300"}).range(count, numPartitions=1).withColumn("key", key)
+    spread = spread_versions(rows, ["key"])
+    sizes = [size for _, size in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == count
+    assert max(sizes) < 400
+    assert rows_of(keep_latest(spread, ["key"]), "key", "id") == rows_of(rows.groupBy("key").max("id"))
+
+
 def test_no_window_holds_the_flood_even_in_a_stored_copy(spark, flooded_data):
     with sharing_readings():
         readings = read_readings(spark, flooded_data, "oee")
